@@ -1,0 +1,34 @@
+"""Copying a table from the operational database into the warehouse over JDBC."""
+
+from pyspark.sql import functions as F
+
+from claimflow.operators.updates import conform
+from claimflow.sources.schemas import SCHEMAS
+from claimflow.sources.scratch import Result
+from claimflow.sources.warehouse import Warehouse
+
+FETCH_ROWS = 10_000
+
+
+def run_import(
+    warehouse: Warehouse, url: str, database_table: str, table: str, split_by: str, connections: int = 16
+) -> Result:
+    """Replace a table with a database's, read over several connections by ranges of an integer column.
+
+    Columns match by name, and a JSON column arrives as its text. The JDBC library must be on Spark's
+    class path, and credentials come from the URL or the library's own password file.
+    """
+
+    def read(**options):
+        reader = warehouse.spark.read.format("jdbc")
+        return reader.options(url=url, fetchsize=FETCH_ROWS, preferTimestampNTZ=True, **options).load()
+
+    lowest, highest = read(query=f"SELECT min({split_by}) AS low, max({split_by}) AS high FROM {database_table}").first()
+    rows = read(
+        dbtable=database_table,
+        partitionColumn=split_by,
+        lowerBound=lowest or 0,
+        upperBound=(highest or 0) + 1,
+        numPartitions=connections,
+    )
+    return warehouse.publish(table, conform(rows, SCHEMAS[table]), {"rows": F.count("*")})
