@@ -27,8 +27,8 @@ EXPORT = "masked_claims"
 CUT_OFF = date(2021, 8, 1)
 
 
-class LeakError(RuntimeError):
-    """A key that the policy drops was found in the written files."""
+class ExportError(RuntimeError):
+    """The written files lack claims or have a key that the policy drops."""
 
 
 def due_claims(
@@ -59,17 +59,18 @@ def masked_claims(claims: DataFrame, chosen: DataFrame, policy: MaskPolicy = DEF
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """The JSON lines of one export, with the run date and cohort of the folder that each is in."""
-    return spark.read.schema("content string, run_date string, cohort string").text(path)
+    """The JSON lines of all cohorts of one export, as ``content``."""
+    return spark.read.text(path, recursiveFileLookup=True).toDF("content")
 
 
-def verify_export(exported: DataFrame, policy: MaskPolicy) -> dict[str, int]:
-    """Raise if a dropped key is in the exported lines; otherwise return the number of claims per cohort."""
-    leaks = F.count_if(F.exists(F.json_object_keys("content"), policy.drops))
-    cohorts = exported.groupBy("cohort").agg(F.count("*").alias("claims"), leaks.alias("leaks")).collect()
-    if leaking := sum(cohort.leaks for cohort in cohorts):
-        raise LeakError(f"{leaking} masked claims still have a key that must be dropped")
-    return {cohort.cohort: cohort.claims for cohort in cohorts}
+def verify_export(exported: DataFrame, expected_claims: int, policy: MaskPolicy) -> None:
+    """Raise unless the exported lines are all there and free of dropped keys."""
+    leaks = F.exists(F.json_object_keys("content"), policy.drops)
+    lines = dict(exported.groupBy(leaks).count().collect())
+    if True in lines:
+        raise ExportError(f"{lines[True]} masked claims still have a key that must be dropped")
+    if lines.get(False, 0) != expected_claims:
+        raise ExportError(f"The export has {lines.get(False, 0)} claims instead of {expected_claims}")
 
 
 def record_exports(warehouse: Warehouse, run_time: datetime) -> None:
@@ -91,7 +92,9 @@ def export_claims(
     def write(path: str) -> dict[str, int]:
         lines = masked.withColumns({"run_date": F.lit(run_date.isoformat()), "content": encode("masked")})
         write_json_lines(lines, path, folders=["run_date", "cohort"])
-        return verify_export(read_export(warehouse.spark, path), policy)
+        per_cohort = dict(chosen.groupBy("cohort").count().collect())
+        verify_export(read_export(warehouse.spark, path), sum(per_cohort.values()), policy)
+        return per_cohort
 
     exported = warehouse.export(EXPORT, write, run)
     record_exports(warehouse, run_time)
