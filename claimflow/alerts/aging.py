@@ -11,8 +11,9 @@ from claimflow.functions.dates import age_in_days, is_recent
 from claimflow.functions.text import compose, contains_ignoring_case
 from claimflow.functions.values import format_dollars
 from claimflow.operators.joins import lookup
+from claimflow.sources.parallelism import concurrently
 from claimflow.sources.scratch import Result, checkpoint
-from claimflow.sources.text_files import write_csv
+from claimflow.sources.text_files import csv_files
 from claimflow.sources.warehouse import Warehouse
 
 LOOK_BACK_DAYS = 365
@@ -80,6 +81,9 @@ def run_open_alert_report(warehouse: Warehouse, team: str, run_time: datetime) -
     ordered = checkpoint(report.orderBy(*order, "response", "src_sk", "pat_acct"))
     exported = for_spreadsheets(ordered)
     name = f"reports/open_alerts_{run_time:%Y%m%d_%H%M}"
-    warehouse.export(name, lambda path: write_csv(exported, path))
-    warehouse.export(f"{name}_display", lambda path: write_csv(for_display(ordered), path))
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.export(name, csv_files(exported)),
+        lambda: warehouse.export(f"{name}_display", csv_files(for_display(ordered))),
+    )
     return Result(exported)

@@ -17,8 +17,9 @@ from claimflow.functions.text import delete_characters, digits_only, strip
 from claimflow.functions.values import read_date, read_key
 from claimflow.operators.documents import compute_once, doc, with_document
 from claimflow.operators.joins import lookup
+from claimflow.sources.parallelism import concurrently, spread
 from claimflow.sources.scratch import Result, stage_counting
-from claimflow.sources.text_files import LINE_ORDER, write_json_lines
+from claimflow.sources.text_files import LINE_ORDER, json_lines
 from claimflow.sources.warehouse import Warehouse
 
 GRACE_DAYS = 7
@@ -85,9 +86,14 @@ def clean_documents(rows: DataFrame, text: Column, zip9: DataFrame) -> DataFrame
     return cleaned.drop("pay_to_zip9", "facility_zip9")
 
 
+def claim_lines(lines: DataFrame) -> DataFrame:
+    """The lines of JSON-lines files that hold a claim."""
+    return spread(lines, LINE_ORDER).where(is_claim_line())
+
+
 def clean_lines(lines: DataFrame, zip9: DataFrame) -> DataFrame:
     """``clean_documents`` for the claim lines of JSON-lines files."""
-    return clean_documents(lines.where(is_claim_line()), F.col("line"), zip9)
+    return clean_documents(claim_lines(lines), F.col("line"), zip9)
 
 
 def outcome_counters() -> dict[str, Column]:
@@ -100,7 +106,7 @@ def outcome_counters() -> dict[str, Column]:
 def file_counters(lines: DataFrame, zip9: DataFrame) -> DataFrame:
     """Account for every line of every file: skipped, or cleaned with one of the four outcomes."""
     is_claim = is_claim_line()
-    cleaned = clean_documents(lines, F.when(is_claim, F.col("line")), zip9)
+    cleaned = clean_documents(spread(lines, LINE_ORDER), F.when(is_claim, F.col("line")), zip9)
     counters = {"total_lines": F.count("*"), "skipped": F.count_if(F.isnull("outcome")), **outcome_counters()}
     return (
         cleaned.withColumn("outcome", F.when(is_claim, F.col("outcome")))
@@ -136,8 +142,10 @@ def run_cleaning(warehouse: Warehouse, lines: DataFrame, run_date: date, run: st
     cleaned = stage_counting(
         as_stored_lines(clean_lines(lines, warehouse.code_set("zip9")), passes, columns), counters
     )
-    passing = cleaned.rows.where(passes)
-    warehouse.export(f"clean_claims/{run_date}", lambda path: write_json_lines(passing, path), run)
-    warehouse.quarantine("claim_lines", cleaned.rows)
-    logged = log_changes(warehouse, line_changes(cleaned.rows), run_date)
+    logged, *_ = concurrently(
+        warehouse.spark,
+        lambda: log_changes(warehouse, line_changes(cleaned.rows), run_date),
+        lambda: warehouse.export(f"clean_claims/{run_date}", json_lines(cleaned.rows.where(passes)), run),
+        lambda: warehouse.quarantine("claim_lines", cleaned.rows),
+    )
     return Result(cleaned.rows, cleaned.counts | {"changes_logged": logged})

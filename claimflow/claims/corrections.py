@@ -13,15 +13,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.claims.changes import log_changes
-from claimflow.claims.cleaning import as_stored_lines, is_claim_line
+from claimflow.claims.cleaning import as_stored_lines, claim_lines
 from claimflow.functions.documents import merge, patch
 from claimflow.functions.text import empty_to_null, extract, strip
 from claimflow.operators.documents import doc, with_document
 from claimflow.operators.joins import broadcast_if_small, lookup
 from claimflow.operators.sequences import last_per_key
 from claimflow.operators.updates import update_where
+from claimflow.sources.parallelism import concurrently
 from claimflow.sources.scratch import Result, stage_counting
-from claimflow.sources.text_files import LINE_ORDER, write_json_lines
+from claimflow.sources.text_files import LINE_ORDER, json_lines
 from claimflow.sources.warehouse import Warehouse
 
 LAST_NAME_KEY = "vx_carrier_insured_last_name"
@@ -104,7 +105,7 @@ def apply_corrections(claims: DataFrame, names: DataFrame, addresses: DataFrame)
 def run_corrections(warehouse: Warehouse, lines: DataFrame, notes: DataFrame, run_date: date) -> Result:
     """Apply correction notes to JSON-lines claim files: write the kept claims and log address changes."""
     addresses = load_address_corrections(warehouse, notes)
-    claims = with_document(lines.where(is_claim_line()), text="line")
+    claims = with_document(claim_lines(lines), text="line")
     corrected = apply_corrections(claims, name_corrections(notes), addresses).selectExpr(
         "*",
         "CASE WHEN doc IS NULL THEN 'broken JSON' WHEN vx_pm_sk IS NULL THEN 'no claim key' END AS reason",
@@ -117,7 +118,10 @@ def run_corrections(warehouse: Warehouse, lines: DataFrame, notes: DataFrame, ru
         counters | {"renamed": F.count_if("renamed")},
     )
     kept = stored.rows.where(verdict == "kept")
-    warehouse.export(f"corrected_claims/{run_date}", lambda path: write_json_lines(kept, path))
-    warehouse.quarantine("claim_lines", stored.rows)
-    logged = log_changes(warehouse, address_changes(addresses, stored.counts["withheld"]), run_date)
+    logged, *_ = concurrently(
+        warehouse.spark,
+        lambda: log_changes(warehouse, address_changes(addresses, stored.counts["withheld"]), run_date),
+        lambda: warehouse.export(f"corrected_claims/{run_date}", json_lines(kept)),
+        lambda: warehouse.quarantine("claim_lines", stored.rows),
+    )
     return Result(stored.rows, stored.counts | {"changes_logged": logged})

@@ -92,7 +92,7 @@ def find_descriptions(warehouse: Warehouse, claims: DataFrame) -> Result:
 
 def run_descriptions(warehouse: Warehouse, above_key: int | None = None) -> Result:
     """Fill in missing diagnosis descriptions, optionally only on claims above a key."""
-    claims = warehouse.table("pre_billing")
+    claims = warehouse.claims()
     found = find_descriptions(warehouse, claims if above_key is None else claims.where(F.col("pm_sk") > above_key))
     counters = {"claims_updated": F.count_if("is_described")}
     published = warehouse.publish("pre_billing", store_descriptions(claims, found.rows), counters)

@@ -69,7 +69,7 @@ def load_edits(warehouse: Warehouse, lines: DataFrame) -> Result:
 
 def publish_changes(warehouse: Warehouse, per_claim: DataFrame, run: str | None = None) -> Result:
     """Write the next version of the claims table, with the given claims' change maps applied."""
-    changed = apply_changes(warehouse.table("pre_billing").join(per_claim, "pm_sk", "left"))
+    changed = apply_changes(warehouse.claims().join(per_claim, "pm_sk", "left"))
     return warehouse.publish("pre_billing", changed, {"claims_edited": F.count("column_changes")}, run)
 
 
@@ -125,7 +125,7 @@ def run_key_copy(
     target_key: str = "vx_date_of_loss",
 ) -> Result:
     """Copy one document key to another on listed claims, by default to give them a new date of loss."""
-    claims = copy_key(warehouse.table("pre_billing"), listed_keys(lines), source_key, target_key)
+    claims = copy_key(warehouse.claims(), listed_keys(lines), source_key, target_key)
     published = warehouse.publish("pre_billing", claims, {"claims_changed": F.count("doc")})
     audit = claims.where("doc IS NOT NULL").select(
         "pm_sk", "old_value", doc(target_key).alias("new_value"), F.size("doc").alias("key_count")

@@ -60,7 +60,7 @@ def unfold_lines(claims: DataFrame) -> DataFrame:
 
 def run_service_lines(warehouse: Warehouse) -> Result:
     """Replace the table of service lines."""
-    lines = unfold_lines(warehouse.table("pre_billing"))
+    lines = unfold_lines(warehouse.claims())
     return warehouse.publish("service_lines", lines, {"lines": F.count("*")})
 
 

@@ -112,18 +112,19 @@ def service_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_line_charge_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usual and the extreme charge of each procedure, as a yardstick for doubtful bills."""
-    return lines.charge_percentiles(lines.unfold_lines(Warehouse(spark, data_dir).table("pre_billing")))
+    return lines.charge_percentiles(lines.unfold_lines(Warehouse(spark, data_dir).claims()))
 
 
 def charge_total_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims whose stated total differs from the sum of their service lines."""
-    return lines.audit_totals(Warehouse(spark, data_dir).table("pre_billing"))
+    return lines.audit_totals(Warehouse(spark, data_dir).claims())
 
 
 def document_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each key of the claims' and incoming bills' documents is absent, null, empty or filled."""
-    table = Warehouse(spark, data_dir).table
-    return key_profile.profile_keys({name: table(name) for name in ("pre_billing", "raw_bills")})
+    warehouse = Warehouse(spark, data_dir)
+    tables = {"pre_billing": warehouse.claims(), "raw_bills": warehouse.table("raw_bills")}
+    return key_profile.profile_keys(tables)
 
 
 def claim_case_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,4 +134,4 @@ def claim_case_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_patient_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The insured and both patient records of every claim, each with the id of the person it describes."""
-    return people.link_people(Warehouse(spark, data_dir).table("pre_billing"))
+    return people.link_people(Warehouse(spark, data_dir).claims())

@@ -38,7 +38,8 @@ def problems(typed: DataFrame) -> DataFrame:
 
 def run_typed_load(warehouse: Warehouse) -> Result:
     """Check the claims table's layout, replace its typed copy, and list the claims with problems."""
+    warehouse.check_layout("pre_billing")
     counters = {"claims": F.count("*"), "without_document": F.expr("count_if(NOT has_document)")}
-    typed = warehouse.publish("typed_claims", typed_claims(warehouse.checked_table("pre_billing")), counters)
+    typed = warehouse.publish("typed_claims", typed_claims(warehouse.claims()), counters)
     listed = warehouse.publish("claim_problems", problems(typed.rows), {"problems": F.count("*")})
     return Result(typed.rows, typed.counts | listed.counts)

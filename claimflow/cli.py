@@ -26,7 +26,7 @@ from claimflow.routing import faxes, resends, state_faxes
 from claimflow.session import build_session
 from claimflow.sources import databases
 from claimflow.sources.schemas import SCHEMAS
-from claimflow.sources.text_files import read_lines, write_csv
+from claimflow.sources.text_files import csv_files, read_lines
 from claimflow.sources.warehouse import Warehouse
 from claimflow.streaming import alerts as alert_streams
 from claimflow.streaming import bills as bill_streams
@@ -188,7 +188,8 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.output is None:
         rows.show(truncate=False)
     elif options.format == "csv":
-        write_csv(rows.selectExpr(*(f"string({name}) AS {name}" for name in rows.columns)), options.output)
+        write = csv_files(rows.selectExpr(*(f"string({name}) AS {name}" for name in rows.columns)))
+        write(options.output)
     else:
         rows.write.parquet(options.output)
 

@@ -11,7 +11,7 @@ from claimflow.operators.joins import lookup
 from claimflow.operators.updates import attach_changes, update_where
 from claimflow.sources.schemas import ACCOUNT
 from claimflow.sources.scratch import Result, stage_counting
-from claimflow.sources.text_files import write_csv
+from claimflow.sources.text_files import csv_files
 from claimflow.sources.warehouse import Warehouse
 
 BILL_KEY = ["queue", "id"]
@@ -77,6 +77,6 @@ def run_reconciliation(warehouse: Warehouse, run_date: date) -> Result:
     }
     raw_bills = warehouse.table("raw_bills")
     closed = stage_counting(closings(raw_bills, run_date), counters)
-    warehouse.export(f"queue_changes/{run_date}", lambda path: write_csv(closed.rows, path, folders=["queue"]))
+    warehouse.export(f"queue_changes/{run_date}", csv_files(closed.rows, folders=["queue"]))
     warehouse.publish("raw_bills", mark_processed(raw_bills, closed.rows, run_date))
     return closed

@@ -17,6 +17,7 @@ from claimflow.held_bills.facilities import crosswalk, with_facility_repair
 from claimflow.held_bills.worklist import WORK_TABLE, is_held_over, named_worklist, worklist
 from claimflow.operators.documents import compute_once, doc, with_document
 from claimflow.operators.joins import lookup
+from claimflow.sources.parallelism import concurrently
 from claimflow.sources.scratch import Result, stage
 from claimflow.sources.warehouse import Warehouse
 
@@ -148,9 +149,12 @@ def run_repairs(warehouse: Warehouse, run_date: date) -> Result:
     """Stage and repair the held bills; write the work table, the crosswalk, the failures and a summary."""
     bills = named_worklist(warehouse, run_date)
     repaired = stage(repair(warehouse, bills))
-    work = warehouse.publish(WORK_TABLE, repaired.select(*bills.columns, "fixes"))
-    warehouse.publish(CROSSWALK_TABLE, crosswalk(repaired))
-    failed = warehouse.publish("repair_failures", failures(repaired), {"failed_repairs": F.count("*")})
     totals = {name: F.expr(f"coalesce(sum({name}), 0)") for name in ("bills", *_TALLIES)}
-    summary = warehouse.publish("repair_summary", summarize(repaired), totals)
+    work, summary, failed, _ = concurrently(
+        warehouse.spark,
+        lambda: warehouse.publish(WORK_TABLE, repaired.select(*bills.columns, "fixes")),
+        lambda: warehouse.publish("repair_summary", summarize(repaired), totals),
+        lambda: warehouse.publish("repair_failures", failures(repaired), {"failed_repairs": F.count("*")}),
+        lambda: warehouse.publish(CROSSWALK_TABLE, crosswalk(repaired)),
+    )
     return Result(work.rows, summary.counts | failed.counts)

@@ -1,21 +1,58 @@
-"""Chains of waiting sessions: who is at their head, and which are deadlocks."""
+"""Chains of waiting sessions: who is at their head, and which are deadlocks.
 
+An ordinary snapshot has a few dozen waits and is searched inside one task. A crowded one is never
+given to a single task; its chains are followed by joins, with the same result.
+"""
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from claimflow.locks.blocking import SESSION, waits
-from claimflow.operators.joins import lookup
+from claimflow.locks.blocking import SESSION
+from claimflow.operators.joins import lookup, measure
+from claimflow.sources.schemas import FLAG, KEY, NUMBER, layout
 from claimflow.sources.scratch import stage, stage_counting
 
+MOST_WAITS_PER_TASK = 2_000
+
+CHAIN = layout(snapshot_id=KEY, pid=KEY, root_pid=KEY, depth=NUMBER, upstream_sessions=KEY, deadlocked=FLAG)
+
+
+def _trace_in_tasks(waits: DataFrame) -> DataFrame:
+    """A breadth-first search from every waiting session of each snapshot."""
+    schema = to_arrow_schema(CHAIN)
+
+    def search(blockers: dict[int, list[int]], pid: int) -> dict:
+        reached, frontier, steps, root = set(), {pid}, 0, {}
+        while frontier := {other for waiter in frontier for other in blockers.get(waiter, ())} - reached:
+            reached |= frontier
+            steps += 1
+            if not root and (unblocked := frontier.difference(blockers)):
+                root = {"root_pid": min(unblocked), "depth": steps}
+        return {"pid": pid, "upstream_sessions": len(reached - {pid}), "deadlocked": pid in reached, **root}
+
+    def trace(key: tuple, snapshot: pa.Table) -> pa.Table:
+        blockers = {}
+        for pid, blocker in zip(snapshot["pid"].to_pylist(), snapshot["blocker"].to_pylist()):
+            blockers.setdefault(pid, []).append(blocker)
+        chains = [{"snapshot_id": key[0].as_py(), **search(blockers, pid)} for pid in blockers]
+        return pa.Table.from_pylist(chains, schema)
 
-def shortest_paths(edges: DataFrame) -> DataFrame:
-    """Each session with every ``blocker`` upstream of it and the fewest ``steps`` to get there."""
-    paths, length = edges.withColumn("steps", F.lit(1)), 1
+    return waits.groupBy("snapshot_id").applyInArrow(trace, CHAIN)
+
+
+def _shortest_paths(waits: DataFrame) -> DataFrame:
+    """Each session with every ``blocker`` upstream of it and the fewest ``steps`` to get there.
+
+    Every pass doubles the length covered, by extending only the paths of exactly the length so far.
+    """
+    paths, length = waits.withColumn("steps", F.lit(1)), 1
     while True:
-        onward = paths.selectExpr("snapshot_id", "pid AS via", "blocker", "steps")
-        longest = paths.where(F.col("steps") == length).selectExpr(*SESSION, "blocker AS via")
+        longest = paths.where(F.col("steps") == length).selectExpr(*SESSION, "blocker AS via", "steps AS so_far")
+        onward = paths.withColumnRenamed("pid", "via")
         longer = longest.join(onward, ["snapshot_id", "via"]).selectExpr(
-            *SESSION, "blocker", f"steps + {length} AS steps"
+            *SESSION, "blocker", "so_far + steps AS steps"
         )
         length *= 2
         merged = paths.unionByName(longer).groupBy(*SESSION, "blocker").agg(F.min("steps").alias("steps"))
@@ -25,11 +62,9 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             return paths
 
 
-def trace_chains(sessions: DataFrame) -> DataFrame:
-    """Per blocked session: its nearest root and ``depth``, the sessions upstream, and if it is deadlocked."""
-    edges = stage(waits(sessions))
-    blocked = edges.selectExpr("snapshot_id", "pid AS blocker", "true AS is_blocked").distinct()
-    reached = lookup(shortest_paths(edges), blocked, ["snapshot_id", "blocker"])
+def _trace_by_joins(waits: DataFrame) -> DataFrame:
+    blocked = waits.selectExpr("snapshot_id", "pid AS blocker", "true AS is_blocked").distinct()
+    reached = lookup(_shortest_paths(waits), blocked, ["snapshot_id", "blocker"])
     traced = reached.groupBy(*SESSION).agg(
         F.expr("min(struct(steps, blocker)) FILTER (WHERE is_blocked IS NULL)").alias("root"),
         F.expr("count_if(blocker <> pid)").alias("upstream_sessions"),
@@ -38,3 +73,17 @@ def trace_chains(sessions: DataFrame) -> DataFrame:
     return traced.selectExpr(
         *SESSION, "root.blocker AS root_pid", "root.steps AS depth", "upstream_sessions", "deadlocked"
     )
+
+
+def trace_chains(waits: DataFrame, most_waits_per_task: int = MOST_WAITS_PER_TASK) -> DataFrame:
+    """Per waiting session, its nearest root and the ``depth`` of it, and the number of sessions upstream.
+
+    A root is a session that waits for nobody. A session is ``deadlocked`` if it is upstream of itself.
+    """
+    waits = stage(waits)
+    sizes = waits.groupBy("snapshot_id").count()
+    crowded = measure(sizes.where(F.col("count") > most_waits_per_task).drop("count"))
+    if not crowded.size_in_bytes:
+        return _trace_in_tasks(waits)
+    in_tasks = _trace_in_tasks(lookup(waits, crowded.for_join(), ["snapshot_id"], "left_anti"))
+    return in_tasks.unionByName(_trace_by_joins(lookup(waits, crowded.for_join(), ["snapshot_id"], "left_semi")))

@@ -25,4 +25,4 @@ def blockers_per_session(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def root_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every blocked session, the session at the head of its chain, and whether it is deadlocked."""
-    return chains.trace_chains(Warehouse(spark, data_dir).table("db_sessions"))
+    return chains.trace_chains(blocking.waits(Warehouse(spark, data_dir).table("db_sessions")))

@@ -19,7 +19,7 @@ from claimflow.masking.policy import DEFAULT_POLICY, MaskPolicy
 from claimflow.operators.documents import compute_once, with_document
 from claimflow.operators.joins import broadcast_if_small, lookup, without_match
 from claimflow.sources.scratch import Result
-from claimflow.sources.text_files import write_json_lines
+from claimflow.sources.text_files import json_lines
 from claimflow.sources.warehouse import Warehouse
 
 SELECTION = "masked_selection"
@@ -91,7 +91,8 @@ def export_claims(
 
     def write(path: str) -> dict[str, int]:
         lines = masked.withColumns({"run_date": F.lit(run_date.isoformat()), "content": encode("masked")})
-        write_json_lines(lines, path, folders=["run_date", "cohort"])
+        write_lines = json_lines(lines, folders=["run_date", "cohort"])
+        write_lines(path)
         per_cohort = dict(chosen.groupBy("cohort").count().collect())
         verify_export(read_export(warehouse.spark, path), sum(per_cohort.values()), policy)
         return per_cohort

@@ -55,7 +55,7 @@ def run_rejection_model(warehouse: Warehouse, train_before: datetime = TRAIN_BEF
     """Learn which claims get rejected, save the model, and score the later claims with the saved copy."""
     is_training = F.col("created_at") < timestamp(train_before)
     examples = stage_counting(
-        labeled_claims(*map(warehouse.table, ["pre_billing", "billing", "alerts"])),
+        labeled_claims(warehouse.claims(), warehouse.table("billing"), warehouse.table("alerts")),
         {"training_claims": F.count_if(is_training)},
     )
     later, risk = examples.rows.where(~is_training), F.lit(UNINFORMED_RISK)

@@ -18,8 +18,9 @@ from claimflow.functions.documents import decode_keys, encode
 from claimflow.operators.documents import compute_once
 from claimflow.operators.updates import delete_where
 from claimflow.routing.faxes import check_and_route, routing_counters
+from claimflow.sources.parallelism import concurrently
 from claimflow.sources.scratch import Counters, Result
-from claimflow.sources.text_files import write_json_lines
+from claimflow.sources.text_files import json_lines
 from claimflow.sources.warehouse import Warehouse
 
 
@@ -61,7 +62,7 @@ def run_nightly(warehouse: Warehouse, run_date: date) -> Result:
     runs = [version.run for version in warehouse.history("pre_billing").complete()]
     attempt = f"after_{runs.index(night) if night in runs else len(runs)}_versions"
 
-    staged, counts = claims.where(is_unsent()), {}
+    staged, counts = warehouse.claims().where(is_unsent()), {}
     for name, build in STAGES.items():
         table = f"nightly/{run_date}/{name}"
         done = warehouse.finished(table, attempt)
@@ -70,8 +71,11 @@ def run_nightly(warehouse: Warehouse, run_date: date) -> Result:
         staged, counts = done.rows, counts | done.counts
 
     passing = staged.where("outcome = 'pass'").selectExpr("outgoing AS content")
-    warehouse.export(f"clean_claims/{run_date}", lambda path: write_json_lines(passing, path), night)
-    log_changes(warehouse, changes_as_rows(staged), run_date)
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.export(f"clean_claims/{run_date}", json_lines(passing), night),
+        lambda: log_changes(warehouse, changes_as_rows(staged), run_date),
+    )
     everything = delete_where(claims, is_unsent()).unionByName(staged.selectExpr(*claims.columns))
     published = warehouse.publish("pre_billing", everything, run=night)
     return Result(published.rows.join(staged.select("pm_sk", "outcome"), "pm_sk", "left"), counts)

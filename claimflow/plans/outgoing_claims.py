@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from claimflow.claims import cleaning, corrections
 from claimflow.claims.changes import log_changes
+from claimflow.sources.parallelism import concurrently
 from claimflow.sources.scratch import Result, stage_counting
-from claimflow.sources.text_files import LINE_ORDER, write_json_lines
+from claimflow.sources.text_files import LINE_ORDER, json_lines
 from claimflow.sources.warehouse import Warehouse
 
 
@@ -49,9 +50,13 @@ def run_outgoing_claims(warehouse: Warehouse, lines: DataFrame, notes: DataFrame
     }
     stored = stage_counting(cleaning.as_stored_lines(judged, goes_out, columns), counters)
     outgoing = stored.rows.where(goes_out)
-    warehouse.export(f"outgoing_claims/{run_date}", lambda path: write_json_lines(outgoing, path))
-    warehouse.publish(f"dropped_claims/{run_date}", dropped_claims(stored.rows))
     changes = cleaning.line_changes(stored.rows).unionByName(
         corrections.address_changes(addresses, stored.counts["withheld"])
     )
-    return Result(outgoing, stored.counts | {"changes_logged": log_changes(warehouse, changes, run_date)})
+    logged, *_ = concurrently(
+        warehouse.spark,
+        lambda: log_changes(warehouse, changes, run_date),
+        lambda: warehouse.export(f"outgoing_claims/{run_date}", json_lines(outgoing)),
+        lambda: warehouse.publish(f"dropped_claims/{run_date}", dropped_claims(stored.rows)),
+    )
+    return Result(outgoing, stored.counts | {"changes_logged": logged})

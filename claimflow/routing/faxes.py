@@ -25,7 +25,7 @@ from claimflow.operators.documents import compute_once, doc, with_document
 from claimflow.operators.joins import lookup
 from claimflow.operators.patterns import ignoring_case, is_valid_pattern, rules_by_text
 from claimflow.sources.scratch import Result, stage_counting
-from claimflow.sources.text_files import write_csv
+from claimflow.sources.text_files import csv_files
 from claimflow.sources.warehouse import Warehouse
 
 FAX_RULE_SETS = ["directory", "state", "prefix"]
@@ -83,15 +83,16 @@ def tiered_rules(rules: DataFrame, policy: DirectoryPolicy) -> DataFrame:
 
 def _applies(rule: Column) -> Column:
     """Whether the claim meets a rule's conditions other than the carrier."""
-    is_new_enough = rule["created_after"].isNull() | (F.col("created_at") > rule["created_after"])
+    in_state = F.col("states")[rule["state_key"]] == rule["state"]
     payer_id_allows = ~is_true(rule["needs_no_payer_id"]) | doc("edi_payer_id").isNull()
     tier = rule["tier"]
-    return is_new_enough & (
-        F.when(tier == 2, F.col("claim_type").isin("FP", "TP"))
-        .when(tier == 3, payer_id_allows & (F.col("doc")[rule["state_key"]] == rule["state"]))
+    fits_tier = (
+        F.when(tier == 3, in_state & payer_id_allows)
+        .when(tier == 2, F.col("claim_type").isin("FP", "TP"))
         .when(tier == 4, is_ready() & F.col("claim_num").startswith(rule["claim_prefix"]))
         .otherwise(True)
     )
+    return fits_tier & (rule["created_after"].isNull() | (F.col("created_at") > rule["created_after"]))
 
 
 def _is_routable() -> Column:
@@ -101,8 +102,12 @@ def _is_routable() -> Column:
 def _with_matches(claims: DataFrame, decoded: DataFrame, rules: DataFrame, policy: DirectoryPolicy) -> DataFrame:
     """Add to the decoded claims ``matches``: all rules that could route each, the winner first."""
     by_carrier = rules_by_text(claims.where(_is_routable()), "insurance_name", tiered_rules(rules, policy))
+    # A carrier may have a hundred state rules but they name few keys, so those are looked up just once.
+    keys = "array_except(rules.state_key, array(NULL))"
+    states = F.expr(f"map_from_arrays({keys}, transform({keys}, key -> doc[key]))")
+    candidates = compute_once(lookup(decoded, by_carrier, ["insurance_name"]), "states", F.when(_is_routable(), states))
     matches = F.when(_is_routable(), F.filter("rules", _applies))
-    return compute_once(lookup(decoded, by_carrier, ["insurance_name"]), "matches", matches).drop("rules")
+    return compute_once(candidates, "matches", matches).drop("rules", "states")
 
 
 def route_claims(
@@ -183,7 +188,7 @@ def run_routing(warehouse: Warehouse, dry_run: bool = False, policy: DirectoryPo
 
     A dry run writes no table, only a CSV list of the changes that a real run would make.
     """
-    routed = check_and_route(warehouse, warehouse.table("pre_billing"), policy)
+    routed = check_and_route(warehouse, warehouse.claims(), policy)
     if dry_run:
         changes = routed.rows.where(is_unsent()).selectExpr(
             "pm_sk",
@@ -192,7 +197,7 @@ def run_routing(warehouse: Warehouse, dry_run: bool = False, policy: DirectoryPo
             " AS (field, is_changed, rule_id, old_value, new_value)",
         )
         listed = stage_counting(changes.where("is_changed").drop("is_changed"), {"changes": F.count("*")})
-        warehouse.export("reports/fax_routing_dry_run", lambda path: write_csv(listed.rows, path))
+        warehouse.export("reports/fax_routing_dry_run", csv_files(listed.rows))
         return Result(listed.rows, routed.counts | listed.counts)
     published = warehouse.publish("pre_billing", routed.rows, routing_counters())
     return Result(routed.rows, routed.counts | published.counts)

@@ -26,8 +26,8 @@ def preview_fax_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fax_rule_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many claims each fax rule matches and wins, to find invalid, unused and hidden rules."""
-    table = Warehouse(spark, data_dir).table
-    return faxes.rule_coverage(table("pre_billing"), table("routing_rules"))
+    warehouse = Warehouse(spark, data_dir)
+    return faxes.rule_coverage(warehouse.claims(), warehouse.table("routing_rules"))
 
 
 def resend_review(spark: SparkSession, data_dir: str) -> DataFrame:

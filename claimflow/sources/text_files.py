@@ -4,7 +4,7 @@ Every job that reads text takes it as lines: rows of file_name, line_no (from 1)
 either from real files, through ``read_lines``, or from the inbox table.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -85,14 +85,14 @@ def listed_keys(lines: DataFrame, name: str = "pm_sk") -> DataFrame:
     return lines.select(key.alias(name)).dropna().distinct()
 
 
-def write_json_lines(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
-    """Write the ``content`` column, one document per line, in subfolders by the given columns."""
-    rows.select(*folders, "content").write.partitionBy(*folders).text(path)
+def json_lines(rows: DataFrame, folders: Sequence[str] = ()) -> Callable[[str], None]:
+    """A writer of the ``content`` column to a new path: a document per line, in subfolders by some columns."""
+    return rows.select(*folders, "content").write.partitionBy(*folders).text
 
 
-def write_csv(rows: DataFrame, path: str, folders: Sequence[str] = ()) -> None:
-    """Write CSV parts, each with a header. Sorted rows stay sorted when the parts are read by name."""
-    rows.write.options(**CSV_OPTIONS).partitionBy(*folders).csv(path)
+def csv_files(rows: DataFrame, folders: Sequence[str] = ()) -> Callable[[str], None]:
+    """A writer of CSV parts with headers to a new path. Sorted rows stay so if the parts are read by name."""
+    return rows.write.options(**CSV_OPTIONS).partitionBy(*folders).csv
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

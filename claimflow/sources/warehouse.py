@@ -1,7 +1,6 @@
 """The tables that a job reads and the outputs that it writes."""
 
 from collections.abc import Callable
-from functools import cached_property
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from claimflow.sources import files
+from claimflow.sources.parallelism import spread
 from claimflow.sources.schemas import SCHEMAS, check_layout
 from claimflow.sources.scratch import Counters, Counts, Result, shared_folder, write_counting
 from claimflow.sources.versions import APPEND, REPLACE, History, Version
@@ -29,13 +29,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, source: str, output: str | None = None):
         self.spark = spark
         self.source = str(source).rstrip("/")
-        self._output = str(output).rstrip("/") if output else None
-
-    @cached_property
-    def output(self) -> str:
-        """The folder that everything is written to."""
-        self._output = self._output or f"{shared_folder(self.spark)}/claimflow-trial-{uuid4().hex}"
-        return self._output
+        self.output = str(output or f"{shared_folder(spark)}/claimflow-trial-{uuid4().hex}").rstrip("/")
 
     def history(self, name: str) -> History:
         """The versions written under a name."""
@@ -53,10 +47,13 @@ class Warehouse:
         """``table``, or no rows if nothing has been written to it yet."""
         return self._read(self._parts(name), schema)
 
-    def checked_table(self, name: str) -> DataFrame:
-        """``table``, after checking that the stored files have the declared columns and types."""
+    def check_layout(self, name: str) -> None:
+        """Raise unless a declared table's files have its columns and types."""
         check_layout(name, self._read(self._required_parts(name), None).schema)
-        return self.table(name)
+
+    def claims(self) -> DataFrame:
+        """The claims table, for a job that decodes or rewrites most of its documents."""
+        return spread(self.table("pre_billing"), ["pm_sk"])
 
     def code_set(self, name: str) -> DataFrame:
         """One of the lookup lists, with one row per code."""
@@ -103,7 +100,7 @@ class Warehouse:
     def _parts(self, name: str) -> list[str]:
         original = f"{self.source}/{name}.parquet"
         parts = [original] if files.exists(self.spark, original) else []
-        for folder in dict.fromkeys(filter(None, [self.source, self._output])):
+        for folder in dict.fromkeys([self.source, self.output]):
             for version in History(self.spark, f"{folder}/{name}").complete():
                 if version.mode == REPLACE:
                     parts.clear()
