@@ -1,5 +1,5 @@
 -- All alerts after closing those billed again, then those listed as resolved.
-WITH judged AS (
+WITH assessed AS (
     SELECT a.*, bill_date,
         CASE WHEN processed IS NOT FALSE THEN NULL
              WHEN bill_date >= effective_date THEN 'rebilled'
@@ -12,4 +12,4 @@ SELECT pm_sk, src_sk, pat_acct, note, code, effective_date,
     CASE closed_by WHEN 'rebilled' THEN bill_date::TIMESTAMP WHEN 'listed' THEN TIMESTAMP '2022-01-21'
         ELSE processed_at END AS processed_at,
     closed_by
-FROM judged
+FROM assessed

@@ -63,7 +63,7 @@ def clean_documents(rows: DataFrame, text: Column, zip9: DataFrame) -> DataFrame
     decoded = with_document(rows, text=delete_characters(text, "'"))
     service_date = first_service_date(F.col("doc"))
     dated = compute_once(decoded, "gap_days", F.datediff(read_date(doc("vx_date_of_loss")), read_date(service_date)))
-    judged = _with_long_zip(_with_long_zip(dated, zip9, "pay_to"), zip9, "facility").selectExpr(
+    assessed = _with_long_zip(_with_long_zip(dated, zip9, "pay_to"), zip9, "facility").selectExpr(
         "*",
         f"CASE WHEN gap_days <= 0 THEN 'pass' WHEN gap_days <= {GRACE_DAYS} THEN 'clamp'"
         " WHEN gap_days IS NOT NULL THEN 'error' ELSE 'invalid' END AS outcome",
@@ -72,7 +72,7 @@ def clean_documents(rows: DataFrame, text: Column, zip9: DataFrame) -> DataFrame
         "int(pay_to_zip9 IS NOT NULL) + int(facility_zip9 IS NOT NULL) AS zips_expanded",
     )
     outcome = F.col("outcome")
-    cleaned = judged.withColumns(
+    cleaned = assessed.withColumns(
         {
             "doc": F.transform_values("doc", _tidy),
             "column_changes": patch({"status": ERROR, "note": LATE_LOSS_NOTE}, only_if=outcome == "error"),

@@ -86,20 +86,20 @@ def address_changes(addresses: DataFrame, withheld: int) -> DataFrame:
 
 
 def apply_corrections(claims: DataFrame, names: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Correct the ``doc`` of each row, and add its ``verdict`` (kept, withheld or invalid) and ``renamed``."""
+    """Correct the ``doc`` of each row, and add its ``decision`` (kept, withheld or invalid) and ``renamed``."""
     corrections = (
         names.select("pm_sk", "new_name")
         .join(addresses.selectExpr("pm_sk", "true AS is_withheld"), "pm_sk", "full")
         .selectExpr("string(pm_sk) AS vx_pm_sk", "new_name", "is_withheld")
     )
     keyed = claims.withColumn("vx_pm_sk", doc("vx_pm_sk"))
-    judged = lookup(keyed, broadcast_if_small(corrections), ["vx_pm_sk"]).selectExpr(
+    assessed = lookup(keyed, broadcast_if_small(corrections), ["vx_pm_sk"]).selectExpr(
         "*",
-        "CASE WHEN vx_pm_sk IS NULL THEN 'invalid' WHEN is_withheld THEN 'withheld' ELSE 'kept' END AS verdict",
+        "CASE WHEN vx_pm_sk IS NULL THEN 'invalid' WHEN is_withheld THEN 'withheld' ELSE 'kept' END AS decision",
         f"new_name IS NOT NULL AND new_name IS DISTINCT FROM doc.{LAST_NAME_KEY} AS renamed",
     )
     renamed = merge("doc", patch({LAST_NAME_KEY: F.col("new_name")}))
-    return update_where(judged, F.col("renamed"), {"doc": renamed}).drop("new_name", "is_withheld")
+    return update_where(assessed, F.col("renamed"), {"doc": renamed}).drop("new_name", "is_withheld")
 
 
 def run_corrections(warehouse: Warehouse, lines: DataFrame, notes: DataFrame, run_date: date) -> Result:
@@ -111,13 +111,13 @@ def run_corrections(warehouse: Warehouse, lines: DataFrame, notes: DataFrame, ru
         "CASE WHEN doc IS NULL THEN 'broken JSON' WHEN vx_pm_sk IS NULL THEN 'no claim key' END AS reason",
         f"if(vx_pm_sk IS NULL, NULL, doc.{LAST_NAME_KEY}) AS last_name",
     )
-    verdict = F.col("verdict")
-    counters = {name: F.count_if(verdict == name) for name in ("kept", "withheld", "invalid")}
+    decision = F.col("decision")
+    counters = {name: F.count_if(decision == name) for name in ("kept", "withheld", "invalid")}
     stored = stage_counting(
-        as_stored_lines(corrected, verdict == "kept", ["vx_pm_sk", "verdict", "last_name", "renamed"]),
+        as_stored_lines(corrected, decision == "kept", ["vx_pm_sk", "decision", "last_name", "renamed"]),
         counters | {"renamed": F.count_if("renamed")},
     )
-    kept = stored.rows.where(verdict == "kept")
+    kept = stored.rows.where(decision == "kept")
     logged, *_ = concurrently(
         warehouse.spark,
         lambda: log_changes(warehouse, address_changes(addresses, stored.counts["withheld"]), run_date),

@@ -49,6 +49,11 @@ def describe(candidates: DataFrame, icd: DataFrame) -> DataFrame:
     return _look_up_codes(candidates, icd).select(*candidates.columns, description.alias(DESCRIPTION_KEY))
 
 
+def without_known_code(described: DataFrame) -> DataFrame:
+    """The claims that got no description, with their codes."""
+    return described.where(F.isnull(DESCRIPTION_KEY)).select("pm_sk", "codes")
+
+
 def store_descriptions(claims: DataFrame, described: DataFrame) -> DataFrame:
     """All claims, with the descriptions written into their documents and ``is_described`` marking those."""
     found = described.select("pm_sk", DESCRIPTION_KEY).dropna()
@@ -85,7 +90,7 @@ def find_descriptions(warehouse: Warehouse, claims: DataFrame) -> Result:
     """Describe the claims that need it, and write out those with no known code for a person to look at."""
     candidates = undescribed_claims(claims, warehouse.table("customers"))
     described = stage(describe(candidates, warehouse.code_set("icd")))
-    unknown = described.where(F.isnull(DESCRIPTION_KEY)).select("pm_sk", "codes")
+    unknown = without_known_code(described)
     listed = warehouse.publish("unknown_diagnoses", unknown, {"without_known_code": F.count("*")})
     return Result(described, listed.counts)
 

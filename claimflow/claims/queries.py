@@ -49,7 +49,7 @@ def _correct(warehouse: Warehouse, run_date: date) -> DataFrame:
 def correct_claims(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """Each line of the claim files after the correction notes: renamed or not, kept or withheld."""
     corrected = _correct(Warehouse(spark, data_dir), run_date)
-    return corrected.selectExpr(*LINE_ORDER, "vx_pm_sk", "verdict AS outcome", "last_name", "renamed")
+    return corrected.selectExpr(*LINE_ORDER, "vx_pm_sk", "decision AS outcome", "last_name", "renamed")
 
 
 def log_address_changes(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
@@ -87,6 +87,12 @@ def _undescribed(warehouse: Warehouse) -> DataFrame:
     return diagnoses.undescribed_claims(warehouse.table("pre_billing"), warehouse.table("customers"))
 
 
+def unknown_diagnoses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The claims that can't get a description because the code list has none of their codes."""
+    warehouse = Warehouse(spark, data_dir)
+    return diagnoses.without_known_code(diagnoses.describe(_undescribed(warehouse), warehouse.code_set("icd")))
+
+
 def missing_diagnosis_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The diagnosis codes that the code list lacks, ranked by the claims waiting for them."""
     warehouse = Warehouse(spark, data_dir)

@@ -24,13 +24,13 @@ class RosterLayout:
 
     columns: tuple[str, ...]
     split: Callable[[], Column] = pipe_fields
-    header_lines: int = 0
+    has_header: bool = False
     last_line_per_tax_id: bool = False
 
 
 LAYOUTS = {
     "contacts": RosterLayout((TAX_ID, NAME, NPI, ADDRESS, PHONE)),
-    "taxonomy": RosterLayout((NAME, TAX_ID, NPI, TAXONOMY), split=csv_fields, header_lines=1),
+    "taxonomy": RosterLayout((NAME, TAX_ID, NPI, TAXONOMY), split=csv_fields, has_header=True),
     "names": RosterLayout((TAX_ID, NAME), last_line_per_tax_id=True),
 }
 
@@ -42,7 +42,7 @@ def parse_roster(lines: DataFrame, layout: RosterLayout) -> DataFrame:
         text = delete_characters(strip(F.get("fields", place)), PUNCTUATION.get(column, ""))
         return text if column in (TAX_ID, NAME) else empty_to_null(text)
 
-    body = compute_once(lines.where(F.col("line_no") > layout.header_lines), "fields", layout.split())
+    body = compute_once(lines.where("line_no <> 1") if layout.has_header else lines, "fields", layout.split())
     customer = extract("file_name", r"(\d{3})").cast("bigint")
     reason = F.when(customer.isNull(), "file name has no customer").when(
         F.size("fields") < len(layout.columns), "too few fields"

@@ -1,8 +1,8 @@
 """Verifying and standardizing the addresses on held bills, also when the ZIP itself is wrong.
 
-No part of an address is trusted alone. Known places are proposed by the ZIP, by the city (allowing one
-typo) and by the street; each is scored by how much of the address agrees with it; and the best is taken
-if it has enough evidence and no rival with as much.
+No part of an address is trusted alone. Known towns are proposed by the ZIP or by the city (allowing one
+typo), and known streets by their name together with either. Each place is scored by how much of the
+address agrees with it, and the best is taken if it has enough evidence and no rival with as much.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -72,10 +72,18 @@ def _typo_forms(text: str) -> Column:
     return F.expr(f"transform(sequence(1, length({text}) + 1), i -> overlay({text}, '', i, 1))")
 
 
-def _search_keys(zip5: str, city: str, street: str) -> Column:
-    keys = [F.concat(F.lit("zip "), zip5), F.concat(F.lit("street "), street)]
-    cities = F.transform(_typo_forms(city), lambda form: F.concat(F.lit("city "), form))
-    return F.explode(F.array_distinct(F.concat(F.array_compact(F.array(*keys)), F.coalesce(cities, F.array()))))
+def _town_keys(zip5: str, city: str) -> Column:
+    spellings = F.transform(_typo_forms(city), lambda form: F.concat(F.lit("city "), form))
+    return F.array_append(F.coalesce(spellings, F.array()), F.concat(F.lit("zip "), zip5))
+
+
+def _street_keys(street: str, zip5: str, city: str) -> Column:
+    """A street name alone is no key, since every town has a Main Street."""
+    return F.array(*(F.concat(street, F.lit(" in "), town) for town in (zip5, city)))
+
+
+def _with_each_key(rows: DataFrame, keys: Column) -> DataFrame:
+    return rows.withColumn("key", F.explode(F.array_distinct(keys)))
 
 
 def _points(given: str, exact: int, near: int = 0) -> Column:
@@ -87,13 +95,10 @@ def _points(given: str, exact: int, near: int = 0) -> Column:
 
 def best_places(addresses: DataFrame, places: DataFrame) -> DataFrame:
     """Per distinct address with enough evidence for some place: the ``best`` one, and whether it ``is_tied``."""
-    # A street is found by its name only; its ZIP and city would propose it for the whole neighborhood.
-    findable = places.selectExpr(
-        "*",
-        "if(place_street IS NULL, place_zip5, NULL) AS by_zip",
-        "if(place_street IS NULL, place_city, NULL) AS by_city",
-    ).withColumn("key", _search_keys("by_zip", "by_city", "place_street"))
-    proposals = addresses.select(*_GIVEN).distinct().withColumn("key", _search_keys("zip5", "city", "street"))
+    place_keys = F.when(F.isnull("place_street"), _town_keys("place_zip5", "place_city")).otherwise(
+        _street_keys("place_street", "place_zip5", "place_city")
+    )
+    address_keys = F.concat(_town_keys("zip5", "city"), _street_keys("street", "zip5", "city"))
     points = (
         _points("zip5", ZIP_POINTS, NEAR_ZIP_POINTS)
         + _points("city", CITY_POINTS, NEAR_CITY_POINTS)
@@ -101,15 +106,16 @@ def best_places(addresses: DataFrame, places: DataFrame) -> DataFrame:
         + _points("street", STREET_POINTS)
     )
     ranked = (
-        proposals.join(findable, "key")
+        _with_each_key(addresses.select(*_GIVEN).distinct(), address_keys)
+        .join(_with_each_key(places, place_keys), "key")
         .withColumn("points", points)
         .groupBy(*_GIVEN)
         .agg(
-            F.max(F.struct("points", *_PLACE, "place_zip4")).alias("best"),
-            F.expr("min(struct(-points, place_zip5))").alias("rival"),
+            F.min(F.struct(-F.col("points"), *_PLACE, "place_zip4")).alias("best"),
+            F.max(F.struct("points", "place_zip5")).alias("rival"),
         )
     )
-    return ranked.where(f"best.points >= {ENOUGH_POINTS}").selectExpr(
+    return ranked.where(f"rival.points >= {ENOUGH_POINTS}").selectExpr(
         *_GIVEN, "best", "best.place_zip5 <> rival.place_zip5 AS is_tied"
     )
 

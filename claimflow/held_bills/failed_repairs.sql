@@ -1,5 +1,5 @@
 -- One row per bill and repair that could not be made.
-WITH bills AS {{judged_bills}}
+WITH bills AS {{assessed_bills}}
 SELECT id, cust_id, pat_acct, 'facility' AS repair,
     if(doc['facility'] IS NULL, 'no incoming name', 'no registered name') AS reason
 FROM bills WHERE facility_outcome = 'failed'

@@ -50,8 +50,8 @@ def clean_registry_names(spark: SparkSession, data_dir: str) -> DataFrame:
 def resolve_facility_names(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """The proper facility name for each bill held over it, from an override or the registry."""
     warehouse = Warehouse(spark, data_dir)
-    judged = repair.resolve_facilities(warehouse, _staged(warehouse, run_date))
-    return judged.where(worklist.is_held_over("facility name")).selectExpr(
+    assessed = repair.resolve_facilities(warehouse, _staged(warehouse, run_date))
+    return assessed.where(worklist.is_held_over("facility name")).selectExpr(
         "id", "doc.facility AS incoming_name", "resolved_name", "facility_outcome AS outcome"
     )
 
@@ -64,8 +64,8 @@ def facility_crosswalk(spark: SparkSession, data_dir: str, *, run_date: date = R
 def repair_city_state(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """The patient's city and state according to the ZIP code, for each bill held over them."""
     warehouse = Warehouse(spark, data_dir)
-    judged = repair.with_city_repair(with_document(_staged(warehouse, run_date)), warehouse.code_set("zip"))
-    return judged.where("city_outcome IS NOT NULL").selectExpr(
+    assessed = repair.with_city_repair(with_document(_staged(warehouse, run_date)), warehouse.code_set("zip"))
+    return assessed.where("city_outcome IS NOT NULL").selectExpr(
         "id",
         "doc.patient_city AS old_city",
         "doc.patient_state AS old_state",
@@ -77,8 +77,8 @@ def repair_city_state(spark: SparkSession, data_dir: str, *, run_date: date = RU
 
 def reconcile_charges(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """For each bill held over a wrong total, whether the sum of its lines is adopted or the bill rejected."""
-    judged = repair.with_charge_repair(with_document(_staged(Warehouse(spark, data_dir), run_date)))
-    return judged.where("charge_outcome IS NOT NULL").selectExpr(
+    assessed = repair.with_charge_repair(with_document(_staged(Warehouse(spark, data_dir), run_date)))
+    return assessed.where("charge_outcome IS NOT NULL").selectExpr(
         "id", "old_total", "line_sum", "charge_outcome AS outcome", "new_total"
     )
 

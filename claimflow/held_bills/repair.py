@@ -1,6 +1,6 @@
 """Repairing held bills: facility name, city and state, total charges and ZIP.
 
-Every repair judges the bill's original document and adds its outcome as columns. The changes are then
+Every repair examines the bill's original document and adds its outcome as columns. The changes are then
 written into the document together, so the repairs don't depend on one another's order.
 """
 
@@ -74,7 +74,7 @@ def with_charge_repair(bills: DataFrame) -> DataFrame:
     )
 
 
-def apply_repairs(judged: DataFrame) -> DataFrame:
+def apply_repairs(assessed: DataFrame) -> DataFrame:
     """Write the outcomes of the three repairs into ``content``, trim the ZIP, and count the ``fixes``.
 
     A bill is released only if it had a single issue. One with several stays on hold for a person to check,
@@ -98,7 +98,7 @@ def apply_repairs(judged: DataFrame) -> DataFrame:
         patch(flags, only_if=(fixes > 0) | is_rejected),
         patch({"patient_zip": doc("patient_zip").substr(1, 5)}),
     )
-    return compute_once(judged, "repaired", document).withColumns({"content": encode("repaired"), "fixes": fixes})
+    return compute_once(assessed, "repaired", document).withColumns({"content": encode("repaired"), "fixes": fixes})
 
 
 def summarize(repaired: DataFrame) -> DataFrame:
@@ -110,9 +110,9 @@ def summarize(repaired: DataFrame) -> DataFrame:
     )
 
 
-def failures(judged: DataFrame) -> DataFrame:
+def failures(assessed: DataFrame) -> DataFrame:
     """One row per bill and repair that could not be made, with the reason."""
-    return judged.selectExpr(
+    return assessed.selectExpr(
         "id",
         "cust_id",
         "pat_acct",
@@ -128,15 +128,15 @@ def failures(judged: DataFrame) -> DataFrame:
 
 
 def resolve_facilities(warehouse: Warehouse, bills: DataFrame) -> DataFrame:
-    """Decode staged bills and judge their facility names against the warehouse's registry."""
+    """Decode staged bills and check their facility names against the warehouse's registry."""
     registry, overrides = warehouse.code_set("npi"), warehouse.code_set("facility_override")
     return with_facility_repair(with_document(stage(bills)), registry, overrides)
 
 
 def repair(warehouse: Warehouse, bills: DataFrame) -> DataFrame:
     """Staged bills after all repairs: the original ``doc``, the ``repaired`` one, and every outcome."""
-    judged = with_city_repair(resolve_facilities(warehouse, bills), warehouse.code_set("zip"))
-    return apply_repairs(with_charge_repair(judged))
+    assessed = with_city_repair(resolve_facilities(warehouse, bills), warehouse.code_set("zip"))
+    return apply_repairs(with_charge_repair(assessed))
 
 
 def run_crosswalk(warehouse: Warehouse, run_date: date) -> Result:

@@ -1,5 +1,5 @@
 -- The patient's city and state according to the ZIP, for each bill held over them.
-WITH judged AS (
+WITH assessed AS (
     SELECT id, doc['patient_city'] AS old_city, doc['patient_state'] AS old_state, city, state,
         CASE WHEN old_city = 'DPO' AND old_state = 'AE' THEN 'allowed'
              WHEN city IS NULL OR state IS NULL THEN 'failed' ELSE 'fixed' END AS outcome
@@ -9,4 +9,4 @@ WITH judged AS (
 )
 SELECT id, old_city, old_state, if(outcome = 'fixed', city, old_city) AS new_city,
     if(outcome = 'fixed', state, old_state) AS new_state, outcome
-FROM judged
+FROM assessed

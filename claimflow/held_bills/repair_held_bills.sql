@@ -11,4 +11,4 @@ SELECT id, fixes,
     CASE WHEN charge_outcome = 'rejected' THEN 'Y' WHEN fixes > 0 THEN 'N' ELSE doc['reject_flag'] END AS reject_flag,
     if(charge_outcome = 'rejected', '', doc['holding_info']) AS holding_info,
     if(charge_outcome = 'rejected', doc['holding_info'], doc['reject_info']) AS reject_info
-FROM {{judged_bills}}
+FROM {{assessed_bills}}

@@ -5,5 +5,5 @@ SELECT holding_flag, count(*) AS bills, count(DISTINCT pat_acct) AS accounts,
     count(*) FILTER (charge_outcome = 'fixed') AS charge_fixes,
     count(*) FILTER (city_outcome = 'failed') AS city_failures,
     count(*) FILTER (charge_outcome = 'rejected') AS rejections
-FROM {{judged_bills}} JOIN {{repair_held_bills}} USING (id)
+FROM {{assessed_bills}} JOIN {{repair_held_bills}} USING (id)
 GROUP BY ALL

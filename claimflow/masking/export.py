@@ -5,6 +5,8 @@ and verify the files, and record the files' claims in the ledger. The ledger com
 failed export never makes a later run skip a claim.
 """
 
+import hashlib
+import json
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
 from zoneinfo import ZoneInfo
@@ -102,9 +104,10 @@ def export_claims(
     return Result(masked, warehouse.history(EXPORT).counts(exported))
 
 
-def run_name(run_time: datetime) -> str:
-    """The name under which a batch export's steps are finished."""
-    return f"export_{run_time:%Y%m%d_%H%M%S}"
+def run_name(run_time: datetime, cut_off: date = CUT_OFF, cohorts: Sequence[str] | None = None) -> str:
+    """The name under which an export's steps are finished. Only the same parameters make the same run."""
+    scope = json.dumps([cut_off.isoformat(), cohorts and sorted(cohorts)])
+    return f"export_{run_time:%Y%m%d_%H%M%S}_{hashlib.sha256(scope.encode()).hexdigest()[:8]}"
 
 
 def run_export(
@@ -116,7 +119,7 @@ def run_export(
 ) -> Result:
     """Export newly billed claims, masked, and record them in the ledger. The run time is UTC."""
     record_exports(warehouse, run_time)
-    run = run_name(run_time)
+    run = run_name(run_time, cut_off, cohorts)
     tables = map(warehouse.table, ["pre_billing", "billing", "mask_ledger", "customers"])
     chosen = warehouse.publish(SELECTION, due_claims(*tables, cut_off, cohorts), run=run).rows
     return export_claims(warehouse, chosen, run_time, run, policy)

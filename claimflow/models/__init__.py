@@ -1 +1 @@
-"""Models learned from the history. Each trains before a cut-off, is saved, and is judged on what came after."""
+"""Models learned from the history. Each trains before a cut-off, is saved, and is tested on what came after."""

@@ -1,6 +1,7 @@
-"""The team that should get an alert, learned from the words of past complaints by naive Bayes.
+"""The team that should get an alert, learned from the words of past complaints.
 
-The model is a table with a row per word and team, so training is an aggregation and scoring a join.
+Each word votes for the team that got most of the alerts containing it. The model is a table with one
+row per word, so training is an aggregation and scoring a lookup.
 """
 
 from datetime import datetime
@@ -11,45 +12,38 @@ from pyspark.sql import functions as F
 from claimflow.alerts.summaries import team_name
 from claimflow.functions.dates import timestamp
 from claimflow.operators.joins import lookup
-from claimflow.operators.sequences import first_per_key
+from claimflow.operators.sequences import last_per_key
 from claimflow.sources.scratch import Result, stage_counting
 from claimflow.sources.warehouse import Warehouse
 
 TRAIN_BEFORE = datetime(2021, 12, 1)
 
-# The chance given to a word that a team has never seen. It is the same for every team, so a word
-# that is new to all of them favors none.
-UNSEEN_WORD_CHANCE = 1e-4
+# A vote weighs the team's share of the word to this power, so that one telling word, such as a status
+# code, outweighs several that all teams see.
+SHARPNESS = 3
 
 
 def _words() -> Column:
-    """A note's distinct words. All notes share the empty word, which carries the teams' prior."""
+    """A note's distinct words. All notes share the empty word, which votes for the busiest team."""
     return F.explode(F.array_union(F.split(F.lower("note"), r"\s+"), F.array(F.lit("")))).alias("word")
 
 
 def train(alerts: DataFrame) -> DataFrame:
-    """The ``weight`` that each ``word`` lends each ``team``, from alerts that have a note and a team."""
-    notes = alerts.groupBy("note", "team").count()
-    teams = notes.groupBy("team").agg(F.sum("count").alias("team_alerts"))
-    uses = notes.select("team", "count", _words()).groupBy("word", "team").agg(F.sum("count").alias("alerts"))
-    return lookup(uses, teams, ["team"], "inner").selectExpr(
-        "word",
-        "team",
-        f"if(word = '', ln(team_alerts), log1p(alerts / team_alerts / {UNSEEN_WORD_CHANCE})) AS weight",
+    """The ``team`` that each ``word`` votes for and the vote's ``weight``, from alerts with a note and a team."""
+    uses = alerts.select("team", _words()).groupBy("word", "team").agg(F.count("*").alias("alerts"))
+    # The one added to the total makes a word that was seen just once or twice less sure of itself.
+    votes = uses.groupBy("word").agg(
+        F.expr("min(struct(-alerts, team))").alias("favorite"),
+        F.expr(f"pow(max(alerts) / (sum(alerts) + 1), {SHARPNESS})").alias("weight"),
     )
+    return votes.selectExpr("word", "favorite.team", "CAST(weight AS decimal(18,17)) AS weight")
 
 
 def suggest(notes: DataFrame, model: DataFrame) -> DataFrame:
-    """The likeliest team for each distinct ``note``."""
-    scores = (
-        notes.select("note")
-        .distinct()
-        .select("note", _words())
-        .join(model, "word")
-        .groupBy("note", "team")
-        .agg(F.expr("-round(sum(weight), 9)").alias("cost"))
-    )
-    return first_per_key(scores, ["note"], ["cost", "team"]).selectExpr("note", "team AS suggested_team")
+    """The team with the heaviest votes for each distinct ``note``."""
+    words = notes.select("note").distinct().select("note", _words())
+    votes = lookup(words, model, ["word"], "inner").groupBy("note", "team").agg(F.sum("weight").alias("votes"))
+    return last_per_key(votes, ["note"], ["votes", "team"]).selectExpr("note", "team AS suggested_team")
 
 
 def run_assignee_model(warehouse: Warehouse, train_before: datetime = TRAIN_BEFORE) -> Result:

@@ -17,5 +17,5 @@ def predict_days_to_payment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def suggest_alert_assignee(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The team that should get each later alert, judging by its complaint."""
+    """The team that should get each later alert, going by its complaint."""
     return assignee.run_assignee_model(Warehouse(spark, data_dir)).rows

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimflow.sources.parallelism import shuffle_partitions
 from claimflow.sources.scratch import stage_counting
 
 BROADCAST_LIMIT_SETTING = "spark.claimflow.broadcastBytes"
@@ -90,7 +91,7 @@ def tiled_join(
         return left.join(right, list(keys))
 
     tile = [*keys, "_left", "_right"]
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(left.sparkSession)
 
     def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
         own_slice = F.pmod(F.xxhash64(*rows.columns), F.coalesce(f"{own}_slices", F.lit(1)))

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from claimflow.operators.documents import compute_once
 from claimflow.operators.joins import lookup, tiled_join
 from claimflow.operators.sequences import first_per_key
-from claimflow.sources.scratch import stage
+from claimflow.sources.parallelism import shuffle_partitions
+from claimflow.sources.scratch import stage, stage_counting
 
 # A text of n characters has about 2n² gap signatures. Longer texts are matched by their thirds.
 LONGEST_GAPPED_TEXT = 48
+TEXTS_PER_TASK = 100
 
 
 def _gap_signatures(texts: DataFrame) -> DataFrame:
@@ -51,8 +53,10 @@ def heavier_neighbors(texts: DataFrame) -> DataFrame:
     Sharing a gap signature proves that two texts are near, so only the best text per signature is kept
     and a crowd of similar texts never meets pair by pair.
     """
-    # Each text turns into hundreds of rows, so spread the texts first, however few they are.
-    spread = stage(texts).repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), "text")
+    # Each text turns into hundreds of rows, so the texts are spread by their number and not their size.
+    staged = stage_counting(texts, {"texts": F.count("*")})
+    tasks = min(shuffle_partitions(texts.sparkSession), staged.counts["texts"] // TEXTS_PER_TASK + 1)
+    spread = staged.rows.repartition(tasks, "text")
     length = F.length("text")
 
     candidates = spread.where("weight > 1").selectExpr("text", "-weight AS lightness")

@@ -38,13 +38,13 @@ def _clean(warehouse: Warehouse, claims: DataFrame) -> tuple[DataFrame, Counters
     is_cleaned = is_ready() & decode_keys("content", ["claim_type"]).isNotNull()
     text = F.expr("if(is_cleaned, content, NULL)")
     cleaned = clean_documents(compute_once(claims, "is_cleaned", is_cleaned), text, warehouse.code_set("zip9"))
-    judged = cleaned.withColumns(
+    assessed = cleaned.withColumns(
         {
             "outcome": F.expr("if(is_cleaned, outcome, NULL)"),
             "outgoing": F.when(F.col("outcome") == "pass", encode("doc")),
         }
     )
-    return apply_changes(judged).drop("doc", "reason"), outcome_counters()
+    return apply_changes(assessed).drop("doc", "reason"), outcome_counters()
 
 
 STAGES = {"described": _describe, "routed": _route, "cleaned": _clean}

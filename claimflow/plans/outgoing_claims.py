@@ -16,39 +16,39 @@ from claimflow.sources.warehouse import Warehouse
 def clean_and_correct(lines: DataFrame, zip9: DataFrame, names: DataFrame, addresses: DataFrame) -> DataFrame:
     """Every claim line after both stages. One that is dropped has the ``stage`` and the ``reason``."""
     both = corrections.apply_corrections(cleaning.clean_lines(lines, zip9), names, addresses)
-    stage = "CASE WHEN outcome <> 'pass' THEN 'cleaning' WHEN verdict <> 'kept' THEN 'correction' END"
+    stage = "CASE WHEN outcome <> 'pass' THEN 'cleaning' WHEN decision <> 'kept' THEN 'correction' END"
     reason = (
         "CASE WHEN outcome = 'invalid' THEN reason"
         " WHEN outcome = 'clamp' THEN 'loss date is shortly after the first service'"
         " WHEN outcome = 'error' THEN 'loss date is long after the first service'"
-        " WHEN verdict = 'invalid' THEN 'no claim key'"
-        " WHEN verdict = 'withheld' THEN 'address is to be corrected' END"
+        " WHEN decision = 'invalid' THEN 'no claim key'"
+        " WHEN decision = 'withheld' THEN 'address is to be corrected' END"
     )
     return both.withColumns({"stage": F.expr(stage), "reason": F.expr(reason)})
 
 
-def dropped_claims(judged: DataFrame) -> DataFrame:
+def dropped_claims(assessed: DataFrame) -> DataFrame:
     """The lines that don't go out, each with the stage that stopped it and why."""
-    return judged.where("stage IS NOT NULL").select(*LINE_ORDER, "vx_pm_sk", "stage", "reason", "line")
+    return assessed.where("stage IS NOT NULL").select(*LINE_ORDER, "vx_pm_sk", "stage", "reason", "line")
 
 
 def run_outgoing_claims(warehouse: Warehouse, lines: DataFrame, notes: DataFrame, run_date: date) -> Result:
     """Clean and correct claim files: write the claims to send, list the dropped ones and log all changes."""
     addresses = corrections.load_address_corrections(warehouse, notes)
-    judged = clean_and_correct(lines, warehouse.code_set("zip9"), corrections.name_corrections(notes), addresses)
+    assessed = clean_and_correct(lines, warehouse.code_set("zip9"), corrections.name_corrections(notes), addresses)
     columns = [
         "vx_pm_sk",
         F.col(f"doc.{corrections.LAST_NAME_KEY}").alias("last_name"),
         *(f"doc.{key}" for key in cleaning.CLEANED_KEYS),
-        *["stage", "verdict", "column_changes", "document_changes"],
+        *["stage", "decision", "column_changes", "document_changes"],
     ]
     goes_out = F.isnull("stage")
     counters = {
         "claims_seen": F.count("*"),
         "dropped": F.count("stage"),
-        "withheld": F.expr("count_if(stage = 'correction' AND verdict = 'withheld')"),
+        "withheld": F.expr("count_if(stage = 'correction' AND decision = 'withheld')"),
     }
-    stored = stage_counting(cleaning.as_stored_lines(judged, goes_out, columns), counters)
+    stored = stage_counting(cleaning.as_stored_lines(assessed, goes_out, columns), counters)
     outgoing = stored.rows.where(goes_out)
     changes = cleaning.line_changes(stored.rows).unionByName(
         corrections.address_changes(addresses, stored.counts["withheld"])

@@ -23,7 +23,8 @@ def run_import(
         reader = warehouse.spark.read.format("jdbc")
         return reader.options(url=url, fetchsize=FETCH_ROWS, preferTimestampNTZ=True, **options).load()
 
-    lowest, highest = read(query=f"SELECT min({split_by}) AS low, max({split_by}) AS high FROM {database_table}").first()
+    bounds = f"SELECT min({split_by}) AS low, max({split_by}) AS high FROM {database_table}"
+    lowest, highest = read(query=bounds).first()
     rows = read(
         dbtable=database_table,
         partitionColumn=split_by,

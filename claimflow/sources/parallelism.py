@@ -12,6 +12,11 @@ SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
 SPREAD_TASK_BYTES = 512 * 1024
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, unique_key: Sequence[str]) -> DataFrame:
     """Share out stored documents that are too few for Spark to give every core a split.
 

@@ -8,7 +8,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from claimflow.functions.text import extract
 from claimflow.operators.joins import broadcast_if_small
@@ -93,8 +92,3 @@ def json_lines(rows: DataFrame, folders: Sequence[str] = ()) -> Callable[[str],
 def csv_files(rows: DataFrame, folders: Sequence[str] = ()) -> Callable[[str], None]:
     """A writer of CSV parts with headers to a new path. Sorted rows stay so if the parts are read by name."""
     return rows.write.options(**CSV_OPTIONS).partitionBy(*folders).csv
-
-
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read back what ``write_csv`` wrote."""
-    return spark.read.options(**CSV_OPTIONS, multiLine=True).schema(schema).csv(path)

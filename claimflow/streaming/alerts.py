@@ -21,7 +21,7 @@ CLOSED_TABLE = "streams/rebilling/closed"
 def stream_feed(
     warehouse: Warehouse, stream: DataFrame, run_time: datetime | None = None, interval: str | None = None
 ) -> None:
-    """Publish a version of the alerts table for each batch of feed files, judging repeats by all history."""
+    """Publish a version of the alerts table for each batch of feed files, checking for repeats in all history."""
 
     def load(batch: DataFrame, run: str) -> None:
         refresh_alerts(warehouse, as_lines(batch), run_time or utc_now(), run)

@@ -61,7 +61,7 @@ def stream_export(
 ) -> None:
     """Export each eligible claim, masked, when its first bill arrives.
 
-    Claims are judged against the ledger as it stood at the start. Otherwise, of two claims that share an
+    Claims are checked against the ledger as it stood at the start. Otherwise, of two claims that share an
     account and claim number, the second would go out or not depending on where a batch ends.
     """
     ledger = warehouse.publish(STARTING_LEDGER_TABLE, warehouse.table("mask_ledger"), run="start").rows

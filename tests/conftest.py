@@ -15,6 +15,8 @@ def spark():
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "3g",
+            # The tests run many short jobs, which gain nothing from the optimizing compiler or a roomy heap.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -Xmn256m",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",

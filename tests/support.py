@@ -129,17 +129,21 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 @contextmanager
-def stopped_while_writing(name: str) -> Iterator[None]:
-    """Expect the block's job to die with the files of an output written but not yet marked complete."""
+def stopped_while_writing(name: str, skip: int = 0) -> Iterator[None]:
+    """Expect the block's job to die with an output's files written but not yet marked complete.
+
+    The first ``skip`` versions of that output are let through.
+    """
     add = History.add
 
-    def add_and_stop(history, mode, write, run=None):
+    def add_or_stop(history, mode, write, run=None):
         def write_and_stop(path):
             write(path)
             raise RuntimeError("stopped by the test")
 
-        return add(history, mode, write_and_stop if history.path.endswith(f"/{name}") else write, run)
+        is_due = history.path.endswith(f"/{name}") and len(history.complete()) >= skip
+        return add(history, mode, write_and_stop if is_due else write, run)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-        patch.setattr(History, "add", add_and_stop)
+        patch.setattr(History, "add", add_or_stop)
         yield
