@@ -7,9 +7,9 @@ from claimflow.claims.status import READY, WAITING
 from claimflow.functions.documents import PROFESSIONAL_FORM, merge, patch, rewrite
 from claimflow.functions.text import delete_characters
 from claimflow.operators.documents import doc, with_document
-from claimflow.operators.joins import lookup
+from claimflow.operators.joins import attach, lookup, measure
 from claimflow.operators.sequences import number_rows
-from claimflow.operators.updates import attach_changes, update_where
+from claimflow.operators.updates import update_where
 from claimflow.sources.scratch import Result, stage
 from claimflow.sources.warehouse import Warehouse
 
@@ -57,7 +57,7 @@ def without_known_code(described: DataFrame) -> DataFrame:
 def store_descriptions(claims: DataFrame, described: DataFrame) -> DataFrame:
     """All claims, with the descriptions written into their documents and ``is_described`` marking those."""
     found = described.select("pm_sk", DESCRIPTION_KEY).dropna()
-    joined = attach_changes(claims, found, ["pm_sk"], scope=_awaits_billing())
+    joined = attach(claims, measure(found), ["pm_sk"], scope=_awaits_billing())
     marked = joined.withColumn("is_described", F.isnotnull(DESCRIPTION_KEY))
     content = rewrite("content", lambda document: merge(document, patch({DESCRIPTION_KEY: F.col(DESCRIPTION_KEY)})))
     return update_where(marked, F.col("is_described"), {"content": content}).drop(DESCRIPTION_KEY)

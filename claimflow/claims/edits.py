@@ -18,7 +18,6 @@ from claimflow.functions.documents import encode, merge, patch
 from claimflow.functions.values import read_key
 from claimflow.operators.documents import doc, with_document
 from claimflow.operators.joins import broadcast_if_small, lookup
-from claimflow.operators.updates import attach_changes
 from claimflow.sources.scratch import Result, stage_counting
 from claimflow.sources.text_files import LINE_ORDER, listed_keys, pipe_fields
 from claimflow.sources.warehouse import Warehouse
@@ -111,7 +110,7 @@ def copy_key(claims: DataFrame, keys: DataFrame, source_key: str, target_key: st
     A missing source leaves the target present and null. Changed claims have their new ``doc`` and the
     target's ``old_value``.
     """
-    marked = attach_changes(claims, keys.withColumn("is_listed", F.lit(True)), ["pm_sk"])
+    marked = claims.join(broadcast_if_small(keys.withColumn("is_listed", F.lit(True))), "pm_sk", "left")
     copied = with_document(marked, text=F.expr("if(is_listed, content, NULL)")).withColumns(
         {"old_value": doc(target_key), "doc": merge("doc", patch({target_key: doc(source_key)}))}
     )

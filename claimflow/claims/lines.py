@@ -1,6 +1,6 @@
 """Service lines, which a document flattens into keys such as ``LX01_charge`` and ``LX002_units``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions.documents import sum_line_charges
@@ -13,48 +13,50 @@ from claimflow.sources.warehouse import Warehouse
 PERCENTILE_ACCURACY = 2_000
 
 
+def _line_entries(document: str) -> Column:
+    """The document's line keys as (prefix, key, value), sorted, so that each line's keys stand together."""
+    line_keys = F.map_filter(document, lambda key, _: key.startswith("LX") & key.rlike(r"(?s)\ALX\d{2,3}_."))
+
+    def with_prefix(entry: Column) -> Column:
+        return F.struct(F.substring_index(entry["key"], "_", 1).alias("prefix"), entry["key"], entry["value"])
+
+    return F.sort_array(F.transform(F.map_entries(line_keys), with_prefix))
+
+
 def unfold_lines(claims: DataFrame) -> DataFrame:
     """One typed row per claim and service line.
 
-    Sorting a document's line keys puts each line's keys side by side, so the lines can be cut out within
-    the row. That needs no shuffle, and no search through a long document for each of its lines.
+    The lines are cut out of the sorted keys within each row. That needs no shuffle, and no search through
+    a long document for each of its lines.
     """
-    line_keys = F.map_filter("doc", lambda key, _: key.startswith("LX") & key.rlike(r"(?s)\ALX\d{2,3}_."))
-    entries = F.transform(
-        F.map_entries(line_keys),
-        lambda entry: F.struct(
-            F.substring_index(entry["key"], "_", 1).alias("prefix"), entry["key"], entry["value"]
-        ),
-    )
+    entries, bounds = F.col("entries"), F.col("bounds")
+
+    def is_bound(place: Column) -> Column:
+        return ~F.get(entries, place - 1)["prefix"].eqNullSafe(F.get(entries, place)["prefix"])
+
+    def up_to_next_bound(start: Column, number: Column) -> Column:
+        return F.slice(entries, start + 1, F.get(bounds, number + 1) - start)
+
+    def field(name: str) -> Column:
+        return F.col("fields")[F.concat("prefix", F.lit(f"_{name}"))]
+
     lines = (
-        compute_once(with_document(claims), "entries", F.sort_array(entries))
-        .where("size(entries) > 0")
-        .selectExpr(
-            "pm_sk",
-            "entries",
-            "filter(sequence(1, size(entries)),"
-            " n -> entries[n - 1].prefix IS DISTINCT FROM get(entries, n).prefix) AS ends",
-        )
-        .selectExpr(
-            "pm_sk",
-            "explode(zip_with(array_prepend(slice(ends, 1, size(ends) - 1), 0), ends,"
-            " (before, last) -> slice(entries, before + 1, last - before))) AS line",
-        )
-        .selectExpr(
-            "pm_sk",
-            "substring(line[0].prefix, 3) AS line_label",
-            "map_from_arrays(transform(line, e -> substring(e.key, length(e.prefix) + 2)), line.value) AS fields",
-        )
+        compute_once(with_document(claims), "entries", _line_entries("doc"))
+        .withColumn("bounds", F.filter(F.sequence(F.lit(0), F.array_size(entries)), is_bound))
+        .withColumn("line", F.explode(F.transform(bounds, up_to_next_bound)))
+        .where("line IS NOT NULL")
+        .selectExpr("pm_sk", "line[0].prefix AS prefix", "map_from_arrays(line.key, line.value) AS fields")
     )
+    label = F.expr("substring(prefix, 3)")
     return lines.select(
         "pm_sk",
-        "line_label",
-        F.col("line_label").cast("int").alias("line_no"),
-        "fields.procedure_code",
-        read_date("fields.service_date").alias("service_date"),
-        read_count("fields.units").alias("units"),
-        read_amount("fields.charge").alias("charge"),
-        read_amount("fields.non_covered_charge").alias("non_covered_charge"),
+        label.alias("line_label"),
+        label.cast("int").alias("line_no"),
+        field("procedure_code").alias("procedure_code"),
+        read_date(field("service_date")).alias("service_date"),
+        read_count(field("units")).alias("units"),
+        read_amount(field("charge")).alias("charge"),
+        read_amount(field("non_covered_charge")).alias("non_covered_charge"),
     )
 
 

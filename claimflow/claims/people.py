@@ -15,10 +15,11 @@ from claimflow.functions.addresses import standard_street, standard_words
 from claimflow.functions.text import digits_only, empty_to_null, extract
 from claimflow.functions.values import read_date
 from claimflow.operators.components import connected_components, link_by_shared_key
-from claimflow.operators.documents import with_document
+from claimflow.operators.documents import doc, with_document
 from claimflow.sources.scratch import stage
 
-FACTS = ["first_name", "last_name", "address", "phone", "birth_date", "ssn"]
+SHOWN_FACTS = ["first_name", "last_name", "address", "phone"]
+FACTS = [*SHOWN_FACTS, "birth_date", "ssn"]
 
 # Per role and fact, the document keys to read, the first filled one counting.
 ROLES = {
@@ -49,34 +50,35 @@ ROLES = {
 MATCH_KEYS = [
     ["first", "last", "pm_sk"],
     ["first", "soundex(last)", "street"],
-    ["first", "soundex(last)", "digits"],
-    ["first", "street", "digits"],
+    ["first", "soundex(last)", "phone_digits"],
+    ["first", "street", "phone_digits"],
     ["first", "born", "street"],
-    ["first", "born", "digits"],
-    ["first", "born", "social"],
-    ["last", "born", "social"],
+    ["first", "born", "phone_digits"],
+    ["first", "born", "ssn_digits"],
+    ["last", "born", "ssn_digits"],
     ["first", "last", "born", "cust_id"],
     ["first", "born", "cust_id", "pat_acct"],
     ["soundex(first)", "last", "born", "cust_id", "pat_acct"],
 ]
 
 
-def person_records(claims: DataFrame) -> DataFrame:
-    """One row per claim and role that has a name, address or phone, with a unique ``node`` number."""
-    keys = [key for facts in ROLES.values() for alternatives in facts.values() for key in alternatives]
+def _record(number: int, role: str) -> Column:
+    def first_filled(keys: list[str]) -> Column:
+        return F.coalesce(*(empty_to_null(doc(key)) for key in keys), F.lit(None).cast("string"))
 
-    def record(number: int, role: str) -> str:
-        def value(fact: str) -> str:
-            filled = (f"nullif(doc.{key}, '')" for key in ROLES[role].get(fact, []))
-            return f"coalesce({', '.join([*filled, 'string(NULL)'])}) AS {fact}"
+    node = F.col("pm_sk") * len(ROLES) + number
+    facts = (first_filled(ROLES[role].get(fact, [])).alias(fact) for fact in FACTS)
+    return F.struct(node.alias("node"), F.lit(role).alias("role"), *facts)
 
-        return f"struct(pm_sk * {len(ROLES)} + {number} AS node, '{role}' AS role, {', '.join(map(value, FACTS))})"
 
-    records = ", ".join(record(number, role) for number, role in enumerate(ROLES))
+def person_records(claims: DataFrame) -> DataFrame:
+    """One row per claim and role that has a name, address or phone, with a unique ``node`` number."""
+    keys = [key for facts in ROLES.values() for alternatives in facts.values() for key in alternatives]
+    records = F.array(*(_record(number, role) for number, role in enumerate(ROLES)))
     return (
         with_document(claims, keys)
-        .selectExpr("pm_sk", "cust_id", "nullif(pat_acct, '') AS pat_acct", f"inline(array({records}))")
-        .dropna(how="all", subset=["first_name", "last_name", "address", "phone"])
+        .select("pm_sk", "cust_id", empty_to_null("pat_acct").alias("pat_acct"), F.inline(records))
+        .dropna(how="all", subset=SHOWN_FACTS)
     )
 
 
@@ -90,28 +92,31 @@ def _number(text: str, digits: int) -> Column:
     return extract(digits_only(text), rf"((?!(\d)\2*\z)\d{{{digits}}})\z")
 
 
+def _standardized(records: DataFrame) -> DataFrame:
+    return records.withColumns(
+        {
+            "first": _standard_name("first_name"),
+            "last": _standard_name("last_name"),
+            "street": standard_street("address"),
+            "phone_digits": _number("phone", 10),
+            "born": read_date("birth_date"),
+            "ssn_digits": _number("ssn", 9).cast("int"),
+        }
+    )
+
+
+def _match_key(number: int, facts: list[str]) -> Column:
+    """The key as text, or null unless the record has all of its facts."""
+    return F.expr(" || '|' || ".join(f"string({part})" for part in [number, *facts]))
+
+
 def link_people(claims: DataFrame) -> DataFrame:
     """Every person record with a ``person_id`` that it shares with the other records of that person."""
-    records = stage(
-        person_records(claims).withColumns(
-            {
-                "first": _standard_name("first_name"),
-                "last": _standard_name("last_name"),
-                "street": standard_street("address"),
-                "digits": _number("phone", 10),
-                "born": read_date("birth_date"),
-                "social": _number("ssn", 9).cast("int"),
-            }
-        )
-    )
-    # concat gives null if any fact is missing, so a key exists only when it is complete.
-    match_keys = ", ".join(
-        f"concat('{number}|', " + ", '|', ".join(f"string({fact})" for fact in facts) + ")"
-        for number, facts in enumerate(MATCH_KEYS)
-    )
-    members = records.selectExpr("node", "born", "social", f"explode(array({match_keys})) AS key")
-    agree = F.expr("min(born) <=> max(born) AND min(social) <=> max(social)")
-    edges = link_by_shared_key(members.where("key IS NOT NULL"), is_trusted=agree)
-    return records.join(connected_components(stage(edges.distinct())), "node", "left").selectExpr(
-        "pm_sk", "role", "first_name", "last_name", "address", "phone", "coalesce(component, node) AS person_id"
+    records = stage(_standardized(person_records(claims)))
+    keys = F.array(*(_match_key(number, facts) for number, facts in enumerate(MATCH_KEYS)))
+    members = records.withColumn("key", F.explode(keys)).where("key IS NOT NULL")
+    agree = F.expr("min(born) <=> max(born) AND min(ssn_digits) <=> max(ssn_digits)")
+    people = connected_components(link_by_shared_key(members, is_trusted=agree))
+    return records.join(people, "node", "left").selectExpr(
+        "pm_sk", "role", *SHOWN_FACTS, "coalesce(component, node) AS person_id"
     )

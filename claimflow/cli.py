@@ -203,4 +203,4 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     else:
         warehouse = Warehouse(spark, options.tables, options.output)
         result = options.job.function(warehouse, **_arguments(spark, options))
-        print(json.dumps(result.counts if result else {}))
+        print(json.dumps(result.counts))

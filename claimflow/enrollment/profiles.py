@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimflow.functions.text import collapse_whitespace, compose, empty_to_null, join_distinct
 from claimflow.operators.documents import document_columns
-from claimflow.operators.joins import lookup, with_match, without_match
+from claimflow.operators.joins import broadcast_if_small, lookup, with_match, without_match
 from claimflow.operators.similarity import similar_names
 from claimflow.operators.updates import fill_nulls_from, update_from
 from claimflow.sources.scratch import Result
@@ -58,7 +58,8 @@ def complete(
     their providers' details stay as they are.
     """
     if only_customers is not None:
-        claims = with_match(claims, only_customers, ["cust_id"])
+        wanted = broadcast_if_small(only_customers.select("cust_id").distinct())
+        claims = lookup(claims, wanted, ["cust_id"], "left_semi")
     details = profiles(claims, enrollment).selectExpr(
         *PROVIDER, f"npis AS {NPI}", f"addresses AS {ADDRESS}", f"phones AS {PHONE}"
     )

@@ -1,5 +1,6 @@
 """Text cleaning and formatting. Digits and white space are ASCII throughout."""
 
+import re
 from collections.abc import Iterable
 from functools import reduce
 from operator import or_
@@ -44,17 +45,17 @@ def extract(text: ColumnOrName, pattern: str) -> Column:
     return F.when(text.rlike(pattern), F.regexp_extract(text, pattern, 1))
 
 
-def contains_ignoring_case(text: ColumnOrName, fragment: str) -> Column:
-    """Whether the fragment, taken as plain text, occurs anywhere."""
-    return F.lower(text).contains(fragment.lower())
-
-
 def matches_any(text: ColumnOrName, patterns: Iterable[str]) -> Column:
     """Whether any of the regular expressions is found in the text, ignoring case."""
     text = as_column(text)
     return reduce(or_, (text.rlike(IGNORE_CASE + pattern) for pattern in patterns), F.lit(False))
 
 
+def contains_ignoring_case(text: ColumnOrName, *fragments: str) -> Column:
+    """Whether any of the fragments, taken as plain text, occurs anywhere."""
+    return matches_any(text, map(re.escape, fragments))
+
+
 def compose(template: str, *values: ColumnOrName) -> Column:
     """Fill the template's ``{}`` places. A null prints as nothing and the text around it stays."""
     first, *separators = template.split("{}")

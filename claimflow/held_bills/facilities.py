@@ -7,7 +7,7 @@ from claimflow.functions.text import collapse_whitespace, contains_ignoring_case
 from claimflow.held_bills.worklist import hold_reason, is_held_over
 from claimflow.operators.documents import compute_once, doc
 from claimflow.operators.joins import lookup
-from claimflow.operators.patterns import literally, rules_by_text
+from claimflow.operators.patterns import literally, with_rules
 
 # A registered name is cut off at the first of these words or phrases.
 COMPANY_MARKERS = ["DBA", "INC", "LLC", "CO", "CORP", "CORPORATION", "A CAMPUS OF", "A COMPANY OF"]
@@ -67,7 +67,7 @@ def with_facility_repair(bills: DataFrame, registry: DataFrame, overrides: DataF
     is_held = is_held_over("facility name")
     named = bills.withColumns({"incoming_name": F.when(is_held, doc("facility")), "npi": doc("facility_npi")})
     fragments = overrides.select("code", "info", literally("code").alias("pattern"))
-    overridden = lookup(named, rules_by_text(named, "incoming_name", fragments), ["incoming_name"])
+    overridden = with_rules(named, "incoming_name", fragments)
     # Short pieces of an incoming name are department codes, such as ED.
     probe = F.expr("upper(array_join(filter(split(incoming_name, '_'), piece -> length(piece) > 3), ' '))")
     probed = compute_once(lookup(overridden, base_names(registry), ["npi"]), "probe", probe)

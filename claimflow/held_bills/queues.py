@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from claimflow.held_bills.worklist import is_open
 from claimflow.operators.documents import with_document
-from claimflow.operators.joins import lookup
-from claimflow.operators.updates import attach_changes, update_where
+from claimflow.operators.joins import attach, lookup, measure
+from claimflow.operators.updates import update_where
 from claimflow.sources.schemas import ACCOUNT
 from claimflow.sources.scratch import Result, stage_counting
 from claimflow.sources.text_files import csv_files
@@ -63,7 +63,7 @@ def closings(raw_bills: DataFrame, as_of: date) -> DataFrame:
 def mark_processed(raw_bills: DataFrame, closed: DataFrame, as_of: date) -> DataFrame:
     """The queues with the closed bills marked as processed."""
     changes = closed.selectExpr(*BILL_KEY, "true AS is_closed", "processed_at AS closed_at")
-    marked = attach_changes(raw_bills, changes, BILL_KEY, scope=can_close(as_of))
+    marked = attach(raw_bills, measure(changes), BILL_KEY, scope=can_close(as_of))
     values = {"processed": F.lit(True), "processed_at": F.col("closed_at")}
     return update_where(marked, F.col("is_closed"), values).selectExpr(*raw_bills.columns)
 

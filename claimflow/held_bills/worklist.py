@@ -49,10 +49,9 @@ def worklist(raw_bills: DataFrame, as_of: date, foreign: ForeignAddresses = DEFA
         F.length(digits_only(doc("patient_zip"))).isin(5, 9)
         & ~doc("patient_state").isin(*foreign.states)
         & ~doc("patient_city").isin(*foreign.cities)
+        & ~contains_ignoring_case(doc("patient_addr1"), *foreign.streets)
         & F.expr("concat(doc.patient_addr1, doc.patient_city, doc.patient_state) IS NOT NULL")
     )
-    for street in foreign.streets:
-        usable = usable.where(~contains_ignoring_case(doc("patient_addr1"), street))
     notes = F.when(~contains_ignoring_case("notes", AUTOMATIC_NOTE), F.col("notes")).alias("notes")
     return without_match(usable, raw_bills.where("queue IN ('accepted', 'rejected')"), ACCOUNT).select(
         "id", *ACCOUNT, "gross_charges", notes, "is_exception_corrected", "created_at", "content"

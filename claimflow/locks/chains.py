@@ -83,7 +83,7 @@ def trace_chains(waits: DataFrame, most_waits_per_task: int = MOST_WAITS_PER_TAS
     waits = stage(waits)
     sizes = waits.groupBy("snapshot_id").count()
     crowded = measure(sizes.where(F.col("count") > most_waits_per_task).drop("count"))
-    if not crowded.size_in_bytes:
+    if crowded.is_empty:
         return _trace_in_tasks(waits)
     in_tasks = _trace_in_tasks(lookup(waits, crowded.for_join(), ["snapshot_id"], "left_anti"))
     return in_tasks.unionByName(_trace_by_joins(lookup(waits, crowded.for_join(), ["snapshot_id"], "left_semi")))

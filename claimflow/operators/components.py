@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.operators.joins import lookup
-from claimflow.sources.scratch import stage_counting
+from claimflow.sources.scratch import stage, stage_counting
 
 
 def link_by_shared_key(members: DataFrame, is_trusted: Column | None = None) -> DataFrame:
@@ -42,6 +42,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     al., "Connected Components in MapReduce and Beyond" (2014). The number of passes grows with the
     logarithm of the longest chain, and no pass has more edges than the first.
     """
+    edges = stage(edges.distinct())
     while True:
         contracted = stage_counting(_contract(edges), {"moved": F.count_if("moved")})
         edges = contracted.rows.drop("moved")

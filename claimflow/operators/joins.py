@@ -3,29 +3,36 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimflow.functions import is_true
 from claimflow.sources.parallelism import shuffle_partitions
 from claimflow.sources.scratch import stage_counting
 
-BROADCAST_LIMIT_SETTING = "spark.claimflow.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+# Spark applies its broadcast threshold to compressed files. Sizes here are those of JSON text, which is
+# at least this many times larger.
+TEXT_BYTES_PER_STORED_BYTE = 4
 TILE_ROWS = 500
 
 
 @dataclass(frozen=True)
 class Measured:
-    """A staged table and its size, uncompressed."""
+    """A staged table and its size as text."""
 
     rows: DataFrame
     size_in_bytes: int
 
     @property
     def is_small(self) -> bool:
-        """Whether every executor can hold a copy."""
-        limit = self.rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES))
-        return self.size_in_bytes <= int(limit)
+        """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
+        threshold = self.rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+        return self.size_in_bytes <= threshold * TEXT_BYTES_PER_STORED_BYTE
+
+    @property
+    def is_empty(self) -> bool:
+        """Whether there are no rows."""
+        return self.size_in_bytes == 0
 
     def for_join(self) -> DataFrame:
         """The rows, marked for a broadcast if they are small and for a sort-merge join if not."""
@@ -62,6 +69,18 @@ def lookup(
     return rows.withColumns(added).join(table, on, how).drop(*added)
 
 
+def attach(rows: DataFrame, table: Measured, keys: Sequence[str], scope: Column | None = None) -> DataFrame:
+    """A left ``lookup`` for wide rows that moves as few of them as possible.
+
+    A small table is broadcast. For a large one, only the rows within ``scope``, a condition that all
+    rows in need of a match meet, are shuffled.
+    """
+    if table.is_small or scope is None:
+        return lookup(rows, table.for_join(), keys)
+    within_scope = lookup(rows.where(scope), table.for_join(), keys)
+    return within_scope.unionByName(rows.where(~is_true(scope)), allowMissingColumns=True)
+
+
 def with_match(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys occur in another table. Keys may be hot on both sides."""
     return lookup(rows, other.select(*keys).distinct(), keys, "left_semi")
@@ -81,22 +100,27 @@ def tiled_join(
     Its rows are cut into slices of about ``tile_rows`` on each side, and each pair of slices is joined
     on its own. Both inputs are read twice, so stage them if they are costly.
     """
+    left, right = left.dropna(subset=list(keys)), right.dropna(subset=list(keys))
     sides = left.select(*keys, F.lit(True).alias("_is_left")).union(right.select(*keys, F.lit(False)))
     slices = sides.groupBy(*keys).agg(
         F.expr(f"ceil(count_if(_is_left) / {tile_rows})").alias("_left_slices"),
         F.expr(f"ceil(count_if(NOT _is_left) / {tile_rows})").alias("_right_slices"),
     )
-    crowded = measure(slices.where("_left_slices * _right_slices > 1"))
-    if not crowded.size_in_bytes:
+    crowded = measure(slices.where("greatest(_left_slices, _right_slices) > 1"))
+    if crowded.is_empty:
         return left.join(right, list(keys))
 
     tile = [*keys, "_left", "_right"]
     partitions = shuffle_partitions(left.sparkSession)
 
     def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
-        own_slice = F.pmod(F.xxhash64(*rows.columns), F.coalesce(f"{own}_slices", F.lit(1)))
-        other_slices = F.expr(f"explode(sequence(0, coalesce({other}_slices, 1) - 1))")
-        sized = lookup(rows, crowded.for_join(), keys)
+        sized = (
+            lookup(rows, crowded.for_join(), keys)
+            .fillna(1, ["_left_slices", "_right_slices"])
+            .where(f"{other}_slices > 0")
+        )
+        own_slice = F.pmod(F.xxhash64(*rows.columns), f"{own}_slices")
+        other_slices = F.expr(f"explode(sequence(0, {other}_slices - 1))")
         placed = sized.select(*rows.columns, own_slice.alias(own), other_slices.alias(other))
         # A fixed partition count keeps Spark from merging tiles because their input is small.
         return placed.repartition(partitions, *tile)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from claimflow.functions import ColumnOrName
 from claimflow.functions.text import IGNORE_CASE
-from claimflow.operators.joins import broadcast_if_small
+from claimflow.operators.joins import attach, measure
 
 PATTERNS_PER_PAGE = 1_000
 
@@ -52,12 +52,28 @@ def _matching_patterns(texts: DataFrame, column: str, rules: DataFrame) -> DataF
     )
 
 
-def rules_by_text(rows: DataFrame, column: str, rules: DataFrame) -> DataFrame:
-    """For each distinct text in a column, the ``rules`` whose ``pattern`` is found in it.
+def with_rules(rows: DataFrame, column: str, rules: DataFrame, scope: Column | None = None) -> DataFrame:
+    """Add the ``rules`` whose ``pattern`` is found in a column's text; null if none is or outside the scope.
 
-    The rules come as an array of structs of their other columns, sorted by those columns from the
-    left. A null or invalid pattern matches nothing. The result is ready to be joined back to the rows.
+    The rules come as an array of structs of their other columns, sorted by those columns from the left.
+    A null or invalid pattern matches nothing. All spellings of a name tend to match the same patterns, so
+    the rules are kept once per set of patterns, which keeps both lookups small.
     """
+    texts = (rows if scope is None else rows.where(scope)).select(column).distinct()
+    per_text = measure(
+        _matching_patterns(texts, column, rules)
+        .groupBy(column)
+        .agg(F.sort_array(F.collect_list("pattern")).alias("patterns"))
+    )
     rule = F.struct(*(name for name in rules.columns if name != "pattern"))
-    matches = _matching_patterns(rows.select(column).distinct(), column, rules).join(rules, "pattern")
-    return broadcast_if_small(matches.groupBy(column).agg(F.sort_array(F.collect_list(rule)).alias("rules")))
+    per_pattern_set = measure(
+        per_text.rows.select("patterns")
+        .distinct()
+        .withColumn("pattern", F.explode("patterns"))
+        .join(rules, "pattern")
+        .groupBy("patterns")
+        .agg(F.sort_array(F.collect_list(rule)).alias("rules"))
+    )
+    matched = attach(attach(rows, per_text, [column], scope), per_pattern_set, ["patterns"], scope)
+    found = F.col("rules") if scope is None else F.when(scope, F.col("rules"))
+    return matched.select(*rows.columns, found.alias("rules"))

@@ -76,6 +76,7 @@ def run_nightly(warehouse: Warehouse, run_date: date) -> Result:
         lambda: warehouse.export(f"clean_claims/{run_date}", json_lines(passing), night),
         lambda: log_changes(warehouse, changes_as_rows(staged), run_date),
     )
-    everything = delete_where(claims, is_unsent()).unionByName(staged.selectExpr(*claims.columns))
-    published = warehouse.publish("pre_billing", everything, run=night)
-    return Result(published.rows.join(staged.select("pm_sk", "outcome"), "pm_sk", "left"), counts)
+    unchanged = delete_where(claims, is_unsent())
+    everything = staged.selectExpr(*claims.columns, "outcome").unionByName(unchanged, allowMissingColumns=True)
+    warehouse.publish("pre_billing", everything, run=night)
+    return Result(everything, counts)

@@ -6,7 +6,7 @@
 4. Rules by carrier and the start of the claim number.
 
 All rules are applied in one pass over the claims, and the documents are not shuffled as long as the
-distinct carrier names with their rules fit a broadcast.
+distinct carrier names fit a broadcast.
 """
 
 import logging
@@ -23,7 +23,7 @@ from claimflow.functions.documents import encode, merge, patch
 from claimflow.functions.text import strip
 from claimflow.operators.documents import compute_once, doc, with_document
 from claimflow.operators.joins import lookup
-from claimflow.operators.patterns import ignoring_case, is_valid_pattern, rules_by_text
+from claimflow.operators.patterns import ignoring_case, is_valid_pattern, with_rules
 from claimflow.sources.scratch import Result, stage_counting
 from claimflow.sources.text_files import csv_files
 from claimflow.sources.warehouse import Warehouse
@@ -99,15 +99,15 @@ def _is_routable() -> Column:
     return is_unsent() & ~F.col("data_modified")
 
 
-def _with_matches(claims: DataFrame, decoded: DataFrame, rules: DataFrame, policy: DirectoryPolicy) -> DataFrame:
-    """Add to the decoded claims ``matches``: all rules that could route each, the winner first."""
-    by_carrier = rules_by_text(claims.where(_is_routable()), "insurance_name", tiered_rules(rules, policy))
+def _with_matches(claims: DataFrame, rules: DataFrame, policy: DirectoryPolicy) -> DataFrame:
+    """Add ``matches``: all rules that could route a claim, the winner first; and ``doc`` where it is needed."""
+    by_carrier = with_rules(claims, "insurance_name", tiered_rules(rules, policy), scope=_is_routable())
+    decoded = with_document(by_carrier, text=F.when(F.isnotnull("rules") | is_ready(), F.col("content")))
     # A carrier may have a hundred state rules but they name few keys, so those are looked up just once.
-    keys = "array_except(rules.state_key, array(NULL))"
-    states = F.expr(f"map_from_arrays({keys}, transform({keys}, key -> doc[key]))")
-    candidates = compute_once(lookup(decoded, by_carrier, ["insurance_name"]), "states", F.when(_is_routable(), states))
-    matches = F.when(_is_routable(), F.filter("rules", _applies))
-    return compute_once(candidates, "matches", matches).drop("rules", "states")
+    keys = F.array_compact(F.array_distinct("rules.state_key"))
+    states = F.map_from_arrays(keys, F.transform(keys, lambda key: F.col("doc")[key]))
+    matches = F.filter("rules", _applies)
+    return compute_once(compute_once(decoded, "states", states), "matches", matches).drop("rules", "states")
 
 
 def route_claims(
@@ -118,8 +118,7 @@ def route_claims(
     Ready claims also get back the leading zero that a listed tax id has lost. A routed claim is marked
     ``data_modified`` and isn't routed again.
     """
-    decoded = with_document(claims, text=F.when(_is_routable() | is_ready(), F.col("content")))
-    matched = _with_matches(claims, decoded, rules, policy).withColumns(
+    matched = _with_matches(claims, rules, policy).withColumns(
         {"winner": F.get("matches", 0), "old_tax_id": F.when(is_ready(), doc("w9_tax_id"))}
     )
     repairs = bad_tax_ids.selectExpr(
@@ -148,9 +147,8 @@ def route_claims(
 
 def rule_coverage(claims: DataFrame, rules: DataFrame, policy: DirectoryPolicy = DEFAULT_POLICY) -> DataFrame:
     """Per rule, the claims it would route if it were alone and those it wins against the others."""
-    routable = claims.where(_is_routable())
     uses = (
-        _with_matches(routable, with_document(routable), rules, policy)
+        _with_matches(claims.where(_is_routable()), rules, policy)
         .selectExpr("posexplode(matches.rule_id) AS (place, rule_id)")
         .groupBy("rule_id")
         .agg(F.count("*").alias("matching"), F.expr("count_if(place = 0)").alias("won"))

@@ -9,8 +9,8 @@ from claimflow.functions.documents import PROFESSIONAL_FORM, drop_keys, encode,
 from claimflow.functions.text import compose, empty_to_null, strip
 from claimflow.functions.values import read_key
 from claimflow.operators.documents import compute_once, doc, document_columns, with_document
-from claimflow.operators.joins import broadcast_if_small, lookup
-from claimflow.operators.patterns import exactly, ignoring_case, rules_by_text
+from claimflow.operators.joins import broadcast_if_small
+from claimflow.operators.patterns import exactly, ignoring_case, with_rules
 from claimflow.operators.sequences import last_per_key
 from claimflow.operators.updates import update_where
 from claimflow.sources.scratch import Result
@@ -44,7 +44,7 @@ def _listed_claims(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
 def _with_last_match(claims: DataFrame, rules: DataFrame, applies: Callable[[Column], Column]) -> DataFrame:
     """Add ``doc`` and the ``winner``: the last rule that finds the carrier and applies to the document."""
-    by_carrier = lookup(claims, rules_by_text(claims, "insurance_name", rules), ["insurance_name"])
+    by_carrier = with_rules(claims, "insurance_name", rules)
     winner = F.when(F.isnotnull("doc"), F.try_element_at(F.filter("rules", applies), F.lit(-1)))
     return compute_once(with_document(by_carrier), "winner", winner)
 

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The longer jobs and every stream batch use more generated classes than the default cache of 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The first upper or lower with ICU stalls each JVM for several seconds while it builds its tables.
+    "spark.sql.icu.caseMappings.enabled": "false",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -14,7 +14,7 @@ from claimflow.operators.joins import broadcast_if_small
 from claimflow.sources.scratch import stage
 
 LINE_ORDER = ["file_name", "line_no"]
-LINES_PER_BLOCK = 65_536
+LINES_PER_BLOCK = 4_096
 
 # Quoting as spreadsheets expect it, with white space around values kept.
 CSV_OPTIONS = {

@@ -11,6 +11,7 @@ from claimflow.defaults import utc_now
 from claimflow.functions.dates import start_of_day
 from claimflow.operators.joins import broadcast_if_small, lookup
 from claimflow.plans.daily_alerts import refresh_alerts
+from claimflow.sources.scratch import Result
 from claimflow.sources.warehouse import Warehouse
 from claimflow.streaming.runner import as_lines, run_stream
 
@@ -20,13 +21,17 @@ CLOSED_TABLE = "streams/rebilling/closed"
 
 def stream_feed(
     warehouse: Warehouse, stream: DataFrame, run_time: datetime | None = None, interval: str | None = None
-) -> None:
-    """Publish a version of the alerts table for each batch of feed files, checking for repeats in all history."""
+) -> Result:
+    """Publish a version of the alerts table for each batch of feed files, checking for repeats in all history.
+
+    An alert keeps the date and team that it first came with, so files should arrive in the order of their names.
+    """
 
     def load(batch: DataFrame, run: str) -> None:
         refresh_alerts(warehouse, as_lines(batch), run_time or utc_now(), run)
 
-    run_stream(warehouse, "feed", stream, load, interval)
+    counts = run_stream(warehouse, "feed", stream, load, interval)
+    return Result(warehouse.table("alerts"), counts)
 
 
 def answered_alerts(alerts: DataFrame, closed_before: DataFrame, bill_dates: DataFrame) -> DataFrame:
@@ -40,12 +45,15 @@ def answered_alerts(alerts: DataFrame, closed_before: DataFrame, bill_dates: Dat
     return opened.union(dated.where("processed").intersectAll(superseded))
 
 
-def stream_rebilling(warehouse: Warehouse, stream: DataFrame, interval: str | None = None) -> None:
-    """Close open alerts as the bills that answer them arrive, dating each by the latest such bill."""
+def stream_rebilling(warehouse: Warehouse, stream: DataFrame, interval: str | None = None) -> Result:
+    """Close open alerts as the bills that answer them arrive, dating each by the latest such bill.
+
+    Returns the alerts that have been closed this way so far.
+    """
 
     def close(bills: DataFrame, run: str) -> None:
         bill_dates = broadcast_if_small(last_bill_dates(bills))
-        tables = {"alerts": warehouse.table("alerts"), CLOSED_TABLE: closed_alerts(warehouse)}
+        tables = {"alerts": warehouse.table("alerts"), CLOSED_TABLE: warehouse.table_or_empty(CLOSED_TABLE, ALERTS)}
         # Storing the batch's effect first lets a replay finish either table without the other's past.
         answered = warehouse.publish(ANSWERED_TABLE, answered_alerts(*tables.values(), bill_dates), run=run).rows
         before = answered.drop("bill_date")
@@ -55,9 +63,5 @@ def stream_rebilling(warehouse: Warehouse, stream: DataFrame, interval: str | No
             unanswered = lookup(rows, bill_dates, ["pm_sk"], "left_semi").exceptAll(before)
             warehouse.publish(name, unbilled.union(unanswered).union(after.drop("bill_date")), run=run)
 
-    run_stream(warehouse, "rebilling", stream.select("pm_sk", "created_at"), close, interval)
-
-
-def closed_alerts(warehouse: Warehouse) -> DataFrame:
-    """The alerts that ``stream_rebilling`` has closed so far."""
-    return warehouse.table_or_empty(CLOSED_TABLE, ALERTS)
+    counts = run_stream(warehouse, "rebilling", stream.select("pm_sk", "created_at"), close, interval)
+    return Result(warehouse.table_or_empty(CLOSED_TABLE, ALERTS), counts)

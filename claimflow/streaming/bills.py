@@ -13,6 +13,7 @@ from claimflow.masking.export import CUT_OFF, due_claims, export_claims, masked_
 from claimflow.operators.joins import broadcast_if_small, lookup, without_match
 from claimflow.operators.updates import upsert
 from claimflow.sources.schemas import ACCOUNT, DATE, KEY, TEXT, TIME, TOTAL, layout
+from claimflow.sources.scratch import Result
 from claimflow.sources.warehouse import Warehouse
 from claimflow.streaming.runner import run_stream
 
@@ -28,12 +29,12 @@ CLOSINGS_TABLE = "queue_closings"
 CLOSINGS = layout(queue=TEXT, id=KEY, cust_id=KEY, pat_acct=TEXT, processed_at=TIME)
 
 
-def stream_totals(warehouse: Warehouse, stream: DataFrame, interval: str | None = None) -> None:
+def stream_totals(warehouse: Warehouse, stream: DataFrame, interval: str | None = None) -> Result:
     """Keep daily counts and totals of bills sent per customer and channel. A late bill counts on its day."""
 
     def add(bills: DataFrame, run: str) -> None:
         totals = (
-            daily_totals(warehouse)
+            warehouse.table_or_empty(TOTALS_TABLE, TOTALS)
             .unionByName(bills)
             .groupBy("bill_date", "cust_id", "sending_method")
             .agg(F.sum("sends").alias("sends"), sum_money("charges").alias("charges"))
@@ -43,12 +44,8 @@ def stream_totals(warehouse: Warehouse, stream: DataFrame, interval: str | None
     sends = stream.where("created_at IS NOT NULL").selectExpr(
         "to_date(created_at) AS bill_date", "cust_id", "sending_method", "1L AS sends", "charges"
     )
-    run_stream(warehouse, "totals", sends, add, interval)
-
-
-def daily_totals(warehouse: Warehouse) -> DataFrame:
-    """The totals that ``stream_totals`` has reached so far."""
-    return warehouse.table_or_empty(TOTALS_TABLE, TOTALS)
+    counts = run_stream(warehouse, "totals", sends, add, interval)
+    return Result(warehouse.table_or_empty(TOTALS_TABLE, TOTALS), counts)
 
 
 def stream_export(
@@ -58,7 +55,7 @@ def stream_export(
     cut_off: date = CUT_OFF,
     cohorts: Sequence[str] | None = None,
     interval: str | None = None,
-) -> None:
+) -> Result:
     """Export each eligible claim, masked, when its first bill arrives.
 
     Claims are checked against the ledger as it stood at the start. Otherwise, of two claims that share an
@@ -73,17 +70,14 @@ def stream_export(
         chosen = warehouse.append(EXPORTED_TABLE, due, run=run).rows
         export_claims(warehouse, chosen, run_time or utc_now(), run)
 
-    run_stream(warehouse, "export", stream.select("pm_sk"), export, interval)
-
-
-def exported_claims(warehouse: Warehouse) -> DataFrame:
-    """The masked claims that ``stream_export`` has exported so far."""
-    return masked_claims(warehouse.table("pre_billing"), warehouse.table_or_empty(EXPORTED_TABLE, EXPORTED))
+    counts = run_stream(warehouse, "export", stream.select("pm_sk"), export, interval)
+    exported = warehouse.table_or_empty(EXPORTED_TABLE, EXPORTED)
+    return Result(masked_claims(warehouse.table("pre_billing"), exported), counts)
 
 
 def stream_queues(
     warehouse: Warehouse, stream: DataFrame, run_date: date | None = None, interval: str | None = None
-) -> None:
+) -> Result:
     """Close pending and rejected bills when their account is accepted, whichever row arrives first."""
 
     def reconcile(bills: DataFrame, run: str) -> None:
@@ -93,12 +87,9 @@ def stream_queues(
         seen = lookup(warehouse.table(SEEN_TABLE, arrived.schema), touched, ACCOUNT, "left_semi")
         acceptances = seen.where("queue = 'accepted'").groupBy(*ACCOUNT).agg(closing_time("min(created_at)"))
         closed = lookup(seen.where("queue <> 'accepted'"), acceptances, ACCOUNT, "inner").drop("created_at")
-        warehouse.publish(CLOSINGS_TABLE, upsert(queue_closings(warehouse), closed, BILL_KEY), run=run)
+        closings = upsert(warehouse.table_or_empty(CLOSINGS_TABLE, CLOSINGS), closed, BILL_KEY)
+        warehouse.publish(CLOSINGS_TABLE, closings, run=run)
 
     with_account = stream.select(*BILL_KEY, *ACCOUNT, "processed", "created_at").dropna(subset=ACCOUNT)
-    run_stream(warehouse, "queues", with_account, reconcile, interval)
-
-
-def queue_closings(warehouse: Warehouse) -> DataFrame:
-    """The bills that ``stream_queues`` has closed so far."""
-    return warehouse.table_or_empty(CLOSINGS_TABLE, CLOSINGS)
+    counts = run_stream(warehouse, "queues", with_account, reconcile, interval)
+    return Result(warehouse.table_or_empty(CLOSINGS_TABLE, CLOSINGS), counts)

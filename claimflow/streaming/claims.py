@@ -10,6 +10,7 @@ from claimflow.claims.edits import load_edits, publish_changes
 from claimflow.operators.joins import broadcast_if_small
 from claimflow.operators.updates import upsert
 from claimflow.sources.schemas import KEY, TEXT, layout
+from claimflow.sources.scratch import Result, stage
 from claimflow.sources.text_files import LINE_ORDER
 from claimflow.sources.warehouse import Warehouse
 from claimflow.streaming.runner import as_lines, run_stream
@@ -23,45 +24,45 @@ DECIDING = layout(pm_sk=KEY, target=TEXT, field=TEXT, value=TEXT, file_name=TEXT
 
 def stream_cleaning(
     warehouse: Warehouse, stream: DataFrame, run_date: date | None = None, interval: str | None = None
-) -> None:
-    """Clean claim files as they arrive: pass good claims on, quarantine invalid lines and log changes."""
+) -> Result:
+    """Clean claim files as they arrive: pass good claims on, quarantine invalid lines and log changes.
+
+    Returns the lines that have passed so far.
+    """
 
     def clean(batch: DataFrame, run: str) -> None:
         cleaned = run_cleaning(warehouse, as_lines(batch), run_date or date.today(), run).rows
         warehouse.append(PASSED_TABLE, cleaned.where("outcome = 'pass'").selectExpr(*PASSED.names), run=run)
 
-    run_stream(warehouse, "cleaning", stream, clean, interval)
+    counts = run_stream(warehouse, "cleaning", stream, clean, interval)
+    return Result(warehouse.table_or_empty(PASSED_TABLE, PASSED), counts)
 
 
-def passed_claims(warehouse: Warehouse) -> DataFrame:
-    """The lines that ``stream_cleaning`` has passed on so far."""
-    return warehouse.table_or_empty(PASSED_TABLE, PASSED)
+def winning_edits(edits: DataFrame, deciding: DataFrame) -> DataFrame:
+    """The edits that stand later, by file name and line, than the one that has decided their field so far."""
+    so_far = deciding.selectExpr(*CHANGE_KEY, "struct(file_name, line_no) AS decided_by")
+    return (
+        edits.join(so_far, CHANGE_KEY, "left")
+        .where("decided_by IS NULL OR decided_by < struct(file_name, line_no)")
+        .selectExpr(*DECIDING.names)
+    )
 
 
-def stream_edits(warehouse: Warehouse, stream: DataFrame, interval: str | None = None) -> None:
+def stream_edits(warehouse: Warehouse, stream: DataFrame, interval: str | None = None) -> Result:
     """Merge edit files into the claims table as they arrive, in any order.
 
     The line that decided each field is remembered, so an older file that arrives late can't undo it.
+    Returns each field set so far, with its value in the table and that line.
     """
 
     def merge(batch: DataFrame, run: str) -> None:
         deciding = warehouse.table_or_empty(DECIDING_TABLE, DECIDING)
-        so_far = deciding.selectExpr(*CHANGE_KEY, "struct(file_name, line_no) AS decided_by")
-        winners = (
-            load_edits(warehouse, as_lines(batch))
-            .rows.join(so_far, CHANGE_KEY, "left")
-            .where("decided_by IS NULL OR decided_by < struct(file_name, line_no)")
-            .selectExpr(*DECIDING.names)
-        )
+        winners = stage(winning_edits(load_edits(warehouse, as_lines(batch)).rows, deciding))
         # The claims come first: once the deciding lines are stored, a replay finds no winners.
         publish_changes(warehouse, broadcast_if_small(changes_per_claim(winners)), run)
         warehouse.publish(DECIDING_TABLE, upsert(deciding, winners, CHANGE_KEY), run=run)
 
-    run_stream(warehouse, "edits", stream, merge, interval)
-
-
-def applied_edits(warehouse: Warehouse) -> DataFrame:
-    """Each field that ``stream_edits`` has set, with its value in the table and the line that decided it."""
-    deciding = warehouse.table_or_empty(DECIDING_TABLE, DECIDING)
-    edited = warehouse.table("pre_billing").join(broadcast_if_small(changes_per_claim(deciding)), "pm_sk")
-    return stored_values(edited).join(deciding.select(*CHANGE_KEY, *LINE_ORDER), CHANGE_KEY)
+    counts = run_stream(warehouse, "edits", stream, merge, interval)
+    decided = warehouse.table_or_empty(DECIDING_TABLE, DECIDING)
+    edited = warehouse.table("pre_billing").join(broadcast_if_small(changes_per_claim(decided)), "pm_sk")
+    return Result(stored_values(edited).join(decided.select(*CHANGE_KEY, *LINE_ORDER), CHANGE_KEY), counts)

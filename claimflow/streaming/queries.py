@@ -14,43 +14,39 @@ from claimflow.streaming.runner import inbox_stream, source_table_stream
 def stream_clean_claims(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """The claims that pass when claim files are cleaned as they arrive."""
     warehouse = Warehouse(spark, data_dir)
-    claims.stream_cleaning(warehouse, inbox_stream(warehouse, "claims"), run_date)
-    return claims.passed_claims(warehouse)
+    return claims.stream_cleaning(warehouse, inbox_stream(warehouse, "claims"), run_date).rows
 
 
 def stream_apply_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields set by edit files that are merged as they arrive, each with its deciding line."""
     warehouse = Warehouse(spark, data_dir)
-    claims.stream_edits(warehouse, inbox_stream(warehouse, "changes"))
-    return claims.applied_edits(warehouse)
+    return claims.stream_edits(warehouse, inbox_stream(warehouse, "changes")).rows
 
 
 def stream_alert_feed(spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME) -> DataFrame:
     """The alerts table, kept current as feed files arrive."""
     warehouse = Warehouse(spark, data_dir)
-    alerts.stream_feed(warehouse, inbox_stream(warehouse, "alerts"), run_time)
-    return warehouse.table("alerts")
+    return alerts.stream_feed(warehouse, inbox_stream(warehouse, "alerts"), run_time).rows
 
 
 def stream_close_rebilled_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The open alerts that close as the bills that answer them arrive."""
     warehouse = Warehouse(spark, data_dir)
-    alerts.stream_rebilling(warehouse, source_table_stream(warehouse, "billing"))
-    return alerts.closed_alerts(warehouse).select(*ALERT_KEY, "effective_date", "processed_at")
+    closed = alerts.stream_rebilling(warehouse, source_table_stream(warehouse, "billing")).rows
+    return closed.select(*ALERT_KEY, "effective_date", "processed_at")
 
 
 def stream_daily_sends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running daily counts and totals of bills sent per customer and channel."""
     warehouse = Warehouse(spark, data_dir)
-    bills.stream_totals(warehouse, source_table_stream(warehouse, "billing"))
-    return bills.daily_totals(warehouse)
+    return bills.stream_totals(warehouse, source_table_stream(warehouse, "billing")).rows
 
 
 def stream_masked_export(spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME) -> DataFrame:
     """The claims that are exported, masked, as soon as their first bill arrives."""
     warehouse = Warehouse(spark, data_dir)
-    bills.stream_export(warehouse, source_table_stream(warehouse, "billing"), run_time)
-    return bills.exported_claims(warehouse).selectExpr(
+    exported = bills.stream_export(warehouse, source_table_stream(warehouse, "billing"), run_time).rows
+    return exported.selectExpr(
         "pm_sk",
         "cohort",
         "size(masked) AS key_count",
@@ -65,5 +61,4 @@ def stream_masked_export(spark: SparkSession, data_dir: str, *, run_time: dateti
 def stream_reconcile_queues(spark: SparkSession, data_dir: str, *, run_date: date = RUN_DATE) -> DataFrame:
     """The pending and rejected bills that close as acceptances of their accounts arrive."""
     warehouse = Warehouse(spark, data_dir)
-    bills.stream_queues(warehouse, source_table_stream(warehouse, "raw_bills"), run_date)
-    return bills.queue_closings(warehouse)
+    return bills.stream_queues(warehouse, source_table_stream(warehouse, "raw_bills"), run_date).rows

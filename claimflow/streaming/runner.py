@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from claimflow.sources.schemas import SCHEMAS
-from claimflow.sources.scratch import scratch_scope
+from claimflow.sources.scratch import Counts, scratch_scope
 from claimflow.sources.text_files import locate_lines, number_lines
 from claimflow.sources.warehouse import Warehouse
 
@@ -48,19 +48,22 @@ def run_stream(
     stream: DataFrame,
     handle: Callable[[DataFrame, str], object],
     interval: str | None = None,
-) -> None:
+) -> Counts:
     """Call ``handle(batch, run)`` for each micro-batch, where ``run`` is the same if a batch is replayed.
 
     Without an interval, this returns once all that has arrived is processed; with one, such as
     ``"5 minutes"``, it keeps polling. The checkpoint lies in the warehouse's output, beside the tables
     it belongs with, so calling this again goes on where the last call stopped.
     """
+    counts = {"batches": 0}
 
     def process(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(warehouse.spark):
             handle(batch, f"{name}_{batch_id}")
+        counts["batches"] += 1
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     checkpoint = f"{warehouse.output}/streams/{name}/checkpoint"
     writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(**trigger)
     writer.start().awaitTermination()
+    return counts

@@ -18,7 +18,7 @@ from claimflow.sources.schemas import SCHEMAS
 from claimflow.sources.versions import History
 
 # With these settings small tables take the same paths through the code as huge ones.
-NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.claimflow.broadcastBytes": "-1"}
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def _arrow(schema: StructType, records: Iterable[Mapping]) -> pa.Table:

@@ -51,7 +51,7 @@ def test_a_stream_picks_up_only_new_files_on_each_call(build, run, tmp_path):
     for key in (1, 2):
         bill = {"bill_id": key, "created_at": datetime(2022, 1, 5)}
         write_table(tmp_path / "bills" / f"{key}.parquet", "billing", [bill])
-        run(warehouse, "stream-totals", "--input", tmp_path / "bills")
+        assert run(warehouse, "stream-totals", "--input", tmp_path / "bills") == {"batches": 1}
         assert rows(warehouse.table("daily_sends"), "sends") == [(key,)]
 
 

@@ -44,12 +44,13 @@ def test_lookup_matches_nulls_only_on_request(spark):
 def test_a_side_is_broadcast_only_while_it_is_small(spark):
     facts, side = spark.range(10), spark.range(100).selectExpr("id", "repeat('x', 100) AS padding")
     assert "BroadcastHashJoin" in final_plan(facts.join(joins.broadcast_if_small(side), "id", "left"))
-    with settings(spark, {joins.BROADCAST_LIMIT_SETTING: "10000"}):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
         assert "Broadcast" not in final_plan(facts.join(joins.broadcast_if_small(side), "id", "left"))
 
 
 def test_tiled_join_spreads_a_crowded_key_and_loses_no_pair(spark):
     left = spark.range(260).selectExpr("if(id < 200, 0, nullif(id % 20, 1)) AS key", "id DIV 2 AS a")
+    left = left.union(spark.range(50).selectExpr("-1 AS crowded_without_partner", "id"))
     right = spark.range(130).selectExpr("if(id < 100, 0, nullif(id % 25, 1)) AS key", "id AS b")
     tiled = joins.tiled_join(left, right, ["key"], tile_rows=20).select("key", "a", "b", F.spark_partition_id())
     found = tiled.collect()
@@ -125,8 +126,14 @@ def test_rules_match_across_pages_and_invalid_patterns_match_nothing(spark, monk
     )
     rules = frame(spark, "id int, kind string, text string", kinds).select("id", pattern.alias("pattern"))
     names = frame(spark, "name string", zip(["ACME", "ACME", "ACME (WEST)", "CAFÉ", "other", None]))
-    matched = rows(patterns.rules_by_text(names, "name", rules), "name", "rules.id")
-    assert matched == [("ACME", [1, 5, 7]), ("ACME (WEST)", [1, 5, 6]), ("CAFÉ", [4])]
+    assert rows(patterns.with_rules(names, "name", rules), "name", "rules.id") == [
+        ("ACME", [1, 5, 7]),
+        ("ACME", [1, 5, 7]),
+        ("ACME (WEST)", [1, 5, 6]),
+        ("CAFÉ", [4]),
+        ("other", None),
+        (None, None),
+    ]
 
 
 def test_components_agree_with_merging_sets(spark):

@@ -7,8 +7,9 @@ from collections.abc import Callable
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
-from claimflow import Warehouse
+from claimflow import Result, Warehouse
 from claimflow.alerts.closing import close_rebilled
 from claimflow.catalog import load_sql
 from claimflow.claims.changes import logged_changes
@@ -53,47 +54,47 @@ def inbox_files(warehouse, inbox: str, folder: Path, newest_first: bool = False)
     return arriving_text(warehouse.spark, str(folder / "arrivals"), files_per_batch=(len(files) + 1) // 2)
 
 
-def drain_with_a_stop(drain: Callable[[], None], last_output: str) -> None:
+def drain_with_a_stop(drain: Callable[[], Result], last_output: str) -> DataFrame:
     """Stop the second batch at its last write, so that the restart replays a half-finished batch."""
     with stopped_while_writing(last_output, skip=1):
         drain()
-    drain()
+    return drain().rows
 
 
 def test_cleaning(warehouse, tmp_path):
     stream = inbox_files(warehouse, "claims", tmp_path, newest_first=True)
-    drain_with_a_stop(lambda: claims.stream_cleaning(warehouse, stream, RUN_DATE), claims.PASSED_TABLE)
-    assert_equals_sql(warehouse, claims.passed_claims(warehouse), load_sql("stream_clean_claims"))
+    result = drain_with_a_stop(lambda: claims.stream_cleaning(warehouse, stream, RUN_DATE), claims.PASSED_TABLE)
+    assert_equals_sql(warehouse, result, load_sql("stream_clean_claims"))
     assert_equals_sql(warehouse, logged_changes(warehouse, RUN_DATE), load_sql("log_cleaning_changes"))
-    assert len(exported_text(warehouse, f"clean_claims/{RUN_DATE}")) == claims.passed_claims(warehouse).count()
+    assert len(exported_text(warehouse, f"clean_claims/{RUN_DATE}")) == result.count()
 
 
 def test_edits_that_arrive_in_reverse(warehouse, tmp_path):
     stream = inbox_files(warehouse, "changes", tmp_path, newest_first=True)
-    drain_with_a_stop(lambda: claims.stream_edits(warehouse, stream), claims.DECIDING_TABLE)
-    assert_equals_sql(warehouse, claims.applied_edits(warehouse), load_sql("stream_apply_changes"))
+    result = drain_with_a_stop(lambda: claims.stream_edits(warehouse, stream), claims.DECIDING_TABLE)
+    assert_equals_sql(warehouse, result, load_sql("stream_apply_changes"))
 
 
 def test_alert_feed(warehouse, tmp_path):
     stream = inbox_files(warehouse, "alerts", tmp_path)
-    drain_with_a_stop(lambda: alerts.stream_feed(warehouse, stream, RUN_TIME), "alerts")
-    assert_equals_sql(warehouse, warehouse.table("alerts"), load_sql("stream_alert_feed"))
+    result = drain_with_a_stop(lambda: alerts.stream_feed(warehouse, stream, RUN_TIME), "alerts")
+    assert_equals_sql(warehouse, result, load_sql("stream_alert_feed"))
     assert len(warehouse.history("alerts").complete()) == 2
 
 
 def test_rebilling(warehouse, tmp_path):
     stream = shuffled_rows(warehouse, "billing", tmp_path)
     in_one_batch = close_rebilled(warehouse.table("alerts"), warehouse.table("billing"))
-    drain_with_a_stop(lambda: alerts.stream_rebilling(warehouse, stream), alerts.CLOSED_TABLE)
-    assert_equals_sql(warehouse, alerts.closed_alerts(warehouse), load_sql("stream_close_rebilled_alerts"))
+    result = drain_with_a_stop(lambda: alerts.stream_rebilling(warehouse, stream), alerts.CLOSED_TABLE)
+    assert_equals_sql(warehouse, result, load_sql("stream_close_rebilled_alerts"))
     streamed = warehouse.table("alerts")
     assert bag(streamed.collect()) == bag(in_one_batch.select(*streamed.columns).collect())
 
 
 def test_daily_totals(warehouse, tmp_path):
     stream = shuffled_rows(warehouse, "billing", tmp_path)
-    drain_with_a_stop(lambda: bills.stream_totals(warehouse, stream), bills.TOTALS_TABLE)
-    assert_equals_sql(warehouse, bills.daily_totals(warehouse), load_sql("stream_daily_sends"))
+    result = drain_with_a_stop(lambda: bills.stream_totals(warehouse, stream), bills.TOTALS_TABLE)
+    assert_equals_sql(warehouse, result, load_sql("stream_daily_sends"))
 
 
 def test_a_batch_that_was_written_but_not_acknowledged_is_not_counted_twice(warehouse, tmp_path):
@@ -107,21 +108,20 @@ def test_a_batch_that_was_written_but_not_acknowledged_is_not_counted_twice(ware
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
         patch.setattr(warehouse, "publish", publish_and_stop)
         bills.stream_totals(warehouse, stream)
-    bills.stream_totals(warehouse, stream)
-    assert_equals_sql(warehouse, bills.daily_totals(warehouse), load_sql("stream_daily_sends"))
+    result = bills.stream_totals(warehouse, stream).rows
+    assert_equals_sql(warehouse, result, load_sql("stream_daily_sends"))
 
 
 def test_masked_export(warehouse, tmp_path):
     stream = shuffled_rows(warehouse, "billing", tmp_path)
-    drain_with_a_stop(lambda: bills.stream_export(warehouse, stream, RUN_TIME), "mask_ledger")
-    exported = bills.exported_claims(warehouse)
-    assert_equals_sql(warehouse, exported, load_sql("claims_due_for_export"))
+    result = drain_with_a_stop(lambda: bills.stream_export(warehouse, stream, RUN_TIME), "mask_ledger")
+    assert_equals_sql(warehouse, result, load_sql("claims_due_for_export"))
     ledger = f"SELECT * EXCLUDE (added) FROM ({load_sql('record_masked_claims')})"
     assert_equals_sql(warehouse, warehouse.table("mask_ledger"), ledger)
-    assert len(exported_text(warehouse, EXPORT)) == exported.count()
+    assert len(exported_text(warehouse, EXPORT)) == result.count()
 
 
 def test_queues(warehouse, tmp_path):
     stream = shuffled_rows(warehouse, "raw_bills", tmp_path)
-    drain_with_a_stop(lambda: bills.stream_queues(warehouse, stream, RUN_DATE), bills.CLOSINGS_TABLE)
-    assert_equals_sql(warehouse, bills.queue_closings(warehouse), load_sql("stream_reconcile_queues"))
+    result = drain_with_a_stop(lambda: bills.stream_queues(warehouse, stream, RUN_DATE), bills.CLOSINGS_TABLE)
+    assert_equals_sql(warehouse, result, load_sql("stream_reconcile_queues"))
