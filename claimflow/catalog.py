@@ -1,40 +1,55 @@
 """The named queries, and the SQL that states what each returns.
 
-A named query is a public function of ``(spark, data_dir)`` in one of the ``queries`` modules. Most have
-a DuckDB statement in a ``.sql`` file of the same name. The library never runs those; they are a second,
-independent statement of the rules, and the tests hold the two against each other.
+A named query is a public function of ``(spark, data_dir)`` in an area's ``queries`` module. Most have
+a DuckDB statement in a ``.sql`` file of the same name. The library never runs those; they are a second
+statement of the rules, and the tests hold the two against each other.
 """
 
 import inspect
 import re
 from collections.abc import Callable
-from importlib import import_module
-from pathlib import Path
+from importlib import import_module, resources
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame
 
-_PACKAGE = Path(__file__).parent
+AREAS = [
+    "claims",
+    "routing",
+    "held_bills",
+    "alerts",
+    "masking",
+    "enrollment",
+    "billing",
+    "locks",
+    "models",
+    "plans",
+    "streaming",
+]
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    """All named queries by name."""
-    modules = [import_module(f"claimflow.{path.parent.name}.queries") for path in _PACKAGE.glob("*/queries.py")]
-    found = {
+    """All named queries by name, area by area."""
+    modules = [import_module(f"claimflow.{area}.queries") for area in AREAS]
+    return {
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
-    return dict(sorted(found.items()))
+
+
+def _sql_files(name: str) -> list[Traversable]:
+    candidates = (resources.files("claimflow") / area / f"{name}.sql" for area in ["sources", *AREAS])
+    return [file for file in candidates if file.is_file()]
 
 
 def has_sql(name: str) -> bool:
     """Whether SQL states the query's result. It can't for estimates and models."""
-    return any(_PACKAGE.glob(f"*/{name}.sql"))
+    return bool(_sql_files(name))
 
 
 def load_sql(name: str) -> str:
     """The statement in ``<name>.sql``, with each ``{{other}}`` replaced by that file's as a subquery."""
-    (path,) = _PACKAGE.glob(f"*/{name}.sql")
-    text = path.read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda include: f"(\n{load_sql(include[1])})", text)
+    (file,) = _sql_files(name)
+    return re.sub(r"\{\{(\w+)\}\}", lambda include: f"(\n{load_sql(include[1])})", file.read_text("utf-8"))

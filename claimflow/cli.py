@@ -195,7 +195,7 @@ def _run_query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run a subcommand. A job prints the figures it reports as one line of JSON."""
+    """Run a subcommand. A job's figures are printed as one line of JSON and kept under ``runs``."""
     options = build_parser().parse_args(argv)
     spark = spark or build_session()
     if options.command == "query":
@@ -203,4 +203,5 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     else:
         warehouse = Warehouse(spark, options.tables, options.output)
         result = options.job.function(warehouse, **_arguments(spark, options))
+        warehouse.export(f"runs/{options.command}", lambda _: result.counts)
         print(json.dumps(result.counts))

@@ -56,6 +56,8 @@ def stream_rebilling(warehouse: Warehouse, stream: DataFrame, interval: str | No
         tables = {"alerts": warehouse.table("alerts"), CLOSED_TABLE: warehouse.table_or_empty(CLOSED_TABLE, ALERTS)}
         # Storing the batch's effect first lets a replay finish either table without the other's past.
         answered = warehouse.publish(ANSWERED_TABLE, answered_alerts(*tables.values(), bill_dates), run=run).rows
+        if answered.isEmpty():
+            return
         before = answered.drop("bill_date")
         after = answered.withColumns({"processed": F.lit(True), "processed_at": start_of_day("bill_date")})
         for name, rows in tables.items():

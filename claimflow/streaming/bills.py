@@ -59,7 +59,8 @@ def stream_export(
     """Export each eligible claim, masked, when its first bill arrives.
 
     Claims are checked against the ledger as it stood at the start. Otherwise, of two claims that share an
-    account and claim number, the second would go out or not depending on where a batch ends.
+    account and claim number, the second would go out or not depending on where a batch ends. So once
+    this stream is in use, it replaces the batch export and doesn't notice what that records.
     """
     ledger = warehouse.publish(STARTING_LEDGER_TABLE, warehouse.table("mask_ledger"), run="start").rows
 

@@ -58,6 +58,8 @@ def stream_edits(warehouse: Warehouse, stream: DataFrame, interval: str | None =
     def merge(batch: DataFrame, run: str) -> None:
         deciding = warehouse.table_or_empty(DECIDING_TABLE, DECIDING)
         winners = stage(winning_edits(load_edits(warehouse, as_lines(batch)).rows, deciding))
+        if winners.isEmpty():
+            return
         # The claims come first: once the deciding lines are stored, a replay finds no winners.
         publish_changes(warehouse, broadcast_if_small(changes_per_claim(winners)), run)
         warehouse.publish(DECIDING_TABLE, upsert(deciding, winners, CHANGE_KEY), run=run)
