@@ -24,7 +24,7 @@ SHARPNESS = 3
 
 
 def _words() -> Column:
-    """A note's distinct words. All notes share the empty word, which votes for the busiest team."""
+    """A note's distinct words. All notes share the empty word, which stands for the busiest team."""
     return F.explode(F.array_union(F.split(F.lower("note"), r"\s+"), F.array(F.lit("")))).alias("word")
 
 
@@ -36,7 +36,8 @@ def train(alerts: DataFrame) -> DataFrame:
         F.expr("min(struct(-alerts, team))").alias("favorite"),
         F.expr(f"pow(max(alerts) / (sum(alerts) + 1), {SHARPNESS})").alias("weight"),
     )
-    return votes.selectExpr("word", "favorite.team", "CAST(weight AS decimal(18,17)) AS weight")
+    # The empty word weighs nothing, so it decides only if no other is known. Decimals add up in any order.
+    return votes.selectExpr("word", "favorite.team", "CAST(if(word = '', 0, weight) AS decimal(18,17)) AS weight")
 
 
 def suggest(notes: DataFrame, model: DataFrame) -> DataFrame:

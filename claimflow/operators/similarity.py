@@ -55,7 +55,7 @@ def heavier_neighbors(texts: DataFrame) -> DataFrame:
     """
     # Each text turns into hundreds of rows, so the texts are spread by their number and not their size.
     staged = stage_counting(texts, {"texts": F.count("*")})
-    tasks = min(shuffle_partitions(texts.sparkSession), staged.counts["texts"] // TEXTS_PER_TASK + 1)
+    tasks = min(shuffle_partitions(texts.sparkSession), staged.counts["texts"] // TEXTS_PER_TASK + 2)
     spread = staged.rows.repartition(tasks, "text")
     length = F.length("text")
 
