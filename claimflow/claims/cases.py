@@ -24,6 +24,6 @@ def group_cases(claims: DataFrame) -> DataFrame:
         )
     )
     components = connected_components(link_by_shared_key(members))
-    cases = lookup(members, components, ["node"]).selectExpr("pm_sk", "coalesce(component, node) AS case_id")
+    cases = stage(lookup(members, components, ["node"]).selectExpr("pm_sk", "coalesce(component, node) AS case_id"))
     sizes = cases.groupBy("case_id").agg(F.count("*").alias("case_claims"))
     return lookup(cases, sizes, ["case_id"]).select("pm_sk", "case_id", "case_claims")

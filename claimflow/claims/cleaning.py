@@ -135,7 +135,11 @@ def run_cleaning(warehouse: Warehouse, lines: DataFrame, run_date: date, run: st
     """Clean JSON-lines claim files: write the passing claims, quarantine invalid lines and log changes."""
     columns = [
         *(f"doc.{key}" for key in ["vx_pm_sk", *CLEANED_KEYS]),
-        *["outcome", "gap_days", "zips_expanded", "column_changes", "document_changes"],
+        "outcome",
+        "gap_days",
+        "zips_expanded",
+        "column_changes",
+        "document_changes",
     ]
     passes = F.col("outcome") == "pass"
     counters = {"claims_seen": F.count("*"), "held_back": F.count_if(~passes), **outcome_counters()}

@@ -66,6 +66,7 @@ def _record(number: int, role: str) -> Column:
     def first_filled(keys: list[str]) -> Column:
         return F.coalesce(*(empty_to_null(doc(key)) for key in keys), F.lit(None).cast("string"))
 
+    # Claim keys have at most 18 digits, which leaves room for the role in a bigint.
     node = F.col("pm_sk") * len(ROLES) + number
     facts = (first_filled(ROLES[role].get(fact, [])).alias(fact) for fact in FACTS)
     return F.struct(node.alias("node"), F.lit(role).alias("role"), *facts)

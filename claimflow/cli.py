@@ -24,7 +24,7 @@ from claimflow.models import assignee, payment_days, rejection
 from claimflow.plans import daily_alerts, nightly_claims, outgoing_claims
 from claimflow.routing import faxes, resends, state_faxes
 from claimflow.session import build_session
-from claimflow.sources import databases
+from claimflow.sources import databases, inbox
 from claimflow.sources.schemas import SCHEMAS
 from claimflow.sources.text_files import csv_files, read_lines
 from claimflow.sources.warehouse import Warehouse
@@ -84,6 +84,7 @@ JOBS = {
     "predict-rejections": Job(rejection.run_rejection_model),
     "predict-payment-days": Job(payment_days.run_payment_model),
     "suggest-assignees": Job(assignee.run_assignee_model),
+    "file-in-inbox": Job(inbox.run_filing, "any kind"),
     "import-table": Job(databases.run_import),
     "stream-cleaning": Job(claim_streams.stream_cleaning, "JSON-lines claims"),
     "stream-edits": Job(claim_streams.stream_edits, "edits"),
@@ -112,6 +113,7 @@ _OPTIONS = {
     "old_table": {"help": "the table that has the old layout"},
     "train_before": {"type": datetime.fromisoformat, "help": "learn from the time before this"},
     "interval": {"help": "keep polling this often, e.g. '5 minutes', instead of stopping when drained"},
+    "folder": {"help": "the inbox folder, such as claims, alerts or resend"},
     "url": {"help": "the database's JDBC URL"},
     "database_table": {"help": "the table to read"},
     "table": {"help": "the warehouse table to replace"},

@@ -1,6 +1,6 @@
 """Dates and zoneless timestamps. Nothing here depends on the session's time zone.
 
-The tests compare the bare column with a constant, so that they reach the Parquet scan.
+The filters compare the bare column with a constant, so that they reach the Parquet scan.
 """
 
 from datetime import date, timedelta

@@ -25,7 +25,12 @@ def sessions_of(sessions: DataFrame, user: str, state: str | None = None) -> Dat
     return chosen.selectExpr(
         *SESSION,
         "state <=> 'active' AS is_active",
-        *["state", "application_name", "query_text", "state_change", "query_start", "backend_start"],
+        "state",
+        "application_name",
+        "query_text",
+        "state_change",
+        "query_start",
+        "backend_start",
     )
 
 

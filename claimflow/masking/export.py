@@ -1,8 +1,8 @@
 """The incremental masked export.
 
-A run has three steps, each of which is finished once and skipped on a repeat: choose the claims, write
-and verify the files, and record the files' claims in the ledger. The ledger comes last, so that a
-failed export never makes a later run skip a claim.
+An export is one folder with the masked claims under ``lines`` and their pm_sk and cohort under ``keys``.
+It is marked complete only after its files are verified, and only then do its claims enter the ledger. A
+run that stops earlier has exported nothing; one that stops in between is recorded by the next.
 """
 
 import hashlib
@@ -19,13 +19,15 @@ from claimflow.functions.documents import encode
 from claimflow.masking.ledger import BUSINESS_ZONE, LEDGER_KEY, claim_ledger_keys, ledger_entries
 from claimflow.masking.policy import DEFAULT_POLICY, MaskPolicy
 from claimflow.operators.documents import compute_once, with_document
-from claimflow.operators.joins import broadcast_if_small, lookup, without_match
+from claimflow.operators.joins import lookup, without_match
+from claimflow.sources.schemas import KEY, TEXT, layout
 from claimflow.sources.scratch import Result
 from claimflow.sources.text_files import json_lines
+from claimflow.sources.versions import Version
 from claimflow.sources.warehouse import Warehouse
 
-SELECTION = "masked_selection"
 EXPORT = "masked_claims"
+EXPORTED_KEYS = layout(pm_sk=KEY, cohort=TEXT)
 CUT_OFF = date(2021, 8, 1)
 
 
@@ -56,13 +58,18 @@ def due_claims(
 
 def masked_claims(claims: DataFrame, chosen: DataFrame, policy: MaskPolicy = DEFAULT_POLICY) -> DataFrame:
     """cohort, pm_sk and the ``masked`` document of each chosen claim."""
-    decoded = with_document(claims.select("pm_sk", "content").join(broadcast_if_small(chosen), "pm_sk"))
+    decoded = with_document(claims.select("pm_sk", "content").join(chosen, "pm_sk"))
     return compute_once(decoded, "masked", policy.mask(F.col("doc"))).select("cohort", "pm_sk", "masked")
 
 
-def read_export(spark: SparkSession, path: str) -> DataFrame:
+def exported_keys(spark: SparkSession, *folders: str) -> DataFrame:
+    """pm_sk and cohort of the claims in any number of exports."""
+    return spark.read.schema(EXPORTED_KEYS).parquet(*(f"{folder}/keys" for folder in folders))
+
+
+def exported_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The JSON lines of all cohorts of one export, as ``content``."""
-    return spark.read.text(path, recursiveFileLookup=True).toDF("content")
+    return spark.read.text(f"{folder}/lines", recursiveFileLookup=True).toDF("content")
 
 
 def verify_export(exported: DataFrame, expected_claims: int, policy: MaskPolicy) -> None:
@@ -75,37 +82,39 @@ def verify_export(exported: DataFrame, expected_claims: int, policy: MaskPolicy)
         raise ExportError(f"The export has {lines.get(False, 0)} claims instead of {expected_claims}")
 
 
-def record_exports(warehouse: Warehouse, run_time: datetime) -> None:
-    """Append to the ledger every complete export that it lacks, such as that of a run that was stopped."""
-    recorded = {version.run for version in warehouse.history("mask_ledger").complete()}
-    for export in warehouse.history(EXPORT).complete():
-        if export.run not in recorded:
-            entries = ledger_entries(read_export(warehouse.spark, export.path), run_time)
-            warehouse.append("mask_ledger", entries, run=export.run)
+def record_last_export(warehouse: Warehouse, run_time: datetime) -> None:
+    """Append the claims of the newest complete export to the ledger, unless that has been done."""
+    if exports := warehouse.history(EXPORT).complete():
+        last = exports[-1]
+        entries = ledger_entries(exported_lines(warehouse.spark, last.path), run_time)
+        warehouse.append("mask_ledger", entries, run=last.run)
 
 
 def export_claims(
-    warehouse: Warehouse, chosen: DataFrame, run_time: datetime, run: str, policy: MaskPolicy = DEFAULT_POLICY
-) -> Result:
-    """Write the chosen claims, masked, per local run date and cohort; verify the files; then record them."""
-    masked = masked_claims(warehouse.table("pre_billing"), chosen, policy)
+    warehouse: Warehouse, due: DataFrame, run_time: datetime, run: str, policy: MaskPolicy = DEFAULT_POLICY
+) -> Version:
+    """Write the due claims, masked, per local run date and cohort; verify the files; then record them."""
+    spark = warehouse.spark
     run_date = run_time.replace(tzinfo=UTC).astimezone(ZoneInfo(BUSINESS_ZONE)).date()
 
-    def write(path: str) -> dict[str, int]:
+    def write(folder: str) -> dict[str, int]:
+        due.write.parquet(f"{folder}/keys")
+        chosen = exported_keys(spark, folder)
+        masked = masked_claims(warehouse.table("pre_billing"), chosen, policy)
         lines = masked.withColumns({"run_date": F.lit(run_date.isoformat()), "content": encode("masked")})
         write_lines = json_lines(lines, folders=["run_date", "cohort"])
-        write_lines(path)
+        write_lines(f"{folder}/lines")
         per_cohort = dict(chosen.groupBy("cohort").count().collect())
-        verify_export(read_export(warehouse.spark, path), sum(per_cohort.values()), policy)
+        verify_export(exported_lines(spark, folder), sum(per_cohort.values()), policy)
         return per_cohort
 
-    exported = warehouse.export(EXPORT, write, run)
-    record_exports(warehouse, run_time)
-    return Result(masked, warehouse.history(EXPORT).counts(exported))
+    export = warehouse.export(EXPORT, write, run)
+    record_last_export(warehouse, run_time)
+    return export
 
 
 def run_name(run_time: datetime, cut_off: date = CUT_OFF, cohorts: Sequence[str] | None = None) -> str:
-    """The name under which an export's steps are finished. Only the same parameters make the same run."""
+    """The name of an export and of its part of the ledger. Only the same parameters make the same run."""
     scope = json.dumps([cut_off.isoformat(), cohorts and sorted(cohorts)])
     return f"export_{run_time:%Y%m%d_%H%M%S}_{hashlib.sha256(scope.encode()).hexdigest()[:8]}"
 
@@ -118,8 +127,9 @@ def run_export(
     policy: MaskPolicy = DEFAULT_POLICY,
 ) -> Result:
     """Export newly billed claims, masked, and record them in the ledger. The run time is UTC."""
-    record_exports(warehouse, run_time)
-    run = run_name(run_time, cut_off, cohorts)
-    tables = map(warehouse.table, ["pre_billing", "billing", "mask_ledger", "customers"])
-    chosen = warehouse.publish(SELECTION, due_claims(*tables, cut_off, cohorts), run=run).rows
-    return export_claims(warehouse, chosen, run_time, run, policy)
+    record_last_export(warehouse, run_time)
+    claims, billing, ledger, customers = map(warehouse.table, ["pre_billing", "billing", "mask_ledger", "customers"])
+    due = due_claims(claims, billing, ledger, customers, cut_off, cohorts)
+    export = export_claims(warehouse, due, run_time, run_name(run_time, cut_off, cohorts), policy)
+    masked = masked_claims(claims, exported_keys(warehouse.spark, export.path), policy)
+    return Result(masked, warehouse.history(EXPORT).counts(export))

@@ -19,12 +19,26 @@ def link_by_shared_key(members: DataFrame, is_trusted: Column | None = None) ->
     return lookup(members, centers, ["key"], "inner").where("node > low").selectExpr("node AS high", "low")
 
 
+def _parents(edges: DataFrame, node: str) -> DataFrame:
+    """The lowest neighbor of each node that has a lower one."""
+    return edges.groupBy(F.col("high").alias(node)).agg(F.min("low").alias("parent"))
+
+
 def _with_parent_of(edges: DataFrame, end: str) -> DataFrame:
-    parents = edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("parent"))
-    return lookup(edges, parents, [end])
+    return lookup(edges, _parents(edges, end), [end])
+
+
+def _between_parents(edges: DataFrame) -> DataFrame:
+    """The edges that are left when every node is replaced by its parent."""
+    lowered = _with_parent_of(edges, "low").selectExpr("high", "coalesce(parent, low) AS low")
+    return (
+        lookup(lowered, _parents(edges, "high"), ["high"], "inner")
+        .where("parent <> low")
+        .selectExpr("greatest(parent, low) AS high", "least(parent, low) AS low")
+    )
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _star_pass(edges: DataFrame) -> DataFrame:
     """Hang every node's higher neighbors, then its lower ones, on its lowest neighbor."""
     lifted = _with_parent_of(edges, "low").selectExpr(
         "high", "coalesce(parent, low) AS low", "parent IS NOT NULL AS moved"
@@ -35,16 +49,27 @@ def _contract(edges: DataFrame) -> DataFrame:
     return merged.groupBy("high", "low").agg(F.max("moved").alias("moved"))
 
 
+def _as_stars(edges: DataFrame) -> DataFrame:
+    """Rewire edges until each leads straight to its component's lowest node.
+
+    This is the large-star and small-star method of Kiveris et al., "Connected Components in MapReduce and
+    Beyond" (2014). Even long chains take few passes, and no pass has more edges than the first.
+    """
+    staged = stage_counting(edges.distinct(), {"unsettled": F.count("*")})
+    while staged.counts["unsettled"]:
+        staged = stage_counting(_star_pass(staged.rows), {"unsettled": F.count_if("moved")})
+    return staged.rows
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with the lowest node of its ``component``; those lowest nodes have no row themselves.
 
-    Edges are (high, low) with high > low. This is the large-star and small-star method of Kiveris et
-    al., "Connected Components in MapReduce and Beyond" (2014). The number of passes grows with the
-    logarithm of the longest chain, and no pass has more edges than the first.
+    Edges are (high, low) with high > low. Most components are small, and merging every node into its
+    parent settles them, so that only the rest is iterated over.
     """
     edges = stage(edges.distinct())
-    while True:
-        contracted = stage_counting(_contract(edges), {"moved": F.count_if("moved")})
-        edges = contracted.rows.drop("moved")
-        if not contracted.counts["moved"]:
-            return edges.selectExpr("high AS node", "low AS component")
+    roots = _as_stars(_between_parents(edges)).selectExpr("high AS parent", "low AS root")
+    # A node below all its neighbors is its own parent, yet may still belong to a lower component.
+    with_loops = edges.unionByName(edges.selectExpr("low AS high", "low"))
+    labeled = lookup(_parents(with_loops, "node"), roots, ["parent"])
+    return labeled.selectExpr("node", "coalesce(root, parent) AS component").where("component < node")

@@ -11,7 +11,7 @@ from claimflow.sources.parallelism import shuffle_partitions
 from claimflow.sources.scratch import stage_counting
 
 # Spark applies its broadcast threshold to compressed files. Sizes here are those of JSON text, which is
-# at least this many times larger.
+# usually at least this many times larger.
 TEXT_BYTES_PER_STORED_BYTE = 4
 TILE_ROWS = 500
 
@@ -60,7 +60,8 @@ def lookup(
     step relies on that shuffle. A join to an aggregate on its own keys meets neither condition. Joining
     on a hash of the keys as well gives the join shuffles of its own, so a hot key is always split.
     """
-    added = {"_hash": F.xxhash64(*keys)}
+    # Hashed as text, so that an int key still finds the same number stored as a bigint.
+    added = {"_hash": F.expr(f"xxhash64({', '.join(f'string({key})' for key in keys)})")}
     if match_nulls:
         added["_key"] = F.struct(*keys)
         table, on = table.withColumns(added).drop(*keys), list(added)
@@ -91,9 +92,7 @@ def without_match(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Dat
     return lookup(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
-def tiled_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
-) -> DataFrame:
+def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS) -> DataFrame:
     """An inner many-to-many join that spreads the matches of a crowded key over many tasks.
 
     Such a key can be small going in and huge coming out, which Spark's own skew handling doesn't see.

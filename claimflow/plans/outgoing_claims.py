@@ -40,7 +40,10 @@ def run_outgoing_claims(warehouse: Warehouse, lines: DataFrame, notes: DataFrame
         "vx_pm_sk",
         F.col(f"doc.{corrections.LAST_NAME_KEY}").alias("last_name"),
         *(f"doc.{key}" for key in cleaning.CLEANED_KEYS),
-        *["stage", "decision", "column_changes", "document_changes"],
+        "stage",
+        "decision",
+        "column_changes",
+        "document_changes",
     ]
     goes_out = F.isnull("stage")
     counters = {

@@ -76,7 +76,11 @@ def tiered_rules(rules: DataFrame, policy: DirectoryPolicy) -> DataFrame:
             ignoring_case(stripped_in_tier_1("carrier")).alias("pattern"),
             stripped_in_tier_1("fax").alias("fax"),
             created_after.alias("created_after"),
-            *["tp_fax", "state_key", "state", "needs_no_payer_id", "claim_prefix"],
+            "tp_fax",
+            "state_key",
+            "state",
+            "needs_no_payer_id",
+            "claim_prefix",
         )
     )
 

@@ -73,7 +73,10 @@ def switch_to_fax(claims: DataFrame, rules: DataFrame, claim_faxes: DataFrame |
     """
     faxes = rules.where("rule_set IN ('state_fax', 'resend')").select(
         F.expr("rule_set = 'resend' AS is_by_party"),
-        *["rule_id", "state", "fp_tp", "fax"],
+        "rule_id",
+        "state",
+        "fp_tp",
+        "fax",
         ignoring_case("carrier").alias("pattern"),
     )
     matched = _with_last_match(claims, faxes, _fits_state_or_party)

@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 from claimflow.defaults import utc_now
 from claimflow.functions.values import sum_money
 from claimflow.held_bills.queues import BILL_KEY, can_close, closing_time
-from claimflow.masking.export import CUT_OFF, due_claims, export_claims, masked_claims
+from claimflow.masking.export import (
+    CUT_OFF,
+    EXPORT,
+    due_claims,
+    export_claims,
+    exported_keys,
+    masked_claims,
+    record_last_export,
+)
 from claimflow.operators.joins import broadcast_if_small, lookup, without_match
 from claimflow.operators.updates import upsert
 from claimflow.sources.schemas import ACCOUNT, DATE, KEY, TEXT, TIME, TOTAL, layout
@@ -21,8 +29,6 @@ TOTALS_TABLE = "daily_sends"
 TOTALS = layout(bill_date=DATE, cust_id=KEY, sending_method=TEXT, sends=KEY, charges=TOTAL)
 
 STARTING_LEDGER_TABLE = "streams/export/starting_ledger"
-EXPORTED_TABLE = "streams/export/exported"
-EXPORTED = layout(pm_sk=KEY, cohort=TEXT)
 
 SEEN_TABLE = "streams/queues/seen"
 CLOSINGS_TABLE = "queue_closings"
@@ -59,21 +65,23 @@ def stream_export(
     """Export each eligible claim, masked, when its first bill arrives.
 
     Claims are checked against the ledger as it stood at the start. Otherwise, of two claims that share an
-    account and claim number, the second would go out or not depending on where a batch ends. So once
-    this stream is in use, it replaces the batch export and doesn't notice what that records.
+    account and claim number, the second would go out or not depending on where a batch ends. What has been
+    exported since is recognized by pm_sk.
     """
+    record_last_export(warehouse, run_time or utc_now())
     ledger = warehouse.publish(STARTING_LEDGER_TABLE, warehouse.table("mask_ledger"), run="start").rows
 
+    def exported_so_far() -> DataFrame:
+        return exported_keys(warehouse.spark, *(version.path for version in warehouse.history(EXPORT).complete()))
+
     def export(bills: DataFrame, run: str) -> None:
-        newly_billed = without_match(bills, warehouse.table_or_empty(EXPORTED_TABLE, EXPORTED), ["pm_sk"])
+        newly_billed = without_match(bills, exported_so_far(), ["pm_sk"])
         claims, customers = warehouse.table("pre_billing"), warehouse.table("customers")
         due = due_claims(claims, newly_billed, ledger, customers, cut_off, cohorts)
-        chosen = warehouse.append(EXPORTED_TABLE, due, run=run).rows
-        export_claims(warehouse, chosen, run_time or utc_now(), run)
+        export_claims(warehouse, due, run_time or utc_now(), run)
 
     counts = run_stream(warehouse, "export", stream.select("pm_sk"), export, interval)
-    exported = warehouse.table_or_empty(EXPORTED_TABLE, EXPORTED)
-    return Result(masked_claims(warehouse.table("pre_billing"), exported), counts)
+    return Result(masked_claims(warehouse.table("pre_billing"), exported_so_far()), counts)
 
 
 def stream_queues(

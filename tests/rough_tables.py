@@ -33,7 +33,9 @@ HOT_COLUMNS = {
     "enrollment": [["cust_id"]],
 }
 
-ODD_VALUES = [None, "", " ", "0", "-0.50", "-12.5", "1e3", "12.345", " 7", "20220230", "2022012", "O'É \"x\"\\", "7\n"]
+ODD_AMOUNTS = ["0", "-0.50", "-12.5", "999999999999.99", "1e3", "12.345", " 7", "7\n"]
+ODD_DATES = ["00010101", "15821010", "99991231", "20220230", "2022012"]
+ODD_VALUES = [None, None, "", " ", "O'É \"x\"\\", "😀\u2028", *ODD_AMOUNTS, *ODD_DATES]
 NO_DOCUMENTS = ["", "null", "[]", '[{"claim_type": "837P"}]', '"text"', "{'claim_type': '837P'}", "12"]
 
 

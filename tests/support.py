@@ -103,7 +103,7 @@ def run_sql(folder: Path | str, statement: str) -> tuple[list[str], list[tuple]]
 def exported_text(warehouse, name: str) -> list[str]:
     """The lines of all complete exports under a name, in the order of their files."""
     folders = [Path(version.path.removeprefix("file:")) for version in warehouse.history(name).complete()]
-    parts = [part for folder in folders for part in sorted(folder.rglob("part-*"))]
+    parts = [part for folder in folders for part in sorted(folder.rglob("part-*")) if part.suffix != ".parquet"]
     return [line for part in parts for line in part.read_text(encoding="utf-8").split("\n")[:-1]]
 
 

@@ -37,7 +37,7 @@ def warehouse(build):
 def test_each_cohort_gets_its_masked_claims_once(warehouse):
     assert run_export(warehouse, NIGHT, cohorts=["north"]).counts == {"north": 1}
     assert exported_documents(warehouse, EXPORT) == [kept_keys(1) | STAND_INS | {"LX01_charge": "12.5"}]
-    assert list(Path(warehouse.output).glob(f"{EXPORT}/*/run_date=2022-01-20/cohort=north/part-*"))
+    assert list(Path(warehouse.output).glob(f"{EXPORT}/*/lines/run_date=2022-01-20/cohort=north/part-*"))
     assert rows(warehouse.table("mask_ledger")) == [(1, "A1", Decimal("12.50"), "C1", NIGHT)]
 
     assert run_export(warehouse, NIGHT, cohorts=["south"]).counts == {"south": 1}
@@ -51,6 +51,7 @@ def test_a_stopped_export_neither_loses_nor_doubles_a_claim(warehouse, stopped_a
         run_export(warehouse, NIGHT)
     assert warehouse.table("mask_ledger").isEmpty()
     run_export(warehouse, NIGHT + resumed_after)
+    run_export(warehouse, NIGHT)
     assert sorted(doc["pat_acct"] for doc in exported_documents(warehouse, EXPORT)) == ["A1", "A2"]
     assert rows(warehouse.table("mask_ledger"), "pat_acct") == [("A1",), ("A2",)]
 

@@ -41,6 +41,10 @@ def test_lookup_matches_nulls_only_on_request(spark):
     assert rows(joins.without_match(left, right, ["key"]), "n") == [(2,)]
 
 
+def test_lookup_finds_a_number_in_a_wider_type(spark):
+    assert rows(joins.with_match(spark.range(3), frame(spark, "id int", [(2,)]), ["id"])) == [(2,)]
+
+
 def test_a_side_is_broadcast_only_while_it_is_small(spark):
     facts, side = spark.range(10), spark.range(100).selectExpr("id", "repeat('x', 100) AS padding")
     assert "BroadcastHashJoin" in final_plan(facts.join(joins.broadcast_if_small(side), "id", "left"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from claimflow import Warehouse
-from claimflow.sources import parallelism, scratch
+from claimflow.sources import inbox, parallelism, scratch
 from claimflow.sources.schemas import SchemaError
 from claimflow.sources.text_files import listed_keys, read_lines
 from tests.support import lines, rows, settings, stopped_while_writing, table
@@ -109,6 +109,13 @@ def test_lines_keep_their_numbers_however_files_are_split(spark, tmp_path):
         assert rows(read_lines(spark, str(tmp_path))) == rows(lines(spark, texts))
 
 
+def test_a_file_enters_the_inbox_once(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path, tmp_path)
+    inbox.run_filing(warehouse, lines(spark, {"a.txt": ["1", "1"]}), "resend")
+    inbox.run_filing(warehouse, lines(spark, {"a.txt": ["1", "1"], "b.txt": ["2"]}), "resend")
+    assert rows(warehouse.inbox("resend")) == [("a.txt", 1, "1"), ("a.txt", 2, "1"), ("b.txt", 1, "2")]
+
+
 def test_a_key_list_ignores_other_lines_and_repeats(spark):
     listed = ["5000001", "5000001 again", "0000002\tnote", "123456", " 5000003", "5000004,", "9" * 19, ""]
     assert rows(listed_keys(lines(spark, {"keys.txt": listed}))) == [(2,), (5000001,)]
