@@ -59,8 +59,6 @@ def parse_feed(lines: DataFrame) -> DataFrame:
 
 def load_feed(warehouse: Warehouse, lines: DataFrame) -> Result:
     """Parse the feed once and quarantine its malformed lines."""
-    feed = stage_counting(
-        parse_feed(lines), {"feed_lines": F.count("*"), "malformed_lines": F.count("reason")}
-    )
+    feed = stage_counting(parse_feed(lines), {"feed_lines": F.count("*"), "malformed_lines": F.count("reason")})
     warehouse.quarantine("alert_feed", feed.rows)
     return feed

@@ -51,9 +51,7 @@ def _open_billed(alerts: DataFrame, billing: DataFrame, feed_claims: DataFrame)
     return update_where(opened, is_new_and_open, {name: F.col(f"own_line.{name}") for name in FROM_FEED})
 
 
-def ingest(
-    alerts: DataFrame, feed: DataFrame, billing: DataFrame, claims: DataFrame, run_time: datetime
-) -> DataFrame:
+def ingest(alerts: DataFrame, feed: DataFrame, billing: DataFrame, claims: DataFrame, run_time: datetime) -> DataFrame:
     """The alerts table after loading a parsed feed, with ``inserted`` marking the new rows.
 
     An alert about a claim that was never billed is stored unenriched. Only the day's alerts are

@@ -102,6 +102,4 @@ def rejection_rates(claims: DataFrame, billing: DataFrame, alerts: DataFrame) ->
         F.expr("sum(alerted) FILTER (WHERE code IS NULL)").alias("alerted_claims"),
         F.expr("min(struct(-claims, code)) FILTER (WHERE code IS NOT NULL)").alias("top"),
     )
-    return per_month.selectExpr(
-        "* EXCEPT (top)", "alerted_claims / billed_claims AS rate", "top.code AS top_code"
-    )
+    return per_month.selectExpr("* EXCEPT (top)", "alerted_claims / billed_claims AS rate", "top.code AS top_code")

@@ -20,9 +20,7 @@ def payments(settlements: DataFrame) -> DataFrame:
     return settlements.where("kind = 'payment' AND NOT duplicate_payment")
 
 
-def lifecycle(
-    raw_bills: DataFrame, claims: DataFrame, billing: DataFrame, settlements: DataFrame
-) -> DataFrame:
+def lifecycle(raw_bills: DataFrame, claims: DataFrame, billing: DataFrame, settlements: DataFrame) -> DataFrame:
     """Each account's furthest stage and open balance. A claim counts with the charges of its last send.
 
     The four tables are stacked and aggregated together, which takes one shuffle and no outer join.

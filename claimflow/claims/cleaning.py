@@ -143,9 +143,7 @@ def run_cleaning(warehouse: Warehouse, lines: DataFrame, run_date: date, run: st
     ]
     passes = F.col("outcome") == "pass"
     counters = {"claims_seen": F.count("*"), "held_back": F.count_if(~passes), **outcome_counters()}
-    cleaned = stage_counting(
-        as_stored_lines(clean_lines(lines, warehouse.code_set("zip9")), passes, columns), counters
-    )
+    cleaned = stage_counting(as_stored_lines(clean_lines(lines, warehouse.code_set("zip9")), passes, columns), counters)
     logged, *_ = concurrently(
         warehouse.spark,
         lambda: log_changes(warehouse, line_changes(cleaned.rows), run_date),

@@ -99,9 +99,7 @@ def missing_diagnosis_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnoses.missing_codes(_undescribed(warehouse), warehouse.code_set("icd"))
 
 
-def diagnosis_work_batches(
-    spark: SparkSession, data_dir: str, *, batch_size: int = diagnoses.BATCH_SIZE
-) -> DataFrame:
+def diagnosis_work_batches(spark: SparkSession, data_dir: str, *, batch_size: int = diagnoses.BATCH_SIZE) -> DataFrame:
     """The whole backlog of claims without diagnosis descriptions, cut into work batches."""
     return diagnoses.work_batches(_undescribed(Warehouse(spark, data_dir)), batch_size)
 

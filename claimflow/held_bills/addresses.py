@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from claimflow.functions.addresses import standard_street, standard_words
 from claimflow.functions.text import digits_only, empty_to_null
 from claimflow.operators.documents import with_document
-from claimflow.operators.joins import lookup
+from claimflow.operators.joins import lookup, never_broadcast
 from claimflow.sources.scratch import stage
 
 ROLES = ["patient", "facility"]
@@ -107,7 +107,7 @@ def best_places(addresses: DataFrame, places: DataFrame) -> DataFrame:
     )
     ranked = (
         _with_each_key(addresses.select(*_GIVEN).distinct(), address_keys)
-        .join(_with_each_key(places, place_keys), "key")
+        .join(never_broadcast(_with_each_key(places, place_keys)), "key")
         .withColumn("points", points)
         .groupBy(*_GIVEN)
         .agg(

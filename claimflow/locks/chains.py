@@ -51,9 +51,7 @@ def _shortest_paths(waits: DataFrame) -> DataFrame:
     while True:
         longest = paths.where(F.col("steps") == length).selectExpr(*SESSION, "blocker AS via", "steps AS so_far")
         onward = paths.withColumnRenamed("pid", "via")
-        longer = longest.join(onward, ["snapshot_id", "via"]).selectExpr(
-            *SESSION, "blocker", "so_far + steps AS steps"
-        )
+        longer = longest.join(onward, ["snapshot_id", "via"]).selectExpr(*SESSION, "blocker", "so_far + steps AS steps")
         length *= 2
         merged = paths.unionByName(longer).groupBy(*SESSION, "blocker").agg(F.min("steps").alias("steps"))
         staged = stage_counting(merged, {"unfinished": F.count_if(F.col("steps") == length)})

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.operators.joins import lookup
+from claimflow.operators.joins import lookup, never_broadcast
 from claimflow.sources.scratch import stage, stage_counting
 
 
@@ -15,7 +15,7 @@ def link_by_shared_key(members: DataFrame, is_trusted: Column | None = None) ->
     """
     links = F.max("node") > F.min("node")
     low = F.when(links if is_trusted is None else links & is_trusted, F.min("node"))
-    centers = members.groupBy("key").agg(low.alias("low")).dropna()
+    centers = never_broadcast(members.groupBy("key").agg(low.alias("low")).dropna())
     return lookup(members, centers, ["key"], "inner").where("node > low").selectExpr("node AS high", "low")
 
 

@@ -19,9 +19,7 @@ def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.select("*", F.explode(F.array(value)).alias(name))
 
 
-def with_document(
-    rows: DataFrame, keys: Sequence[str] | None = None, text: ColumnOrName = "content"
-) -> DataFrame:
+def with_document(rows: DataFrame, keys: Sequence[str] | None = None, text: ColumnOrName = "content") -> DataFrame:
     """Add ``doc``: the whole document or, faster, only some keys. It is null for a row without one."""
     return compute_once(rows, "doc", decode(text) if keys is None else decode_keys(text, keys))
 

@@ -51,6 +51,11 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return measure(rows).for_join()
 
 
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark one side of a join between exploded rows, which Spark takes to be as small as their source."""
+    return rows.hint("merge")
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, match_nulls: bool = False
 ) -> DataFrame:
@@ -107,7 +112,7 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
     )
     crowded = measure(slices.where("greatest(_left_slices, _right_slices) > 1"))
     if crowded.is_empty:
-        return left.join(right, list(keys))
+        return left.join(never_broadcast(right), list(keys))
 
     tile = [*keys, "_left", "_right"]
     partitions = shuffle_partitions(left.sparkSession)
@@ -124,5 +129,5 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows
         # A fixed partition count keeps Spark from merging tiles because their input is small.
         return placed.repartition(partitions, *tile)
 
-    joined = in_tiles(left, "_left", "_right").join(in_tiles(right, "_right", "_left").hint("merge"), tile)
+    joined = in_tiles(left, "_left", "_right").join(never_broadcast(in_tiles(right, "_right", "_left")), tile)
     return joined.drop("_left", "_right")

@@ -44,12 +44,12 @@ def _matching_patterns(texts: DataFrame, column: str, rules: DataFrame) -> DataF
         .groupBy(F.pmod(F.hash("pattern"), page_count).alias("page"))
         .agg(F.collect_set("pattern").alias("patterns"))
     )
+    # Each text costs a page of searches, so even a few thousand are worth spreading.
+    spread = texts.repartition(texts.sparkSession.sparkContext.defaultParallelism, column)
+    paged = spread.withColumn("page", F.expr(f"explode(sequence(0, {page_count - 1}))"))
     found = F.filter("patterns", lambda pattern: F.regexp_like(column, pattern))
-    return (
-        texts.withColumn("page", F.expr(f"explode(sequence(0, {page_count - 1}))"))
-        .join(pages, "page")
-        .select(column, F.explode(found).alias("pattern"))
-    )
+    with_page = lookup(paged, F.broadcast(pages) if page_count == 1 else pages, ["page"])
+    return with_page.select(column, F.explode(found).alias("pattern"))
 
 
 def with_rules(rows: DataFrame, column: str, rules: DataFrame, scope: Column | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.operators.documents import compute_once
-from claimflow.operators.joins import lookup, tiled_join
+from claimflow.operators.joins import lookup, never_broadcast, tiled_join
 from claimflow.operators.sequences import first_per_key
 from claimflow.sources.parallelism import shuffle_partitions
 from claimflow.sources.scratch import stage, stage_counting
@@ -70,7 +70,7 @@ def heavier_neighbors(texts: DataFrame) -> DataFrame:
         _third_signatures(spread.where(length > LONGEST_GAPPED_TEXT - 2), slack=2)
     )
     near = (
-        probes.join(offers, "signature")
+        probes.join(never_broadcast(offers), "signature")
         .where("-lightness > weight")
         .selectExpr("text", "weight", "lightness", "neighbor", "levenshtein(text, neighbor, 2) AS distance")
         .where("distance > 0")
@@ -88,35 +88,51 @@ def _at_least(part: str, share: Fraction, whole: str) -> str:
     return f"({part}) * {share.denominator} >= ({whole}) * {share.numerator}"
 
 
-def similar_names(names: DataFrame, within: Sequence[str], threshold: float) -> DataFrame:
-    """Pairs of a group's distinct ``name`` values whose trigram sets have at least this Jaccard index.
+def _ranked_trigrams(names: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Each name's trigrams that other names have too, and how many of its own are ``remaining`` from there.
 
-    Prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008) finds
-    all of them: with trigrams ordered from rare to common, two names that are similar enough share one
-    of their first few. Names meet only on those rare trigrams, never on common endings.
+    Trigrams are ordered from rare to common. Each also flips one bit of the name's ``fingerprint``.
     """
-    jaccard = Fraction(str(threshold))
     gram_key = [*within, "gram"]
     grams = names.where("length(name) >= 3").withColumn("gram", F.explode(_trigrams("name")))
-    ranked = (
-        lookup(grams, grams.groupBy(*gram_key).agg(F.count("*").alias("uses")), gram_key, "inner")
+    uses = grams.groupBy(*gram_key).agg(F.count("*").alias("uses"))
+    return (
+        lookup(grams, never_broadcast(uses), gram_key, "inner")
         .groupBy(*within, "name")
-        .agg(F.sort_array(F.collect_list(F.struct("uses", "gram"))).alias("grams"))
-        .selectExpr(*within, "name", "bigint(size(grams)) AS size", "posexplode(grams) AS (place, entry)")
+        .agg(
+            F.count("*").alias("size"),
+            F.expr("bit_xor(shiftleft(1L, pmod(hash(gram), 64)))").alias("fingerprint"),
+            F.sort_array(F.collect_list(F.struct("uses", "gram"))).alias("grams"),
+        )
+        .selectExpr("*", "posexplode(grams) AS (place, entry)")
         .where("entry.uses > 1")
-        .selectExpr(*within, "entry.gram", "name", "size", "size - place AS remaining")
+        .selectExpr(*within, "entry.gram", "name", "size", "fingerprint", "size - place AS remaining")
     )
-    prefixes = stage(ranked.where(_at_least("remaining", jaccard, "size")))
+
+
+def similar_names(names: DataFrame, within: Sequence[str], threshold: float) -> DataFrame:
+    """Pairs of a group's distinct ``name`` values whose trigram sets have at least this Jaccard index.
+
+    Prefix filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008) finds
+    all of them: two names that are similar enough share one of their rarest few trigrams, so names meet
+    only on those and never on common endings. Two fingerprints differ in no more bits than the names do in
+    trigrams, which rules out nearly all chance meetings inside the join.
+    """
+    jaccard = Fraction(str(threshold))
+    gram_key = [*within, "gram"]
+    prefixes = stage(_ranked_trigrams(names, within).where(_at_least("remaining", jaccard, "size")))
     # The smaller set of a pair must share more of itself, so a shorter prefix does for that role.
     as_smaller = prefixes.where(_at_least("remaining", 2 * jaccard / (1 + jaccard), "size")).selectExpr(
-        *gram_key, "name AS other", "size AS other_size", "remaining AS other_remaining"
+        *gram_key, *(f"{column} AS other_{column}" for column in ("name", "size", "fingerprint", "remaining"))
     )
+    sizes = "size + other_size"
+    most_shared = f"least(remaining, other_remaining, ({sizes} - bit_count(fingerprint ^ other_fingerprint)) DIV 2)"
     candidates = (
         tiled_join(prefixes, as_smaller, gram_key)
-        .where("other_size < size OR other_size = size AND other < name")
-        .where(_at_least("least(remaining, other_remaining)", jaccard / (1 + jaccard), "size + other_size"))
+        .where(_at_least(most_shared, jaccard / (1 + jaccard), sizes))
+        .where("other_size < size OR other_size = size AND other_name < name")
         .selectExpr(
-            *within, "least(name, other) AS name_a", "greatest(name, other) AS name_b", "size + other_size AS sizes"
+            *within, "least(name, other_name) AS name_a", "greatest(name, other_name) AS name_b", f"{sizes} AS sizes"
         )
         .distinct()
     )

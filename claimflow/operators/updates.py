@@ -12,9 +12,7 @@ from claimflow.operators.joins import lookup
 
 def update_where(rows: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:
     """Set columns where the condition holds. The condition and all values see the old row."""
-    return rows.withColumns(
-        {name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()}
-    )
+    return rows.withColumns({name: F.when(condition, value).otherwise(F.col(name)) for name, value in values.items()})
 
 
 def delete_where(rows: DataFrame, condition: Column) -> DataFrame:
@@ -27,9 +25,7 @@ def _with_source(rows: DataFrame, source: DataFrame, keys: Sequence[str]) -> tup
     return lookup(rows, source.select(*keys, F.struct(*names).alias("_source")), keys), names
 
 
-def update_from(
-    rows: DataFrame, source: DataFrame, keys: Sequence[str], only_if: Column | None = None
-) -> DataFrame:
+def update_from(rows: DataFrame, source: DataFrame, keys: Sequence[str], only_if: Column | None = None) -> DataFrame:
     """Overwrite columns, even with null, from the source's one row with the same keys."""
     joined, names = _with_source(rows, source, keys)
     matched = F.col("_source").isNotNull()

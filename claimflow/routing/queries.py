@@ -62,9 +62,7 @@ def upsert_state_fax(spark: SparkSession, data_dir: str, *, run_time: datetime =
     return state_faxes.run_state_fax_upsert(warehouse, warehouse.inbox("state_fax"), run_time).rows
 
 
-def find_carriers(
-    spark: SparkSession, data_dir: str, *, patterns: Sequence[str] = ("kel", "mutual$")
-) -> DataFrame:
+def find_carriers(spark: SparkSession, data_dir: str, *, patterns: Sequence[str] = ("kel", "mutual$")) -> DataFrame:
     """The carriers in the directory whose name matches a pattern, with their fax numbers."""
     return research.search_directory(Warehouse(spark, data_dir).table("routing_rules"), patterns)
 

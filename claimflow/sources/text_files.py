@@ -52,9 +52,7 @@ def number_lines(located: DataFrame) -> DataFrame:
     sizes = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("scan_id").alias("last_id"))
     last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split_start"))
     shifts = sizes.select(*split, (last_line_no - F.col("last_id")).alias("shift"))
-    return lines.join(broadcast_if_small(shifts), split).selectExpr(
-        "file_name", "scan_id + shift AS line_no", "line"
-    )
+    return lines.join(broadcast_if_small(shifts), split).selectExpr("file_name", "scan_id + shift AS line_no", "line")
 
 
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

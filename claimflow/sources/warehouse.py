@@ -63,18 +63,14 @@ class Warehouse:
         """The lines of the files received in an inbox folder: file_name, line_no and line."""
         return self.table("inbox_lines").where(F.col("folder") == folder).drop("folder")
 
-    def publish(
-        self, name: str, rows: DataFrame, counters: Counters | None = None, run: str | None = None
-    ) -> Result:
+    def publish(self, name: str, rows: DataFrame, counters: Counters | None = None, run: str | None = None) -> Result:
         """Replace a table, all or nothing, and return its rows as stored.
 
         A declared table stores only its declared columns; the counters may use others as well.
         """
         return self._write(REPLACE, name, rows, counters, run)
 
-    def append(
-        self, name: str, rows: DataFrame, counters: Counters | None = None, run: str | None = None
-    ) -> Result:
+    def append(self, name: str, rows: DataFrame, counters: Counters | None = None, run: str | None = None) -> Result:
         """Add rows to a table, all or nothing, and return the added rows as stored."""
         return self._write(APPEND, name, rows, counters, run)
 
@@ -119,9 +115,7 @@ class Warehouse:
     def _stored(self, name: str, version: Version, schema: StructType | None) -> Result:
         return Result(self._read([version.path], schema), self.history(name).counts(version))
 
-    def _write(
-        self, mode: str, name: str, rows: DataFrame, counters: Counters | None, run: str | None
-    ) -> Result:
+    def _write(self, mode: str, name: str, rows: DataFrame, counters: Counters | None, run: str | None) -> Result:
         schema = rows.schema
         if name in SCHEMAS:
             check_layout(name, schema)

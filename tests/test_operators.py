@@ -182,7 +182,9 @@ def test_heavier_neighbors_agree_with_all_pairs_for_short_and_long_texts(spark):
         if near := [other for other in heavier if _edit_distance(spelling, other) <= 2]:
             best = max(near, key=weights.get)
             expected.append((spelling, weight, best, weights[best], _edit_distance(spelling, best)))
-    assert rows(similarity.heavier_neighbors(frame(spark, "text string, weight bigint", weights.items()))) == expected
+    found = similarity.heavier_neighbors(frame(spark, "text string, weight bigint", weights.items()))
+    assert rows(found) == expected
+    assert "Broadcast" not in final_plan(found)
 
 
 @pytest.mark.parametrize("threshold", [0.5, 0.7])
