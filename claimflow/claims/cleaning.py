@@ -11,15 +11,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.claims.changes import changes_as_rows, log_changes
+from claimflow.claims.files import claim_lines, is_claim_line, stage_lines
 from claimflow.claims.status import ERROR
-from claimflow.functions.documents import encode, first_service_date, patch
+from claimflow.functions.documents import first_service_date, patch
 from claimflow.functions.text import delete_characters, digits_only, strip
 from claimflow.functions.values import read_date, read_key
 from claimflow.operators.documents import compute_once, doc, with_document
 from claimflow.operators.joins import lookup
 from claimflow.sources.parallelism import concurrently, spread
-from claimflow.sources.scratch import Result, stage_counting
-from claimflow.sources.text_files import LINE_ORDER, json_lines
+from claimflow.sources.scratch import Result
+from claimflow.sources.text_files import LINE_ORDER
 from claimflow.sources.warehouse import Warehouse
 
 GRACE_DAYS = 7
@@ -29,11 +30,6 @@ LATE_LOSS_NOTE = "accident date is much later than service date"
 CLEANED_KEYS = ["send_fax_number", "dx_code_desc", "pay_to_zip", "facility_zip"]
 
 
-def is_claim_line() -> Column:
-    """Whether a line of a claim file holds a claim, as opposed to a header, a footer or nothing."""
-    return F.col("line").rlike(r"\A\s{0,6}\{")
-
-
 def _with_long_zip(rows: DataFrame, zip9: DataFrame, prefix: str) -> DataFrame:
     """Add ``<prefix>_zip9``: the nine-digit ZIP of exactly that address, if it is a known one."""
     parts = {"zip": "left(code, 5)", "addr1": "info", "city": "city", "state": "state"}
@@ -86,11 +82,6 @@ def clean_documents(rows: DataFrame, text: Column, zip9: DataFrame) -> DataFrame
     return cleaned.drop("pay_to_zip9", "facility_zip9")
 
 
-def claim_lines(lines: DataFrame) -> DataFrame:
-    """The lines of JSON-lines files that hold a claim."""
-    return spread(lines, LINE_ORDER).where(is_claim_line())
-
-
 def clean_lines(lines: DataFrame, zip9: DataFrame) -> DataFrame:
     """``clean_documents`` for the claim lines of JSON-lines files."""
     return clean_documents(claim_lines(lines), F.col("line"), zip9)
@@ -120,18 +111,7 @@ def line_changes(cleaned: DataFrame) -> DataFrame:
     return changes_as_rows(cleaned.withColumn("pm_sk", read_key("vx_pm_sk")).where("pm_sk IS NOT NULL"))
 
 
-def as_stored_lines(rows: DataFrame, goes_out: Column, columns: list[str | Column]) -> DataFrame:
-    """What a run keeps of each line: its JSON if it goes out, its text if it is invalid, and some columns."""
-    return rows.select(
-        *LINE_ORDER,
-        *columns,
-        "reason",
-        F.when(F.isnotnull("reason"), F.col("line")).alias("line"),
-        F.when(goes_out, encode("doc")).alias("content"),
-    )
-
-
-def run_cleaning(warehouse: Warehouse, lines: DataFrame, run_date: date, run: str | None = None) -> Result:
+def run_cleaning(warehouse: Warehouse, lines: DataFrame, run_date: date) -> Result:
     """Clean JSON-lines claim files: write the passing claims, quarantine invalid lines and log changes."""
     columns = [
         *(f"doc.{key}" for key in ["vx_pm_sk", *CLEANED_KEYS]),
@@ -143,11 +123,11 @@ def run_cleaning(warehouse: Warehouse, lines: DataFrame, run_date: date, run: st
     ]
     passes = F.col("outcome") == "pass"
     counters = {"claims_seen": F.count("*"), "held_back": F.count_if(~passes), **outcome_counters()}
-    cleaned = stage_counting(as_stored_lines(clean_lines(lines, warehouse.code_set("zip9")), passes, columns), counters)
+    cleaned = stage_lines(clean_lines(lines, warehouse.code_set("zip9")), passes, columns, counters)
     logged, *_ = concurrently(
         warehouse.spark,
         lambda: log_changes(warehouse, line_changes(cleaned.rows), run_date),
-        lambda: warehouse.export(f"clean_claims/{run_date}", json_lines(cleaned.rows.where(passes)), run),
+        lambda: cleaned.export(warehouse, f"clean_claims/{run_date}"),
         lambda: warehouse.quarantine("claim_lines", cleaned.rows),
     )
     return Result(cleaned.rows, cleaned.counts | {"changes_logged": logged})

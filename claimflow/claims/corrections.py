@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.claims.changes import log_changes
-from claimflow.claims.cleaning import as_stored_lines, claim_lines
+from claimflow.claims.files import claim_lines, stage_lines
 from claimflow.functions.documents import merge, patch
 from claimflow.functions.text import empty_to_null, extract, strip
 from claimflow.operators.documents import doc, with_document
@@ -21,8 +21,8 @@ from claimflow.operators.joins import broadcast_if_small, lookup
 from claimflow.operators.sequences import last_per_key
 from claimflow.operators.updates import update_where
 from claimflow.sources.parallelism import concurrently
-from claimflow.sources.scratch import Result, stage_counting
-from claimflow.sources.text_files import LINE_ORDER, json_lines
+from claimflow.sources.scratch import Result
+from claimflow.sources.text_files import LINE_ORDER
 from claimflow.sources.warehouse import Warehouse
 
 LAST_NAME_KEY = "vx_carrier_insured_last_name"
@@ -113,15 +113,12 @@ def run_corrections(warehouse: Warehouse, lines: DataFrame, notes: DataFrame, ru
     )
     decision = F.col("decision")
     counters = {name: F.count_if(decision == name) for name in ("kept", "withheld", "invalid")}
-    stored = stage_counting(
-        as_stored_lines(corrected, decision == "kept", ["vx_pm_sk", "decision", "last_name", "renamed"]),
-        counters | {"renamed": F.count_if("renamed")},
-    )
-    kept = stored.rows.where(decision == "kept")
+    columns = ["vx_pm_sk", "decision", "last_name", "renamed"]
+    stored = stage_lines(corrected, decision == "kept", columns, counters | {"renamed": F.count_if("renamed")})
     logged, *_ = concurrently(
         warehouse.spark,
         lambda: log_changes(warehouse, address_changes(addresses, stored.counts["withheld"]), run_date),
-        lambda: warehouse.export(f"corrected_claims/{run_date}", json_lines(kept)),
+        lambda: stored.export(warehouse, f"corrected_claims/{run_date}"),
         lambda: warehouse.quarantine("claim_lines", stored.rows),
     )
     return Result(stored.rows, stored.counts | {"changes_logged": logged})

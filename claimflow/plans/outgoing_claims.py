@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from claimflow.claims import cleaning, corrections
 from claimflow.claims.changes import log_changes
+from claimflow.claims.files import stage_lines
 from claimflow.sources.parallelism import concurrently
-from claimflow.sources.scratch import Result, stage_counting
-from claimflow.sources.text_files import LINE_ORDER, json_lines
+from claimflow.sources.scratch import Result
+from claimflow.sources.text_files import LINE_ORDER
 from claimflow.sources.warehouse import Warehouse
 
 
@@ -51,15 +52,14 @@ def run_outgoing_claims(warehouse: Warehouse, lines: DataFrame, notes: DataFrame
         "dropped": F.count("stage"),
         "withheld": F.expr("count_if(stage = 'correction' AND decision = 'withheld')"),
     }
-    stored = stage_counting(cleaning.as_stored_lines(assessed, goes_out, columns), counters)
-    outgoing = stored.rows.where(goes_out)
+    stored = stage_lines(assessed, goes_out, columns, counters)
     changes = cleaning.line_changes(stored.rows).unionByName(
         corrections.address_changes(addresses, stored.counts["withheld"])
     )
     logged, *_ = concurrently(
         warehouse.spark,
         lambda: log_changes(warehouse, changes, run_date),
-        lambda: warehouse.export(f"outgoing_claims/{run_date}", json_lines(outgoing)),
+        lambda: stored.export(warehouse, f"outgoing_claims/{run_date}"),
         lambda: warehouse.publish(f"dropped_claims/{run_date}", dropped_claims(stored.rows)),
     )
-    return Result(outgoing, stored.counts | {"changes_logged": logged})
+    return Result(stored.rows.where(goes_out), stored.counts | {"changes_logged": logged})

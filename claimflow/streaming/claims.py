@@ -31,7 +31,7 @@ def stream_cleaning(
     """
 
     def clean(batch: DataFrame, run: str) -> None:
-        cleaned = run_cleaning(warehouse, as_lines(batch), run_date or date.today(), run).rows
+        cleaned = run_cleaning(warehouse, as_lines(batch), run_date or date.today()).rows
         warehouse.append(PASSED_TABLE, cleaned.where("outcome = 'pass'").selectExpr(*PASSED.names), run=run)
 
     counts = run_stream(warehouse, "cleaning", stream, clean, interval)

@@ -7,7 +7,7 @@ from claimflow.claims.cleaning import LATE_LOSS_NOTE, run_cleaning
 from claimflow.claims.corrections import address_corrections, name_corrections, parse_address_notes, run_corrections
 from claimflow.claims.edits import run_logged_changes
 from claimflow.plans.outgoing_claims import run_outgoing_claims
-from tests.support import documents, exported_documents, lines, rows
+from tests.support import documents, exported_documents, lines, rows, stopped_while_writing
 
 DAY = date(2022, 1, 21)
 LONG_ZIPS = [
@@ -104,10 +104,13 @@ def test_addresses_are_logged_only_once_a_claim_is_withheld(spark, build):
     assert rows(warehouse.table("quarantine/claim_lines"), "line", "reason") == [("{}", "no claim key")]
 
 
-def test_the_outgoing_file_has_only_claims_that_survive_both_stages(spark, build):
+def test_claims_that_survive_both_stages_go_out_once_even_after_a_stop(spark, build):
     warehouse = build()
     claims = lines(spark, {"a.txt": [claim(1000001), claim(1000002), claim(1000003, "20220105")]})
-    run_outgoing_claims(warehouse, claims, lines(spark, {"notes.txt": NOTES}), DAY)
+    notes = lines(spark, {"notes.txt": NOTES})
+    with stopped_while_writing(f"change_log/{DAY}"):
+        run_outgoing_claims(warehouse, claims, notes, DAY)
+    run_outgoing_claims(warehouse, claims, notes, DAY)
     outgoing = exported_documents(warehouse, f"outgoing_claims/{DAY}")
     assert outgoing == [claim(1000001, vx_carrier_insured_last_name="O'HARE")]
     dropped = rows(warehouse.table(f"dropped_claims/{DAY}"), "vx_pm_sk", "stage")
