@@ -100,7 +100,7 @@ _TEXT_INPUTS = {"lines": "--input", "notes": "--corrections", "fax_lines": "--cl
 
 # How each other parameter is given. Those missing here, such as policies, are for Python callers only.
 _OPTIONS = {
-    "run_date": {"type": date.fromisoformat, "help": "the day that the run is for; today by default"},
+    "run_date": {"type": date.fromisoformat, "help": "the day that the run is for; today in UTC by default"},
     "run_time": {"type": datetime.fromisoformat, "help": "the run's time in UTC; now by default"},
     "team": {"help": "part of the name of the team to report on"},
     "refresh_for_team": {"help": "also refresh the backup and this team's report"},
@@ -134,7 +134,8 @@ def _add_command(commands, name: str, job: Job) -> argparse.ArgumentParser:
     parser = commands.add_parser(name, help=description.splitlines()[0], description=description)
     parser.set_defaults(job=job)
     parser.add_argument("--tables", required=True, help="the folder of source tables")
-    clock = {"run_time": utc_now(), "run_date": date.today()}
+    now = utc_now()
+    clock = {"run_time": now, "run_date": now.date()}
     for parameter in inspect.signature(job.function).parameters.values():
         key = parameter.name
         default = parameter.default if parameter.default is None else clock.get(key, parameter.default)

@@ -10,6 +10,8 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Documents take half the space that they do with snappy, and are written and read as fast.
+    "spark.sql.parquet.compression.codec": "zstd",
     # The longer jobs and every stream batch use more generated classes than the default cache of 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The first upper or lower with ICU stalls each JVM for several seconds while it builds its tables.

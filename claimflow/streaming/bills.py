@@ -90,7 +90,7 @@ def stream_queues(
     """Close pending and rejected bills when their account is accepted, whichever row arrives first."""
 
     def reconcile(bills: DataFrame, run: str) -> None:
-        relevant = bills.where((F.col("queue") == "accepted") | can_close(run_date or date.today()))
+        relevant = bills.where((F.col("queue") == "accepted") | can_close(run_date or utc_now().date()))
         arrived = warehouse.append(SEEN_TABLE, relevant.drop("processed"), run=run).rows
         touched = broadcast_if_small(arrived.select(*ACCOUNT).distinct())
         seen = lookup(warehouse.table(SEEN_TABLE, arrived.schema), touched, ACCOUNT, "left_semi")

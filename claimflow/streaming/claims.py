@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from claimflow.claims.changes import CHANGE_KEY, changes_per_claim, stored_values
 from claimflow.claims.cleaning import CLEANED_KEYS, run_cleaning
 from claimflow.claims.edits import load_edits, publish_changes
+from claimflow.defaults import utc_now
 from claimflow.operators.joins import broadcast_if_small
 from claimflow.operators.updates import upsert
 from claimflow.sources.schemas import KEY, TEXT, layout
@@ -31,7 +32,7 @@ def stream_cleaning(
     """
 
     def clean(batch: DataFrame, run: str) -> None:
-        cleaned = run_cleaning(warehouse, as_lines(batch), run_date or date.today()).rows
+        cleaned = run_cleaning(warehouse, as_lines(batch), run_date or utc_now().date()).rows
         warehouse.append(PASSED_TABLE, cleaned.where("outcome = 'pass'").selectExpr(*PASSED.names), run=run)
 
     counts = run_stream(warehouse, "cleaning", stream, clean, interval)
