@@ -24,7 +24,7 @@ from claimflow.sources.schemas import KEY, TEXT, layout
 from claimflow.sources.scratch import Result
 from claimflow.sources.text_files import json_lines
 from claimflow.sources.versions import Version
-from claimflow.sources.warehouse import Warehouse
+from claimflow.sources.warehouse import Warehouse, read_parquet
 
 EXPORT = "masked_claims"
 EXPORTED_KEYS = layout(pm_sk=KEY, cohort=TEXT)
@@ -64,7 +64,7 @@ def masked_claims(claims: DataFrame, chosen: DataFrame, policy: MaskPolicy = DEF
 
 def exported_keys(spark: SparkSession, *folders: str) -> DataFrame:
     """pm_sk and cohort of the claims in any number of exports."""
-    return spark.read.schema(EXPORTED_KEYS).parquet(*(f"{folder}/keys" for folder in folders))
+    return read_parquet(spark, [f"{folder}/keys" for folder in folders], EXPORTED_KEYS)
 
 
 def exported_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The tables that a job reads and the outputs that it writes."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,15 @@ from claimflow.sources.scratch import Counters, Counts, Result, shared_folder, w
 from claimflow.sources.versions import APPEND, REPLACE, History, Version
 
 
+def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType | None) -> DataFrame:
+    """The rows under some paths. Given a schema, no footer is read, and no paths mean no rows."""
+    if schema is None:
+        return spark.read.parquet(*paths)
+    if not paths:
+        return spark.range(0).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema))
+    return spark.read.schema(schema).parquet(*paths)
+
+
 class Warehouse:
     """A source folder of ``<table>.parquet`` files and an output folder of versions.
 
@@ -41,18 +50,18 @@ class Warehouse:
 
     def table(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The current rows of a table. Later writes don't change what the returned DataFrame reads."""
-        return self._read(self._required_parts(name), schema or SCHEMAS.get(name))
+        return read_parquet(self.spark, self._required_parts(name), schema or SCHEMAS.get(name))
 
     def table_or_empty(self, name: str, schema: StructType) -> DataFrame:
         """``table``, or no rows if nothing has been written to it yet."""
-        return self._read(self._parts(name), schema)
+        return read_parquet(self.spark, self._parts(name), schema)
 
     def check_layout(self, name: str) -> None:
         """Raise unless a declared table's files have its columns and types."""
-        check_layout(name, self._read(self._required_parts(name), None).schema)
+        check_layout(name, read_parquet(self.spark, self._required_parts(name), None).schema)
 
     def claims(self) -> DataFrame:
-        """The claims table, for a job that decodes or rewrites most of its documents."""
+        """The claims table, for a job that decodes a large part of its documents."""
         return spread(self.table("pre_billing"), ["pm_sk"])
 
     def code_set(self, name: str) -> DataFrame:
@@ -108,12 +117,8 @@ class Warehouse:
             return parts
         raise FileNotFoundError(f"There is no table {name} in {self.source}")
 
-    def _read(self, paths: list[str], schema: StructType | None) -> DataFrame:
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*paths)
-
     def _stored(self, name: str, version: Version, schema: StructType | None) -> Result:
-        return Result(self._read([version.path], schema), self.history(name).counts(version))
+        return Result(read_parquet(self.spark, [version.path], schema), self.history(name).counts(version))
 
     def _write(self, mode: str, name: str, rows: DataFrame, counters: Counters | None, run: str | None) -> Result:
         schema = rows.schema
