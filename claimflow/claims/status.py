@@ -1,8 +1,10 @@
 """The statuses that a claim has before it is billed (B) or cancelled (X)."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from claimflow.operators.updates import delete_where
+
 READY = "PB"
 WAITING = "W"
 ERROR = "E"
@@ -16,3 +18,8 @@ def is_ready() -> Column:
 def is_unsent() -> Column:
     """Whether the claim is still to be billed. Scheduled jobs change no other claims."""
     return F.col("status").isin(READY, WAITING, ERROR)
+
+
+def replace_unsent(claims: DataFrame, processed: DataFrame) -> DataFrame:
+    """The claims table with its unsent claims replaced. Columns that processing added are null on the rest."""
+    return delete_where(claims, is_unsent()).unionByName(processed, allowMissingColumns=True)

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from claimflow.claims.changes import apply_changes, changes_as_rows, log_changes
 from claimflow.claims.cleaning import clean_documents, outcome_counters
 from claimflow.claims.diagnoses import find_descriptions, store_descriptions
-from claimflow.claims.status import is_ready, is_unsent
+from claimflow.claims.status import is_ready, is_unsent, replace_unsent
 from claimflow.functions.documents import decode_keys, encode
 from claimflow.operators.documents import compute_once
-from claimflow.operators.updates import delete_where
 from claimflow.routing.faxes import check_and_route, routing_counters
 from claimflow.sources.parallelism import concurrently
 from claimflow.sources.scratch import Counters, Result
@@ -76,7 +75,6 @@ def run_nightly(warehouse: Warehouse, run_date: date) -> Result:
         lambda: warehouse.export(f"clean_claims/{run_date}", json_lines(passing), night),
         lambda: log_changes(warehouse, changes_as_rows(staged), run_date),
     )
-    unchanged = delete_where(claims, is_unsent())
-    everything = staged.selectExpr(*claims.columns, "outcome").unionByName(unchanged, allowMissingColumns=True)
+    everything = replace_unsent(claims, staged.selectExpr(*claims.columns, "outcome"))
     warehouse.publish("pre_billing", everything, run=night)
     return Result(everything, counts)

@@ -5,7 +5,7 @@
 3. Rules by carrier and the insured's state.
 4. Rules by carrier and the start of the claim number.
 
-All rules are applied in one pass over the claims, and the documents are not shuffled as long as the
+All rules are applied in one pass over the unsent claims, whose documents are not shuffled as long as the
 distinct carrier names fit a broadcast.
 """
 
@@ -16,7 +16,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.claims.status import is_ready, is_unsent
+from claimflow.claims.status import is_ready, is_unsent, replace_unsent
 from claimflow.functions import is_true
 from claimflow.functions.dates import timestamp
 from claimflow.functions.documents import encode, merge, patch
@@ -185,21 +185,29 @@ def check_and_route(warehouse: Warehouse, claims: DataFrame, policy: DirectoryPo
     return Result(route_claims(claims, rules, warehouse.code_set("bad_tax_id"), policy), {"invalid_patterns": invalid})
 
 
+def listed_changes(routed: DataFrame) -> DataFrame:
+    """One row per document key that ``route_claims`` has set, with its value before and after."""
+    fields = routed.selectExpr(
+        "pm_sk",
+        """stack(2,
+            'send_fax_number', rule_id IS NOT NULL, rule_id, old_fax, new_fax,
+            'w9_tax_id', new_tax_id IS NOT NULL, NULL, old_tax_id, new_tax_id
+        ) AS (field, is_set, rule_id, old_value, new_value)""",
+    )
+    return fields.where("is_set").drop("is_set")
+
+
 def run_routing(warehouse: Warehouse, dry_run: bool = False, policy: DirectoryPolicy = DEFAULT_POLICY) -> Result:
     """Give unsent claims a fax number and repair known bad tax ids.
 
     A dry run writes no table, only a CSV list of the changes that a real run would make.
     """
-    routed = check_and_route(warehouse, warehouse.claims(), policy)
+    routed = check_and_route(warehouse, warehouse.claims().where(is_unsent()), policy)
     if dry_run:
-        changes = routed.rows.where(is_unsent()).selectExpr(
-            "pm_sk",
-            "stack(2, 'send_fax_number', rule_id IS NOT NULL, rule_id, old_fax, new_fax,"
-            " 'w9_tax_id', new_tax_id IS NOT NULL, NULL, old_tax_id, new_tax_id)"
-            " AS (field, is_changed, rule_id, old_value, new_value)",
-        )
-        listed = stage_counting(changes.where("is_changed").drop("is_changed"), {"changes": F.count("*")})
-        warehouse.export("reports/fax_routing_dry_run", csv_files(listed.rows))
-        return Result(listed.rows, routed.counts | listed.counts)
-    published = warehouse.publish("pre_billing", routed.rows, routing_counters())
-    return Result(routed.rows, routed.counts | published.counts)
+        changes = stage_counting(listed_changes(routed.rows), {"changes": F.count("*")})
+        warehouse.export("reports/fax_routing_dry_run", csv_files(changes.rows))
+        return Result(changes.rows, routed.counts | changes.counts)
+    unsent = stage_counting(routed.rows, routing_counters())
+    everything = replace_unsent(warehouse.table("pre_billing"), unsent.rows)
+    warehouse.publish("pre_billing", everything)
+    return Result(everything, routed.counts | unsent.counts)
