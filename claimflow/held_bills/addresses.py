@@ -29,6 +29,9 @@ STATE_POINTS = 3
 STREET_POINTS = 5
 ENOUGH_POINTS = 6
 
+# No town has a longer name. Longer text is a misplaced note, and is compared only as a whole.
+LONGEST_PLACE_NAME = 100
+
 _GIVEN = ["street", "city", "state", "zip5"]
 _PLACE = ["place_zip5", "place_city", "place_state"]
 
@@ -69,7 +72,8 @@ def known_places(zips: DataFrame, zip9: DataFrame) -> DataFrame:
 
 def _typo_forms(text: str) -> Column:
     """The text, whole and without each one of its characters. Texts one typo apart share such a form."""
-    return F.expr(f"transform(sequence(1, length({text}) + 1), i -> overlay({text}, '', i, 1))")
+    forms = F.expr(f"transform(sequence(1, length({text}) + 1), i -> overlay({text}, '', i, 1))")
+    return F.when(F.length(text) > LONGEST_PLACE_NAME, F.array(text)).otherwise(forms)
 
 
 def _town_keys(zip5: str, city: str) -> Column:

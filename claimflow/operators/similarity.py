@@ -81,7 +81,8 @@ def heavier_neighbors(texts: DataFrame) -> DataFrame:
 
 
 def _trigrams(name: str) -> Column:
-    return F.expr(f"array_distinct(transform(sequence(1, length({name}) - 2), i -> substring({name}, i, 3)))")
+    """The distinct runs of three characters, found by looking ahead from each character in turn."""
+    return F.array_distinct(F.regexp_extract_all(name, F.lit("(?s)(?=(.{3})).")))
 
 
 def _at_least(part: str, share: Fraction, whole: str) -> str:

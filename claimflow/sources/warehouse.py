@@ -105,11 +105,12 @@ class Warehouse:
     def _parts(self, name: str) -> list[str]:
         original = f"{self.source}/{name}.parquet"
         parts = [original] if files.exists(self.spark, original) else []
-        for folder in dict.fromkeys([self.source, self.output]):
-            for version in History(self.spark, f"{folder}/{name}").complete():
-                if version.mode == REPLACE:
-                    parts.clear()
-                parts.append(version.path)
+        # Source and output may be one folder under two spellings, so a version can turn up twice.
+        versions = History(self.spark, f"{self.source}/{name}").complete() + self.history(name).complete()
+        for version in dict.fromkeys(versions):
+            if version.mode == REPLACE:
+                parts.clear()
+            parts.append(version.path)
         return parts
 
     def _required_parts(self, name: str) -> list[str]:

@@ -123,6 +123,7 @@ def test_an_address_is_corrected_only_on_enough_evidence(build):
         (("1 MAIN ST", "TWINTON", "TX", "77777"), ("ambiguous", None, "TWINTON", "TX", "77777", None)),
         (("7 OAK RD", "NOWHERE", "TX", "77777"), ("unverified", None, "NOWHERE", "TX", "77777", None)),
         (("1 MAIN ST", "NOWHERE", "NY", "01234"), ("unverified", None, "NOWHERE", "NY", "01234", None)),
+        (("1 MAIN ST", "X" * 100_000, "GA", "01234"), ("corrected", "city", "ELDMOOR", "GA", "01234", None)),
         (("UNIT 1", "DPO", "AE", "01234"), ("overseas", None, "DPO", "AE", "01234", None)),
         ((None, "ELDMOOR", "GA", "01234"), ("incomplete", None, "ELDMOOR", "GA", "01234", None)),
     ]

@@ -189,7 +189,7 @@ def test_heavier_neighbors_agree_with_all_pairs_for_short_and_long_texts(spark):
 
 @pytest.mark.parametrize("threshold", [0.5, 0.7])
 def test_similar_names_agree_with_all_pairs(spark, threshold):
-    dice, alphabet = random.Random(7), "ABCDÉ "
+    dice, alphabet = random.Random(7), "ABCÉ😀 "
     stems = ["".join(dice.choices(alphabet, k=length)) for length in (3, 4, 6, 12, 25, 60, 200)]
     names = sorted({(dice.randrange(2), _misspell(stem, dice, alphabet)) for stem in stems for _ in range(20)})
     names += [(2, "AAA"), (2, "AAAA")]

@@ -53,7 +53,9 @@ def test_a_named_run_writes_once_and_remembers_its_counts(spark, build):
 
 def test_a_trial_reads_published_versions_but_keeps_its_own_changes(spark, build):
     folder = build(customers=[{"cust_id": 1}]).source
-    Warehouse(spark, folder, folder).append("customers", customers(spark, 2))
+    in_place = Warehouse(spark, folder, f"file://{folder}/.")
+    in_place.append("customers", customers(spark, 2))
+    assert keys_of(in_place.table("customers")) == [1, 2]
     trial = Warehouse(spark, folder)
     trial.append("customers", customers(spark, 3))
     assert keys_of(trial.table("customers")) == [1, 2, 3]
