@@ -14,7 +14,7 @@ from claimflow.operators.joins import lookup, measure
 from claimflow.sources.schemas import FLAG, KEY, NUMBER, layout
 from claimflow.sources.scratch import stage, stage_counting
 
-MOST_WAITS_PER_TASK = 2_000
+MOST_WAITS_PER_TASK = 10_000
 
 CHAIN = layout(snapshot_id=KEY, pid=KEY, root_pid=KEY, depth=NUMBER, upstream_sessions=KEY, deadlocked=FLAG)
 
@@ -45,19 +45,22 @@ def _trace_in_tasks(waits: DataFrame) -> DataFrame:
 def _shortest_paths(waits: DataFrame) -> DataFrame:
     """Each session with every ``blocker`` upstream of it and the fewest ``steps`` to get there.
 
-    Every pass doubles the length covered, by extending only the paths of exactly the length so far.
+    Each pass extends the longest paths so far. While those are no more than the waits, as in chains, it
+    doubles their length. Once they fan out, doubling would reach each session in too many ways, so it
+    adds one step.
     """
     paths, length = waits.withColumn("steps", F.lit(1)), 1
-    while True:
+    unfinished = wait_count = waits.count()
+    while unfinished:
+        stride = length if unfinished <= wait_count else 1
         longest = paths.where(F.col("steps") == length).selectExpr(*SESSION, "blocker AS via", "steps AS so_far")
-        onward = paths.withColumnRenamed("pid", "via")
+        onward = paths.where(F.col("steps") <= stride).withColumnRenamed("pid", "via")
         longer = longest.join(onward, ["snapshot_id", "via"]).selectExpr(*SESSION, "blocker", "so_far + steps AS steps")
-        length *= 2
+        length += stride
         merged = paths.unionByName(longer).groupBy(*SESSION, "blocker").agg(F.min("steps").alias("steps"))
         staged = stage_counting(merged, {"unfinished": F.count_if(F.col("steps") == length)})
-        paths = staged.rows
-        if not staged.counts["unfinished"]:
-            return paths
+        paths, unfinished = staged.rows, staged.counts["unfinished"]
+    return paths
 
 
 def _trace_by_joins(waits: DataFrame) -> DataFrame:
