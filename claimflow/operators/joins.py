@@ -15,12 +15,19 @@ from claimflow.sources.scratch import stage_counting
 TEXT_BYTES_PER_STORED_BYTE = 4
 TILE_ROWS = 500
 
+# A Bloom filter is a table of 64-bit words. With four keys to a word, about one row in 200 passes it by
+# mistake. More keys than the largest filter has room for let more rows through, and never change a result.
+KEYS_PER_FILTER_WORD = 4
+FILTER_WORDS_SETTING = "spark.claimflow.bloomFilter.maxWords"
+FILTER_WORDS = 1 << 23
+
 
 @dataclass(frozen=True)
 class Measured:
-    """A staged table and its size as text."""
+    """A staged table, its number of rows and its size as text."""
 
     rows: DataFrame
+    count: int
     size_in_bytes: int
 
     @property
@@ -32,7 +39,7 @@ class Measured:
     @property
     def is_empty(self) -> bool:
         """Whether there are no rows."""
-        return self.size_in_bytes == 0
+        return self.count == 0
 
     def for_join(self) -> DataFrame:
         """The rows, marked for a broadcast if they are small and for a sort-merge join if not."""
@@ -42,8 +49,8 @@ class Measured:
 def measure(rows: DataFrame) -> Measured:
     """Stage a narrow derived table to learn its size, which Spark could only guess."""
     size = F.expr("coalesce(sum(octet_length(to_json(struct(*)))), 0)")
-    staged = stage_counting(rows, {"size": size})
-    return Measured(staged.rows, staged.counts["size"])
+    staged = stage_counting(rows, {"count": F.count("*"), "size": size})
+    return Measured(staged.rows, staged.counts["count"], staged.counts["size"])
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -56,6 +63,11 @@ def never_broadcast(rows: DataFrame) -> DataFrame:
     return rows.hint("merge")
 
 
+def _key_hash(keys: Sequence[str]) -> str:
+    """SQL for a hash of the keys as text, so that an int key still finds the same number stored as a bigint."""
+    return f"xxhash64({', '.join(f'string({key})' for key in keys)})"
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, match_nulls: bool = False
 ) -> DataFrame:
@@ -65,8 +77,7 @@ def lookup(
     step relies on that shuffle. A join to an aggregate on its own keys meets neither condition. Joining
     on a hash of the keys as well gives the join shuffles of its own, so a hot key is always split.
     """
-    # Hashed as text, so that an int key still finds the same number stored as a bigint.
-    added = {"_hash": F.expr(f"xxhash64({', '.join(f'string({key})' for key in keys)})")}
+    added = {"_hash": F.expr(_key_hash(keys))}
     if match_nulls:
         added["_key"] = F.struct(*keys)
         table, on = table.withColumns(added).drop(*keys), list(added)
@@ -75,16 +86,39 @@ def lookup(
     return rows.withColumns(added).join(table, on, how).drop(*added)
 
 
+def _screened(rows: DataFrame, table: Measured, keys: Sequence[str]) -> DataFrame:
+    """Add ``_candidate``, which is true for all rows whose keys are in a table and for few others.
+
+    No row moves: the test is against a broadcast Bloom filter, whose size is bounded by a setting.
+    """
+    most_words = int(rows.sparkSession.conf.get(FILTER_WORDS_SETTING, str(FILTER_WORDS)))
+    words, hashed = min(table.count // KEYS_PER_FILTER_WORD + 1, most_words), _key_hash(keys)
+    word = f"shiftrightunsigned({hashed}, 24) % {words}"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright({hashed}, {shift}) & 63))" for shift in (0, 6, 12, 18))
+    bloom = table.rows.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    tested = rows.join(F.broadcast(bloom), F.expr(f"_word = {word}"), "left")
+    return tested.withColumn("_candidate", F.expr(f"(~coalesce(_bits, 0) & ({bits})) = 0")).drop("_word", "_bits")
+
+
+def restrict(rows: DataFrame, table: Measured, keys: Sequence[str]) -> DataFrame:
+    """An inner ``lookup`` for wide rows of which few match. The others are dropped before any shuffle."""
+    if not table.is_small:
+        rows = _screened(rows, table, keys).where("_candidate").drop("_candidate")
+    return lookup(rows, table.for_join(), keys, "inner")
+
+
 def attach(rows: DataFrame, table: Measured, keys: Sequence[str], scope: Column | None = None) -> DataFrame:
     """A left ``lookup`` for wide rows that moves as few of them as possible.
 
-    A small table is broadcast. For a large one, only the rows within ``scope``, a condition that all
-    rows in need of a match meet, are shuffled.
+    A small table is broadcast. For a large one the rows are read twice, and only those are shuffled that
+    pass a Bloom filter of its keys and are within ``scope``, a condition that all rows in need of a match meet.
     """
-    if table.is_small or scope is None:
+    if table.is_small:
         return lookup(rows, table.for_join(), keys)
-    within_scope = lookup(rows.where(scope), table.for_join(), keys)
-    return within_scope.unionByName(rows.where(~is_true(scope)), allowMissingColumns=True)
+    screened = _screened(rows, table, keys)
+    may_match = F.col("_candidate") if scope is None else scope & F.col("_candidate")
+    joined = lookup(screened.where(may_match), table.for_join(), keys)
+    return joined.unionByName(screened.where(~is_true(may_match)), allowMissingColumns=True).drop("_candidate")
 
 
 def with_match(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
