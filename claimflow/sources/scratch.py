@@ -39,9 +39,8 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _scratch_folder(spark: SparkSession) -> str:
-    if scoped := _scoped_folder.get():
-        return scoped.path
+def application_folder(spark: SparkSession) -> str:
+    """A folder within the shared one that is removed when the application ends."""
     parent = shared_folder(spark)
     key = (spark.sparkContext.applicationId, parent)
     if key not in _application_folders:
@@ -49,6 +48,12 @@ def _scratch_folder(spark: SparkSession) -> str:
     return _application_folders[key].path
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """A new path for an intermediate result, which lasts as long as the ``scratch_scope`` or the application."""
+    scoped = _scoped_folder.get()
+    return f"{scoped.path if scoped else application_folder(spark)}/{uuid4().hex}"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove what is staged inside the block when it ends, so that a long stream doesn't fill the disk."""
@@ -75,7 +80,7 @@ def write_counting(rows: DataFrame, path: str, counters: Counters, columns: Sequ
 def stage_counting(rows: DataFrame, counters: Counters) -> Result:
     """``stage`` the rows and evaluate aggregates over them on the way."""
     spark = rows.sparkSession
-    path = f"{_scratch_folder(spark)}/{uuid4().hex}"
+    path = scratch_path(spark)
     counts = write_counting(rows, path, counters)
     return Result(spark.read.schema(rows.schema).parquet(path), counts)
 

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from claimflow.sources import files
 from claimflow.sources.parallelism import spread
 from claimflow.sources.schemas import SCHEMAS, check_layout
-from claimflow.sources.scratch import Counters, Counts, Result, shared_folder, write_counting
+from claimflow.sources.scratch import Counters, Counts, Result, application_folder, write_counting
 from claimflow.sources.versions import APPEND, REPLACE, History, Version
 
 
@@ -29,7 +29,7 @@ class Warehouse:
     Reading a table gives its newest complete version, or the source file if it has none, plus what was
     appended since. A second run with the same output therefore sees the work of the first. The two
     folders may be the same. Without an output the run is a trial: it writes to a new folder under
-    ``spark.checkpoint.dir``, and no other run sees its changes.
+    ``spark.checkpoint.dir`` that no other run sees and that is removed when the application ends.
 
     A write may name the ``run`` it belongs to. If that run has finished the write before, its version
     is returned and nothing is written, which lets a job or a stream batch resume after a stop.
@@ -38,7 +38,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, source: str, output: str | None = None):
         self.spark = spark
         self.source = str(source).rstrip("/")
-        self.output = str(output or f"{shared_folder(spark)}/claimflow-trial-{uuid4().hex}").rstrip("/")
+        self.output = str(output or f"{application_folder(spark)}/trial-{uuid4().hex}").rstrip("/")
 
     def history(self, name: str) -> History:
         """The versions written under a name."""
