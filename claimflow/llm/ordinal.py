@@ -7,6 +7,7 @@ All grades share one weight per feature, which gives a text its score. Ordered t
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import cycle, pairwise
 
 import numpy as np
 
@@ -19,6 +20,7 @@ STEM_BYTES = (5, 7)
 
 _PUNCTUATION = byte_class(rb"[!-/:-@\[-`{-~]")
 _SHAPES = 4
+_BATCH_ROWS = 4096
 _BUCKET_MASK = (1 << BUCKET_BITS) - 1
 
 
@@ -30,6 +32,11 @@ class Features:
     values: np.ndarray
     bounds: np.ndarray
 
+    def rows(self, first: int, end: int) -> "Features":
+        """A range of rows."""
+        cells = slice(self.bounds[first], self.bounds[end])
+        return Features(self.buckets[cells], self.values[cells], self.bounds[first : end + 1] - self.bounds[first])
+
     def dot(self, weights: np.ndarray) -> np.ndarray:
         """The score of each row."""
         return list_sums(weights.take(self.buckets) * self.values, self.bounds)
@@ -121,10 +128,13 @@ class OrdinalModel:
         buckets = np.unique(features.buckets)
         compact = Features(np.searchsorted(buckets, features.buckets), features.values, features.bounds)
         parameters = {"weights": np.zeros(len(buckets)), "steps": np.zeros(len(grades) - 1)}
+        count = len(levels) // _BATCH_ROWS + 1
+        batches = cycle(pairwise(np.linspace(0, len(levels), count + 1, dtype=int)))
 
         def gradients() -> Parameters:
-            found, weights = loss_and_gradients(parameters, compact, levels)[1], parameters["weights"]
-            return found | {"weights": found["weights"] + penalty * weights / np.hypot(weights, 0.1)}
+            (first, end), weights = next(batches), parameters["weights"]
+            found = loss_and_gradients(parameters, compact.rows(first, end), levels[first:end])[1]
+            return found | {"weights": found["weights"] + penalty / count * weights / np.hypot(weights, 0.1)}
 
         if len(grades) > 1:
             descend(parameters, gradients, steps, rate=0.5)
