@@ -80,7 +80,7 @@ def merge_pairs(ids: list[int], ranks: list[dict[int, int]], merged_ids: list[in
     return [token for token in tokens if token is not None]
 
 
-def _byte_alphabet() -> dict[str, int]:
+def byte_alphabet() -> dict[str, int]:
     """The characters that stand for bytes in a vocabulary file: printable ones as they are, the rest from U+0100."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     hidden = sorted(set(range(256)) - set(printable))
@@ -108,7 +108,7 @@ class BytePairCodec:
         if (model["type"], splitter.get("type")) != ("BPE", "ByteLevel") or any(extras):
             raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")
 
-        ids, alphabet = model["vocab"], _byte_alphabet()
+        ids, alphabet = model["vocab"], byte_alphabet()
         special_ids = {token["content"]: token["id"] for token in added}
         spellings = {ids[token]: bytes(map(alphabet.get, token)) for token in ids.keys() - special_ids.keys()}
         spellings |= {number: token.encode() for token, number in special_ids.items()}

@@ -46,7 +46,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
 def token_file_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all documents as seekable token files and read them back: each one's place, length and checksum."""
-    encoder = token_files.LibraryEncoder(tokenizer_path("word_bpe_49k.json", tokenizer_dir), by_word=True)
+    encoder = token_files.WordEncoder(tokenizer_path("word_bpe_49k.json", tokenizer_dir))
     path = scratch_path(spark)
     token_files.write_token_files(read_table(spark, data_dir, "documents"), path, encoder, end_id=1)
     stored = token_files.read_token_files(spark, path)

@@ -7,10 +7,11 @@ into the manifest, so a lost executor leaves nothing that a reader would see.
 
 import itertools
 from array import array
-from collections.abc import Iterator
-from functools import cached_property
+from collections.abc import Callable, Iterator
+from functools import cached_property, partial
 from pathlib import Path
 from typing import Protocol
+from unicodedata import is_normalized
 from urllib.parse import quote
 from uuid import uuid4
 
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from claimflow.llm.arrays import bounds_of, list_array, starts_run
-from claimflow.llm.bpe import PieceCache
+from claimflow.llm.bpe import PieceCache, byte_alphabet
 from claimflow.llm.frames import identified_texts, one_per_id
 from claimflow.llm.seekable import ShardReader, ShardWriter
 from claimflow.sources import files
@@ -44,14 +45,10 @@ class Encoder(Protocol):
 
 
 class LibraryEncoder:
-    """Any tokenizer file of the tokenizers library, without added special tokens, truncation or padding.
+    """Any tokenizer file of the tokenizers library, without added special tokens, truncation or padding."""
 
-    With ``by_word``, each distinct run between ASCII white space is encoded once. That is several times
-    faster, and right only for a tokenizer that splits at white space and drops it.
-    """
-
-    def __init__(self, path: str, by_word: bool = False):
-        self._definition, self._by_word = Path(path).read_text("utf-8"), by_word
+    def __init__(self, path: str):
+        self._definition = Path(path).read_text("utf-8")
         self.vocabulary_size = max(Tokenizer.from_str(self._definition).get_vocab().values()) + 1
 
     @cached_property
@@ -61,17 +58,38 @@ class LibraryEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    def encode(self, text: bytes) -> np.ndarray:
+        """The ids of a UTF-8 text."""
+        return np.array(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids, np.int32)
+
+
+class WordEncoder(LibraryEncoder):
+    """The same ids several times faster, for a byte-level tokenizer that works on lower-cased words.
+
+    It must normalize to NFC, drop white space, and make a piece of each run of letters. Words are then
+    encoded once each, and one of plain letters can go straight to the library's BPE model.
+    """
+
+    _SPELLING = {byte: character for character, byte in byte_alphabet().items()}
+
     @cached_property
     def _cache(self) -> PieceCache:
-        return PieceCache(self._packed_ids)
-
-    def _packed_ids(self, text: bytes) -> bytes:
-        return array("I", self._tokenizer.encode(text.decode(), add_special_tokens=False).ids).tobytes()
+        return PieceCache(partial(self._encode_word, self._tokenizer.model.tokenize))
+
+    def _encode_word(self, tokenize: Callable[[str], list], word: bytes) -> bytes:
+        stem = word.rstrip(b"!#$%&)*,.:;?")
+        letters = stem.decode()
+        # Python lower-cases these two capitals otherwise than the library, or into more than letters.
+        if not letters.isalpha() or "Σ" in letters or "İ" in letters or not is_normalized("NFC", letters):
+            return super().encode(word).tobytes()
+        if (lowered := letters.lower().encode()) != word:
+            return self._cache[lowered] + self._cache[word[len(stem) :]]
+        spelt = letters if letters.isascii() else word.decode("latin-1").translate(self._SPELLING)
+        return array("I", [token.id for token in tokenize(spelt)]).tobytes()
 
     def encode(self, text: bytes) -> np.ndarray:
         """The ids of a UTF-8 text."""
-        packed = b"".join(map(self._cache.__getitem__, text.split())) if self._by_word else self._packed_ids(text)
-        return np.frombuffer(packed, np.int32)
+        return np.frombuffer(b"".join(map(self._cache.__getitem__, text.split())), np.int32)
 
 
 def _shard_folder(spark: SparkSession, path: str) -> str:

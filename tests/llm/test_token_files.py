@@ -15,14 +15,14 @@ from tokenizers import Tokenizer
 from claimflow.llm import queries
 from claimflow.llm.seekable import DamagedFile, ShardReader, ShardWriter
 from claimflow.llm.tables import tokenizer_path
-from claimflow.llm.token_files import LibraryEncoder, read_documents, read_token_files, write_token_files
+from claimflow.llm.token_files import WordEncoder, read_documents, read_token_files, write_token_files
 from tests.llm.corpus import ODD_TEXTS, documents, prose, unruly_documents
 from tests.support import frame, read_records, rows
 
 
 @pytest.fixture
 def encoder():
-    return LibraryEncoder(tokenizer_path("word_bpe_49k.json"), by_word=True)
+    return WordEncoder(tokenizer_path("word_bpe_49k.json"))
 
 
 @pytest.fixture(scope="module")
@@ -41,7 +41,8 @@ def shard_bytes(*id_lists: list[int]) -> bytes:
 
 def test_encoding_word_by_word_changes_no_id(encoder, library):
     random, parts = Random(0), [*"aAΣİ 1.'\n\x0b\x1c\x85\xa0́ ", "'s", "e", "<|endoftext|>", "😀"]
-    for text in ("".join(random.choices(parts, k=30)) for _ in range(1000)):
+    every_letter = " ".join(f"A{chr(point)}." for point in range(0x3200) if chr(point).isalpha())
+    for text in [every_letter, *("".join(random.choices([*parts, *"  ,É"], k=30)) for _ in range(2000))]:
         assert encoder.encode(text.encode()).tolist() == library.encode(text).ids
 
 
