@@ -17,7 +17,7 @@ from claimflow.llm.arrays import binary_rows, bounds_of, matrix_of, owners_of, s
 from claimflow.llm.frames import attach_by_id, identified_texts, map_slices, one_per_id
 from claimflow.llm.spans import replace_spans, total_length, with_character_spans
 from claimflow.llm.words import Words, fixed_randoms, gram_hashes, mix
-from claimflow.operators.joins import lookup, measure, restrict
+from claimflow.operators.joins import measure, restrict
 from claimflow.sources.scratch import stage
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -149,13 +149,17 @@ def _suffix_array(texts: DataFrame, passages: Passages) -> DataFrame:
 
 
 def _repeated_words(texts: DataFrame, passages: Passages) -> DataFrame:
-    """Per document, ``spans`` of word numbers that repeat an earlier passage. They may overlap."""
+    """Per document, ``spans`` of word numbers that repeat an earlier passage. They may overlap.
+
+    Of the passages that their stretch of the array left open, those repeat that are not first anywhere.
+    """
     schema = "doc_id long, start int, end int, passage long"
     found = stage(map_slices(_suffix_array(texts, passages), schema, partial(_extend_matches, passages)))
-    unsettled, place = found.where("passage <> 0"), F.struct("doc_id", "start")
-    firsts = unsettled.groupBy("passage").agg(F.min(place).alias("first"), F.count("*").alias("count"))
-    later = lookup(unsettled, firsts.where("count > 1"), ["passage"], "inner").where(place > F.col("first"))
-    repeats = found.where("passage = 0").unionByName(later.select(*found.columns))
+    firsts = found.where("passage <> 0").groupBy("passage").agg(F.min(F.struct("doc_id", "start")).alias("first"))
+    candidates = found.selectExpr("doc_id", "start", "end", "false AS is_first").union(
+        firsts.selectExpr("first.doc_id", "first.start", f"first.start + {passages.min_words}", "true")
+    )
+    repeats = candidates.groupBy("doc_id", "start", "end").agg(F.max("is_first").alias("stays")).where("NOT stays")
     return repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
 
 
