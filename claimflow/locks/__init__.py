@@ -1 +1 @@
-"""Who blocked whom in the claims database, from exported snapshots of its sessions and locks."""
+"""Who blocked whom in the billing system, from exported snapshots of its sessions and locks."""

@@ -1,4 +1,4 @@
-"""Named queries over exported snapshots of database sessions."""
+"""Named queries over exported snapshots of SQL sessions."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -1,4 +1,4 @@
-"""Copying a table from the operational database into the warehouse over JDBC."""
+"""Copying a table from the billing system into the warehouse over JDBC."""
 
 from pyspark.sql import functions as F
 
@@ -11,9 +11,9 @@ FETCH_ROWS = 10_000
 
 
 def run_import(
-    warehouse: Warehouse, url: str, database_table: str, table: str, split_by: str, connections: int = 16
+    warehouse: Warehouse, url: str, remote_table: str, table: str, split_by: str, connections: int = 16
 ) -> Result:
-    """Replace a table with a database's, read over several connections by ranges of an integer column.
+    """Replace a table with a remote one, read over several connections by ranges of an integer column.
 
     Columns match by name, and a JSON column arrives as its text. The JDBC library must be on Spark's
     class path, and credentials come from the URL or the library's own password file.
@@ -23,10 +23,10 @@ def run_import(
         reader = warehouse.spark.read.format("jdbc")
         return reader.options(url=url, fetchsize=FETCH_ROWS, preferTimestampNTZ=True, **options).load()
 
-    bounds = f"SELECT min({split_by}) AS low, max({split_by}) AS high FROM {database_table}"
+    bounds = f"SELECT min({split_by}) AS low, max({split_by}) AS high FROM {remote_table}"
     lowest, highest = read(query=bounds).first()
     rows = read(
-        dbtable=database_table,
+        dbtable=remote_table,
         partitionColumn=split_by,
         lowerBound=lowest or 0,
         upperBound=(highest or 0) + 1,

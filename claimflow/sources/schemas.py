@@ -146,7 +146,7 @@ SCHEMAS = {
     ),
     # Received text files, one row per line, unique by file_name and line_no.
     "inbox_lines": layout(file_name=TEXT, line_no=KEY, folder=TEXT, line=TEXT),
-    # Exported snapshots of database sessions, unique by snapshot_id and pid.
+    # Exported snapshots of SQL sessions, unique by snapshot_id and pid.
     "db_sessions": layout(
         snapshot_id=KEY,
         pid=KEY,
@@ -182,6 +182,8 @@ SCHEMAS = {
     ),
     # Lookup lists (diagnoses, providers, ZIP codes and more), unique by code_set and code.
     "code_sets": layout(code_set=TEXT, code=TEXT, info=TEXT, other_name=TEXT, city=TEXT, state=TEXT),
+    # The postal directory of deliverable street addresses, unique by address_id.
+    "postal_addresses": layout(address_id=KEY, addr1=TEXT, city=TEXT, state=TEXT, zip=TEXT),
 }
 
 # A patient's account with a customer. It may have several claims.

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrameReader
 from pyspark.sql import functions as F
 
 from claimflow import Warehouse
-from claimflow.sources import databases, inbox, parallelism, scratch
+from claimflow.sources import inbox, jdbc, parallelism, scratch
 from claimflow.sources.schemas import SchemaError
 from claimflow.sources.text_files import listed_keys, read_lines
 from tests.support import lines, rows, settings, stopped_while_writing, table
@@ -122,14 +122,14 @@ def test_a_file_enters_the_inbox_once(spark, tmp_path):
 def test_an_import_reads_by_key_ranges_into_the_declared_layout(spark, build, monkeypatch):
     warehouse, requests = build(), []
 
-    # Stands in for a database, so this covers what is asked for but not the connection.
+    # Stands in for a server, so this covers what is asked for but not the connection.
     def answer(reader, **options):
         requests.append(options)
         columns = ["3 AS low", "9 AS high"] if "query" in options else ["'x' AS extra", "3 AS cust_id"]
         return SimpleNamespace(load=lambda: spark.range(1).selectExpr(*columns))
 
     monkeypatch.setattr(DataFrameReader, "options", answer)
-    imported = databases.run_import(warehouse, "jdbc:made-up", "clients", "customers", "cust_id", connections=4)
+    imported = jdbc.run_import(warehouse, "jdbc:made-up", "clients", "customers", "cust_id", connections=4)
     assert rows(imported.rows) == [(3, None, None, None)]
     ranges = {"dbtable": "clients", "partitionColumn": "cust_id", "lowerBound": 3, "upperBound": 10, "numPartitions": 4}
     assert requests[-1].items() >= ranges.items()
