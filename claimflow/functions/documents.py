@@ -1,22 +1,33 @@
 """Claim documents: flat JSON objects whose values are text or null.
 
 A decoded document is a string map, which keeps unknown keys and tells an absent key from one that
-holds null. A repeated key has its last value. Text that is no JSON object decodes to null, and every
-change leaves such text as it is.
+holds null. A repeated key has its last value, and a bare number reads as it is written. Text that is
+not exactly one JSON object decodes to null, and every change leaves such text as it is.
 """
 
+import json
 from collections.abc import Callable, Iterable, Mapping
+from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
-from claimflow.functions import ColumnOrName
+from claimflow.functions import ColumnOrName, as_column
 from claimflow.functions.values import MONEY, read_amount
 
 PROFESSIONAL_FORM = "837P"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_MARK = uuid4().hex
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+# Documents are flat. A list or object that turns up in one anyway is stepped over, down to eight levels.
+_NESTED = reduce(lambda inner, _: rf'[\[{{](?:{_STRING}|[^"\[\]{{}}]++|{inner})*+[\]}}]', range(8), "(?!)")
+# From the end of the last match, over whole values, to a number that is the value of a key.
+_NEXT_BARE_NUMBER = rf'\G((?:{_STRING}|[^":]++|:\s*+{_NESTED}|:(?!\s*+[-\d]))*+:\s*+)({_NUMBER})'
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -24,12 +35,17 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _parse(text: ColumnOrName, shape: DataType) -> Column:
-    # from_json stops after the first value, so it would accept two claims glued onto one line and
-    # lose the second. The brackets make it read to the end.
-    wrapped = F.concat(F.lit('[{"document":'), text, F.lit("}]"))
-    parsed = F.from_json(wrapped, ArrayType(StructType([StructField("document", shape)])), _STRICT_JSON)
-    return F.get(parsed, 0)["document"]
+def _with_quoted_numbers(text: Column) -> Column:
+    """The parser would read a bare ``1.50`` as a number and hand it back as ``1.5``."""
+    return F.when(text.rlike(r":\s*+[-\d]"), F.regexp_replace(text, _NEXT_BARE_NUMBER, '$1"$2"')).otherwise(text)
+
+
+def _parse(text: ColumnOrName, shape: DataType, any_key: str) -> Column:
+    # from_json ignores whatever follows the first value. The text is one whole object only if the parser
+    # goes straight from it to a closing mark that no text can know.
+    wrapped = F.concat(F.lit("["), _with_quoted_numbers(as_column(text)), F.lit(f",{json.dumps({any_key: _MARK})}]"))
+    parsed = F.from_json(wrapped, ArrayType(shape), _STRICT_JSON)
+    return _let(parsed, lambda values: F.when(F.get(values, 1)[any_key] == _MARK, F.get(values, 0)))
 
 
 def _keep_last_values(document: Column) -> Column:
@@ -45,12 +61,13 @@ def _keep_last_values(document: Column) -> Column:
 
 def decode(text: ColumnOrName) -> Column:
     """The whole document as a map."""
-    return _let(_parse(text, MapType(StringType(), StringType())), _keep_last_values)
+    return _let(_parse(text, MapType(StringType(), StringType()), "end"), _keep_last_values)
 
 
 def decode_keys(text: ColumnOrName, keys: Iterable[str]) -> Column:
     """Only the given keys, as a struct. Cheaper than ``decode``, but an absent key reads as null."""
-    return _parse(text, StructType([StructField(key, StringType()) for key in dict.fromkeys(keys)]))
+    shape = StructType([StructField(key, StringType()) for key in dict.fromkeys(keys)])
+    return _parse(text, shape, shape.names[0])
 
 
 def encode(document: ColumnOrName) -> Column:
