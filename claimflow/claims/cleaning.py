@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.claims.changes import changes_as_rows, log_changes
-from claimflow.claims.files import claim_lines, is_claim_line, stage_lines
+from claimflow.claims.files import claim_lines, export_lines, is_claim_line, stage_lines
 from claimflow.claims.status import ERROR
 from claimflow.functions.documents import first_service_date, patch
 from claimflow.functions.text import delete_characters, digits_only, strip
@@ -127,7 +127,7 @@ def run_cleaning(warehouse: Warehouse, lines: DataFrame, run_date: date) -> Resu
     logged, *_ = concurrently(
         warehouse.spark,
         lambda: log_changes(warehouse, line_changes(cleaned.rows), run_date),
-        lambda: cleaned.export(warehouse, f"clean_claims/{run_date}"),
+        lambda: export_lines(warehouse, cleaned.rows, "clean_claims", run_date),
         lambda: warehouse.quarantine("claim_lines", cleaned.rows),
     )
     return Result(cleaned.rows, cleaned.counts | {"changes_logged": logged})

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.claims.changes import log_changes
-from claimflow.claims.files import claim_lines, stage_lines
+from claimflow.claims.files import claim_lines, export_lines, stage_lines
 from claimflow.functions.documents import merge, patch
 from claimflow.functions.text import empty_to_null, extract, strip
 from claimflow.operators.documents import doc, with_document
@@ -118,7 +118,7 @@ def run_corrections(warehouse: Warehouse, lines: DataFrame, notes: DataFrame, ru
     logged, *_ = concurrently(
         warehouse.spark,
         lambda: log_changes(warehouse, address_changes(addresses, stored.counts["withheld"]), run_date),
-        lambda: stored.export(warehouse, f"corrected_claims/{run_date}"),
+        lambda: export_lines(warehouse, stored.rows, "corrected_claims", run_date),
         lambda: warehouse.quarantine("claim_lines", stored.rows),
     )
     return Result(stored.rows, stored.counts | {"changes_logged": logged})

@@ -1,17 +1,23 @@
 """JSON-lines claim files: picking out their claims, and writing those that go out exactly once."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions import ColumnOrName
 from claimflow.functions.documents import encode
+from claimflow.operators.joins import attach, measure, restrict
+from claimflow.sources import files
 from claimflow.sources.parallelism import spread
-from claimflow.sources.scratch import Counters, Counts, stage_counting
+from claimflow.sources.schemas import KEY, TEXT, layout
+from claimflow.sources.scratch import Counters, Result, stage_counting
 from claimflow.sources.text_files import LINE_ORDER, json_lines
-from claimflow.sources.warehouse import Warehouse
+from claimflow.sources.warehouse import Warehouse, read_parquet
+
+# The hash tells a line from that of a later file which reuses the name.
+SENT = layout(file_name=TEXT, line_no=KEY, line_hash=KEY)
 
 
 def is_claim_line() -> Column:
@@ -24,28 +30,34 @@ def claim_lines(lines: DataFrame) -> DataFrame:
     return spread(lines, LINE_ORDER).where(is_claim_line())
 
 
-@dataclass(frozen=True)
-class StagedLines:
-    """Processed claim lines, the figures about them, and a digest of what goes out from which line."""
-
-    rows: DataFrame
-    counts: Counts
-    digest: str
-
-    def export(self, warehouse: Warehouse, name: str) -> None:
-        """Write the outgoing claims as JSON lines, unless an earlier run over the same files has."""
-        warehouse.export(name, json_lines(self.rows.where("content IS NOT NULL")), run=self.digest)
-
-
-def stage_lines(rows: DataFrame, goes_out: Column, columns: Sequence[ColumnOrName], counters: Counters) -> StagedLines:
+def stage_lines(rows: DataFrame, goes_out: Column, columns: Sequence[ColumnOrName], counters: Counters) -> Result:
     """Keep some columns of each line, its ``doc`` as JSON if it goes out, and its text if it has a ``reason``."""
     kept = rows.select(
         *LINE_ORDER,
         *columns,
         "reason",
+        F.xxhash64("line").alias("line_hash"),
         F.when(F.isnotnull("reason"), F.col("line")).alias("line"),
         F.when(goes_out, encode("doc")).alias("content"),
     )
-    digest = F.expr("hex(coalesce(bit_xor(xxhash64(file_name, line_no, content)), 0))")
-    staged = stage_counting(kept, {**counters, "digest": digest})
-    return StagedLines(staged.rows, {name: staged.counts[name] for name in counters}, staged.counts["digest"])
+    return stage_counting(kept, counters)
+
+
+def export_lines(warehouse: Warehouse, staged: DataFrame, name: str, run_date: date) -> None:
+    """Write the outgoing claims of ``stage_lines`` as JSON lines, except those that any earlier run has written.
+
+    Each export lists the lines that it came from under ``keys``, so the two become visible together.
+    """
+    outgoing = staged.where("content IS NOT NULL")
+    listed = set(files.glob(warehouse.spark, f"{warehouse.output}/{name}/*/*/keys"))
+    earlier = sorted(listed & {f"{version.path}/keys" for version in warehouse.history(f"{name}/*").complete()})
+    if earlier:
+        sent = restrict(read_parquet(warehouse.spark, earlier, SENT), measure(outgoing.select(SENT.names)), SENT.names)
+        marked = attach(outgoing, measure(sent.withColumn("is_sent", F.lit(True))), SENT.names)
+        outgoing = marked.where("is_sent IS NULL")
+
+    def write(folder: str) -> None:
+        json_lines(outgoing)(folder)
+        outgoing.select(SENT.names).write.parquet(f"{folder}/keys")
+
+    warehouse.export(f"{name}/{run_date}", write)

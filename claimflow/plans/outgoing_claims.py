@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimflow.claims import cleaning, corrections
 from claimflow.claims.changes import log_changes
-from claimflow.claims.files import stage_lines
+from claimflow.claims.files import export_lines, stage_lines
 from claimflow.sources.parallelism import concurrently
 from claimflow.sources.scratch import Result
 from claimflow.sources.text_files import LINE_ORDER
@@ -59,7 +59,7 @@ def run_outgoing_claims(warehouse: Warehouse, lines: DataFrame, notes: DataFrame
     logged, *_ = concurrently(
         warehouse.spark,
         lambda: log_changes(warehouse, changes, run_date),
-        lambda: stored.export(warehouse, f"outgoing_claims/{run_date}"),
+        lambda: export_lines(warehouse, stored.rows, "outgoing_claims", run_date),
         lambda: warehouse.publish(f"dropped_claims/{run_date}", dropped_claims(stored.rows)),
     )
     return Result(stored.rows.where(goes_out), stored.counts | {"changes_logged": logged})

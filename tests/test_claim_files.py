@@ -1,6 +1,9 @@
 """Cleaning and correcting claim files. All claims and notes here are made up for the tests."""
 
-from datetime import date
+import json
+from datetime import date, timedelta
+
+import pytest
 
 from claimflow.claims.changes import logged_changes
 from claimflow.claims.cleaning import LATE_LOSS_NOTE, run_cleaning
@@ -116,3 +119,22 @@ def test_claims_that_survive_both_stages_go_out_once_even_after_a_stop(spark, bu
     dropped = rows(warehouse.table(f"dropped_claims/{DAY}"), "vx_pm_sk", "stage")
     assert dropped == [("1000002", "correction"), ("1000003", "cleaning")]
     assert {key for (key,) in rows(logged_changes(warehouse, DAY), "pm_sk")} == {1000002, 1000003, 1000009}
+
+
+def test_text_after_the_closing_brace_makes_a_line_invalid(spark, build):
+    warehouse, whole = build(), json.dumps(claim(1))
+    endings = [', "patient_zip": "1"', "}] junk", "] junk", ",{}]", ',{"end":"x"}]', ",", " 1"]
+    result = run_cleaning(warehouse, lines(spark, {"a.txt": [whole + ending for ending in endings]}), DAY)
+    assert result.counts["invalid"] == len(endings) == warehouse.table("quarantine/claim_lines").count()
+
+
+@pytest.mark.parametrize(
+    ("job", "output"),
+    [(run_cleaning, "clean_claims"), (run_corrections, "corrected_claims"), (run_outgoing_claims, "outgoing_claims")],
+)
+def test_overlapping_runs_send_each_line_once(spark, build, job, output):
+    warehouse, notes = build(), [] if job is run_cleaning else [lines(spark, {})]
+    first, both = {"a.txt": [claim(1), claim(1)]}, {"a.txt": [claim(1), claim(1)], "b.txt": [claim(2)]}
+    for files, day in [(first, DAY), (both, DAY), (both | {"b.txt": [claim(3)]}, DAY + timedelta(days=1))]:
+        job(warehouse, lines(spark, files), *notes, day)
+    assert sorted(sent["vx_pm_sk"] for sent in exported_documents(warehouse, f"{output}/*")) == ["1", "1", "2", "3"]
