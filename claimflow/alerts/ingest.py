@@ -74,15 +74,10 @@ def ingest(alerts: DataFrame, feed: DataFrame, billing: DataFrame, claims: DataF
     return everything.withColumn("inserted", F.isnotnull("own_line")).drop("own_line")
 
 
-def ingest_lines(warehouse: Warehouse, lines: DataFrame, run_time: datetime) -> Result:
-    """``ingest`` feed lines against the warehouse's tables, without publishing anything yet."""
-    feed = load_feed(warehouse, lines)
-    alerts, billing, claims = map(warehouse.table, ["alerts", "billing", "pre_billing"])
-    return Result(ingest(alerts, feed.rows, billing, claims, run_time), feed.counts)
-
-
 def run_ingest(warehouse: Warehouse, lines: DataFrame, run_time: datetime) -> Result:
     """Load feed files into the next version of the alerts table. Loading them again changes nothing."""
-    loaded = ingest_lines(warehouse, lines, run_time)
-    published = warehouse.publish("alerts", loaded.rows, {"inserted": F.count_if("inserted")})
-    return Result(published.rows, loaded.counts | published.counts)
+    feed = load_feed(warehouse, lines)
+    alerts, billing, claims = map(warehouse.table, ["alerts", "billing", "pre_billing"])
+    loaded = ingest(alerts, feed.rows, billing, claims, run_time)
+    published = warehouse.publish("alerts", loaded, {"inserted": F.count_if("inserted")})
+    return Result(published.rows, feed.counts | published.counts)

@@ -17,7 +17,7 @@ from claimflow.functions import is_true
 from claimflow.functions.documents import encode, merge, patch
 from claimflow.functions.values import read_key
 from claimflow.operators.documents import doc, with_document
-from claimflow.operators.joins import broadcast_if_small, lookup
+from claimflow.operators.joins import Measured, attach, lookup, measure, restrict
 from claimflow.sources.scratch import Result, stage_counting
 from claimflow.sources.text_files import LINE_ORDER, listed_keys, pipe_fields
 from claimflow.sources.warehouse import Warehouse
@@ -66,19 +66,19 @@ def load_edits(warehouse: Warehouse, lines: DataFrame) -> Result:
     return Result(final_edits(edits.rows), edits.counts)
 
 
-def publish_changes(warehouse: Warehouse, per_claim: DataFrame, run: str | None = None) -> Result:
+def publish_changes(warehouse: Warehouse, per_claim: Measured, run: str | None = None) -> Result:
     """Write the next version of the claims table, with the given claims' change maps applied."""
-    changed = apply_changes(warehouse.table("pre_billing").join(per_claim, "pm_sk", "left"))
+    changed = apply_changes(attach(warehouse.table("pre_billing"), per_claim, ["pm_sk"]))
     return warehouse.publish("pre_billing", changed, {"claims_edited": F.count("column_changes")}, run)
 
 
 def _publish_with_audit(warehouse: Warehouse, changes: DataFrame) -> Result:
     """Apply changes that set each field once, and list each field's stored value before and after."""
-    per_claim = broadcast_if_small(changes_per_claim(changes))
+    per_claim = measure(changes_per_claim(changes))
     before = warehouse.table("pre_billing")
     after = publish_changes(warehouse, per_claim)
-    old = stored_values(before.join(per_claim, "pm_sk")).withColumnRenamed("value", "old_value")
-    new = stored_values(after.rows.join(per_claim, "pm_sk")).withColumnRenamed("value", "new_value")
+    old = stored_values(restrict(before, per_claim, ["pm_sk"])).withColumnRenamed("value", "old_value")
+    new = stored_values(restrict(after.rows, per_claim, ["pm_sk"])).withColumnRenamed("value", "new_value")
     return Result(old.join(new, CHANGE_KEY), after.counts)
 
 
@@ -105,16 +105,16 @@ def run_logged_changes(warehouse: Warehouse, run_date: date) -> Result:
 
 
 def copy_key(claims: DataFrame, keys: DataFrame, source_key: str, target_key: str) -> DataFrame:
-    """All claims, with one document key copied to another on the listed ones.
+    """All claims, with one document key copied to another on those that ``is_listed`` marks.
 
     A missing source leaves the target present and null. Changed claims have their new ``doc`` and the
     target's ``old_value``.
     """
-    marked = claims.join(broadcast_if_small(keys.withColumn("is_listed", F.lit(True))), "pm_sk", "left")
+    marked = attach(claims, measure(keys.withColumn("is_listed", F.lit(True))), ["pm_sk"])
     copied = with_document(marked, text=F.expr("if(is_listed, content, NULL)")).withColumns(
         {"old_value": doc(target_key), "doc": merge("doc", patch({target_key: doc(source_key)}))}
     )
-    return copied.withColumn("content", F.coalesce(encode("doc"), "content")).drop("is_listed")
+    return copied.withColumn("content", F.coalesce(encode("doc"), "content"))
 
 
 def run_key_copy(
@@ -126,7 +126,7 @@ def run_key_copy(
     """Copy one document key to another on listed claims, by default to give them a new date of loss."""
     claims = copy_key(warehouse.table("pre_billing"), listed_keys(lines), source_key, target_key)
     published = warehouse.publish("pre_billing", claims, {"claims_changed": F.count("doc")})
-    audit = claims.where("doc IS NOT NULL").select(
+    audit = claims.where("is_listed AND doc IS NOT NULL").select(
         "pm_sk", "old_value", doc(target_key).alias("new_value"), F.size("doc").alias("key_count")
     )
     return Result(audit, published.counts)

@@ -1,6 +1,6 @@
 """The incremental masked export.
 
-An export is one folder with the masked claims under ``lines`` and their pm_sk and cohort under ``keys``.
+An export is one folder with the masked claims as text under ``lines`` and as keyed rows under ``keys``.
 It is marked complete only after its files are verified, and only then do its claims enter the ledger. A
 run that stops earlier has exported nothing; one that stops in between is recorded by the next.
 """
@@ -14,20 +14,20 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimflow.functions.dates import is_after_day
+from claimflow.functions.dates import calendar_day, is_after_day
 from claimflow.functions.documents import encode
 from claimflow.masking.ledger import BUSINESS_ZONE, LEDGER_KEY, claim_ledger_keys, ledger_entries
 from claimflow.masking.policy import DEFAULT_POLICY, MaskPolicy
-from claimflow.operators.documents import compute_once, with_document
-from claimflow.operators.joins import lookup, without_match
-from claimflow.sources.schemas import KEY, TEXT, layout
+from claimflow.operators.documents import with_document
+from claimflow.operators.joins import measure, restrict, without_match
+from claimflow.sources.schemas import DATE, KEY, TEXT, TIME, layout
 from claimflow.sources.scratch import Result
 from claimflow.sources.text_files import json_lines
 from claimflow.sources.versions import Version
 from claimflow.sources.warehouse import Warehouse, read_parquet
 
 EXPORT = "masked_claims"
-EXPORTED_KEYS = layout(pm_sk=KEY, cohort=TEXT)
+EXPORTED = layout(pm_sk=KEY, cohort=TEXT, run_date=DATE, created_at=TIME, content=TEXT)
 CUT_OFF = date(2021, 8, 1)
 
 
@@ -35,36 +35,41 @@ class ExportError(RuntimeError):
     """The written files lack claims or have a key that the policy drops."""
 
 
-def due_claims(
-    claims: DataFrame,
-    billing: DataFrame,
-    ledger: DataFrame,
-    customers: DataFrame,
-    cut_off: date = CUT_OFF,
-    cohorts: Sequence[str] | None = None,
+def claims_in_scope(
+    claims: DataFrame, customers: DataFrame, cut_off: date = CUT_OFF, cohorts: Sequence[str] | None = None
 ) -> DataFrame:
-    """pm_sk and cohort of the claims that have a document and a bill, but no ledger entry.
-
-    They must be created on a day after the cut-off, for a customer in one of the cohorts or, if none are
-    given, in any.
-    """
+    """The claims created on a day after the cut-off, for a customer in one of the cohorts or, by default, in any."""
     members = customers.selectExpr("cust_id", "export_cohort AS cohort").dropna()
     if cohorts is not None:
         members = members.where(F.col("cohort").isin(*cohorts))
-    in_scope = lookup(claims.where(is_after_day("created_at", cut_off)), members, ["cust_id"], "inner")
-    unrecorded = without_match(claim_ledger_keys(in_scope, ["pm_sk", "cohort"]), ledger, LEDGER_KEY)
-    return unrecorded.select("pm_sk", "cohort").join(billing.select("pm_sk").distinct(), "pm_sk")
+    return restrict(claims.where(is_after_day("created_at", cut_off)), measure(members), ["cust_id"])
+
+
+def unrecorded_claims(claims: DataFrame, ledger: DataFrame) -> DataFrame:
+    """pm_sk and cohort of the claims in scope that have a document but no ledger entry."""
+    return without_match(claim_ledger_keys(claims, ["pm_sk", "cohort"]), ledger, LEDGER_KEY).select("pm_sk", "cohort")
+
 
+def due_claims(in_scope: DataFrame, billing: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The ``unrecorded_claims`` that have been billed."""
+    return unrecorded_claims(in_scope, ledger).join(billing.select("pm_sk").distinct(), "pm_sk")
 
-def masked_claims(claims: DataFrame, chosen: DataFrame, policy: MaskPolicy = DEFAULT_POLICY) -> DataFrame:
-    """cohort, pm_sk and the ``masked`` document of each chosen claim."""
-    decoded = with_document(claims.select("pm_sk", "content").join(chosen, "pm_sk"))
-    return compute_once(decoded, "masked", policy.mask(F.col("doc"))).select("cohort", "pm_sk", "masked")
 
+def masked_claims(claims: DataFrame, due: DataFrame, cut_off: date, policy: MaskPolicy = DEFAULT_POLICY) -> DataFrame:
+    """The due claims with their masked ``content``. Only claims after the cut-off are read, and only due ones move."""
+    recent = claims.where(is_after_day("created_at", cut_off)).select("pm_sk", "created_at", "content")
+    decoded = with_document(restrict(recent, measure(due), ["pm_sk"]))
+    return decoded.withColumn("content", encode(policy.mask(F.col("doc")))).drop("doc")
 
-def exported_keys(spark: SparkSession, *folders: str) -> DataFrame:
-    """pm_sk and cohort of the claims in any number of exports."""
-    return read_parquet(spark, [f"{folder}/keys" for folder in folders], EXPORTED_KEYS)
+
+def exported_claims(spark: SparkSession, *folders: str) -> DataFrame:
+    """The masked claims of any number of exports, as rows."""
+    return read_parquet(spark, [f"{folder}/keys" for folder in folders], EXPORTED)
+
+
+def with_masked_documents(exported: DataFrame) -> DataFrame:
+    """cohort, pm_sk and the decoded ``masked`` document of exported claims."""
+    return with_document(exported).selectExpr("cohort", "pm_sk", "doc AS masked")
 
 
 def exported_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -90,19 +95,21 @@ def record_last_export(warehouse: Warehouse, run_time: datetime) -> None:
         warehouse.append("mask_ledger", entries, run=last.run)
 
 
+def office_date(run_time: datetime) -> date:
+    """The day that a run at a UTC time is dated by."""
+    return run_time.replace(tzinfo=UTC).astimezone(ZoneInfo(BUSINESS_ZONE)).date()
+
+
 def export_claims(
-    warehouse: Warehouse, due: DataFrame, run_time: datetime, run: str, policy: MaskPolicy = DEFAULT_POLICY
+    warehouse: Warehouse, masked: DataFrame, run_time: datetime, run: str, policy: MaskPolicy = DEFAULT_POLICY
 ) -> Version:
-    """Write the due claims, masked, per local run date and cohort; verify the files; then record them."""
+    """Write masked claims per local run date and cohort; verify the files; then record them."""
     spark = warehouse.spark
-    run_date = run_time.replace(tzinfo=UTC).astimezone(ZoneInfo(BUSINESS_ZONE)).date()
 
     def write(folder: str) -> dict[str, int]:
-        due.write.parquet(f"{folder}/keys")
-        chosen = exported_keys(spark, folder)
-        masked = masked_claims(warehouse.table("pre_billing"), chosen, policy)
-        lines = masked.withColumns({"run_date": F.lit(run_date.isoformat()), "content": encode("masked")})
-        write_lines = json_lines(lines, folders=["run_date", "cohort"])
+        masked.withColumn("run_date", calendar_day(office_date(run_time))).write.parquet(f"{folder}/keys")
+        chosen = exported_claims(spark, folder)
+        write_lines = json_lines(chosen, folders=["run_date", "cohort"])
         write_lines(f"{folder}/lines")
         per_cohort = dict(chosen.groupBy("cohort").count().collect())
         verify_export(exported_lines(spark, folder), sum(per_cohort.values()), policy)
@@ -129,7 +136,8 @@ def run_export(
     """Export newly billed claims, masked, and record them in the ledger. The run time is UTC."""
     record_last_export(warehouse, run_time)
     claims, billing, ledger, customers = map(warehouse.table, ["pre_billing", "billing", "mask_ledger", "customers"])
-    due = due_claims(claims, billing, ledger, customers, cut_off, cohorts)
-    export = export_claims(warehouse, due, run_time, run_name(run_time, cut_off, cohorts), policy)
-    masked = masked_claims(claims, exported_keys(warehouse.spark, export.path), policy)
-    return Result(masked, warehouse.history(EXPORT).counts(export))
+    due = due_claims(claims_in_scope(claims, customers, cut_off, cohorts), billing, ledger)
+    masked = masked_claims(claims, due, cut_off, policy)
+    export = export_claims(warehouse, masked, run_time, run_name(run_time, cut_off, cohorts), policy)
+    exported = with_masked_documents(exported_claims(warehouse.spark, export.path))
+    return Result(exported, warehouse.history(EXPORT).counts(export))

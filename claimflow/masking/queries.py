@@ -5,14 +5,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from claimflow.defaults import RUN_TIME
-from claimflow.masking import export, ledger
+from claimflow.masking import delivery, export, ledger
+from claimflow.operators.documents import with_document
 from claimflow.sources.warehouse import Warehouse
 
 
 def claims_due_for_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The claims that the next masked export would take, with their cohorts. Nothing is written."""
     table = Warehouse(spark, data_dir).table
-    return export.due_claims(table("pre_billing"), table("billing"), table("mask_ledger"), table("customers"))
+    in_scope = export.claims_in_scope(table("pre_billing"), table("customers"))
+    return export.due_claims(in_scope, table("billing"), table("mask_ledger"))
 
 
 def export_masked_claims(spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME) -> DataFrame:
@@ -21,6 +23,17 @@ def export_masked_claims(spark: SparkSession, data_dir: str, *, run_time: dateti
     return exported.selectExpr("cohort", "pm_sk", "explode(masked) AS (field, value)")
 
 
+def deliver_masked_export(spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Every line that reaches the destination when an export is delivered, with its place in its cohort."""
+    warehouse = Warehouse(spark, data_dir)
+    export.run_export(warehouse, run_time)
+    delivered = delivery.run_delivery(warehouse, export.office_date(run_time), f"{warehouse.output}/destination").rows
+    keys = ["vx_pm_sk", "pat_acct", "vx_carrier_claim_number", "total_charges"]
+    return with_document(delivered, text="line").selectExpr(
+        "cohort", "line_no", *(f"doc.{key}" for key in keys), "size(doc) AS key_count"
+    )
+
+
 def record_masked_claims(spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME) -> DataFrame:
     """The ledger after one export, with ``added`` marking the entries of that export."""
     warehouse = Warehouse(spark, data_dir)

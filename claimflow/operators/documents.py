@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimflow.functions import ColumnOrName
 from claimflow.functions.documents import decode, decode_keys
-from claimflow.operators.joins import measure
+from claimflow.operators.joins import candidates, measure
 
 
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -37,10 +37,10 @@ def document_columns(rows: DataFrame, columns: Sequence[str], keys: Sequence[str
 def documents_of(claims: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """pm_sk and some document keys of the claims that ``wanted`` names, without shuffling a document.
 
-    A short list is broadcast and only its claims are decoded. For a long one, all claims are decoded
-    where they lie and only the keys' values are shuffled.
+    A short list is broadcast and only its claims are decoded. For a long one, the claims that pass its
+    Bloom filter are decoded where they lie and only the keys' values are shuffled.
     """
     listed = measure(wanted.select("pm_sk").distinct())
     if listed.is_small:
         return document_columns(claims.join(listed.for_join(), "pm_sk", "left_semi"), ["pm_sk"], keys)
-    return document_columns(claims, ["pm_sk"], keys).join(listed.for_join(), "pm_sk")
+    return document_columns(candidates(claims, listed, ["pm_sk"]), ["pm_sk"], keys).join(listed.for_join(), "pm_sk")

@@ -100,11 +100,14 @@ def _screened(rows: DataFrame, table: Measured, keys: Sequence[str]) -> DataFram
     return tested.withColumn("_candidate", F.expr(f"(~coalesce(_bits, 0) & ({bits})) = 0")).drop("_word", "_bits")
 
 
+def candidates(rows: DataFrame, table: Measured, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys are in a table, and a few others, found without a shuffle."""
+    return _screened(rows, table, keys).where("_candidate").drop("_candidate")
+
+
 def restrict(rows: DataFrame, table: Measured, keys: Sequence[str]) -> DataFrame:
     """An inner ``lookup`` for wide rows of which few match. The others are dropped before any shuffle."""
-    if not table.is_small:
-        rows = _screened(rows, table, keys).where("_candidate").drop("_candidate")
-    return lookup(rows, table.for_join(), keys, "inner")
+    return lookup(rows if table.is_small else candidates(rows, table, keys), table.for_join(), keys, "inner")
 
 
 def attach(rows: DataFrame, table: Measured, keys: Sequence[str], scope: Column | None = None) -> DataFrame:

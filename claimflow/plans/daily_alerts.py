@@ -7,19 +7,21 @@ from pyspark.sql import functions as F
 
 from claimflow.alerts.aging import run_open_alert_report
 from claimflow.alerts.closing import close_rebilled, count_closed
-from claimflow.alerts.ingest import ingest_lines
+from claimflow.alerts.feed import load_feed
+from claimflow.alerts.ingest import ingest
 from claimflow.alerts.upkeep import run_backup
 from claimflow.sources.scratch import Result
 from claimflow.sources.warehouse import Warehouse
 
 
-def refresh_alerts(warehouse: Warehouse, lines: DataFrame, run_time: datetime, run: str | None = None) -> Result:
-    """Load feed lines and close rebilled alerts, old or new, in a single new version of the table."""
-    loaded = ingest_lines(warehouse, lines, run_time)
-    refreshed = close_rebilled(loaded.rows, warehouse.table("billing"))
+def refresh_alerts(
+    warehouse: Warehouse, alerts: DataFrame, feed: DataFrame, run_time: datetime, run: str | None = None
+) -> Result:
+    """Load a parsed feed and close rebilled alerts, old or new, in a single new version of the table."""
+    billing = warehouse.table("billing")
+    refreshed = close_rebilled(ingest(alerts, feed, billing, warehouse.table("pre_billing"), run_time), billing)
     counters = {"inserted": F.count_if("inserted"), "closed": count_closed("rebilled")}
-    published = warehouse.publish("alerts", refreshed, counters, run)
-    return Result(published.rows, loaded.counts | published.counts)
+    return warehouse.publish("alerts", refreshed, counters, run)
 
 
 def run_daily_alerts(warehouse: Warehouse, lines: DataFrame, team: str, run_time: datetime) -> Result:
@@ -27,6 +29,7 @@ def run_daily_alerts(warehouse: Warehouse, lines: DataFrame, team: str, run_time
 
     No step adds anything that is there already, so the cure for a stopped run is to run it again.
     """
-    counts = refresh_alerts(warehouse, lines, run_time).counts
+    feed = load_feed(warehouse, lines)
+    counts = feed.counts | refresh_alerts(warehouse, warehouse.table("alerts"), feed.rows, run_time).counts
     run_backup(warehouse)
     return Result(run_open_alert_report(warehouse, team, run_time).rows, counts)

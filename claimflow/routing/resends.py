@@ -9,7 +9,7 @@ from claimflow.functions.documents import PROFESSIONAL_FORM, drop_keys, encode,
 from claimflow.functions.text import compose, empty_to_null, strip
 from claimflow.functions.values import read_key
 from claimflow.operators.documents import compute_once, doc, document_columns, with_document
-from claimflow.operators.joins import broadcast_if_small
+from claimflow.operators.joins import broadcast_if_small, measure, restrict
 from claimflow.operators.patterns import exactly, ignoring_case, with_rules
 from claimflow.operators.sequences import last_per_key
 from claimflow.operators.updates import update_where
@@ -39,7 +39,7 @@ _VISIT_KEYS = [
 
 
 def _listed_claims(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    return warehouse.table("pre_billing").join(broadcast_if_small(listed_keys(lines)), "pm_sk", "left_semi")
+    return restrict(warehouse.table("pre_billing"), measure(listed_keys(lines)), ["pm_sk"])
 
 
 def _with_last_match(claims: DataFrame, rules: DataFrame, applies: Callable[[Column], Column]) -> DataFrame:

@@ -48,9 +48,15 @@ class Warehouse:
         """Whether the table exists."""
         return bool(self._parts(name))
 
+    def parts(self, name: str) -> list[str]:
+        """The files and folders that make up a table at present."""
+        if parts := self._parts(name):
+            return parts
+        raise FileNotFoundError(f"There is no table {name} in {self.source}")
+
     def table(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The current rows of a table. Later writes don't change what the returned DataFrame reads."""
-        return read_parquet(self.spark, self._required_parts(name), schema or SCHEMAS.get(name))
+        return read_parquet(self.spark, self.parts(name), schema or SCHEMAS.get(name))
 
     def table_or_empty(self, name: str, schema: StructType) -> DataFrame:
         """``table``, or no rows if nothing has been written to it yet."""
@@ -58,7 +64,7 @@ class Warehouse:
 
     def check_layout(self, name: str) -> None:
         """Raise unless a declared table's files have its columns and types."""
-        check_layout(name, read_parquet(self.spark, self._required_parts(name), None).schema)
+        check_layout(name, read_parquet(self.spark, self.parts(name), None).schema)
 
     def claims(self) -> DataFrame:
         """The claims table, for a job that decodes a large part of its documents."""
@@ -113,11 +119,6 @@ class Warehouse:
             parts.append(version.path)
         return parts
 
-    def _required_parts(self, name: str) -> list[str]:
-        if parts := self._parts(name):
-            return parts
-        raise FileNotFoundError(f"There is no table {name} in {self.source}")
-
     def _stored(self, name: str, version: Version, schema: StructType | None) -> Result:
         return Result(read_parquet(self.spark, [version.path], schema), self.history(name).counts(version))
 

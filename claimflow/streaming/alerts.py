@@ -5,30 +5,88 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimflow.alerts.feed import ALERT_KEY, load_feed
+from claimflow.alerts.ingest import FROM_FEED
 from claimflow.alerts.upkeep import ALERTS
 from claimflow.billing.history import last_bill_dates
-from claimflow.defaults import utc_now
-from claimflow.functions.dates import start_of_day
-from claimflow.operators.joins import broadcast_if_small, lookup
+from claimflow.functions.dates import falls_on, start_of_day, timestamp
+from claimflow.operators.joins import broadcast_if_small, candidates, lookup, measure, restrict, without_match
+from claimflow.operators.sequences import first_per_key
+from claimflow.operators.updates import update_where
 from claimflow.plans.daily_alerts import refresh_alerts
+from claimflow.sources.schemas import DATE, FLAG, KEY, TEXT, layout
 from claimflow.sources.scratch import Result
+from claimflow.sources.text_files import LINE_ORDER
 from claimflow.sources.warehouse import Warehouse
-from claimflow.streaming.runner import as_lines, run_stream
+from claimflow.streaming.runner import as_lines, batch_time, run_stream
 
 ANSWERED_TABLE = "streams/rebilling/answered"
 CLOSED_TABLE = "streams/rebilling/closed"
 
+# The feed line that each alert got its date and team from, and the values that it had before, if any.
+DECIDING_TABLE = "streams/feed/deciding_lines"
+_ALERT = [*ALERT_KEY, "created_at"]
+DECIDING = layout(
+    **{name: ALERTS[name].dataType for name in [*_ALERT, *FROM_FEED]},
+    file_name=TEXT,
+    line_no=KEY,
+    is_own_line=FLAG,
+    replaces=layout(effective_date=DATE, assigned=TEXT),
+)
+
+
+def deciding_lines(alerts: DataFrame, feed: DataFrame, decided: DataFrame, run_time: datetime) -> DataFrame:
+    """The lines of a batch that date an alert: for the first time, or in place of a line that stands after them.
+
+    A new alert goes by its own first line, and one that was stored unenriched by the first line about its claim.
+    """
+    feed = feed.where("valid").select(*ALERT_KEY, *LINE_ORDER, *FROM_FEED)
+    per_alert = first_per_key(feed, ALERT_KEY, LINE_ORDER)
+    per_claim = measure(first_per_key(feed.select("pm_sk", *LINE_ORDER, *FROM_FEED), ["pm_sk"], LINE_ORDER))
+    stored = restrict(alerts.select(*_ALERT, "processed"), per_claim, ["pm_sk"])
+    new = without_match(per_alert, stored, ALERT_KEY).withColumn("created_at", timestamp(run_time))
+    waiting = stored.where(falls_on("created_at", run_time.date()) & F.isnull("processed")).drop("processed")
+
+    so_far = first_per_key(candidates(decided, per_claim, ["pm_sk"]), _ALERT, LINE_ORDER).select(
+        *_ALERT, "is_own_line", F.struct(*LINE_ORDER).alias("decided_by"), F.struct(*FROM_FEED).alias("replaces")
+    )
+    contested = so_far.where("is_own_line").join(per_alert, ALERT_KEY)
+    contested = contested.unionByName(so_far.where("NOT is_own_line").join(per_claim.for_join(), "pm_sk"))
+    overruled = contested.where(F.struct(*LINE_ORDER) < F.col("decided_by"))
+    first = new.withColumn("is_own_line", F.lit(True)).unionByName(waiting.withColumn("is_own_line", F.lit(False)))
+    return first.unionByName(overruled, allowMissingColumns=True).select(*DECIDING.names)
+
+
+def redate(alerts: DataFrame, overruling: DataFrame) -> DataFrame:
+    """Give alerts the date and team of an earlier line, unless they have been changed by hand since.
+
+    One that was closed before its new date is open again.
+    """
+    changes = overruling.select(*_ALERT, "replaces.*", F.struct(*FROM_FEED).alias("earlier"))
+    marked = lookup(alerts, broadcast_if_small(changes), [*_ALERT, *FROM_FEED], match_nulls=True)
+    reopening = {"processed": F.lit(False), "processed_at": F.lit(None)}
+    marked = update_where(marked, F.expr("processed AND date(processed_at) < earlier.effective_date"), reopening)
+    values = {name: F.col("earlier")[name] for name in FROM_FEED}
+    return update_where(marked, F.isnotnull("earlier"), values).select(*alerts.columns)
+
 
 def stream_feed(
     warehouse: Warehouse, stream: DataFrame, run_time: datetime | None = None, interval: str | None = None
 ) -> Result:
     """Publish a version of the alerts table for each batch of feed files, checking for repeats in all history.
 
-    An alert keeps the date and team that it first came with, so files should arrive in the order of their names.
+    The line that dated each alert is remembered, so the result is that of the order of the files' names,
+    in whatever order they arrive.
     """
 
     def load(batch: DataFrame, run: str) -> None:
-        refresh_alerts(warehouse, as_lines(batch), run_time or utc_now(), run)
+        moment = run_time or batch_time(warehouse, run)
+        alerts, feed = warehouse.table("alerts"), load_feed(warehouse, as_lines(batch)).rows
+        lines = deciding_lines(alerts, feed, warehouse.table_or_empty(DECIDING_TABLE, DECIDING), moment)
+        stored = warehouse.append(DECIDING_TABLE, lines, {"overruled": F.count("replaces")}, run)
+        if stored.counts["overruled"]:
+            alerts = redate(alerts, stored.rows.where("replaces IS NOT NULL"))
+        refresh_alerts(warehouse, alerts, feed, moment, run)
 
     counts = run_stream(warehouse, "feed", stream, load, interval)
     return Result(warehouse.table("alerts"), counts)

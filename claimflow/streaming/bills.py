@@ -12,18 +12,20 @@ from claimflow.held_bills.queues import BILL_KEY, can_close, closing_time
 from claimflow.masking.export import (
     CUT_OFF,
     EXPORT,
-    due_claims,
+    claims_in_scope,
     export_claims,
-    exported_keys,
+    exported_claims,
     masked_claims,
     record_last_export,
+    unrecorded_claims,
+    with_masked_documents,
 )
-from claimflow.operators.joins import broadcast_if_small, lookup, without_match
+from claimflow.operators.joins import lookup, measure, restrict, without_match
 from claimflow.operators.updates import upsert
 from claimflow.sources.schemas import ACCOUNT, DATE, KEY, TEXT, TIME, TOTAL, layout
 from claimflow.sources.scratch import Result
 from claimflow.sources.warehouse import Warehouse
-from claimflow.streaming.runner import run_stream
+from claimflow.streaming.runner import batch_time, run_stream
 
 TOTALS_TABLE = "daily_sends"
 TOTALS = layout(bill_date=DATE, cust_id=KEY, sending_method=TEXT, sends=KEY, charges=TOTAL)
@@ -72,16 +74,17 @@ def stream_export(
     ledger = warehouse.publish(STARTING_LEDGER_TABLE, warehouse.table("mask_ledger"), run="start").rows
 
     def exported_so_far() -> DataFrame:
-        return exported_keys(warehouse.spark, *(version.path for version in warehouse.history(EXPORT).complete()))
+        return exported_claims(warehouse.spark, *(version.path for version in warehouse.history(EXPORT).complete()))
 
     def export(bills: DataFrame, run: str) -> None:
-        newly_billed = without_match(bills, exported_so_far(), ["pm_sk"])
-        claims, customers = warehouse.table("pre_billing"), warehouse.table("customers")
-        due = due_claims(claims, newly_billed, ledger, customers, cut_off, cohorts)
-        export_claims(warehouse, due, run_time or utc_now(), run)
+        billed, claims = measure(bills.distinct()), warehouse.table("pre_billing")
+        in_scope = claims_in_scope(restrict(claims, billed, ["pm_sk"]), warehouse.table("customers"), cut_off, cohorts)
+        done = restrict(exported_so_far(), billed, ["pm_sk"])
+        due = without_match(unrecorded_claims(in_scope, ledger), done, ["pm_sk"])
+        export_claims(warehouse, masked_claims(claims, due, cut_off), run_time or batch_time(warehouse, run), run)
 
     counts = run_stream(warehouse, "export", stream.select("pm_sk"), export, interval)
-    return Result(masked_claims(warehouse.table("pre_billing"), exported_so_far()), counts)
+    return Result(with_masked_documents(exported_so_far()), counts)
 
 
 def stream_queues(
@@ -90,10 +93,11 @@ def stream_queues(
     """Close pending and rejected bills when their account is accepted, whichever row arrives first."""
 
     def reconcile(bills: DataFrame, run: str) -> None:
-        relevant = bills.where((F.col("queue") == "accepted") | can_close(run_date or utc_now().date()))
+        day = run_date or batch_time(warehouse, run).date()
+        relevant = bills.where((F.col("queue") == "accepted") | can_close(day))
         arrived = warehouse.append(SEEN_TABLE, relevant.drop("processed"), run=run).rows
-        touched = broadcast_if_small(arrived.select(*ACCOUNT).distinct())
-        seen = lookup(warehouse.table(SEEN_TABLE, arrived.schema), touched, ACCOUNT, "left_semi")
+        touched = measure(arrived.select(*ACCOUNT).distinct())
+        seen = restrict(warehouse.table(SEEN_TABLE, arrived.schema), touched, ACCOUNT)
         acceptances = seen.where("queue = 'accepted'").groupBy(*ACCOUNT).agg(closing_time("min(created_at)"))
         closed = lookup(seen.where("queue <> 'accepted'"), acceptances, ACCOUNT, "inner").drop("created_at")
         closings = upsert(warehouse.table_or_empty(CLOSINGS_TABLE, CLOSINGS), closed, BILL_KEY)

@@ -3,18 +3,18 @@
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from claimflow.claims.changes import CHANGE_KEY, changes_per_claim, stored_values
 from claimflow.claims.cleaning import CLEANED_KEYS, run_cleaning
 from claimflow.claims.edits import load_edits, publish_changes
-from claimflow.defaults import utc_now
-from claimflow.operators.joins import broadcast_if_small
-from claimflow.operators.updates import upsert
+from claimflow.operators.joins import measure, restrict
+from claimflow.operators.sequences import last_per_key
 from claimflow.sources.schemas import KEY, TEXT, layout
 from claimflow.sources.scratch import Result, stage
 from claimflow.sources.text_files import LINE_ORDER
 from claimflow.sources.warehouse import Warehouse
-from claimflow.streaming.runner import as_lines, run_stream
+from claimflow.streaming.runner import as_lines, batch_time, run_stream
 
 PASSED_TABLE = "streams/cleaning/passed"
 PASSED = layout(file_name=TEXT, line_no=KEY, vx_pm_sk=TEXT, **dict.fromkeys(CLEANED_KEYS, TEXT))
@@ -32,16 +32,17 @@ def stream_cleaning(
     """
 
     def clean(batch: DataFrame, run: str) -> None:
-        cleaned = run_cleaning(warehouse, as_lines(batch), run_date or utc_now().date()).rows
+        cleaned = run_cleaning(warehouse, as_lines(batch), run_date or batch_time(warehouse, run).date()).rows
         warehouse.append(PASSED_TABLE, cleaned.where("outcome = 'pass'").selectExpr(*PASSED.names), run=run)
 
     counts = run_stream(warehouse, "cleaning", stream, clean, interval)
     return Result(warehouse.table_or_empty(PASSED_TABLE, PASSED), counts)
 
 
-def winning_edits(edits: DataFrame, deciding: DataFrame) -> DataFrame:
-    """The edits that stand later, by file name and line, than the one that has decided their field so far."""
-    so_far = deciding.selectExpr(*CHANGE_KEY, "struct(file_name, line_no) AS decided_by")
+def winning_edits(edits: DataFrame, applied: DataFrame) -> DataFrame:
+    """The edits that stand later, by file name and line, than all that have been applied to their field so far."""
+    of_same_claims = restrict(applied, measure(edits.select("pm_sk").distinct()), ["pm_sk"])
+    so_far = of_same_claims.groupBy(*CHANGE_KEY).agg(F.max(F.struct(*LINE_ORDER)).alias("decided_by"))
     return (
         edits.join(so_far, CHANGE_KEY, "left")
         .where("decided_by IS NULL OR decided_by < struct(file_name, line_no)")
@@ -62,10 +63,10 @@ def stream_edits(warehouse: Warehouse, stream: DataFrame, interval: str | None =
         if winners.isEmpty():
             return
         # The claims come first: once the deciding lines are stored, a replay finds no winners.
-        publish_changes(warehouse, broadcast_if_small(changes_per_claim(winners)), run)
-        warehouse.publish(DECIDING_TABLE, upsert(deciding, winners, CHANGE_KEY), run=run)
+        publish_changes(warehouse, measure(changes_per_claim(winners)), run)
+        warehouse.append(DECIDING_TABLE, winners, run=run)
 
     counts = run_stream(warehouse, "edits", stream, merge, interval)
-    decided = warehouse.table_or_empty(DECIDING_TABLE, DECIDING)
-    edited = warehouse.table("pre_billing").join(broadcast_if_small(changes_per_claim(decided)), "pm_sk")
+    decided = last_per_key(warehouse.table_or_empty(DECIDING_TABLE, DECIDING), CHANGE_KEY, LINE_ORDER)
+    edited = restrict(warehouse.table("pre_billing"), measure(changes_per_claim(decided)), ["pm_sk"])
     return Result(stored_values(edited).join(decided.select(*CHANGE_KEY, *LINE_ORDER), CHANGE_KEY), counts)

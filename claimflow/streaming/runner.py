@@ -1,14 +1,21 @@
 """Streaming sources with declared schemas, and the loop that hands micro-batches to a job."""
 
+import re
+from collections import defaultdict
 from collections.abc import Callable
+from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from claimflow.defaults import utc_now
+from claimflow.sources import files
 from claimflow.sources.schemas import SCHEMAS
 from claimflow.sources.scratch import Counts, scratch_scope
 from claimflow.sources.text_files import locate_lines, number_lines
+from claimflow.sources.versions import APPEND
 from claimflow.sources.warehouse import Warehouse
 
 
@@ -27,9 +34,14 @@ def arriving_text(spark: SparkSession, path: str, files_per_batch: int | None =
 
 
 def source_table_stream(warehouse: Warehouse, table: str) -> DataFrame:
-    """One of the warehouse's source tables as a stream."""
-    # A stream refuses the path of a single file, but accepts a glob that matches one.
-    return arriving_rows(warehouse.spark, f"{warehouse.source}/{{{table}.parquet}}", table)
+    """The current rows of one of the warehouse's tables as a stream: its newest version and all appended since."""
+    by_store = defaultdict(list)
+    for part in warehouse.parts(table):
+        store, path = re.fullmatch(r"([^/]+(?://[^/]*)?)/(.*)", files.qualified(warehouse.spark, part)).groups()
+        by_store[store].append(path)
+    # A stream takes a single path, which may be a glob but not a file.
+    globs = [f"{store}/{{{','.join(paths)}}}" for store, paths in by_store.items()]
+    return reduce(DataFrame.union, (arriving_rows(warehouse.spark, glob, table) for glob in globs))
 
 
 def inbox_stream(warehouse: Warehouse, folder: str) -> DataFrame:
@@ -42,6 +54,13 @@ def as_lines(batch: DataFrame) -> DataFrame:
     return batch if "line_no" in batch.columns else number_lines(batch)
 
 
+def batch_time(warehouse: Warehouse, run: str) -> datetime:
+    """The UTC time at which a batch was first tried, so that a replay on another day is dated alike."""
+    clock = warehouse.history("streams/clock")
+    noted = clock.add(APPEND, lambda _: {"seconds": utc_now().replace(tzinfo=UTC).timestamp()}, run)
+    return datetime.fromtimestamp(clock.counts(noted)["seconds"], UTC).replace(tzinfo=None)
+
+
 def run_stream(
     warehouse: Warehouse,
     name: str,

@@ -1,11 +1,12 @@
 """The masked export and its ledger. All personal data here is made up for the tests."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 
 import pytest
 
+from claimflow.masking.delivery import run_delivery
 from claimflow.masking.export import EXPORT, ExportError, run_export
 from claimflow.masking.policy import STAND_INS, MaskPolicy
 from tests.support import exported_documents, rows, stopped_while_writing
@@ -61,3 +62,14 @@ def test_an_export_that_leaks_is_neither_completed_nor_recorded(warehouse):
         run_export(warehouse, NIGHT, policy=MaskPolicy(replacements={"patient_ssn": "0"}))
     assert not warehouse.history(EXPORT).complete()
     assert warehouse.table("mask_ledger").isEmpty()
+
+
+def test_a_failed_delivery_is_repeated_although_the_ledger_has_its_claims(warehouse, tmp_path):
+    run_export(warehouse, NIGHT)
+    day, destination = date(2022, 1, 20), tmp_path / "destination"
+    with stopped_while_writing("south_2022-01-20"):
+        run_delivery(warehouse, day, str(destination))
+    delivered = run_delivery(warehouse, day, str(destination))
+    assert delivered.counts == {"north": 1, "south": 1} and len(list(destination.rglob("_COMPLETE"))) == 2
+    assert rows(delivered.rows, "cohort", "line_no") == [("north", 1), ("south", 1)]
+    assert run_delivery(warehouse, date(2022, 1, 21), str(destination)).counts == {}

@@ -13,10 +13,12 @@ from claimflow.claims.lines import unfold_lines
 from claimflow.defaults import RUN_DATE, TEAM
 from claimflow.enrollment.profiles import profiles
 from claimflow.held_bills.queues import closings
+from claimflow.masking.export import CUT_OFF, masked_claims
 from claimflow.masking.ledger import audit
+from claimflow.operators.joins import FILTER_WORDS_SETTING, attach, measure, restrict
 from claimflow.routing.faxes import route_claims
 from claimflow.sources.text_files import listed_keys
-from tests.support import NO_BROADCASTS, settings
+from tests.support import NO_BROADCASTS, bag, settings
 
 
 @pytest.fixture
@@ -67,3 +69,34 @@ def test_large_lookups_shuffle_extracted_values_and_not_documents(spark, sample_
         ]:
             moved = shuffled_columns(explain(result))
             assert moved and not moved & {"content", "doc"}
+
+
+def shuffled_documents(result) -> int:
+    """Run a query and count the rows that carry a document through an exchange."""
+
+    def count(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return count(node.plan())
+        below = sum(count(node.children().apply(child)) for child in range(node.children().size()))
+        moves_documents = node.nodeName() == "Exchange" and "content" in list(node.schema().fieldNames())
+        return below + (node.metrics().apply("shuffleRecordsWritten").value() if moves_documents else 0)
+
+    result.collect()
+    return count(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
+def test_a_long_key_list_moves_only_its_own_claims(spark, sample_warehouse, explain):
+    claims = sample_warehouse.table("pre_billing")
+    keys = claims.where("pm_sk % 10 = 0").select("pm_sk")
+    with settings(spark, NO_BROADCASTS):
+        masked = masked_claims(claims, keys, CUT_OFF)
+        assert "GreaterThanOrEqual(created_at" in explain(masked)
+        for result in [masked, copy_key(claims, keys, "from", "to"), restrict(claims, measure(keys), ["pm_sk"])]:
+            assert 0 < shuffled_documents(result) <= keys.count() + 0.03 * claims.count()
+
+
+def test_an_overfull_filter_changes_no_result(spark, sample_warehouse):
+    claims = sample_warehouse.table("pre_billing").select("pm_sk", "content")
+    keys = claims.where("pm_sk % 3 = 0").selectExpr("pm_sk", "1 AS mark")
+    with settings(spark, NO_BROADCASTS | {FILTER_WORDS_SETTING: "2"}):
+        assert bag(attach(claims, measure(keys), ["pm_sk"]).collect()) == bag(claims.join(keys, "pm_sk", "left").collect())

@@ -4,6 +4,7 @@ import os
 import random
 from collections import defaultdict
 from collections.abc import Callable
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -15,9 +16,9 @@ from claimflow.catalog import load_sql
 from claimflow.claims.changes import logged_changes
 from claimflow.defaults import RUN_DATE, RUN_TIME
 from claimflow.masking.export import EXPORT
-from claimflow.streaming import alerts, bills, claims
+from claimflow.streaming import alerts, bills, claims, runner
 from claimflow.streaming.runner import arriving_rows, arriving_text
-from tests.support import bag, exported_text, read_records, run_sql, stopped_while_writing, write_table
+from tests.support import bag, exported_text, read_records, rows, run_sql, stopped_while_writing, table, write_table
 
 
 @pytest.fixture
@@ -30,13 +31,13 @@ def assert_equals_sql(warehouse, result, statement: str) -> None:
     assert expected and bag(result.select(*columns).collect()) == bag(expected)
 
 
-def shuffled_rows(warehouse, table: str, folder: Path):
+def shuffled_rows(warehouse, name: str, folder: Path):
     """The table as a stream of three files, with its rows in random order."""
-    records = read_records(warehouse.source, table)
+    records = read_records(warehouse.source, name)
     random.Random(10).shuffle(records)
     for part in range(3):
-        write_table(folder / "arrivals" / f"{part}.parquet", table, records[part::3])
-    return arriving_rows(warehouse.spark, str(folder / "arrivals"), table, files_per_batch=1)
+        write_table(folder / "arrivals" / f"{part}.parquet", name, records[part::3])
+    return arriving_rows(warehouse.spark, str(folder / "arrivals"), name, files_per_batch=1)
 
 
 def inbox_files(warehouse, inbox: str, folder: Path, newest_first: bool = False):
@@ -75,8 +76,9 @@ def test_edits_that_arrive_in_reverse(warehouse, tmp_path):
     assert_equals_sql(warehouse, result, load_sql("stream_apply_changes"))
 
 
-def test_alert_feed(warehouse, tmp_path):
-    stream = inbox_files(warehouse, "alerts", tmp_path)
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_alert_feed(warehouse, tmp_path, newest_first):
+    stream = inbox_files(warehouse, "alerts", tmp_path, newest_first)
     result = drain_with_a_stop(lambda: alerts.stream_feed(warehouse, stream, RUN_TIME), "alerts")
     assert_equals_sql(warehouse, result, load_sql("stream_alert_feed"))
     assert len(warehouse.history("alerts").complete()) == 2
@@ -125,3 +127,32 @@ def test_queues(warehouse, tmp_path):
     stream = shuffled_rows(warehouse, "raw_bills", tmp_path)
     result = drain_with_a_stop(lambda: bills.stream_queues(warehouse, stream, RUN_DATE), bills.CLOSINGS_TABLE)
     assert_equals_sql(warehouse, result, load_sql("stream_reconcile_queues"))
+
+
+def test_a_batch_replayed_after_midnight_keeps_its_date(warehouse, tmp_path, monkeypatch):
+    inbox_files(warehouse, "claims", tmp_path)
+    stream = arriving_text(warehouse.spark, str(tmp_path / "arrivals"))
+    monkeypatch.setattr(runner, "utc_now", lambda: RUN_TIME)
+    with stopped_while_writing(claims.PASSED_TABLE):
+        claims.stream_cleaning(warehouse, stream)
+    monkeypatch.setattr(runner, "utc_now", lambda: RUN_TIME + timedelta(days=1))
+    passed = claims.stream_cleaning(warehouse, stream).rows
+    assert len(exported_text(warehouse, "clean_claims/*")) == passed.count() > 0
+    assert {day.name for day in Path(warehouse.output).glob("c*/20*")} == {str(RUN_DATE)}
+
+
+def test_a_table_is_streamed_as_it_stands_after_appends_and_replacements(spark, build):
+    source = build(billing=[{"bill_id": 1}]).source
+    stored = Warehouse(spark, source, source)
+
+    def streamed() -> list[tuple]:
+        trial, seen = Warehouse(spark, source), []
+        stream = runner.source_table_stream(trial, "billing")
+        runner.run_stream(trial, "keys", stream, lambda batch, _: seen.extend(rows(batch, "bill_id")))
+        return seen
+
+    stored.append("billing", table(spark, "billing", [{"bill_id": 2}]))
+    assert streamed() == [(1,), (2,)]
+    stored.publish("billing", table(spark, "billing", [{"bill_id": 3}]))
+    stored.append("billing", table(spark, "billing", [{"bill_id": 4}]))
+    assert streamed() == [(3,), (4,)]
