@@ -9,22 +9,44 @@ from pyspark.sql import functions as F
 from claimflow.operators.documents import compute_once
 from claimflow.operators.joins import lookup, never_broadcast, tiled_join
 from claimflow.operators.sequences import first_per_key
-from claimflow.sources.parallelism import shuffle_partitions
-from claimflow.sources.scratch import stage, stage_counting
+from claimflow.sources.scratch import stage
 
-# A text of n characters has about 2n² gap signatures. Longer texts are matched by their thirds.
-LONGEST_GAPPED_TEXT = 48
-TEXTS_PER_TASK = 100
+
+def _with_forks(texts: DataFrame) -> DataFrame:
+    """Add after how many characters each text parts from another: ``heads`` from the left, ``tails`` the right."""
+    steps = (
+        texts.selectExpr("*", "posexplode(array(text, reverse(text))) AS (side, reading)")
+        .selectExpr("*", "explode(sequence(0, length(text))) AS shared")
+        .selectExpr(
+            "xxhash64(text) AS text_hash",
+            "side",
+            "shared",
+            "xxhash64(side, left(reading, shared)) AS stem",
+            "if(shared < length(text), ascii(substring(reading, shared + 1, 1)), -1) AS next",
+        )
+    )
+    forks = steps.groupBy("stem").agg((F.min("next") < F.max("next")).alias("forks")).where("forks")
+    places = lookup(steps, never_broadcast(forks), ["stem"], "inner").groupBy("text_hash").agg(
+        F.expr("collect_set(shared) FILTER (WHERE side = 0)").alias("heads"),
+        F.expr("collect_set(shared) FILTER (WHERE side = 1)").alias("tails"),
+    )
+    return texts.withColumn("text_hash", F.xxhash64("text")).join(never_broadcast(places), "text_hash")
 
 
 def _gap_signatures(texts: DataFrame) -> DataFrame:
-    """A signature for each way to leave two gaps in the text, at a character or between two.
+    """Signatures of each text with two gaps. Two texts share one exactly if at most two edits lie between them.
 
-    Even slots lie between characters and odd ones on them. Two texts share a signature exactly if at
-    most two edits turn one into the other.
+    Even slots for a gap lie between characters and odd ones on them. The first edit can always be placed
+    where the two texts part, and the second right after it or where they meet again. So a text needs only
+    the gaps at its forks, however long it is.
     """
-    slots = texts.selectExpr("*", "explode(sequence(0, 2 * length(text))) AS a").selectExpr(
-        "*", "explode(sequence(a + a % 2, 2 * length(text))) AS b"
+    first_slots = "flatten(transform(heads, n -> array(2 * n, 2 * n + 1)))"
+    last_slots = "flatten(transform(tails, n -> array(2 * (length(text) - n) - 1, 2 * (length(text) - n))))"
+    slots = (
+        _with_forks(texts)
+        .selectExpr("*", f"explode({first_slots}) AS a")
+        .selectExpr("*", f"explode(array_union({last_slots}, array(a + a % 2, a + 2))) AS b")
+        .where("b BETWEEN a + a % 2 AND 2 * length(text)")
     )
     before = "left(text, a DIV 2)"
     between = "substring(text, (a + 1) DIV 2 + 1, b DIV 2 - (a + 1) DIV 2)"
@@ -32,20 +54,6 @@ def _gap_signatures(texts: DataFrame) -> DataFrame:
     return slots.selectExpr(*texts.columns, f"xxhash64({before}, {between}, {after}) AS signature")
 
 
-def _third_signatures(texts: DataFrame, slack: int) -> DataFrame:
-    """Signatures of a text's thirds, one of which survives any two edits.
-
-    With slack, they are those that a text this much longer or shorter would have in about that place.
-    """
-    cuts = (
-        texts.selectExpr("*", f"explode(sequence(length(text) - {slack}, length(text) + {slack})) AS size")
-        .selectExpr("*", f"explode(sequence(-{slack}, {slack})) AS shift")
-        .selectExpr("*", "explode(array(0, 1, 2)) AS third")
-    )
-    piece = "substring(text, greatest(1, third * (size DIV 3) + shift + 1), size DIV 3)"
-    return cuts.selectExpr(*texts.columns, f"xxhash64(size, third, {piece}) AS signature")
-
-
 def heavier_neighbors(texts: DataFrame) -> DataFrame:
     """For each distinct ``text``, the heaviest one of greater ``weight`` within edit distance 2.
 
@@ -53,22 +61,9 @@ def heavier_neighbors(texts: DataFrame) -> DataFrame:
     Sharing a gap signature proves that two texts are near, so only the best text per signature is kept
     and a crowd of similar texts never meets pair by pair.
     """
-    # Each text turns into hundreds of rows, so the texts are spread by their number and not their size.
-    staged = stage_counting(texts, {"texts": F.count("*")})
-    tasks = min(shuffle_partitions(texts.sparkSession), staged.counts["texts"] // TEXTS_PER_TASK + 2)
-    spread = staged.rows.repartition(tasks, "text")
-    length = F.length("text")
-
-    candidates = spread.where("weight > 1").selectExpr("text", "-weight AS lightness")
-    gapped = _gap_signatures(candidates.where(length <= LONGEST_GAPPED_TEXT))
-    offers = (
-        first_per_key(gapped, ["signature"], ["lightness", "text"])
-        .unionByName(_third_signatures(candidates.where(length > LONGEST_GAPPED_TEXT), slack=0))
-        .withColumnRenamed("text", "neighbor")
-    )
-    probes = _gap_signatures(spread.where(length <= LONGEST_GAPPED_TEXT + 2)).unionByName(
-        _third_signatures(spread.where(length > LONGEST_GAPPED_TEXT - 2), slack=2)
-    )
+    probes = stage(_gap_signatures(stage(texts)))
+    heavy = probes.where("weight > 1").selectExpr("signature", "-weight AS lightness", "text AS neighbor")
+    offers = first_per_key(heavy, ["signature"], ["lightness", "neighbor"])
     near = (
         probes.join(never_broadcast(offers), "signature")
         .where("-lightness > weight")

@@ -172,8 +172,7 @@ def _edit_distance(a: str, b: str) -> int:
 
 def test_heavier_neighbors_agree_with_all_pairs_for_short_and_long_texts(spark):
     dice, alphabet = random.Random(6), "ABÉ "
-    boundary = similarity.LONGEST_GAPPED_TEXT
-    stems = ["".join(dice.choices(alphabet, k=length)) for length in (2, 5, 12, boundary, boundary + 1, 90)]
+    stems = ["".join(dice.choices(alphabet, k=length)) for length in (2, 5, 12, 48, 49, 90)] + ["A" * 20, "AB" * 9]
     spellings = sorted({_misspell(stem, dice, alphabet) for stem in stems for _ in range(25)} - {""})
     weights = {spelling: dice.randint(1, 6) for spelling in spellings}
     expected = []
@@ -201,3 +200,11 @@ def test_similar_names_agree_with_all_pairs(spark, threshold):
     ]
     found = similarity.similar_names(frame(spark, "g int, name string", names), ["g"], threshold)
     assert rows(found) == [pair for pair in scored if pair[3] >= threshold]
+
+
+def test_long_names_with_much_in_common_cost_a_few_signatures_each(spark):
+    def signatures(count: int) -> int:
+        name = "concat('THE NATIONAL MUTUAL FIRE AND CASUALTY ', id, ' INSURANCE COMPANY OF NORTH AMERICA') AS text"
+        return similarity._gap_signatures(spark.range(1000, 1000 + count).selectExpr(name)).count()
+
+    assert signatures(1000) <= 2.2 * signatures(500) < 100 * 1000
