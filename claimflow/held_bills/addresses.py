@@ -1,8 +1,8 @@
 """Verifying and standardizing the addresses on held bills, also when the ZIP itself is wrong.
 
-No part of an address is trusted alone. Known towns are proposed by the ZIP or by the city (allowing one
-typo), and known streets by their name together with either. Each place is scored by how much of the
-address agrees with it, and the best is taken if it has enough evidence and no rival with as much.
+No part of an address is trusted alone. Known towns are proposed by the ZIP or by the city, and known
+streets by their name together with either; each name may have one typo. A place is scored by how much of
+the address agrees with it, and the best is taken if it has enough evidence and no rival with as much.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -26,14 +26,28 @@ OVERSEAS_STATES = ["AA", "AE", "AP"]
 ZIP_POINTS, NEAR_ZIP_POINTS = 4, 2
 CITY_POINTS, NEAR_CITY_POINTS = 5, 3
 STATE_POINTS = 3
-STREET_POINTS = 5
+STREET_POINTS, NEAR_STREET_POINTS = 5, 1
 ENOUGH_POINTS = 6
 
-# No town has a longer name. Longer text is a misplaced note, and is compared only as a whole.
-LONGEST_PLACE_NAME = 100
+_TOWN = ["zip5", "city", "state"]
+_GIVEN = [*_TOWN, "street"]
+_PLACE_TOWN = ["place_zip5", "place_city", "place_state"]
+_PLACE = [*_PLACE_TOWN, "place_street"]
 
-_GIVEN = ["street", "city", "state", "zip5"]
-_PLACE = ["place_zip5", "place_city", "place_state"]
+
+def _standardized() -> dict[str, Column]:
+    """The parts of an address in standard spelling. A ZIP of an impossible length is kept whole, as ``zip5``."""
+    digits = empty_to_null(digits_only("zip"))
+    # A ZIP that went through a spreadsheet has lost its leading zero.
+    whole_zip = F.when(F.length(digits).isin(4, 8), F.concat(F.lit("0"), digits)).otherwise(digits)
+    is_long = F.length(whole_zip) == 9
+    return {
+        "street": standard_street("addr1"),
+        "city": standard_words("city"),
+        "state": standard_words("state"),
+        "zip5": F.when(is_long, whole_zip.substr(1, 5)).otherwise(whole_zip),
+        "zip4": F.when(is_long, whole_zip.substr(6, 4)),
+    }
 
 
 def held_addresses(raw_bills: DataFrame) -> DataFrame:
@@ -43,96 +57,105 @@ def held_addresses(raw_bills: DataFrame) -> DataFrame:
     )
     per_role = ", ".join(f"'{role}', " + ", ".join(f"doc.{role}_{part}" for part in PARTS) for role in ROLES)
     addresses = pending.selectExpr("id", f"stack({len(ROLES)}, {per_role}) AS (role, {', '.join(PARTS)})")
-    digits = empty_to_null(digits_only("zip"))
-    # A ZIP that went through a spreadsheet has lost its leading zero.
-    whole_zip = F.when(F.length(digits).isin(4, 8), F.concat(F.lit("0"), digits)).otherwise(digits)
-    return addresses.select(
-        "id",
-        "role",
-        standard_street("addr1").alias("street"),
-        standard_street("addr2").alias("unit"),
-        standard_words("city").alias("city"),
-        standard_words("state").alias("state"),
-        whole_zip.substr(1, 5).alias("zip5"),
-        F.when(F.length(whole_zip) == 9, whole_zip.substr(6, 4)).alias("zip4"),
+    parts = (part.alias(name) for name, part in _standardized().items())
+    return addresses.select("id", "role", standard_street("addr2").alias("unit"), *parts)
+
+
+def known_places(zips: DataFrame, zip9: DataFrame, directory: DataFrame) -> DataFrame:
+    """Every known ZIP with its city and state, and every known street with its own."""
+    entries = (
+        directory.select("addr1", "city", "state", "zip")
+        .union(zip9.select("info", "city", "state", "code"))
+        .union(zips.select(F.lit(None), "city", "state", "code"))
     )
+    return entries.select(*(part.alias(f"place_{name}") for name, part in _standardized().items()))
 
 
-def known_places(zips: DataFrame, zip9: DataFrame) -> DataFrame:
-    """Every known ZIP with its city and state, and every known street with its nine-digit ZIP."""
-    entries = zips.withColumn("info", F.lit(None).cast("string")).unionByName(zip9)
-    return entries.select(
-        F.col("code").substr(1, 5).alias("place_zip5"),
-        standard_words("city").alias("place_city"),
-        standard_words("state").alias("place_state"),
-        standard_street("info").alias("place_street"),
-        empty_to_null(F.col("code").substr(6, 4)).alias("place_zip4"),
-    ).dropna(subset=_PLACE)
+def _typo_keys(name: str) -> str:
+    """SQL for four keys of a name of any length, one of which it shares with every name that is one typo away.
 
+    They are its halves, without the middle character, as they would be at its length and at one less.
+    """
+    sizes = [f"length({name})", f"(length({name}) - 1)"]
+    halves = [(size, f"left({name}, ({size} - 1) DIV 2)") for size in sizes]
+    halves += [(f"~{size}", f"right({name}, {size} DIV 2)") for size in sizes]
+    return f"if({name} IS NULL, array(), array({', '.join(f'xxhash64({size}, {half})' for size, half in halves)}))"
 
-def _typo_forms(text: str) -> Column:
-    """The text, whole and without each one of its characters. Texts one typo apart share such a form."""
-    forms = F.expr(f"transform(sequence(1, length({text}) + 1), i -> overlay({text}, '', i, 1))")
-    return F.when(F.length(text) > LONGEST_PLACE_NAME, F.array(text)).otherwise(forms)
 
+def _is_near(part: str) -> Column:
+    """Whether a part is that of the place, or would be but for one wrong, missing, extra or misplaced character."""
+    given, known = F.col(part), F.col(f"place_{part}")
+    has_same_characters = F.sort_array(F.split(given, "")) == F.sort_array(F.split(known, ""))
+    return (F.levenshtein(given, known, 1) >= 0) | ((F.levenshtein(given, known, 2) >= 0) & has_same_characters)
 
-def _town_keys(zip5: str, city: str) -> Column:
-    spellings = F.transform(_typo_forms(city), lambda form: F.concat(F.lit("city "), form))
-    return F.array_append(F.coalesce(spellings, F.array()), F.concat(F.lit("zip "), zip5))
 
+def _points(part: str, exact: int, near: int = 0) -> Column:
+    return F.when(F.col(part) == F.col(f"place_{part}"), exact).when(_is_near(part), near).otherwise(0)
 
-def _street_keys(street: str, zip5: str, city: str) -> Column:
-    """A street name alone is no key, since every town has a Main Street."""
-    return F.array(*(F.concat(street, F.lit(" in "), town) for town in (zip5, city)))
 
+def _town_points() -> Column:
+    zip_points = _points("zip5", ZIP_POINTS, NEAR_ZIP_POINTS)
+    return zip_points + _points("city", CITY_POINTS, NEAR_CITY_POINTS) + _points("state", STATE_POINTS)
 
-def _with_each_key(rows: DataFrame, keys: Column) -> DataFrame:
-    return rows.withColumn("key", F.explode(F.array_distinct(keys)))
 
+def _meeting(given: DataFrame, given_keys: str, known: DataFrame, known_keys: str) -> DataFrame:
+    """The distinct pairs of rows that share one of their keys."""
+    keyed = never_broadcast(known.selectExpr("*", f"explode({known_keys}) AS key"))
+    return given.selectExpr("*", f"explode({given_keys}) AS key").join(keyed, "key").drop("key").distinct()
 
-def _points(given: str, exact: int, near: int = 0) -> Column:
-    points = F.when(F.col(given) == F.col(f"place_{given}"), exact)
-    if near:
-        points = points.when(F.arrays_overlap(_typo_forms(given), _typo_forms(f"place_{given}")), near)
-    return points.otherwise(0)
 
+def town_candidates(addresses: DataFrame, places: DataFrame) -> DataFrame:
+    """For each distinct ZIP, city and state, the known towns with that ZIP or nearly that city, and their points."""
+    given, known = addresses.select(*_TOWN).distinct(), places.select(*_PLACE_TOWN).distinct()
+    keys = [f"array_append({_typo_keys(f'{side}city')}, xxhash64({side}zip5))" for side in ("", "place_")]
+    pairs = _meeting(given, keys[0], known, keys[1]).where((F.col("zip5") == F.col("place_zip5")) | _is_near("city"))
+    return pairs.withColumn("points", _town_points())
 
-def best_places(addresses: DataFrame, places: DataFrame) -> DataFrame:
-    """Per distinct address with enough evidence for some place: the ``best`` one, and whether it ``is_tied``."""
-    place_keys = F.when(F.isnull("place_street"), _town_keys("place_zip5", "place_city")).otherwise(
-        _street_keys("place_street", "place_zip5", "place_city")
-    )
-    address_keys = F.concat(_town_keys("zip5", "city"), _street_keys("street", "zip5", "city"))
-    points = (
-        _points("zip5", ZIP_POINTS, NEAR_ZIP_POINTS)
-        + _points("city", CITY_POINTS, NEAR_CITY_POINTS)
-        + _points("state", STATE_POINTS)
-        + _points("street", STREET_POINTS)
-    )
-    ranked = (
-        _with_each_key(addresses.select(*_GIVEN).distinct(), address_keys)
-        .join(never_broadcast(_with_each_key(places, place_keys)), "key")
-        .withColumn("points", points)
-        .groupBy(*_GIVEN)
-        .agg(
-            F.min(F.struct(-F.col("points"), *_PLACE, "place_zip4")).alias("best"),
-            F.max(F.struct("points", "place_zip5")).alias("rival"),
-        )
-    )
-    return ranked.where(f"rival.points >= {ENOUGH_POINTS}").selectExpr(
-        *_GIVEN, "best", "best.place_zip5 <> rival.place_zip5 AS is_tied"
+
+def _street_keys(street: str, *areas: str) -> str:
+    """A street is looked for only within a ZIP or city, since every town has a Main Street, and at the same number."""
+    number = f"regexp_replace({street}, '[^0-9]', '')"
+    keys = (f"transform({_typo_keys(street)}, half -> xxhash64({area}, {number}, half))" for area in areas)
+    return f"array_distinct(concat({', '.join(keys)}))"
+
+
+def _ranked(candidates: DataFrame, keys: list[str]) -> DataFrame:
+    """The first and the last of the places with the most points, as ``best`` and ``rival``."""
+    place = F.struct("points", *_PLACE, "place_zip4")
+    return candidates.groupBy(*keys).agg(
+        F.min_by(place, F.struct(-F.col("points"), *_PLACE, F.isnull("place_zip4"), "place_zip4")).alias("best"),
+        F.max(place).alias("rival"),
     )
 
 
-def validate_addresses(raw_bills: DataFrame, zips: DataFrame, zip9: DataFrame) -> DataFrame:
+def best_places(addresses: DataFrame, places: DataFrame) -> DataFrame:
+    """Per distinct address with enough evidence for some place: the ``best`` one, and whether it ``is_tied``."""
+    no_street = dict.fromkeys(["place_street", "place_zip4"], F.lit(None).cast("string"))
+    towns = _ranked(town_candidates(addresses, places).withColumns(no_street), _TOWN)
+    located = stage(lookup(addresses.select(*_GIVEN).distinct(), towns, _TOWN, "inner", match_nulls=True))
+    streets = _meeting(
+        located.selectExpr(*_GIVEN, "best.place_city AS likely_city"),
+        _street_keys("street", "zip5", "city", "likely_city"),
+        places,
+        _street_keys("place_street", "place_zip5", "place_city"),
+    ).where(_is_near("street"))
+    candidates = streets.withColumn("points", _town_points() + _points("street", STREET_POINTS, NEAR_STREET_POINTS))
+    candidates = candidates.drop("likely_city").unionByName(located.selectExpr(*_GIVEN, "inline(array(best, rival))"))
+    is_tied = " OR ".join(f"best.{part} IS DISTINCT FROM rival.{part}" for part in _PLACE)
+    ranked = _ranked(candidates, _GIVEN).where(F.col("best.points") >= ENOUGH_POINTS)
+    return ranked.selectExpr(*_GIVEN, "best", f"{is_tied} AS is_tied")
+
+
+def validate_addresses(raw_bills: DataFrame, zips: DataFrame, zip9: DataFrame, directory: DataFrame) -> DataFrame:
     """The patient's and the facility's address of every held bill, standardized and, if possible, corrected.
 
-    ``status`` is verified or corrected if one known place fits, with the changed parts in ``corrected``.
-    Otherwise the address stays as it is: overseas, incomplete (no street), ambiguous or unverified.
-    ``street_known`` says whether the street itself, and not just its town, was confirmed.
+    If one known place fits, ``status`` is corrected, with the changed parts in ``corrected``, or else verified,
+    or town_only if the street is unknown; ``street_known`` tells the same of a corrected address. Otherwise
+    the address stays as it is: overseas, incomplete (no street), ambiguous or unverified.
     """
     addresses = stage(held_addresses(raw_bills))
-    matched = lookup(addresses, best_places(addresses, known_places(zips, zip9)), _GIVEN, match_nulls=True)
+    places = stage(known_places(zips, zip9, directory)).dropna(subset=_PLACE_TOWN)
+    matched = lookup(addresses, best_places(addresses, places), _GIVEN, match_nulls=True)
     is_overseas = F.col("city").isin(OVERSEAS_POST_OFFICES) & F.col("state").isin(OVERSEAS_STATES)
     obstacle = (
         F.when(is_overseas, "overseas")
@@ -140,22 +163,24 @@ def validate_addresses(raw_bills: DataFrame, zips: DataFrame, zip9: DataFrame) -
         .when(F.isnull("best"), "unverified")
         .when(F.col("is_tied"), "ambiguous")
     )
-    changed = ", ".join(f"if({part} <=> place.place_{part}, NULL, '{part}')" for part in ("city", "state", "zip5"))
+    parts = ["street", "city", "state", "zip5"]
+    changed = ", ".join(f"if({part} <=> coalesce(place.place_{part}, {part}), NULL, '{part}')" for part in parts)
     return (
         matched.withColumn("obstacle", obstacle)
         .withColumn("place", F.expr("if(obstacle IS NULL, best, NULL)"))
         .withColumn("corrected", F.expr(f"if(place IS NULL, NULL, nullif(concat_ws(',', {changed}), ''))"))
+        .withColumn("street_known", F.isnotnull("place.place_street"))
         .selectExpr(
             "id",
             "role",
-            "coalesce(obstacle, if(corrected IS NULL, 'verified', 'corrected')) AS status",
+            "coalesce(obstacle, nvl2(corrected, 'corrected', if(street_known, 'verified', 'town_only'))) AS status",
             "corrected",
-            "street",
+            "coalesce(place.place_street, street) AS street",
             "unit",
             "coalesce(place.place_city, city) AS city",
             "coalesce(place.place_state, state) AS state",
             "coalesce(place.place_zip5, zip5) AS zip5",
             "coalesce(place.place_zip4, if(place.place_zip5 <> zip5, NULL, zip4)) AS zip4",
-            "place.place_zip4 IS NOT NULL AS street_known",
+            "street_known",
         )
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from claimflow.defaults import RUN_DATE
 from claimflow.held_bills import addresses, facilities, queues, repair, worklist
 from claimflow.operators.documents import document_columns, with_document
+from claimflow.sources.schemas import SCHEMAS
 from claimflow.sources.warehouse import Warehouse
 
 _REPAIRED_KEYS = [
@@ -110,4 +111,5 @@ def validate_street_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The addresses on held bills, standardized and checked against known places, wrong ZIPs corrected."""
     warehouse = Warehouse(spark, data_dir)
     zips, streets = warehouse.code_set("zip"), warehouse.code_set("zip9")
-    return addresses.validate_addresses(warehouse.table("raw_bills"), zips, streets)
+    directory = warehouse.table_or_empty("postal_addresses", SCHEMAS["postal_addresses"])
+    return addresses.validate_addresses(warehouse.table("raw_bills"), zips, streets, directory)

@@ -29,6 +29,9 @@ DIPLOMATIC_POST = ("DPO", "AE")
 # A total may be off by this share of the line sum and still be corrected rather than rejected.
 CHARGE_TOLERANCE = 1
 
+# The document keys that the summary, the failures and the crosswalk read.
+_REPORTED_KEYS = ["facility", "facility_npi", "holding_flag", "holding_info", "hodling_info", "reject_info"]
+
 # What a summary counts, as conditions on a repaired bill.
 _TALLIES = {
     "facility_fixes": "facility_outcome = 'fixed'",
@@ -148,7 +151,8 @@ def run_crosswalk(warehouse: Warehouse, run_date: date) -> Result:
 def run_repairs(warehouse: Warehouse, run_date: date) -> Result:
     """Stage and repair the held bills; write the work table, the crosswalk, the failures and a summary."""
     bills = named_worklist(warehouse, run_date)
-    repaired = stage(repair(warehouse, bills))
+    reported = {name: F.map_filter(name, lambda key, _: key.isin(_REPORTED_KEYS)) for name in ("doc", "repaired")}
+    repaired = stage(repair(warehouse, bills).withColumns(reported))
     totals = {name: F.expr(f"coalesce(sum({name}), 0)") for name in ("bills", *_TALLIES)}
     work, summary, failed, _ = concurrently(
         warehouse.spark,

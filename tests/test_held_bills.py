@@ -3,7 +3,7 @@
 import random
 from datetime import date, datetime, timedelta
 
-from claimflow.held_bills.addresses import validate_addresses
+from claimflow.held_bills.queries import validate_street_addresses
 from claimflow.held_bills.queues import run_reconciliation
 from claimflow.held_bills.repair import run_repairs
 from claimflow.held_bills.worklist import WORK_TABLE, worklist
@@ -107,14 +107,17 @@ def test_reconciliation_closes_each_bill_once(build):
 
 
 def _validate(warehouse):
-    found = validate_addresses(warehouse.table("raw_bills"), warehouse.code_set("zip"), warehouse.code_set("zip9"))
-    return found.where("role = 'patient'")
+    return validate_street_addresses(warehouse.spark, warehouse.source).where("role = 'patient'")
 
 
 def test_an_address_is_corrected_only_on_enough_evidence(build):
     places = ["01234 ELDMOOR GA", "55501 TWINTON TX", "55577 TWINTON TX", "90000 FAR CA"]
     cases = [
-        (("1 main street", "Eldmoor", "ga", "1234"), ("verified", None, "ELDMOOR", "GA", "01234", None)),
+        (("1 main street", "Eldmoor", "ga", "1234"), ("town_only", None, "ELDMOOR", "GA", "01234", None)),
+        (("7 OAK RD", "TWINTON", "TX", "55577"), ("verified", None, "TWINTON", "TX", "55577", "0007")),
+        (("7 OAK RD", "TWINTON", "TX", "5557712"), ("corrected", "zip5", "TWINTON", "TX", "55577", "0007")),
+        (("7 OKA RD", "TWINTON", "TX", "55577"), ("corrected", "street", "TWINTON", "TX", "55577", "0007")),
+        (("8 OAK RD", "TWINTON", "TX", "55577"), ("town_only", None, "TWINTON", "TX", "55577", None)),
         (("1 MAIN ST", "ELDMORO", "GA", "01234-0001"), ("corrected", "city", "ELDMOOR", "GA", "01234", "0001")),
         (("1 MAIN ST", "ELDMOOR", "AL", "01234"), ("corrected", "state", "ELDMOOR", "GA", "01234", None)),
         (("1 MAIN ST", "ELDMOOR", "GA", "90000-0001"), ("corrected", "zip5", "ELDMOOR", "GA", "01234", None)),
@@ -149,3 +152,20 @@ def test_true_addresses_are_recovered_from_one_damaged_part(build, samples):
     bills = [bill(key, dict(zip(ADDRESS, ["1 MAIN ST", *damage(*truth)]))) for key, truth in enumerate(truths)]
     found = rows(_validate(build(raw_bills=bills, code_sets=code_sets)), "id", "city", "state", "zip5")
     assert sum(row[1:] == truth for row, truth in zip(found, truths, strict=True)) >= 0.97 * len(truths)
+
+
+def test_typos_are_corrected_at_any_length_and_streets_come_from_the_directory(build):
+    towns = {f"1000{number}": f"{'TOWN' * 2500}"[: length - 1] + "Z" for number, length in enumerate([100, 101, 10_000])}
+    known = [("5 ELM ST", town, "GA", zip5) for zip5, town in towns.items()]
+    known += [("5 Elm  Street", "Twinton", "tx", "20000-0005"), ("5 ELK ST", "TWINTON", "TX", "20000"), (None,) * 4]
+    given = [("5 ELM ST", f"{town[:50]}Q{town[51:]}", "GA", None) for town in towns.values()]
+    given += [("5 ELMM ST", "TWINTON", "TX", "20000"), ("5 ELX ST", "TWINTON", "TX", "20000")]
+    warehouse = build(
+        raw_bills=[bill(key, dict(zip(ADDRESS, address))) for key, address in enumerate(given)],
+        postal_addresses=[dict(zip(["addr1", "city", "state", "zip"], address)) for address in known * 2],
+    )
+    assert [row[1:] for row in rows(_validate(warehouse), "id", "status", "street", "city", "zip5")] == [
+        *(("corrected", "5 ELM ST", town, zip5) for zip5, town in towns.items()),
+        ("corrected", "5 ELM ST", "TWINTON", "20000"),
+        ("ambiguous", "5 ELX ST", "TWINTON", "20000"),
+    ]
