@@ -4,42 +4,100 @@ An ordinary snapshot has a few dozen waits and is searched inside one task. A cr
 given to a single task; its chains are followed by joins, with the same result.
 """
 
+from collections.abc import Iterator
+from functools import reduce
+from operator import or_
+
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from claimflow.locks.blocking import SESSION
-from claimflow.operators.joins import lookup, measure
+from claimflow.operators.joins import lookup, measure, tiled_join, with_match
 from claimflow.sources.schemas import FLAG, KEY, NUMBER, layout
 from claimflow.sources.scratch import stage, stage_counting
+from claimflow.sources.shipping import ship_package
+
+Graph = dict[int, list[int]]
 
 MOST_WAITS_PER_TASK = 10_000
 
 CHAIN = layout(snapshot_id=KEY, pid=KEY, root_pid=KEY, depth=NUMBER, upstream_sessions=KEY, deadlocked=FLAG)
 
 
+def _nearest_roots(blockers: Graph, waiters: Graph) -> dict[int, tuple[int, int]]:
+    """Depth and pid of each session's nearest root, by one search outward from all roots, the lowest first."""
+    queue = sorted(waiters.keys() - blockers.keys())
+    found = {root: (0, root) for root in queue}
+    for pid in queue:
+        for waiter in waiters.get(pid, ()):
+            if waiter not in found:
+                found[waiter] = found[pid][0] + 1, found[pid][1]
+                queue.append(waiter)
+    return found
+
+
+def _postorder(graph: Graph, start: int, seen: set[int]) -> Iterator[int]:
+    path = [(None, iter([start]))]
+    while path:
+        following = next((pid for pid in path[-1][1] if pid not in seen), None)
+        if following is not None:
+            seen.add(following)
+            path.append((following, iter(graph.get(following, ()))))
+        elif (finished := path.pop()[0]) is not None:
+            yield finished
+
+
+def _circles(blockers: Graph, waiters: Graph) -> Iterator[list[int]]:
+    """The groups of sessions that all wait for each other, by Kosaraju's method, each after those upstream of it."""
+    visited, grouped = set(), set()
+    for pid in reversed([pid for start in waiters for pid in _postorder(waiters, start, visited)]):
+        if pid not in grouped:
+            yield list(_postorder(blockers, pid, grouped))
+
+
+def _trace_snapshot(key: tuple, snapshot: pa.Table) -> pa.Table:
+    """Visit every wait a fixed number of times. The sessions upstream of a circle are a bit set."""
+    blockers, waiters = {}, {}
+    for pid, blocker in zip(snapshot["pid"].to_pylist(), snapshot["blocker"].to_pylist()):
+        blockers.setdefault(pid, []).append(blocker)
+        waiters.setdefault(blocker, []).append(pid)
+    roots, reach, chains = _nearest_roots(blockers, waiters), {}, []
+    for circle in _circles(blockers, waiters):
+        upstream = (reach.get(blocker, 0) for pid in circle for blocker in blockers.get(pid, ()))
+        reached = reduce(or_, upstream, ((1 << len(circle)) - 1) << len(reach))
+        reach |= dict.fromkeys(circle, reached)
+        for pid in filter(blockers.__contains__, circle):
+            depth, root = roots.get(pid, (None, None))
+            chains.append((key[0].as_py(), pid, root, depth, reached.bit_count() - 1, len(circle) > 1))
+    return pa.Table.from_pylist([dict(zip(CHAIN.names, chain)) for chain in chains], to_arrow_schema(CHAIN))
+
+
 def _trace_in_tasks(waits: DataFrame) -> DataFrame:
-    """A breadth-first search from every waiting session of each snapshot."""
-    schema = to_arrow_schema(CHAIN)
+    ship_package(waits.sparkSession)
+    return waits.groupBy("snapshot_id").applyInArrow(_trace_snapshot, CHAIN)
 
-    def search(blockers: dict[int, list[int]], pid: int) -> dict:
-        reached, frontier, steps, root = set(), {pid}, 0, {}
-        while frontier := {other for waiter in frontier for other in blockers.get(waiter, ())} - reached:
-            reached |= frontier
-            steps += 1
-            if not root and (unblocked := frontier.difference(blockers)):
-                root = {"root_pid": min(unblocked), "depth": steps}
-        return {"pid": pid, "upstream_sessions": len(reached - {pid}), "deadlocked": pid in reached, **root}
 
-    def trace(key: tuple, snapshot: pa.Table) -> pa.Table:
-        blockers = {}
-        for pid, blocker in zip(snapshot["pid"].to_pylist(), snapshot["blocker"].to_pylist()):
-            blockers.setdefault(pid, []).append(blocker)
-        chains = [{"snapshot_id": key[0].as_py(), **search(blockers, pid)} for pid in blockers]
-        return pa.Table.from_pylist(chains, schema)
+def _plain_chains(waits: DataFrame) -> DataFrame:
+    """``root_pid`` and ``depth`` of the sessions from which a single path leads to a root, by pointer jumping.
 
-    return waits.groupBy("snapshot_id").applyInArrow(trace, CHAIN)
+    There is one row per session throughout, and each pass doubles the length of the paths that are settled.
+    """
+    pointers = waits.groupBy(*SESSION).agg(F.expr("if(min(blocker) = max(blocker), min(blocker), NULL) AS target"))
+    pointers, settled = pointers.selectExpr("*", "1 AS depth", "false AS at_root"), 0
+    while True:
+        onward = pointers.selectExpr("snapshot_id", "pid AS target", "struct(target, depth, at_root) AS next")
+        jumped = lookup(pointers, onward, ["snapshot_id", "target"]).selectExpr(
+            *SESSION,
+            "if(next IS NULL, target, next.target) AS target",
+            "depth + coalesce(next.depth, 0) AS depth",
+            "target IS NOT NULL AND coalesce(next.at_root, true) AS at_root",
+        )
+        staged = stage_counting(jumped, {"settled": F.count_if("at_root")})
+        if staged.counts["settled"] == settled:
+            return staged.rows.where("at_root").selectExpr(*SESSION, "target AS root_pid", "depth")
+        pointers, settled = staged.rows, staged.counts["settled"]
 
 
 def _shortest_paths(waits: DataFrame) -> DataFrame:
@@ -55,7 +113,8 @@ def _shortest_paths(waits: DataFrame) -> DataFrame:
         stride = length if unfinished <= wait_count else 1
         longest = paths.where(F.col("steps") == length).selectExpr(*SESSION, "blocker AS via", "steps AS so_far")
         onward = paths.where(F.col("steps") <= stride).withColumnRenamed("pid", "via")
-        longer = longest.join(onward, ["snapshot_id", "via"]).selectExpr(*SESSION, "blocker", "so_far + steps AS steps")
+        extended = tiled_join(longest, onward, ["snapshot_id", "via"])
+        longer = extended.selectExpr(*SESSION, "blocker", "so_far + steps AS steps")
         length += stride
         merged = paths.unionByName(longer).groupBy(*SESSION, "blocker").agg(F.min("steps").alias("steps"))
         staged = stage_counting(merged, {"unfinished": F.count_if(F.col("steps") == length)})
@@ -63,7 +122,7 @@ def _shortest_paths(waits: DataFrame) -> DataFrame:
     return paths
 
 
-def _trace_by_joins(waits: DataFrame) -> DataFrame:
+def _trace_by_pairs(waits: DataFrame) -> DataFrame:
     blocked = waits.selectExpr("snapshot_id", "pid AS blocker", "true AS is_blocked").distinct()
     reached = lookup(_shortest_paths(waits), blocked, ["snapshot_id", "blocker"])
     traced = reached.groupBy(*SESSION).agg(
@@ -76,6 +135,16 @@ def _trace_by_joins(waits: DataFrame) -> DataFrame:
     )
 
 
+def _trace_by_joins(waits: DataFrame) -> DataFrame:
+    """Settle plain chains first. Only forks and circles, and the chains that they lead into, need pairs of sessions."""
+    plain = _plain_chains(waits)
+    tangled = waits.join(plain, SESSION, "left_anti")
+    entered = with_match(plain, tangled.selectExpr("snapshot_id", "blocker AS pid"), SESSION)
+    beyond = waits.join(with_match(plain, entered, ["snapshot_id", "root_pid"]), SESSION, "left_semi")
+    by_pairs = _trace_by_pairs(stage(tangled.unionByName(beyond))).join(plain, SESSION, "left_anti")
+    return plain.selectExpr("*", "bigint(depth) AS upstream_sessions", "false AS deadlocked").unionByName(by_pairs)
+
+
 def trace_chains(waits: DataFrame, most_waits_per_task: int = MOST_WAITS_PER_TASK) -> DataFrame:
     """Per waiting session, its nearest root and the ``depth`` of it, and the number of sessions upstream.
 

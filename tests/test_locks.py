@@ -49,3 +49,11 @@ def test_crowded_snapshots_get_the_same_answers_by_joins(spark):
     in_tasks = rows(chains.trace_chains(waits))
     assert in_tasks[0] == (1, 0, 70, 70, 70, False)
     assert rows(chains.trace_chains(waits, most_waits_per_task=10)) == in_tasks
+
+
+def test_a_long_chain_is_traced_without_pairs_of_sessions(spark, monkeypatch):
+    paired, trace = [], chains._trace_by_pairs
+    monkeypatch.setattr(chains, "_trace_by_pairs", lambda waits: paired.append(waits.count()) or trace(waits))
+    traced = chains.trace_chains(spark.range(20_000).selectExpr("1L AS snapshot_id", "id AS pid", "id + 1 AS blocker"))
+    assert traced.where("root_pid = 20000 AND depth = 20000 - pid AND upstream_sessions = depth").count() == 20_000
+    assert paired == [0]
