@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from claimflow.billing import accounts, contacts, history
+from claimflow.billing import accounts, consistency, contacts, history
 from claimflow.sources.text_files import listed_keys
 from claimflow.sources.warehouse import Warehouse
 
@@ -60,3 +60,9 @@ def account_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_billed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct accounts billed per carrier and month, from summaries that merge over time."""
     return accounts.run_account_estimates(Warehouse(spark, data_dir)).rows
+
+
+def cross_check_claims(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sends and alerts that belong to no claim or disagree with theirs, counted per claim and problem."""
+    table = Warehouse(spark, data_dir).table
+    return consistency.disagreements(table("billing"), table("alerts"), table("pre_billing"))

@@ -19,12 +19,12 @@ from claimflow.claims import cleaning, corrections, diagnoses, edits, lines, typ
 from claimflow.defaults import utc_now
 from claimflow.enrollment import profiles, rosters
 from claimflow.held_bills import queues, repair, worklist
-from claimflow.masking import export
+from claimflow.masking import delivery, export
 from claimflow.models import assignee, payment_days, rejection
 from claimflow.plans import daily_alerts, nightly_claims, outgoing_claims
 from claimflow.routing import faxes, resends, state_faxes
 from claimflow.session import build_session
-from claimflow.sources import databases, inbox
+from claimflow.sources import deliveries, inbox, jdbc
 from claimflow.sources.schemas import SCHEMAS
 from claimflow.sources.text_files import csv_files, read_lines
 from claimflow.sources.warehouse import Warehouse
@@ -75,6 +75,7 @@ JOBS = {
     "restore-alerts": Job(upkeep.run_restore),
     "migrate-alerts": Job(upkeep.run_migration),
     "export-masked-claims": Job(export.run_export),
+    "deliver-masked-export": Job(delivery.run_delivery),
     **{
         f"enroll-{kind}": Job(rosters.run_roster_load, f"rosters of {kind}", {"layout": layout})
         for kind, layout in rosters.LAYOUTS.items()
@@ -85,7 +86,8 @@ JOBS = {
     "predict-payment-days": Job(payment_days.run_payment_model),
     "suggest-assignees": Job(assignee.run_assignee_model),
     "file-in-inbox": Job(inbox.run_filing, "any kind"),
-    "import-table": Job(databases.run_import),
+    "merge-deliveries": Job(deliveries.run_merge),
+    "import-table": Job(jdbc.run_import),
     "stream-cleaning": Job(claim_streams.stream_cleaning, "JSON-lines claims"),
     "stream-edits": Job(claim_streams.stream_edits, "edits"),
     "stream-alert-feed": Job(alert_streams.stream_feed, "the alert feed"),
@@ -114,14 +116,17 @@ _OPTIONS = {
     "train_before": {"type": datetime.fromisoformat, "help": "learn from the time before this"},
     "interval": {"help": "keep polling this often, e.g. '5 minutes', instead of stopping when drained"},
     "folder": {"help": "the inbox folder, such as claims, alerts or resend"},
-    "url": {"help": "the database's JDBC URL"},
-    "database_table": {"help": "the table to read"},
-    "table": {"help": "the warehouse table to replace"},
+    "url": {"help": "the JDBC URL to read from"},
+    "remote_table": {"help": "the table to read"},
+    "table": {"help": "the warehouse table to write"},
+    "key": {"nargs": "+", "help": "the columns that identify a row"},
+    "deliveries": {"nargs": "+", "metavar": "PATH", "help": "Parquet files or folders, oldest first"},
+    "destination": {"help": "the folder to deliver to"},
     "split_by": {"help": "an indexed integer column"},
     "connections": {"type": int, "help": "how many ranges to read at once"},
     "patterns": {"nargs": "+", "help": "regular expressions for carrier names"},
     "carrier": {"help": "part of a carrier's name"},
-    "user": {"help": "the database user"},
+    "user": {"help": "the user who runs the sessions"},
     "state": {"help": "only sessions in this state"},
     "top": {"type": int, "help": "how many rows to list"},
     "batch_size": {"type": int, "help": "claims per batch"},

@@ -1,6 +1,8 @@
 """Jobs that write the next version of the claims table. All claims here are made up for the tests."""
 
 from datetime import date
+from decimal import Decimal
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -12,7 +14,9 @@ from claimflow.claims.diagnoses import run_descriptions, work_batches
 from claimflow.claims.edits import run_edits, run_key_copy
 from claimflow.claims.typed import run_typed_load
 from claimflow.plans.nightly_claims import run_nightly
-from tests.support import documents, exported_text, lines, rows, stopped_while_writing
+from claimflow.sources.deliveries import run_merge
+from claimflow.sources.schemas import SchemaError
+from tests.support import documents, exported_text, lines, rows, stopped_while_writing, write_table
 
 DAY = date(2022, 1, 21)
 
@@ -118,3 +122,35 @@ def test_a_stopped_night_starts_over_if_the_table_has_changed_meanwhile(sample_w
         run_nightly(warehouse, DAY)
     remaining = warehouse.publish("pre_billing", warehouse.table("pre_billing").where("status <> 'W'")).rows
     assert rows(run_nightly(warehouse, DAY).rows, "pm_sk") == rows(remaining, "pm_sk")
+
+
+def test_bare_numbers_keep_their_text(spark, build):
+    mixed = r'{"a": "x\": 2.50", "n": {"k":[1]}, "total_charges": 12345678.90, "b":1.50}'
+    contents = [mixed, '{"total_charges": 1e2}', '{"b": 01}']
+    warehouse = build(pre_billing=[{"pm_sk": key, "content": text} for key, text in enumerate(contents, 5000001)])
+    typed = rows(run_typed_load(warehouse).rows, "pm_sk", "has_document", "total_charges")
+    assert [row[1:] for row in typed] == [(True, Decimal("12345678.90")), (True, None), (False, None)]
+    run_key_copy(warehouse, lines(spark, {"keys.txt": ["5000001"]}), "b", "c")
+    expected = {"a": 'x": 2.50', "n": '{"k":[1]}', "total_charges": "12345678.90", "b": "1.50", "c": "1.50"}
+    assert documents(warehouse.table("pre_billing").where("pm_sk = 5000001")) == {5000001: expected}
+
+
+def test_deliveries_are_merged_once_and_reach_the_next_nightly_run(build, tmp_path):
+    dates = {"claim_type": "837P", "LX01_service_date": "20220101", "vx_date_of_loss": "20220101"}
+    warehouse = build(pre_billing=[{"pm_sk": key, "status": "B", "note": "old"} for key in (1, 2, 3)])
+    run_nightly(warehouse, DAY)
+    new = {"pm_sk": 4, "status": "PB", "content": dates}
+    first = [new, new, {"pm_sk": 1, "note": "first"}, {"pm_sk": 2}, {"pm_sk": 2, "note": "rival"}, {"note": "no key"}]
+    paths = [str(tmp_path / name) for name in ("1.parquet", "2.parquet")]
+    write_table(Path(paths[0]), "pre_billing", first)
+    write_table(Path(paths[1]), "pre_billing", [{"pm_sk": 1}])
+
+    with stopped_while_writing("pre_billing"):
+        run_merge(warehouse, "pre_billing", ["pm_sk"], paths)
+    assert run_merge(warehouse, "pre_billing", ["pm_sk"], paths).counts == {"inserted": 1, "updated": 1, "kept": 2}
+    assert run_merge(warehouse, "pre_billing", ["pm_sk"], paths[:1]).counts == {"inserted": 0, "updated": 0, "kept": 4}
+    assert rows(warehouse.table("pre_billing"), "pm_sk", "note") == [(1, None), (2, "old"), (3, "old"), (4, None)]
+    assert rows(warehouse.table("quarantine/pre_billing_deliveries"), "pm_sk") == [(2,), (2,), (None,)]
+    assert run_nightly(warehouse, date(2022, 1, 22)).counts["passed"] == 1
+    with pytest.raises(SchemaError):
+        run_merge(warehouse, "billing", ["bill_id"], paths)
