@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from claimflow.llm.arrays import matrix_of
 from claimflow.llm.frames import bounded_sample, map_slices, sample_about, whole_text, with_computed
-from claimflow.llm.pii_patterns import KINDS, Finding, harmless_value, is_valid, respell, standard_spans
+from claimflow.llm.pii_patterns import KINDS, Finding, harmless_value, is_valid, respell, standard_spans, stands_alone
 from claimflow.llm.spans import merge_spans, replace_spans
 from claimflow.llm.tagger import PADDING, Tagger, fit_tagger, symbols_of
 from claimflow.sources.scratch import stage
