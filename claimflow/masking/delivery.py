@@ -6,28 +6,27 @@ A delivery is made from the stored exports and not from the ledger, so a failed
 from datetime import date
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimflow.functions.dates import calendar_day
 from claimflow.masking.export import EXPORT, exported_claims
 from claimflow.operators.joins import broadcast_if_small
 from claimflow.sources.schemas import KEY, TEXT, layout
-from claimflow.sources.scratch import Result
+from claimflow.sources.scratch import Result, stage
 from claimflow.sources.text_files import json_lines, read_lines
 from claimflow.sources.versions import REPLACE, History
 from claimflow.sources.warehouse import Warehouse, read_parquet
 
-DELIVERED = layout(cohort=TEXT, line_no=KEY, line=TEXT)
+DELIVERED = layout(file_name=TEXT, line_no=KEY, line=TEXT, cohort=TEXT)
 
 
-def _read_back(spark: SparkSession, folder: str, cohort: str) -> DataFrame:
-    """The lines of a folder's files, numbered through in the order of the files' names."""
-    lines = read_lines(spark, folder)
-    before = F.sum("count").over(Window.orderBy("file_name")) - F.col("count")
-    offsets = lines.groupBy("file_name").count().select("file_name", before.alias("before"))
-    numbered = lines.join(broadcast_if_small(offsets), "file_name")
-    return numbered.select(F.lit(cohort), F.col("before") + F.col("line_no"), "line")
+def _numbered_through(lines: DataFrame) -> DataFrame:
+    """Let line numbers run on from file to file within each cohort, in the order of the files' names."""
+    before = F.sum("count").over(Window.partitionBy("cohort").orderBy("file_name")) - F.col("count")
+    offsets = stage(lines.groupBy("cohort", "file_name").count()).select("file_name", before.alias("before"))
+    shifted = lines.join(broadcast_if_small(offsets), "file_name")
+    return shifted.selectExpr("cohort", "before + line_no AS line_no", "line")
 
 
 def run_delivery(warehouse: Warehouse, run_date: date, destination: str) -> Result:
@@ -45,5 +44,5 @@ def run_delivery(warehouse: Warehouse, run_date: date, destination: str) -> Resu
         ordered = claims.where(F.col("cohort") == cohort).orderBy("created_at", "pm_sk")
         target = History(spark, f"{destination}/{quote(cohort, safe='')}_{run_date}")
         version = target.add(REPLACE, json_lines(ordered), run=f"{count}_claims")
-        delivered = delivered.union(_read_back(spark, version.path, cohort))
-    return Result(delivered, counts)
+        delivered = delivered.union(read_lines(spark, version.path).withColumn("cohort", F.lit(cohort)))
+    return Result(_numbered_through(delivered), counts)

@@ -19,7 +19,8 @@ def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType |
     if schema is None:
         return spark.read.parquet(*paths)
     if not paths:
-        return spark.range(0).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema))
+        nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+        return spark.range(0).select(*nulls).limit(0)
     return spark.read.schema(schema).parquet(*paths)
 
 

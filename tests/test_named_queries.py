@@ -3,6 +3,7 @@
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from claimflow.catalog import has_sql, load_sql, named_queries
 from tests.rough_tables import write_rough_tables
@@ -15,10 +16,29 @@ CASES = [(tables, name) for tables in ("sample", "rough", "empty") for name in Q
 UNSCALABLE = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "SinglePartition"]
 
 
+def _assert_scalable(rows) -> None:
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert not [operator for operator in UNSCALABLE if operator in plan]
+
+
 def _run(session, folder, name):
     result = QUERIES[name](session, str(folder))
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    return result.columns, result.collect(), plan
+    _assert_scalable(result)
+    return result.columns, result.collect()
+
+
+@pytest.fixture(scope="module", autouse=True)
+def checked_writes():
+    """A job's result may be a mere scan of what it stored, so the plan of every table it writes is checked too."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, path):
+        _assert_scalable(writer._df)
+        write(writer, path)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", check_and_write)
+        yield
 
 
 @pytest.fixture(scope="module")
@@ -47,8 +67,7 @@ def results(request, spark, folders):
 
 @pytest.mark.parametrize(("tables", "name"), CASES)
 def test_query_agrees_with_its_sql(results, folders, tables, name):
-    columns, actual, plan = results[tables, name].result()
-    assert not [operator for operator in UNSCALABLE if operator in plan]
+    columns, actual = results[tables, name].result()
     assert bool(actual) == (tables != "empty")
     if has_sql(name):
         expected_columns, expected = run_sql(folders[tables], load_sql(name))
