@@ -155,7 +155,7 @@ def test_true_addresses_are_recovered_from_one_damaged_part(build, samples):
 
 
 def test_typos_are_corrected_at_any_length_and_streets_come_from_the_directory(build):
-    towns = {f"1000{number}": f"{'TOWN' * 2500}"[: length - 1] + "Z" for number, length in enumerate([100, 101, 10_000])}
+    towns = {f"1000{n}": ("TOWN" * 2500)[: length - 1] + "Z" for n, length in enumerate([100, 101, 10_000])}
     known = [("5 ELM ST", town, "GA", zip5) for zip5, town in towns.items()]
     known += [("5 Elm  Street", "Twinton", "tx", "20000-0005"), ("5 ELK ST", "TWINTON", "TX", "20000"), (None,) * 4]
     given = [("5 ELM ST", f"{town[:50]}Q{town[51:]}", "GA", None) for town in towns.values()]

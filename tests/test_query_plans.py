@@ -99,4 +99,5 @@ def test_an_overfull_filter_changes_no_result(spark, sample_warehouse):
     claims = sample_warehouse.table("pre_billing").select("pm_sk", "content")
     keys = claims.where("pm_sk % 3 = 0").selectExpr("pm_sk", "1 AS mark")
     with settings(spark, NO_BROADCASTS | {FILTER_WORDS_SETTING: "2"}):
-        assert bag(attach(claims, measure(keys), ["pm_sk"]).collect()) == bag(claims.join(keys, "pm_sk", "left").collect())
+        attached = attach(claims, measure(keys), ["pm_sk"]).collect()
+    assert bag(attached) == bag(claims.join(keys, "pm_sk", "left").collect())
