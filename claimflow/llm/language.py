@@ -152,5 +152,9 @@ def identify(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.3) -> DataFrame:
-    """The rows of ``identify`` that are in a learned language, with at least ``min_score``."""
-    return identify(docs, filters).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
+    """The rows of ``identify`` that are in a learned language, with at least ``min_score``.
+
+    If no language was learned, nothing speaks against any text that has a letter, and all those stay.
+    """
+    is_known = (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
+    return identify(docs, filters).where(is_known if filters.languages else F.col("text").rlike(r"\pL"))

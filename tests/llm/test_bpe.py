@@ -2,6 +2,7 @@
 
 import hashlib
 import struct
+from itertools import pairwise
 from random import Random
 
 import pytest
@@ -31,7 +32,7 @@ def test_the_tree_picks_the_leftmost_pair_of_lowest_rank():
         ranks = [{b: rank for rank, (a, b) in enumerate(pairs) if a == token} for token in range(5)]
         ids = random.choices(range(3), k=random.randrange(30))
         expected = list(ids)
-        while found := [(pairs.index(pair), at) for at, pair in enumerate(zip(expected, expected[1:])) if pair in pairs]:
+        while found := [(pairs.index(pair), at) for at, pair in enumerate(pairwise(expected)) if pair in pairs]:
             rank, at = min(found)
             expected[at : at + 2] = [merged_ids[rank]]
         assert bpe.merge_pairs(ids, ranks, merged_ids) == expected

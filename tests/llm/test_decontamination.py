@@ -34,7 +34,8 @@ def test_matches_are_cut_by_length_or_coverage_and_mostly_copied_documents_go(sp
     item = "one two three four five six seven eight nine ten eleven twelve"
     benchmark = frame(spark, ITEMS, [(10, item), (9, item), (9, item), (None, "Café noir"), (3, None), (4, "?!")])
     filler = "é " * 300_000
-    texts = [f"{filler}(Two, THREE{item[13:-7]}) rest", item[4:-14], f"{item} ok", "a b CAFé-noir c CAFÉ noir", *ODD_TEXTS]
+    texts = [f"{filler}(Two, THREE{item[13:-7]}) rest", item[4:-14], f"{item} ok", "a b CAFé-noir c CAFÉ noir"]
+    texts += ODD_TEXTS
     kept = rows(decontaminate(documents(spark, texts), benchmark), "doc_id", "text", "n_hit", "item_ids")
     assert kept[:3] == [(0, f"{filler}() rest", 10, ["10", "9"]), (1, texts[1], 0, []), (3, "a b  c CAFÉ noir", 2, [])]
     assert [row[1] for row in kept[3:]] == ODD_TEXTS
@@ -52,7 +53,8 @@ def test_a_benchmark_too_large_for_one_automaton_gives_the_same_result(spark):
 
 def test_unruly_and_empty_tables(spark):
     docs, benchmark = unruly_documents(spark, "a b c", "spans", "n_hit", "item_ids"), frame(spark, ITEMS, [(1, "b")])
-    assert rows(decontaminate(docs, benchmark), "text", "row") == [("", "mine"), *[("a  c", "mine")] * 4, (None, "mine")]
+    found = rows(decontaminate(docs, benchmark), "text", "row")
+    assert found == [("", "mine"), *[("a  c", "mine")] * 4, (None, "mine")]
     assert rows(decontaminate(docs, benchmark.limit(0)), "text") == rows(docs, "text")
     assert rows(decontaminate(docs.limit(0), benchmark)) == []
 

@@ -42,8 +42,11 @@ def test_hits_that_a_crowded_filter_gives_by_chance_are_taken_off():
 def test_ties_unruly_and_empty_tables(spark):
     twins = train_filters(frame(spark, "lang string, text string", [("b", "same text"), ("a", "same text")]))
     docs = unruly_documents(spark, "same", "lang", "score")
-    assert rows(identify(docs, twins), "lang_pred", "score", "lang") == [("a", 1, "mine")] * 4 + [("und", 0, "mine")] * 2
-    assert rows(identify(docs, train_filters(docs.limit(0))), "lang_pred") == [("und",)] * 6
+    found = rows(identify(docs, twins), "lang_pred", "score", "lang")
+    assert found == [("a", 1, "mine")] * 4 + [("und", 0, "mine")] * 2
+    untaught = train_filters(docs.limit(0))
+    assert rows(identify(docs, untaught), "lang_pred") == [("und",)] * 6
+    assert rows(keep_identified(docs, untaught), "text") == [("same",)] * 4
     assert rows(identify(docs.limit(0), twins)) == []
 
 

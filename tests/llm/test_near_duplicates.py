@@ -56,7 +56,12 @@ def test_loose_crowds_chains_and_borderline_pairs_lose_no_link_when_cut_into_sli
 
 def test_a_large_close_group_is_not_compared_with_itself(spark, monkeypatch):
     seats, link = [], near_duplicates._links
-    monkeypatch.setattr(near_duplicates, "_links", lambda seated, *rest: seats.append(seated.count()) or link(seated, *rest))
+
+    def counting_link(seated, *rest):
+        seats.append(seated.count())
+        return link(seated, *rest)
+
+    monkeypatch.setattr(near_duplicates, "_links", counting_link)
     random = Random(2)
     base = prose(random, 200)
     docs = documents(spark, [" ".join(edited(random, base, 1)) for _ in range(3000)])
@@ -68,7 +73,8 @@ def test_unruly_and_empty_tables(spark):
     docs = unruly_documents(spark, "some text", "component_id", "root")
     assert rows(group_near_duplicates(docs)) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
     kept = drop_near_duplicates(docs)
-    assert kept.dtypes == docs.dtypes and rows(kept, "doc_id", "component_id") == [(1, "mine"), (3, "mine"), (None, "mine")]
+    assert kept.dtypes == docs.dtypes
+    assert rows(kept, "doc_id", "component_id") == [(1, "mine"), (3, "mine"), (None, "mine")]
     assert rows(group_near_duplicates(docs.limit(0))) == []
 
 

@@ -1,6 +1,7 @@
 """Nearest neighbors against brute force."""
 
 import math
+from itertools import product
 
 import numpy as np
 import pytest
@@ -28,7 +29,7 @@ def test_the_query_has_exact_scores_and_a_high_recall(spark, samples):
     records = sorted(read_records(samples / "sf0.1", "embeddings"), key=lambda record: record["vec_id"])
     vectors = np.array([record["embedding"] for record in records])
     found, hits = rows(queries.nearest_neighbors(spark, str(samples / "sf0.1"))), 0
-    assert [row[:2] for row in found] == [(query, rank) for query in range(0, len(vectors), 100) for rank in range(1, 11)]
+    assert [row[:2] for row in found] == list(product(range(0, len(vectors), 100), range(1, 11)))
     assert found == sorted(found, key=lambda row: (row[0], row[3], row[2]))
     for query, _, neighbor, score in found:
         distances = np.linalg.norm(vectors - vectors[query], axis=1)

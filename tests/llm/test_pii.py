@@ -44,12 +44,16 @@ def made_up(kind: str, random: Random) -> str:
 @pytest.fixture(scope="module")
 def tagger(spark):
     random = Random(0)
-    texts = [f"{' '.join(prose(random, 30))}. Or {made_up(kind, random)} {' '.join(prose(random, 9))}" for kind in KINDS * 100]
+    texts = [
+        f"{' '.join(prose(random, 30))}. Or {made_up(kind, random)} {' '.join(prose(random, 9))}"
+        for kind in KINDS * 100
+    ]
     return pii.train_tagger(pii.weak_labels(documents(spark, [*texts, *ODD_TEXTS])))
 
 
 def test_checks_on_values():
-    assert is_valid("card", "4111 1111 1111 1111") and is_valid("ip", "0255.0.10.255") and is_valid("phone", "+1 234 5678")
+    assert is_valid("card", "4111 1111 1111 1111") and is_valid("ip", "0255.0.10.255")
+    assert is_valid("phone", "+1 234 5678")
     assert not is_valid("card", "4111 1111 1111 1112") and not is_valid("card", "4222222222222")
     assert not is_valid("ip", "1.2.3.256") and not is_valid("ip", "1.2.3." + "1" * 5000)
     assert not is_valid("phone", "+1 234 567") and not is_valid("phone", "+1234567890123456")
@@ -64,8 +68,10 @@ def test_the_patterns_match_as_the_plain_ones_do_but_in_linear_time():
 
 def test_the_gradient_is_that_of_the_loss():
     random = np.random.default_rng(0)
-    weights = {name: value + random.normal(0, 0.2, value.shape) for name, value in Tagger.untrained(3, 4, 3).weights.items()}
-    symbols, labels = random.integers(SYMBOLS, size=(9, 5)) * (random.random((9, 5)) < 0.9), random.integers(3, size=(9, 5))
+    initial = Tagger.untrained(3, 4, 3).weights
+    weights = {name: value + random.normal(0, 0.2, value.shape) for name, value in initial.items()}
+    symbols = random.integers(SYMBOLS, size=(9, 5)) * (random.random((9, 5)) < 0.9)
+    labels = random.integers(3, size=(9, 5))
     loss, gradients = Tagger(weights).loss_and_gradients(symbols, labels)
     for name, values in weights.items():
         direction = random.normal(size=values.shape)
@@ -79,8 +85,8 @@ def test_viterbi_finds_the_best_of_all_paths():
 
     def best(stretch: np.ndarray) -> tuple:
         emitted = np.pad(stretch, [(0, 0), (1, 0)])
-        paths = product(range(3), repeat=len(stretch))
-        return max(paths, key=lambda path: emitted[range(len(path)), path].sum() + transitions[(0, *path), (*path, 0)].sum())
+        paths, steps = product(range(3), repeat=len(stretch)), range(len(stretch))
+        return max(paths, key=lambda path: emitted[steps, path].sum() + transitions[(0, *path), (*path, 0)].sum())
 
     expected = [label for stretch in np.split(scores, starts[1:]) for label in best(stretch)]
     assert best_paths(scores, starts, transitions).tolist() == expected

@@ -28,7 +28,8 @@ def test_the_gradient_is_that_of_the_loss():
 def test_five_grades_are_learned_in_order(spark):
     random = Random(1)
     vocabulary, grades = prose(random, 300), [1 + number % 5 for number in range(600)]
-    texts = [" ".join(random.choices(vocabulary, k=40) + ["superb"] * 2 * mark + ["awful"] * (10 - 2 * mark)) for mark in grades]
+    verdicts = [["superb"] * 2 * mark + ["awful"] * (10 - 2 * mark) for mark in grades]
+    texts = [" ".join(random.choices(vocabulary, k=40) + verdict) for verdict in verdicts]
     docs = documents(spark, [*texts, *ODD_TEXTS, f"{texts[4]} " * 4000])
     ratings = frame(spark, RATINGS, [*enumerate(grades[:500]), (0, 1), (None, 1), (1, None), (9999, 1)])
     model = train_grader(docs, ratings, sample_rows=400)
