@@ -4,6 +4,9 @@
 
 Each stage takes what the one before it kept. With an output folder, a run that stopped resumes after its
 last finished stage.
+
+All stages read whole texts of any length and turn an empty table into an empty one. Further columns pass
+through as they are, null or not and whatever their names, except that the last stage sets its own two.
 """
 
 import argparse
@@ -28,27 +31,43 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are in none of the languages that the corpus's own ``lang`` labels describe."""
+    """Drop documents that are in none of the languages that the corpus's own ``lang`` labels describe.
+
+    Null, empty and letterless texts go too. A row without a label is judged like any other, a tie between
+    languages is no reason to go, and repeated rows share one fate. Without any labels, all texts with a letter stay.
+    """
     return keeping_columns(docs, lambda rows: language.keep_identified(rows, language.train_filters(docs)))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of documents that share 80% of their 5-word shingles, keep the one with the least id."""
+    """Of each group of documents that share 80% of their 5-word shingles, keep the one with the least id.
+
+    Of rows that share an id, one with the greatest text stays. Rows without an id or without words all stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of the benchmark, and drop documents that consist mostly of them."""
+    """Cut out passages of the benchmark, and drop documents that consist mostly of them.
+
+    Null and empty texts stay as they are, and repeated rows are each cut alike.
+    """
     return keeping_columns(docs, lambda rows: _recounted(decontaminate(rows, read_table(spark, sf_dir, "benchmark"))))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace e-mail and IP addresses and card and phone numbers by the name of their kind."""
+    """Replace e-mail and IP addresses and card and phone numbers by the name of their kind.
+
+    Null and empty texts stay as they are, and repeated rows are each redacted alike.
+    """
     return keeping_columns(docs, lambda rows: _recounted(pii.redact(rows, pii.train_tagger(pii.weak_labels(docs)))))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's ``token_ids`` and ``n_tokens`` under the byte-level BPE vocabulary."""
+    """Add each document's ``token_ids`` and ``n_tokens`` under the byte-level BPE vocabulary.
+
+    Null and empty texts have no ids, and repeated rows stay.
+    """
     return bpe.encode(docs, bpe.BytePairCodec.load(tokenizer_path("byte_bpe_50k.json")))
 
 
