@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from claimflow.llm.arrays import bounds_of, ranges, starts_run, window_minimizers
 from claimflow.llm.frames import attach_by_id, identified_texts, map_slices, one_per_id
-from claimflow.llm.spans import SPANS, replace_spans, total_length
+from claimflow.llm.spans import SPANS, cut_spans
 from claimflow.llm.words import NOT_SPACE, fixed_randoms, hash_ranges
 from claimflow.operators.joins import measure
 
@@ -102,6 +102,4 @@ def remove_repeated_chunks(docs: DataFrame, window_bytes: int = 64, min_chars: i
     name of an added one.
     """
     docs = one_per_id(docs)
-    marked = attach_by_id(docs, measure(_repeated_spans(identified_texts(docs), window_bytes, min_chars)))
-    marked = marked.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
-    return replace_spans(marked, F.col("spans")).withColumn("n_removed", total_length(F.col("spans")))
+    return cut_spans(attach_by_id(docs, measure(_repeated_spans(identified_texts(docs), window_bytes, min_chars))))

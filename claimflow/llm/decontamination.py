@@ -6,18 +6,21 @@ they lie. Words are runs of ASCII letters, digits and non-ASCII characters, with
 
 import math
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.llm.frames import text_bytes, with_computed
-from claimflow.llm.spans import SPANS, as_pairs, merge_spans, replace_spans, total_length, with_character_spans
+from claimflow.llm.spans import SPANS, as_pairs, locate_words, merge_spans, replaced, with_new_text
 from claimflow.llm.suffix_automaton import SuffixAutomaton
 from claimflow.llm.words import ALPHANUMERIC
 from claimflow.sources.scratch import checkpoint
 
 WORD = "[0-9A-Za-z\x80-\U0010ffff]+"
+_OVERLAP = f"n_words long, word_spans {SPANS}, n_hit long, item_ids array<string>"
 _NORMALIZED = bytes(byte if ALPHANUMERIC[byte] else ord(" ") for byte in range(256)).lower()
 
 
@@ -47,20 +50,42 @@ def _automaton(items: DataFrame, limits: Limits) -> SuffixAutomaton:
     return SuffixAutomaton((item_id, words, limits.window(len(words))) for item_id, words in parsed)
 
 
-def _scan(docs: DataFrame, automaton: SuffixAutomaton) -> DataFrame:
-    """Add one automaton's findings to ``word_spans`` and ``item_ids``."""
-    shared = docs.sparkSession.sparkContext.broadcast(automaton)
+def _scan(automaton: Broadcast, texts: pa.Array, earlier_spans: pa.Array, earlier_items: pa.Array) -> list:
+    """Add one automaton's findings to those of the passes before."""
+    rows = []
+    for text, spans, items in zip(texts.to_pylist(), earlier_spans.to_pylist(), earlier_items.to_pylist()):
+        words = _words(text)
+        found, names = automaton.value.find(words)
+        hits = merge_spans(found + as_pairs(spans))
+        rows.append((len(words), hits, sum(end - start for start, end in hits), sorted({*names, *items} - {None})))
+    return list(zip(*rows))
 
-    def scan(texts: pa.Array, earlier_spans: pa.Array, earlier_items: pa.Array) -> list:
-        rows = []
-        for text, spans, items in zip(texts.to_pylist(), earlier_spans.to_pylist(), earlier_items.to_pylist()):
-            words = _words(text)
-            found, names = shared.value.find(words)
-            rows.append((len(words), merge_spans(found + as_pairs(spans)), sorted({*names, *items} - {None})))
-        return list(zip(*rows))
 
-    schema = f"n_words long, word_spans {SPANS}, item_ids array<string>"
-    return with_computed(docs, schema, scan, text_bytes(), F.col("word_spans"), F.col("item_ids"))
+def _scan_and_cut(automaton: Broadcast, column: pa.Array, *earlier: pa.Array) -> list:
+    overlap, texts = _scan(automaton, column, *earlier), column.cast(pa.string()).to_pylist()
+    spans = [locate_words(text, hits, WORD) for text, hits in zip(texts, overlap[1])]
+    return [*overlap, spans, list(map(replaced, texts, spans))]
+
+
+def _scan_inputs() -> list[Column]:
+    return [text_bytes(), F.col("word_spans"), F.col("item_ids")]
+
+
+def _up_to_last_pass(docs: DataFrame, benchmark: DataFrame, limits: Limits) -> tuple[DataFrame, Broadcast]:
+    """The documents with the findings of all passes but the last, and the automaton for that one."""
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), text_bytes()).distinct()
+    size = items.agg(F.sum(F.length("text") + 1)).first()[0] or 1
+    passes = math.ceil(size / limits.automaton_bytes)
+
+    def automaton(number: int) -> Broadcast:
+        share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
+        return docs.sparkSession.sparkContext.broadcast(_automaton(share, limits))
+
+    docs = docs.drop("word_spans", "item_ids")
+    docs = docs.withColumns({"word_spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")})
+    for number in range(1, passes):
+        docs = checkpoint(with_computed(docs, _OVERLAP, partial(_scan, automaton(number)), *_scan_inputs()))
+    return docs, automaton(0)
 
 
 def find_overlap(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits()) -> DataFrame:
@@ -73,15 +98,8 @@ def find_overlap(docs: DataFrame, benchmark: DataFrame, limits: Limits = Limits(
     length, so repeated rows stay. An empty benchmark matches nothing and an empty table stays empty.
     Other columns pass through unless they have the name of an added one.
     """
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), text_bytes()).distinct()
-    size = items.agg(F.sum(F.length("text") + 1)).first()[0] or 1
-    passes = math.ceil(size / limits.automaton_bytes)
-    docs = docs.drop("word_spans", "item_ids", "n_hit")
-    docs = docs.withColumns({"word_spans": F.array().cast(SPANS), "item_ids": F.array().cast("array<string>")})
-    for number in range(passes):
-        share = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
-        docs = _scan(checkpoint(docs) if number else docs, _automaton(share, limits))
-    return docs.withColumn("n_hit", total_length(F.col("word_spans")))
+    docs, automaton = _up_to_last_pass(docs, benchmark, limits)
+    return with_computed(docs, _OVERLAP, partial(_scan, automaton), *_scan_inputs())
 
 
 def decontaminate(
@@ -92,5 +110,6 @@ def decontaminate(
     A document goes altogether if more than ``max_hit_share`` of its words are hit. Documents without a
     match, null texts among them, stay as they are.
     """
-    kept = find_overlap(docs, benchmark, limits).where(F.col("n_hit") <= max_hit_share * F.col("n_words"))
-    return replace_spans(with_character_spans(kept, F.col("word_spans"), WORD), F.col("spans"))
+    docs, automaton = _up_to_last_pass(docs, benchmark, limits)
+    cut = with_new_text(docs, f"{_OVERLAP}, spans {SPANS}", partial(_scan_and_cut, automaton), *_scan_inputs())
+    return cut.where(F.col("n_hit") <= max_hit_share * F.col("n_words"))

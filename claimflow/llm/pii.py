@@ -6,6 +6,7 @@ every text, adds others, such as ``name [at] host.org`` or a phone number withou
 
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import partial
 from itertools import accumulate, chain
 from random import Random
 
@@ -17,12 +18,14 @@ from pyspark.sql import functions as F
 from claimflow.llm.arrays import matrix_of
 from claimflow.llm.frames import bounded_sample, map_slices, sample_about, whole_text, with_computed
 from claimflow.llm.pii_patterns import KINDS, Finding, harmless_value, is_valid, respell, standard_spans, stands_alone
-from claimflow.llm.spans import merge_spans, replace_spans
+from claimflow.llm.spans import merge_spans, replaced, with_new_text
 from claimflow.llm.tagger import PADDING, Tagger, fit_tagger, symbols_of
 from claimflow.sources.scratch import stage
 
 FINDINGS = "array<struct<kind: string, start: int, end: int>>"
 EXCERPT_CHARS = 72
+
+_FOUND = f"base_spans {FINDINGS}, spans {FINDINGS}"
 _AFTER_VALUE = [" ", " ", ", ", ". ", "\n"]
 
 
@@ -110,6 +113,19 @@ def _reconciled(text: str, standard: list[Finding], tagged: list[tuple[int, int,
     return sorted(standard + added, key=lambda finding: (KINDS.index(finding[0]), finding[1]))
 
 
+def _find(tagger: Tagger | None, column: pa.Array) -> list:
+    texts = column.to_pylist()
+    standard = [standard_spans(text) for text in texts]
+    tagged = tagger.tag(texts) if tagger else [[]] * len(texts)
+    return [standard, list(map(_reconciled, texts, standard, tagged))]
+
+
+def _find_and_replace(tagger: Tagger | None, column: pa.Array) -> list:
+    standard, found = _find(tagger, column)
+    marks = ([(start, end, f"[{kind.upper()}]") for kind, start, end in own] for own in found)
+    return [standard, found, list(map(replaced, column.to_pylist(), marks))]
+
+
 def find_personal_data(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
     """Add ``base_spans``, which the patterns find in the whole ``text``, and ``spans``, which adds the tagger's.
 
@@ -117,18 +133,9 @@ def find_personal_data(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
     empty text has none. Every row is read on its own, at any length, so repeated rows stay and an empty
     table stays empty. Other columns pass through unless they have the name of an added one.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tagger)
-
-    def find(column: pa.Array) -> list:
-        texts = column.to_pylist()
-        standard = [standard_spans(text) for text in texts]
-        tagged = shared.value.tag(texts) if shared.value else [[]] * len(texts)
-        return [standard, list(map(_reconciled, texts, standard, tagged))]
-
-    return with_computed(docs, f"base_spans {FINDINGS}, spans {FINDINGS}", find, whole_text())
+    return with_computed(docs, _FOUND, partial(_find, tagger), whole_text())
 
 
 def redact(docs: DataFrame, tagger: Tagger | None) -> DataFrame:
     """``find_personal_data``, with each span in ``text`` replaced by its kind, as in ``[EMAIL]``."""
-    marks = "transform(spans, span -> struct(span.start, span.end, '[' || upper(span.kind) || ']' AS replacement))"
-    return replace_spans(find_personal_data(docs, tagger), F.sort_array(F.expr(marks)))
+    return with_new_text(docs, _FOUND, partial(_find_and_replace, tagger), whole_text())

@@ -1,13 +1,13 @@
 """Stretches of a text: joining those that overlap, and taking them out."""
 
 import re
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from claimflow.llm.frames import unused_name, whole_text, with_computed
+from claimflow.llm.frames import Kernel, unused_name, whole_text, with_computed
 
 SPANS = "array<struct<start: int, end: int>>"
 Span = tuple[int, int]
@@ -34,40 +34,44 @@ def total_length(spans: Column) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span["end"] - span["start"])
 
 
-def _text_if_any(spans: Column) -> Column:
-    """The text of rows that have spans. Other texts need not travel to Python."""
-    return F.when(F.size(spans) > 0, whole_text()).alias("text")
+def locate_words(text: str, word_spans: list[Span], word_pattern: str) -> list[Span]:
+    """Stretches that are given by word numbers, merged and turned into offsets in the text."""
+    words = list(re.finditer(word_pattern, text)) if word_spans else []
+    return [(words[start].start(), words[end - 1].end()) for start, end in merge_spans(word_spans)]
 
 
-def with_character_spans(docs: DataFrame, word_spans: Column, word_pattern: str) -> DataFrame:
-    """Add ``spans``: stretches that are given by word numbers, merged and turned into offsets in the text."""
-
-    def locate(texts: pa.Array, spans: pa.Array) -> list:
-        rows = zip(texts.to_pylist(), spans.to_pylist())
-        return [[_located(text, as_pairs(own), word_pattern) for text, own in rows]]
-
-    return with_computed(docs, f"spans {SPANS}", locate, _text_if_any(word_spans), word_spans)
+def replaced(text: str, spans: Sequence[tuple]) -> str | None:
+    """The text without some (start, end) spans, or with their third item in their place. None if there are none."""
+    pieces, position = [], 0
+    for start, end, *replacement in sorted(spans):
+        pieces += [text[position:start], *replacement]
+        position = max(position, end)
+    return "".join(pieces) + text[position:] if spans else None
 
 
-def _located(text: str | None, word_spans: list[Span], word_pattern: str) -> list[Span]:
-    words = [match.span() for match in re.finditer(word_pattern, text or "")]
-    return [(words[start][0], words[end - 1][1]) for start, end in merge_spans(word_spans)]
+def with_new_text(docs: DataFrame, schema: str, kernel: Kernel, *inputs: Column) -> DataFrame:
+    """``with_computed`` for a kernel that has one more output: the new ``text``, or null to leave it.
 
+    Finding and rewriting in one kernel matters because each kernel in a chain takes a Python process per task.
+    """
+    name = unused_name()
+    rewritten = with_computed(docs, f"{schema}, {name} string", kernel, *inputs)
+    return rewritten.withColumn("text", F.coalesce(name, "text")).drop(name)
 
-def _replaced(text: str, spans: list[Mapping]) -> str:
-    pieces, position = [], 0
-    for span in spans:
-        pieces += text[position : span["start"]], span.get("replacement", "")
-        position = max(position, span["end"])
-    return "".join(pieces) + text[position:]
 
+def cut_spans(docs: DataFrame, word_pattern: str | None = None) -> DataFrame:
+    """Take each row's ``spans``, which may be null, out of its ``text``, and count their characters as ``n_removed``.
 
-def replace_spans(docs: DataFrame, spans: Column) -> DataFrame:
-    """Take spans, ordered by start, out of ``text``. Where they have a ``replacement``, it takes their place."""
+    With a pattern, the spans are given by word numbers and come back as offsets.
+    """
 
-    def rewrite(texts: pa.Array, all_spans: pa.Array) -> list:
-        return [[text and _replaced(text, own) for text, own in zip(texts.to_pylist(), all_spans.to_pylist())]]
+    def cut(column: pa.Array, given: pa.Array) -> list:
+        texts, spans = column.to_pylist(), list(map(as_pairs, given.to_pylist()))
+        if word_pattern:
+            spans = [locate_words(text, own, word_pattern) for text, own in zip(texts, spans)]
+        return [spans, list(map(replaced, texts, spans))]
 
-    name = unused_name()
-    rewritten = with_computed(docs, f"{name} string", rewrite, _text_if_any(spans), spans)
-    return rewritten.withColumn("text", F.coalesce(name, "text")).drop(name)
+    # Texts without spans need not travel to Python.
+    affected = F.when(F.size("spans") > 0, whole_text()).alias("text")
+    shortened = with_new_text(docs, f"spans {SPANS}", cut, affected, F.col("spans"))
+    return shortened.withColumn("n_removed", total_length(F.col("spans")))

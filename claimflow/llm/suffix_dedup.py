@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from claimflow.llm.arrays import binary_rows, bounds_of, matrix_of, owners_of, starts_run, window_minimizers
 from claimflow.llm.frames import attach_by_id, identified_texts, map_slices, one_per_id
-from claimflow.llm.spans import replace_spans, total_length, with_character_spans
+from claimflow.llm.spans import cut_spans
 from claimflow.llm.words import Words, fixed_randoms, gram_hashes, mix
 from claimflow.operators.joins import measure, restrict
 from claimflow.sources.scratch import stage
@@ -175,6 +175,4 @@ def remove_repeated_passages(docs: DataFrame, passages: Passages = Passages()) -
     name of an added one.
     """
     docs = one_per_id(docs)
-    marked = attach_by_id(docs, measure(_repeated_words(identified_texts(docs), passages)))
-    located = with_character_spans(marked, F.col("spans"), WORD)
-    return replace_spans(located, F.col("spans")).withColumn("n_removed", total_length(F.col("spans")))
+    return cut_spans(attach_by_id(docs, measure(_repeated_words(identified_texts(docs), passages))), WORD)
