@@ -128,7 +128,7 @@ class BytePairCodec:
 
     @cached_property
     def _cache(self) -> PieceCache:
-        return PieceCache(self._encode_piece)
+        return PieceCache(self._encode_piece, capacity=340_000)
 
     @cached_property
     def _special(self) -> regex.Pattern:

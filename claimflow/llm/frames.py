@@ -1,6 +1,8 @@
 """The Spark side that the operators share: array code over slices of rows, samples, and joins by document id."""
 
+import gc
 from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 from uuid import uuid4
 
 import pyarrow as pa
@@ -42,7 +44,16 @@ def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch
 
 
-def _run(kernel: Kernel, batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+@lru_cache(maxsize=2)
+def _make_room(step: str) -> None:
+    """Once per step and Python worker, give back the models, caches and buffers that earlier steps left there."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _run(step: str, kernel: Kernel, batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    _make_room(step)
     for batch in batches:
         for part in _slices(batch):
             columns = zip(kernel(*part.columns), schema.types, strict=True)
@@ -52,22 +63,22 @@ def _run(kernel: Kernel, batches: Iterator[pa.RecordBatch], schema: pa.Schema) -
 def map_slices(rows: DataFrame, schema: str, kernel: Kernel) -> DataFrame:
     """The rows that a kernel makes from consecutive, non-empty slices of each partition."""
     ship_package(rows.sparkSession)
-    fields = to_arrow_schema(StructType.fromDDL(schema))
-    return rows.mapInArrow(lambda batches: _run(kernel, batches, fields), schema)
+    name, fields = unused_name(), to_arrow_schema(StructType.fromDDL(schema))
+    return rows.mapInArrow(lambda batches: _run(name, kernel, batches, fields), schema)
 
 
 def with_computed(rows: DataFrame, schema: str, kernel: Kernel, *inputs: Column) -> DataFrame:
     """Add the columns that a kernel computes for each row. Columns of the same names give way to them."""
     ship_package(rows.sparkSession)
-    fields = to_arrow_schema(StructType.fromDDL(schema))
+    name, fields = unused_name(), to_arrow_schema(StructType.fromDDL(schema))
 
     @F.arrow_udf(schema)
     def compute(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in _run(kernel, map(pa.RecordBatch.from_struct_array, batches), fields):
+        for batch in _run(name, kernel, map(pa.RecordBatch.from_struct_array, batches), fields):
             yield batch.to_struct_array()
 
     # Unless it counts as nondeterministic, Spark runs the kernel once more for every filter on its result.
-    name, computed = unused_name(), compute.asNondeterministic()(F.struct(*inputs))
+    computed = compute.asNondeterministic()(F.struct(*inputs))
     return rows.select("*", computed.alias(name)).drop(*fields.names).select("*", f"{name}.*").drop(name)
 
 
