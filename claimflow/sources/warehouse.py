@@ -20,7 +20,7 @@ def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType |
         return spark.read.parquet(*paths)
     if not paths:
         nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-        return spark.range(0).select(*nulls).limit(0)
+        return spark.range(0).select(*nulls).where(F.lit(False))
     return spark.read.schema(schema).parquet(*paths)
 
 
