@@ -6,7 +6,7 @@ from functools import lru_cache
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -16,11 +16,22 @@ from claimflow.sources.shipping import ship_package
 
 # Array code needs some tens of bytes of memory for each byte of its input, so it gets this much at a time.
 SLICE_BYTES = 2 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Takes one Arrow array per input column and returns one array or list per output column.
 Kernel = Callable[..., Sequence]
 
 
+def prepare_session(spark: SparkSession) -> None:
+    """Send the package to the executors and, unless the session has its own limit, keep Arrow batches to two slices.
+
+    By default a batch of documents has up to 64 MB, of which a task holds several copies outside the JVM's heap.
+    """
+    ship_package(spark)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES * 7 // 4)
+
+
 def whole_text() -> Column:
     """The ``text`` column with null as empty and with U+FFFD in place of bytes that are not UTF-8."""
     return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
@@ -62,14 +73,14 @@ def _run(step: str, kernel: Kernel, batches: Iterator[pa.RecordBatch], schema: p
 
 def map_slices(rows: DataFrame, schema: str, kernel: Kernel) -> DataFrame:
     """The rows that a kernel makes from consecutive, non-empty slices of each partition."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     name, fields = unused_name(), to_arrow_schema(StructType.fromDDL(schema))
     return rows.mapInArrow(lambda batches: _run(name, kernel, batches, fields), schema)
 
 
 def with_computed(rows: DataFrame, schema: str, kernel: Kernel, *inputs: Column) -> DataFrame:
     """Add the columns that a kernel computes for each row. Columns of the same names give way to them."""
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     name, fields = unused_name(), to_arrow_schema(StructType.fromDDL(schema))
 
     @F.arrow_udf(schema)

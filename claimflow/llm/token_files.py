@@ -24,11 +24,10 @@ from tokenizers import Tokenizer
 
 from claimflow.llm.arrays import bounds_of, list_array, starts_run
 from claimflow.llm.bpe import PieceCache, byte_alphabet
-from claimflow.llm.frames import identified_texts, one_per_id
+from claimflow.llm.frames import identified_texts, one_per_id, prepare_session
 from claimflow.llm.seekable import ShardReader, ShardWriter
 from claimflow.sources import files
 from claimflow.sources.parallelism import shuffle_partitions
-from claimflow.sources.shipping import ship_package
 
 MANIFEST = "file string, first_doc_id long, n_documents long, n_tokens long"
 DOCUMENTS = "doc_id long, start long, n_tokens long, token_ids array<int>"
@@ -108,7 +107,7 @@ def write_token_files(
     An empty table gives an empty manifest. Other columns are ignored.
     """
     spark = docs.sparkSession
-    ship_package(spark)
+    prepare_session(spark)
     shared, folder = spark.sparkContext.broadcast(encoder), _shard_folder(spark, path)
     id_bytes = 2 if max(encoder.vocabulary_size - 1, end_id) < 1 << 16 else 4
 
@@ -162,7 +161,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     A damaged frame or seek table fails the job with ``seekable.DamagedFile``.
     """
-    ship_package(spark)
+    prepare_session(spark)
     folder = _shard_folder(spark, path)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,7 +179,7 @@ def read_documents(wanted: DataFrame, path: str) -> DataFrame:
     is held in memory.
     """
     spark = wanted.sparkSession
-    ship_package(spark)
+    prepare_session(spark)
     folder = _shard_folder(spark, path)
     listing = spark.sparkContext.broadcast(read_manifest(spark, path).toArrow().sort_by("first_doc_id"))
 

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from claimflow.llm.arrays import bounds_of, list_sums, window_minimizers
-from claimflow.llm.frames import bounded_sample
+from claimflow.llm.frames import BATCH_BYTES_SETTING, SLICE_BYTES, bounded_sample, prepare_session
 from claimflow.llm.words import Words, gram_hashes
 from tests.support import rows
 
@@ -42,3 +42,11 @@ def test_words_and_grams_hash_alike_exactly_when_they_are_alike():
 def test_a_sample_is_bounded_and_independent_of_partitioning(spark):
     one, many = (rows(bounded_sample(spark.range(0, 5000, 1, parts), 40, "id")) for parts in (1, 7))
     assert one == many and len(one) == 40
+
+
+def test_arrow_batches_are_kept_small_unless_the_session_says_otherwise(spark):
+    plain, tuned = spark.newSession(), spark.newSession()
+    tuned.conf.set(BATCH_BYTES_SETTING, "99")
+    prepare_session(plain)
+    prepare_session(tuned)
+    assert int(plain.conf.get(BATCH_BYTES_SETTING)) <= 2 * SLICE_BYTES and tuned.conf.get(BATCH_BYTES_SETTING) == "99"
