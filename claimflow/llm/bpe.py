@@ -1,6 +1,7 @@
 """Byte-level BPE encoding and decoding, with the order of merges kept in a segment tree."""
 
 import json
+import re
 from array import array
 from collections.abc import Callable, Hashable
 from dataclasses import dataclass
@@ -10,15 +11,12 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.llm.arrays import bounds_of, list_array
 from claimflow.llm.frames import text_bytes, with_computed
-
-# How byte-level vocabularies cut a text into the pieces within which tokens merge.
-PIECE = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+from claimflow.llm.pieces import piece_pattern
 
 # A leaf of the tree is a pair's rank above its position, so the least leaf is the leftmost of the lowest rank.
 _POSITION_BITS = 32
@@ -96,6 +94,7 @@ class BytePairCodec:
     ranks: list[dict[int, int]]
     merged_ids: list[int]
     special_ids: dict[str, int]
+    piece: re.Pattern
 
     @classmethod
     def load(cls, path: str) -> "BytePairCodec":
@@ -119,7 +118,7 @@ class BytePairCodec:
             ranks[ids[left]][ids[right]] = rank
             merged_ids.append(ids[left + right])
         byte_ids = [ids[character] for character in sorted(alphabet, key=alphabet.get)]
-        return cls(token_bytes, byte_ids, ranks, merged_ids, special_ids)
+        return cls(token_bytes, byte_ids, ranks, merged_ids, special_ids, piece_pattern())
 
     @property
     def vocabulary_size(self) -> int:
@@ -131,9 +130,9 @@ class BytePairCodec:
         return PieceCache(self._encode_piece, capacity=340_000)
 
     @cached_property
-    def _special(self) -> regex.Pattern:
+    def _special(self) -> re.Pattern:
         longest_first = sorted(self.special_ids, key=len, reverse=True)
-        return regex.compile(f"({'|'.join(map(regex.escape, longest_first)) or '(?!)'})")
+        return re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
 
     @cached_property
     def _spellings(self) -> pa.Array:
@@ -150,7 +149,7 @@ class BytePairCodec:
             if number % 2:
                 packed.append(array("I", [self.special_ids[part]]).tobytes())
             else:
-                packed += map(self._cache.__getitem__, PIECE.findall(part, concurrent=False))
+                packed += map(self._cache.__getitem__, self.piece.findall(part))
         return np.frombuffer(b"".join(packed), np.int32)
 
     def decode(self, id_lists: pa.ListArray) -> list[str]:

@@ -46,6 +46,13 @@ def test_odd_and_long_texts_get_the_ids_of_the_library_and_come_back(spark, code
     assert result == [(n, library.encode(text or "").ids, text or "") for n, text in enumerate(texts)]
 
 
+def test_characters_of_every_plane_are_cut_as_in_the_library(codec, library):
+    points = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x110000, 53)]
+    text = "".join(f"a{chr(point)}1" for point in points)
+    expected = [span for _, span in library.pre_tokenizer.pre_tokenize_str(text)]
+    assert [piece.span() for piece in codec.piece.finditer(text)] == expected
+
+
 def test_broken_ids_decode_as_in_the_library(spark, codec, library):
     half_an_emoji = library.encode("a😀").ids[:2]
     lists = frame(spark, "n int, token_ids array<int>", enumerate([half_an_emoji, [64, 99999, None, -1, 65], None]))
