@@ -10,7 +10,7 @@ from claimflow.enrollment.profiles import ADDRESS, NAME, NPI, PHONE, TAX_ID, TAX
 from claimflow.functions.text import delete_characters, empty_to_null, extract, strip
 from claimflow.operators.documents import compute_once
 from claimflow.operators.sequences import last_per_key
-from claimflow.sources.scratch import Result, stage, stage_counting
+from claimflow.sources.scratch import Result, stage_counting
 from claimflow.sources.text_files import csv_fields, pipe_fields
 from claimflow.sources.warehouse import Warehouse
 
@@ -67,13 +67,11 @@ def run_roster_load(warehouse: Warehouse, lines: DataFrame, layout: RosterLayout
     warehouse.quarantine("rosters", parsed.rows)
     new = roster_rows(parsed.rows, layout).withColumn("added", F.lit(True))
     stored = warehouse.table("enrollment").withColumn("added", F.lit(False))
-    completed = stage(
-        complete(
-            stored.unionByName(new, allowMissingColumns=True),
-            warehouse.table("customers"),
-            warehouse.table("pre_billing"),
-            only_customers=parsed.rows.where("reason IS NULL"),
-        )
+    completed = complete(
+        stored.unionByName(new, allowMissingColumns=True),
+        warehouse.table("customers"),
+        warehouse.table("pre_billing"),
+        only_customers=parsed.rows.where("reason IS NULL"),
     )
-    published = warehouse.publish("enrollment", completed, {"rows_added": F.count_if("added")})
-    return Result(completed, parsed.counts | published.counts)
+    published = warehouse.publish("enrollment", completed, {"rows_added": F.count_if("added")}, notes=["added"])
+    return Result(published.rows, parsed.counts | published.counts)

@@ -198,7 +198,7 @@ def listed_changes(routed: DataFrame) -> DataFrame:
 
 
 def run_routing(warehouse: Warehouse, dry_run: bool = False, policy: DirectoryPolicy = DEFAULT_POLICY) -> Result:
-    """Give unsent claims a fax number and repair known bad tax ids.
+    """Give unsent claims a fax number and repair known bad tax ids. Returns all claims, with the winning rule.
 
     A dry run writes no table, only a CSV list of the changes that a real run would make.
     """
@@ -207,7 +207,6 @@ def run_routing(warehouse: Warehouse, dry_run: bool = False, policy: DirectoryPo
         changes = stage_counting(listed_changes(routed.rows), {"changes": F.count("*")})
         warehouse.export("reports/fax_routing_dry_run", csv_files(changes.rows))
         return Result(changes.rows, routed.counts | changes.counts)
-    unsent = stage_counting(routed.rows, routing_counters())
-    everything = replace_unsent(warehouse.table("pre_billing"), unsent.rows)
-    warehouse.publish("pre_billing", everything)
-    return Result(everything, routed.counts | unsent.counts)
+    everything = replace_unsent(warehouse.table("pre_billing"), routed.rows)
+    published = warehouse.publish("pre_billing", everything, routing_counters(), notes=["rule_id"])
+    return Result(published.rows, routed.counts | published.counts)

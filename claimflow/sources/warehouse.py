@@ -79,12 +79,21 @@ class Warehouse:
         """The lines of the files received in an inbox folder: file_name, line_no and line."""
         return self.table("inbox_lines").where(F.col("folder") == folder).drop("folder")
 
-    def publish(self, name: str, rows: DataFrame, counters: Counters | None = None, run: str | None = None) -> Result:
+    def publish(
+        self,
+        name: str,
+        rows: DataFrame,
+        counters: Counters | None = None,
+        run: str | None = None,
+        notes: Sequence[str] = (),
+    ) -> Result:
         """Replace a table, all or nothing, and return its rows as stored.
 
-        A declared table stores only its declared columns; the counters may use others as well.
+        A declared table stores only its declared columns; the counters may use others as well. Those named
+        in ``notes`` say what the job did to each row. They are stored and returned with this version, which
+        saves the job a second copy of the table, and readers of the table never see them.
         """
-        return self._write(REPLACE, name, rows, counters, run)
+        return self._write(REPLACE, name, rows, counters, run, notes)
 
     def append(self, name: str, rows: DataFrame, counters: Counters | None = None, run: str | None = None) -> Result:
         """Add rows to a table, all or nothing, and return the added rows as stored."""
@@ -123,11 +132,19 @@ class Warehouse:
     def _stored(self, name: str, version: Version, schema: StructType | None) -> Result:
         return Result(read_parquet(self.spark, [version.path], schema), self.history(name).counts(version))
 
-    def _write(self, mode: str, name: str, rows: DataFrame, counters: Counters | None, run: str | None) -> Result:
+    def _write(
+        self,
+        mode: str,
+        name: str,
+        rows: DataFrame,
+        counters: Counters | None,
+        run: str | None,
+        notes: Sequence[str] = (),
+    ) -> Result:
         schema = rows.schema
         if name in SCHEMAS:
             check_layout(name, schema)
-            schema = StructType([column for column in schema if column.name in SCHEMAS[name].names])
+            schema = StructType([column for column in schema if column.name in {*SCHEMAS[name].names, *notes}])
         version = self.history(name).add(
             mode, lambda path: write_counting(rows, path, counters or {}, schema.names), run
         )

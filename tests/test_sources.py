@@ -34,6 +34,16 @@ def test_a_table_is_its_newest_version_plus_what_was_appended_since(spark, build
     assert keys_of(original) == [1]
 
 
+def test_notes_come_back_with_their_version_but_are_no_part_of_the_table(spark, build):
+    warehouse, declared = build(), customers(spark, 1)
+    noted = declared.selectExpr("*", "'new' AS remark", "0 AS working")
+    published = warehouse.publish("customers", noted, notes=["remark"]).rows
+    assert published.columns == [*declared.columns, "remark"]
+    assert rows(published, "cust_id", "remark") == [(1, "new")]
+    assert warehouse.table("customers").columns == declared.columns
+    warehouse.check_layout("customers")
+
+
 def test_a_stopped_write_leaves_the_previous_version_whole(spark, build):
     warehouse = build(customers=[{"cust_id": 1}])
     with stopped_while_writing("customers"):
