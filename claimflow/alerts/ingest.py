@@ -13,7 +13,7 @@ from claimflow.alerts.feed import ALERT_KEY, load_feed
 from claimflow.functions.dates import falls_on, timestamp
 from claimflow.functions.text import empty_to_null
 from claimflow.operators.documents import documents_of
-from claimflow.operators.joins import lookup, measure, without_match
+from claimflow.operators.joins import Measured, lookup, measure, without_match
 from claimflow.operators.sequences import first_per_key, last_per_key
 from claimflow.operators.updates import delete_where, update_from, update_where
 from claimflow.sources.scratch import Result
@@ -25,12 +25,20 @@ FROM_BILL = ["cust_id", "claim_num", "charges", "patient_name", "policy_number",
 FROM_CLAIM = ["claim_type", "vx_carrier_lob", "work_comp_flag"]
 
 
-def claim_details(claims: DataFrame, wanted: DataFrame) -> DataFrame:
+def claim_details(claims: DataFrame, wanted: Measured) -> DataFrame:
     """What an alert takes from its claim's document, per wanted claim."""
     details = documents_of(claims, wanted, FROM_CLAIM)
     return details.withColumn("work_comp_flag", empty_to_null("work_comp_flag"))
 
 
+def _todays_claims(feed: DataFrame, stored_today: DataFrame) -> Measured:
+    """Each claim of the day's alerts, with the date and team of its first line unless it ``is_only_stored``."""
+    in_feed = feed.selectExpr("pm_sk", "false AS is_only_stored", *LINE_ORDER, *FROM_FEED)
+    stored = stored_today.selectExpr("pm_sk", "true AS is_only_stored")
+    mentions = in_feed.unionByName(stored, allowMissingColumns=True)
+    return measure(first_per_key(mentions, ["pm_sk"], ["is_only_stored", *LINE_ORDER]).drop(*LINE_ORDER))
+
+
 def _new_alerts(feed: DataFrame, stored: DataFrame, run_time: datetime) -> DataFrame:
     announced = first_per_key(feed, ALERT_KEY, LINE_ORDER)
     return without_match(announced, stored, ALERT_KEY).select(
@@ -58,16 +66,14 @@ def ingest(alerts: DataFrame, feed: DataFrame, billing: DataFrame, claims: DataF
     joined to anything; older ones pass through.
     """
     feed = feed.where("valid").select(*LINE_ORDER, *ALERT_KEY, *FROM_FEED)
-    first_lines = first_per_key(feed.select("pm_sk", *LINE_ORDER, *FROM_FEED), ["pm_sk"], LINE_ORDER)
-    feed_claims = measure(first_lines.drop(*LINE_ORDER))
-
     is_from_today = falls_on("created_at", run_time.date())
     stored_today = alerts.where(is_from_today)
-    new = _new_alerts(feed, lookup(alerts, feed_claims.for_join(), ["pm_sk"], "left_semi"), run_time)
-    today = stored_today.unionByName(new, allowMissingColumns=True)
-    today = _open_billed(today, billing, feed_claims.for_join())
+    todays_claims = _todays_claims(feed, stored_today)
+    feed_claims = todays_claims.for_join().where("NOT is_only_stored").drop("is_only_stored")
 
-    todays_claims = stored_today.select("pm_sk").union(feed_claims.rows.select("pm_sk"))
+    new = _new_alerts(feed, lookup(alerts, feed_claims, ["pm_sk"], "left_semi"), run_time)
+    today = stored_today.unionByName(new, allowMissingColumns=True)
+    today = _open_billed(today, billing, feed_claims)
     today = update_from(today, claim_details(claims, todays_claims), ["pm_sk"])
 
     everything = delete_where(alerts, is_from_today).unionByName(today, allowMissingColumns=True)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from claimflow.alerts.ingest import claim_details
 from claimflow.functions.dates import falls_on
+from claimflow.operators.documents import claim_list
 from claimflow.operators.updates import conform, delete_where, fill_nulls_from
 from claimflow.sources.schemas import SCHEMAS, SchemaError
 from claimflow.sources.scratch import Result
@@ -20,7 +21,7 @@ BACKUP = "alerts_backup"
 def backfill(alerts: DataFrame, claims: DataFrame) -> DataFrame:
     """Fill each alert's missing line of business and workers' compensation flag; ``filled`` says how many."""
     gaps = F.expr("int(vx_carrier_lob IS NULL) + int(work_comp_flag IS NULL)")
-    details = claim_details(claims, alerts.where(gaps > 0)).drop("claim_type")
+    details = claim_details(claims, claim_list(alerts.where(gaps > 0))).drop("claim_type")
     filled = fill_nulls_from(alerts.withColumn("gaps_before", gaps), details, ["pm_sk"])
     return filled.withColumn("filled", F.col("gaps_before") - gaps).drop("gaps_before")
 

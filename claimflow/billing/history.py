@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions.text import contains_ignoring_case
-from claimflow.operators.documents import document_columns, documents_of
+from claimflow.operators.documents import claim_list, document_columns, documents_of
 from claimflow.operators.joins import lookup
 from claimflow.operators.sequences import in_sorted_blocks, with_nearest
 from claimflow.sources.scratch import stage
@@ -51,7 +51,7 @@ def sends_of_sources(billing: DataFrame, claims: DataFrame, source_keys: DataFra
     """Every send of the listed source bills beside fields of its claim, by account and newest first."""
     sends = stage(lookup(billing.select(*_SEND_COLUMNS), source_keys, ["src_sk"], "left_semi"))
     return (
-        lookup(sends, documents_of(claims, sends, _CLAIM_KEYS), ["pm_sk"])
+        lookup(sends, documents_of(claims, claim_list(sends), _CLAIM_KEYS), ["pm_sk"])
         .select(*_SEND_COLUMNS, *_CLAIM_KEYS)
         .orderBy(F.asc_nulls_last("pat_acct"), F.desc_nulls_first("bill_sent_at"), "bill_id")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from claimflow.functions import ColumnOrName
 from claimflow.functions.documents import decode, decode_keys
-from claimflow.operators.joins import candidates, measure
+from claimflow.operators.joins import Measured, candidates, measure
 
 
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -34,13 +34,18 @@ def document_columns(rows: DataFrame, columns: Sequence[str], keys: Sequence[str
     return with_document(rows, keys).select(*columns, "doc.*")
 
 
-def documents_of(claims: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """pm_sk and some document keys of the claims that ``wanted`` names, without shuffling a document.
+def claim_list(rows: DataFrame) -> Measured:
+    """Each pm_sk that some rows name, once."""
+    return measure(rows.select("pm_sk").distinct())
+
+
+def documents_of(claims: DataFrame, listed: Measured, keys: Sequence[str]) -> DataFrame:
+    """pm_sk and some document keys of the claims that a table lists once each, without shuffling a document.
 
     A short list is broadcast and only its claims are decoded. For a long one, the claims that pass its
     Bloom filter are decoded where they lie and only the keys' values are shuffled.
     """
-    listed = measure(wanted.select("pm_sk").distinct())
+    wanted = listed.for_join().select("pm_sk")
     if listed.is_small:
-        return document_columns(claims.join(listed.for_join(), "pm_sk", "left_semi"), ["pm_sk"], keys)
-    return document_columns(candidates(claims, listed, ["pm_sk"]), ["pm_sk"], keys).join(listed.for_join(), "pm_sk")
+        return document_columns(claims.join(wanted, "pm_sk", "left_semi"), ["pm_sk"], keys)
+    return document_columns(candidates(claims, listed, ["pm_sk"]), ["pm_sk"], keys).join(wanted, "pm_sk")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.functions.text import matches_any, strip
-from claimflow.operators.documents import documents_of
+from claimflow.operators.documents import claim_list, documents_of
 from claimflow.operators.joins import with_match
 from claimflow.operators.similarity import heavier_neighbors
 from claimflow.sources.scratch import stage
@@ -40,7 +40,7 @@ def search_claims(claims: DataFrame, searches: DataFrame) -> DataFrame:
     for name in lists.columns:
         found = with_match(found, lists.where(F.col(name) != ""), [name])
     found = stage(found.select("pm_sk", "src_sk", "cust_id", "pat_acct", "claim_num", "insurance_name"))
-    return found.join(documents_of(claims, found, WORK_COMP_KEYS), "pm_sk")
+    return found.join(documents_of(claims, claim_list(found), WORK_COMP_KEYS), "pm_sk")
 
 
 def spelling_variants(claims: DataFrame) -> DataFrame:
