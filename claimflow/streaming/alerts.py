@@ -106,22 +106,27 @@ def answered_alerts(alerts: DataFrame, closed_before: DataFrame, bill_dates: Dat
 def stream_rebilling(warehouse: Warehouse, stream: DataFrame, interval: str | None = None) -> Result:
     """Close open alerts as the bills that answer them arrive, dating each by the latest such bill.
 
-    Returns the alerts that have been closed this way so far.
+    Returns the alerts that have been closed this way so far. Their list is appended to, and rewritten only
+    when a newer bill moves a closing forward.
     """
 
     def close(bills: DataFrame, run: str) -> None:
         bill_dates = broadcast_if_small(last_bill_dates(bills))
         tables = {"alerts": warehouse.table("alerts"), CLOSED_TABLE: warehouse.table_or_empty(CLOSED_TABLE, ALERTS)}
         # Storing the batch's effect first lets a replay finish either table without the other's past.
-        answered = warehouse.publish(ANSWERED_TABLE, answered_alerts(*tables.values(), bill_dates), run=run).rows
-        if answered.isEmpty():
+        counters = {"answered": F.count("*"), "moved_forward": F.count_if("processed")}
+        answered = warehouse.publish(ANSWERED_TABLE, answered_alerts(*tables.values(), bill_dates), counters, run)
+        if not answered.counts["answered"]:
             return
-        before = answered.drop("bill_date")
-        after = answered.withColumns({"processed": F.lit(True), "processed_at": start_of_day("bill_date")})
+        closing = {"processed": F.lit(True), "processed_at": start_of_day("bill_date")}
+        before, after = answered.rows.drop("bill_date"), answered.rows.withColumns(closing).drop("bill_date")
+        if not answered.counts["moved_forward"]:
+            warehouse.append(CLOSED_TABLE, after, run=run)
+            del tables[CLOSED_TABLE]
         for name, rows in tables.items():
             unbilled = lookup(rows, bill_dates, ["pm_sk"], "left_anti")
             unanswered = lookup(rows, bill_dates, ["pm_sk"], "left_semi").exceptAll(before)
-            warehouse.publish(name, unbilled.union(unanswered).union(after.drop("bill_date")), run=run)
+            warehouse.publish(name, unbilled.union(unanswered).union(after), run=run)
 
     counts = run_stream(warehouse, "rebilling", stream.select("pm_sk", "created_at"), close, interval)
     return Result(warehouse.table_or_empty(CLOSED_TABLE, ALERTS), counts)

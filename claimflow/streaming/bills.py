@@ -20,10 +20,10 @@ from claimflow.masking.export import (
     unrecorded_claims,
     with_masked_documents,
 )
-from claimflow.operators.joins import lookup, measure, restrict, without_match
+from claimflow.operators.joins import Measured, lookup, measure, restrict, without_match
 from claimflow.operators.updates import upsert
 from claimflow.sources.schemas import ACCOUNT, DATE, KEY, TEXT, TIME, TOTAL, layout
-from claimflow.sources.scratch import Result
+from claimflow.sources.scratch import Result, stage_counting
 from claimflow.sources.warehouse import Warehouse
 from claimflow.streaming.runner import batch_time, run_stream
 
@@ -87,6 +87,19 @@ def stream_export(
     return Result(with_masked_documents(exported_so_far()), counts)
 
 
+def _store_closings(warehouse: Warehouse, closed: DataFrame, accounts: Measured, run: str) -> None:
+    """Append the new closings of some accounts. The table is rewritten only if a stored one has to be corrected."""
+    stored = warehouse.table_or_empty(CLOSINGS_TABLE, CLOSINGS)
+    known = restrict(stored, accounts, ACCOUNT).select(*BILL_KEY, F.struct("processed_at").alias("known"))
+    differing = closed.join(known, BILL_KEY, "left").where("known IS NULL OR NOT (known.processed_at <=> processed_at)")
+    staged = stage_counting(differing, {"changed": F.count("*"), "corrected": F.count("known")})
+    changes = staged.rows.select(*CLOSINGS.names)
+    if staged.counts["corrected"]:
+        warehouse.publish(CLOSINGS_TABLE, upsert(stored, changes, BILL_KEY), run=run)
+    elif staged.counts["changed"]:
+        warehouse.append(CLOSINGS_TABLE, changes, run=run)
+
+
 def stream_queues(
     warehouse: Warehouse, stream: DataFrame, run_date: date | None = None, interval: str | None = None
 ) -> Result:
@@ -100,8 +113,7 @@ def stream_queues(
         seen = restrict(warehouse.table(SEEN_TABLE, arrived.schema), touched, ACCOUNT)
         acceptances = seen.where("queue = 'accepted'").groupBy(*ACCOUNT).agg(closing_time("min(created_at)"))
         closed = lookup(seen.where("queue <> 'accepted'"), acceptances, ACCOUNT, "inner").drop("created_at")
-        closings = upsert(warehouse.table_or_empty(CLOSINGS_TABLE, CLOSINGS), closed, BILL_KEY)
-        warehouse.publish(CLOSINGS_TABLE, closings, run=run)
+        _store_closings(warehouse, closed, touched, run)
 
     with_account = stream.select(*BILL_KEY, *ACCOUNT, "processed", "created_at").dropna(subset=ACCOUNT)
     counts = run_stream(warehouse, "queues", with_account, reconcile, interval)

@@ -4,7 +4,8 @@ import os
 import random
 from collections import defaultdict
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -16,6 +17,7 @@ from claimflow.catalog import load_sql
 from claimflow.claims.changes import logged_changes
 from claimflow.defaults import RUN_DATE, RUN_TIME
 from claimflow.masking.export import EXPORT
+from claimflow.sources.versions import APPEND, REPLACE
 from claimflow.streaming import alerts, bills, claims, runner
 from claimflow.streaming.runner import arriving_rows, arriving_text
 from tests.support import bag, exported_text, read_records, rows, run_sql, stopped_while_writing, table, write_table
@@ -129,6 +131,42 @@ def test_queues(warehouse, tmp_path):
     assert_equals_sql(warehouse, result, load_sql("stream_reconcile_queues"))
 
 
+def modes_after_each(warehouse, drain: Callable, name: str, arrivals: list[list[dict]], output: str) -> list[str]:
+    """Drain a stream after each delivery of rows, and tell how the versions of one of its outputs were written."""
+    folder = Path(warehouse.output).parent / "arrivals"
+    for number, records in enumerate(arrivals):
+        write_table(folder / f"{number}.parquet", name, records)
+        drain(warehouse, arriving_rows(warehouse.spark, str(folder), name))
+    return [version.mode for version in warehouse.history(output).complete()]
+
+
+def test_closings_are_rewritten_only_for_an_earlier_acceptance(build):
+    def bill(queue: str, key: int, account: str, hours_ago: int = 0) -> dict:
+        fields = {"cust_id": 1, "processed": False, "created_at": RUN_TIME - timedelta(hours=hours_ago)}
+        return {"queue": queue, "id": key, "pat_acct": account, **fields}
+
+    arrivals = [
+        [bill("pending", 1, "a"), bill("accepted", 1, "a", 2)],
+        [bill("rejected", 2, "b"), bill("accepted", 2, "b"), bill("accepted", 3, "a", 1)],
+        [bill("accepted", 4, "a", 5)],
+    ]
+    warehouse, drain = build(), partial(bills.stream_queues, run_date=RUN_DATE)
+    assert modes_after_each(warehouse, drain, "raw_bills", arrivals, bills.CLOSINGS_TABLE) == [APPEND, APPEND, REPLACE]
+    closings = rows(warehouse.table(bills.CLOSINGS_TABLE), "id", "processed_at")
+    assert closings == [(1, RUN_TIME - timedelta(hours=6)), (2, RUN_TIME - timedelta(hours=1))]
+
+
+def test_closed_alerts_are_rewritten_only_for_a_newer_bill(build):
+    days = [datetime(2022, 1, day) for day in (10, 11, 12)]
+    is_open = {"processed": False, "effective_date": days[0].date()}
+    warehouse = build(alerts=[{"pm_sk": key, **is_open} for key in (1, 1, 2)])
+    arrivals = [[{"bill_id": day.day, "pm_sk": key, "created_at": day}] for key, day in zip((1, 2, 1), days)]
+    modes = modes_after_each(warehouse, alerts.stream_rebilling, "billing", arrivals, alerts.CLOSED_TABLE)
+    assert modes == [APPEND, APPEND, REPLACE]
+    for name in ["alerts", alerts.CLOSED_TABLE]:
+        assert rows(warehouse.table(name), "pm_sk", "processed_at") == [(1, days[2]), (1, days[2]), (2, days[1])]
+
+
 def test_a_batch_replayed_after_midnight_keeps_its_date(warehouse, tmp_path, monkeypatch):
     inbox_files(warehouse, "claims", tmp_path)
     stream = arriving_text(warehouse.spark, str(tmp_path / "arrivals"))
