@@ -5,9 +5,10 @@ every text, adds others, such as ``name [at] host.org`` or a phone number withou
 """
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import accumulate, chain
+from operator import itemgetter
 from random import Random
 
 import numpy as np
@@ -24,8 +25,12 @@ from claimflow.sources.scratch import stage
 
 FINDINGS = "array<struct<kind: string, start: int, end: int>>"
 EXCERPT_CHARS = 72
+SAMPLE_ROWS = 20_000
+MAX_EXCERPTS = 6000
+STEPS = 500
 
 _FOUND = f"base_spans {FINDINGS}, spans {FINDINGS}"
+_EXCERPTS = "has_span boolean, symbols binary, labels binary"
 _AFTER_VALUE = [" ", " ", ", ", ". ", "\n"]
 
 
@@ -52,35 +57,57 @@ def _label_by_patterns(texts: pa.Array) -> list:
     return list(zip(*rows, *(_with_other_spellings(text, findings) for text, findings in rows if findings)))
 
 
-def weak_labels(docs: DataFrame, sample_rows: int = 20_000) -> DataFrame:
+def _sampled_texts(docs: DataFrame, sample_rows: int) -> DataFrame:
+    return sample_about(docs.select(whole_text()), sample_rows, "text")
+
+
+def weak_labels(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """``text`` and labeled ``spans`` to train on, for a corpus that nobody has annotated.
 
     The patterns label about ``sample_rows`` documents. Those with a finding come a second time, with their
     values in other spellings.
     """
-    sample = sample_about(docs.select(whole_text()), sample_rows, "text")
-    return map_slices(sample, f"text string, spans {FINDINGS}", _label_by_patterns)
+    return map_slices(_sampled_texts(docs, sample_rows), f"text string, spans {FINDINGS}", _label_by_patterns)
 
 
-def _excerpts_of(text: str, spans: list[dict]) -> Iterator[tuple[bool, bytes, bytes]]:
+def _excerpts_of(text: str, findings: Iterable[Finding]) -> Iterator[tuple[bool, bytes, bytes]]:
     """Symbols and labels around each span and at one place anywhere, and whether they hold a span."""
     random, symbols = Random(text), np.pad(symbols_of(text), EXCERPT_CHARS, constant_values=PADDING)
     labels, starts = np.zeros_like(symbols), [random.randint(0, len(text)) + EXCERPT_CHARS // 2]
-    for span in spans:
-        start, end = span["start"] + EXCERPT_CHARS, span["end"] + EXCERPT_CHARS
-        labels[start:end] = KINDS.index(span["kind"]) + 1
+    for kind, start, end in findings:
+        start, end = start + EXCERPT_CHARS, end + EXCERPT_CHARS
+        labels[start:end] = KINDS.index(kind) + 1
         starts.append(random.randint(min(start, end - EXCERPT_CHARS), start))
     for start in starts:
         excerpt = slice(start, start + EXCERPT_CHARS)
         yield bool(labels[excerpt].any()), symbols[excerpt].tobytes(), labels[excerpt].tobytes()
 
 
+def _excerpt_columns(texts: Iterable[str], findings: Iterable[Iterable[Finding]]) -> list:
+    return list(zip(*chain.from_iterable(map(_excerpts_of, texts, findings))))
+
+
 def _cut_excerpts(texts: pa.Array, spans: pa.Array) -> list:
-    labeled = zip(texts.to_pylist(), spans.to_pylist())
-    return list(zip(*(excerpt for text, own in labeled for excerpt in _excerpts_of(text, own or []))))
+    findings = (map(itemgetter("kind", "start", "end"), own or []) for own in spans.to_pylist())
+    return _excerpt_columns(texts.to_pylist(), findings)
+
+
+def _label_and_cut(texts: pa.Array) -> list:
+    return _excerpt_columns(*_label_by_patterns(texts))
+
+
+def _fit_to_excerpts(excerpts: DataFrame, max_excerpts: int, steps: int) -> Tagger | None:
+    excerpts = stage(excerpts.distinct())
+    chosen = bounded_sample(excerpts.where("has_span"), max_excerpts * 3 // 4, "symbols", "labels").toArrow()
+    if not len(chosen):
+        return None
+    plain = bounded_sample(excerpts.where("NOT has_span"), len(chosen) // 3, "symbols").toArrow()
+    sample = pa.concat_tables([chosen, plain])
+    symbols, labels = (matrix_of(sample[name], np.uint8).T for name in ["symbols", "labels"])
+    return fit_tagger(symbols, labels, len(KINDS) + 1, steps)
 
 
-def train_tagger(labeled: DataFrame, max_excerpts: int = 6000, steps: int = 500) -> Tagger | None:
+def train_tagger(labeled: DataFrame, max_excerpts: int = MAX_EXCERPTS, steps: int = STEPS) -> Tagger | None:
     """Fit a tagger to rows of ``text`` and ``spans`` (kind, start, end), or return None if there is no span.
 
     It learns from at most ``max_excerpts`` short excerpts, a quarter of them without any span. Spans that
@@ -92,14 +119,18 @@ def train_tagger(labeled: DataFrame, max_excerpts: int = 6000, steps: int = 500)
         return span["kind"].isin(KINDS) & is_within
 
     usable = labeled.select(whole_text(), "spans").withColumn("spans", F.filter("spans", is_usable))
-    excerpts = stage(map_slices(usable, "has_span boolean, symbols binary, labels binary", _cut_excerpts).distinct())
-    chosen = bounded_sample(excerpts.where("has_span"), max_excerpts * 3 // 4, "symbols", "labels").toArrow()
-    if not len(chosen):
-        return None
-    plain = bounded_sample(excerpts.where("NOT has_span"), len(chosen) // 3, "symbols").toArrow()
-    sample = pa.concat_tables([chosen, plain])
-    symbols, labels = (matrix_of(sample[name], np.uint8).T for name in ["symbols", "labels"])
-    return fit_tagger(symbols, labels, len(KINDS) + 1, steps)
+    return _fit_to_excerpts(map_slices(usable, _EXCERPTS, _cut_excerpts), max_excerpts, steps)
+
+
+def train_on_patterns(
+    docs: DataFrame, sample_rows: int = SAMPLE_ROWS, max_excerpts: int = MAX_EXCERPTS, steps: int = STEPS
+) -> Tagger | None:
+    """The tagger that ``train_tagger`` fits to the ``weak_labels`` of some documents, with less memory.
+
+    Chaining those two takes a second Python process for each core, which the executor then keeps for good.
+    """
+    excerpts = map_slices(_sampled_texts(docs, sample_rows), _EXCERPTS, _label_and_cut)
+    return _fit_to_excerpts(excerpts, max_excerpts, steps)
 
 
 def _reconciled(text: str, standard: list[Finding], tagged: list[tuple[int, int, int]]) -> list[Finding]:

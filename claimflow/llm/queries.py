@@ -111,7 +111,7 @@ def _listed(spans: str) -> Column:
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's personal data: counts and a digest of what the patterns find, and all spans as text."""
     docs = read_documents(spark, data_dir)
-    return pii.find_personal_data(docs, pii.train_tagger(pii.weak_labels(docs))).select(
+    return pii.find_personal_data(docs, pii.train_on_patterns(docs)).select(
         "doc_id",
         *(F.expr(f"bigint(size(filter(base_spans, span -> span.kind = '{kind}'))) AS n_{kind}") for kind in KINDS),
         F.sha2(_listed("base_spans"), 256).alias("base_sha256"),

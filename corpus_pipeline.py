@@ -60,7 +60,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Null and empty texts stay as they are, and repeated rows are each redacted alike.
     """
-    return keeping_columns(docs, lambda rows: _recounted(pii.redact(rows, pii.train_tagger(pii.weak_labels(docs)))))
+    return keeping_columns(docs, lambda rows: _recounted(pii.redact(rows, pii.train_on_patterns(docs))))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -116,6 +116,15 @@ def test_unseen_values_in_other_spellings_are_found_even_where_windows_meet(spar
     assert sum(bool(row[1]) for row in found[len(texts) :]) <= 1
 
 
+def test_labeling_and_training_in_one_step_gives_the_same_tagger(spark):
+    random = Random(4)
+    texts = [f"{' '.join(prose(random, 20))} {made_up(kind, random)}" for kind in KINDS * 10]
+    docs = documents(spark, [*texts, *ODD_TEXTS])
+    expected = pii.train_tagger(pii.weak_labels(docs), steps=5)
+    np.testing.assert_equal(pii.train_on_patterns(docs, steps=5).weights, expected.weights)
+    assert pii.train_on_patterns(docs.limit(0)) is None
+
+
 def test_long_overlapping_and_odd_texts_are_redacted(spark, tagger):
     texts = ["😀 word " * 150_000 + "to kim@mail.example now", "at +1 10.20.30.40 x", *ODD_TEXTS]
     expected = [texts[0].replace("kim@mail.example", "[EMAIL]"), "at [PHONE][IP] x", *ODD_TEXTS]

@@ -1,8 +1,10 @@
 """The pipeline on a corpus with one planted case for each stage. The address in it is made up."""
 
+from itertools import chain
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -14,6 +16,28 @@ from tests.support import frame, rows, stopped_while_writing
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint, score string, spans string"
 
 
+def python_steps(node) -> list[int]:
+    """For each Spark stage of a physical plan, the topmost first, how many Python steps one of its tasks runs."""
+    name, children = node.nodeName(), node.children()
+    below = [python_steps(children.apply(number)) for number in range(children.size())]
+    own, *earlier = [(max if name == "Union" else sum)(steps.pop(0) for steps in below), *chain(*below)]
+    return [0, own, *earlier] if name.endswith("Exchange") else [own + ("Arrow" in name), *earlier]
+
+
+@pytest.fixture
+def processes_per_task(monkeypatch):
+    """The ``python_steps`` of all that a test writes."""
+    counts, write = [], DataFrameWriter.parquet
+
+    def count_and_write(writer, path):
+        plan = writer._df._jdf.queryExecution().executedPlan()
+        counts.extend(python_steps(plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_and_write)
+    return counts
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     def write(docs: list[tuple], items: list[tuple]) -> str:
@@ -25,7 +49,7 @@ def store(spark, tmp_path):
     return write
 
 
-def test_every_stage_takes_effect_and_a_stopped_run_resumes(spark, store):
+def test_every_stage_takes_effect_and_a_stopped_run_resumes(spark, store, processes_per_task):
     random = Random(0)
     clean = [" ".join(prose(random, size, "aeikmnst")) for size in [80] * 12 + [50_000]]
     item, leaky, private, nameless = (" ".join(prose(random, 30, "aeikmnst")) for _ in range(4))
@@ -47,6 +71,7 @@ def test_every_stage_takes_effect_and_a_stopped_run_resumes(spark, store):
     for name, _ in corpus_pipeline.STAGES[:-1]:
         assert len(warehouse.history(name).complete()) == 1
         assert warehouse.table(name).dtypes == warehouse.table("documents").dtypes
+    assert max(processes_per_task) == 1
 
 
 def test_an_empty_corpus_stays_empty(spark, store):
