@@ -3,6 +3,7 @@
 import random
 from datetime import date, datetime, timedelta
 
+from claimflow.held_bills import addresses
 from claimflow.held_bills.queries import validate_street_addresses
 from claimflow.held_bills.queues import run_reconciliation
 from claimflow.held_bills.repair import run_repairs
@@ -169,3 +170,23 @@ def test_typos_are_corrected_at_any_length_and_streets_come_from_the_directory(b
         ("corrected", "5 ELM ST", "TWINTON", "20000"),
         ("ambiguous", "5 ELX ST", "TWINTON", "20000"),
     ]
+
+
+def test_more_streets_in_a_city_of_many_zips_meet_no_more_towns(build, monkeypatch):
+    pairs, meeting = [], addresses._meeting
+
+    def counted_meeting(*sides):
+        met = meeting(*sides)
+        pairs.append(met.count())
+        return met
+
+    monkeypatch.setattr(addresses, "_meeting", counted_meeting)
+    zips = [{"code_set": "zip", "code": str(20000 + n), "city": "TWINTON", "state": "TX"} for n in range(100)]
+    for count in (200, 400):
+        given = [(f"{n} ELM ST", "TWINTON", "TX", "20000") for n in range(count)]
+        bills = [bill(key, dict(zip(ADDRESS, address))) for key, address in enumerate(given)]
+        known = [dict(zip(["addr1", "city", "state", "zip"], address)) for address in given]
+        found = _validate(build(raw_bills=bills, code_sets=zips, postal_addresses=known))
+        assert rows(found, "status") == [("verified",)] * count
+    town_pairs, street_pairs = pairs[::2], pairs[1::2]
+    assert town_pairs == [100, 100] and street_pairs == [200, 400]
