@@ -67,9 +67,13 @@ def load_edits(warehouse: Warehouse, lines: DataFrame) -> Result:
 
 
 def publish_changes(warehouse: Warehouse, per_claim: Measured, run: str | None = None) -> Result:
-    """Write the next version of the claims table, with the given claims' change maps applied."""
-    changed = apply_changes(attach(warehouse.table("pre_billing"), per_claim, ["pm_sk"]))
-    return warehouse.publish("pre_billing", changed, {"claims_edited": F.count("column_changes")}, run)
+    """Apply the given claims' change maps to the claims table, rewriting only the files that hold those claims."""
+
+    def edit(claims: DataFrame) -> DataFrame:
+        return apply_changes(attach(claims, per_claim, ["pm_sk"]))
+
+    keys = per_claim.for_join().select("pm_sk")
+    return warehouse.revise("pre_billing", keys, edit, {"claims_edited": F.count("column_changes")}, run)
 
 
 def _publish_with_audit(warehouse: Warehouse, changes: DataFrame) -> Result:

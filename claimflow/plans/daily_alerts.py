@@ -14,14 +14,12 @@ from claimflow.sources.scratch import Result
 from claimflow.sources.warehouse import Warehouse
 
 
-def refresh_alerts(
-    warehouse: Warehouse, alerts: DataFrame, feed: DataFrame, run_time: datetime, run: str | None = None
-) -> Result:
+def refresh_alerts(warehouse: Warehouse, feed: DataFrame, run_time: datetime) -> Result:
     """Load a parsed feed and close rebilled alerts, old or new, in a single new version of the table."""
-    billing = warehouse.table("billing")
-    refreshed = close_rebilled(ingest(alerts, feed, billing, warehouse.table("pre_billing"), run_time), billing)
+    alerts, billing, claims = map(warehouse.table, ["alerts", "billing", "pre_billing"])
+    refreshed = close_rebilled(ingest(alerts, feed, billing, claims, run_time), billing)
     counters = {"inserted": F.count_if("inserted"), "closed": count_closed("rebilled")}
-    return warehouse.publish("alerts", refreshed, counters, run)
+    return warehouse.publish("alerts", refreshed, counters)
 
 
 def run_daily_alerts(warehouse: Warehouse, lines: DataFrame, team: str, run_time: datetime) -> Result:
@@ -30,6 +28,6 @@ def run_daily_alerts(warehouse: Warehouse, lines: DataFrame, team: str, run_time
     No step adds anything that is there already, so the cure for a stopped run is to run it again.
     """
     feed = load_feed(warehouse, lines)
-    counts = feed.counts | refresh_alerts(warehouse, warehouse.table("alerts"), feed.rows, run_time).counts
+    counts = feed.counts | refresh_alerts(warehouse, feed.rows, run_time).counts
     run_backup(warehouse)
     return Result(run_open_alert_report(warehouse, team, run_time).rows, counts)

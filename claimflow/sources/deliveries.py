@@ -3,7 +3,7 @@
 import hashlib
 import posixpath
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,8 +52,7 @@ def run_merge(warehouse: Warehouse, table: str, key: Sequence[str], deliveries:
     for path in deliveries:
         arrived, run = _load(warehouse, table, key, path)
         if not warehouse.finished(table, run):
-            stored = warehouse.table_or_empty(table, SCHEMAS[table])
-            warehouse.publish(table, replace_by_key(stored, arrived, key), run=run)
+            warehouse.revise(table, arrived.select(*key), partial(replace_by_key, arrived=arrived, key=key), run=run)
             merged.append(arrived)
 
     delivered = measure(reduce(DataFrame.union, merged).select(*key).distinct())

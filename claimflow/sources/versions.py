@@ -17,6 +17,7 @@ from claimflow.sources.scratch import Counts
 
 REPLACE = "replace"
 APPEND = "append"
+REVISE = "revise"
 
 _NUMBERED = "[0-9]" * 8 + "-*"
 _COMPLETE = "_COMPLETE"

@@ -1,6 +1,7 @@
 """The tables that a job reads and the outputs that it writes."""
 
 from collections.abc import Callable, Sequence
+from posixpath import basename
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,11 @@ from claimflow.sources import files
 from claimflow.sources.parallelism import spread
 from claimflow.sources.schemas import SCHEMAS, check_layout
 from claimflow.sources.scratch import Counters, Counts, Result, application_folder, write_counting
-from claimflow.sources.versions import APPEND, REPLACE, History, Version
+from claimflow.sources.versions import APPEND, REPLACE, REVISE, History, Version
+
+# After so many versions a revised table is written whole again, which merges small files and lets old folders expire.
+VERSIONS_PER_REPLACEMENT = 64
+_SUPERSEDED = "_superseded.txt"
 
 
 def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType | None) -> DataFrame:
@@ -24,11 +29,17 @@ def read_parquet(spark: SparkSession, paths: Sequence[str], schema: StructType |
     return spark.read.schema(schema).parquet(*paths)
 
 
+def _since_replacement(versions: list[Version]) -> list[Version]:
+    """The newest version that replaced the table and all after it, or none if it has never been replaced."""
+    starts = [number for number, version in enumerate(versions) if version.mode == REPLACE]
+    return versions[starts[-1] :] if starts else []
+
+
 class Warehouse:
     """A source folder of ``<table>.parquet`` files and an output folder of versions.
 
     Reading a table gives its newest complete version, or the source file if it has none, plus what was
-    appended since. A second run with the same output therefore sees the work of the first. The two
+    appended or revised since. A second run with the same output therefore sees the work of the first. The two
     folders may be the same. Without an output the run is a trial: it writes to a new folder under
     ``spark.checkpoint.dir`` that no other run sees and that is removed when the application ends.
 
@@ -99,6 +110,34 @@ class Warehouse:
         """Add rows to a table, all or nothing, and return the added rows as stored."""
         return self._write(APPEND, name, rows, counters, run)
 
+    def revise(
+        self,
+        name: str,
+        keys: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        counters: Counters | None = None,
+        run: str | None = None,
+    ) -> Result:
+        """Rewrite only the files that hold one of some keys, all or nothing, and return the whole table.
+
+        ``change`` gets the rows of those files and returns what takes their place. It may alter, drop and add
+        rows with these keys, and must pass all others through. The first revision copies the whole table,
+        so that no version depends on source files that their owner may exchange.
+        """
+        history, schema = self.history(name), SCHEMAS.get(name)
+        if run and (version := history.of_run(run)):
+            return Result(self.table(name), history.counts(version))
+        mode, parts = REPLACE, self._parts(name)
+        if 0 < len(_since_replacement(history.complete())) < VERSIONS_PER_REPLACEMENT:
+            located = read_parquet(self.spark, parts, schema).selectExpr(*keys.columns, "_metadata.file_name AS _file")
+            holders = located.join(keys, keys.columns, "left_semi").select("_file").distinct()
+            touched, stored = {file for (file,) in holders.collect()}, self._files(parts)
+            if len(touched) < len(stored):
+                mode, parts = REVISE, [path for path in stored if basename(path) in touched]
+        changed = change(read_parquet(self.spark, parts, schema or self.table(name).schema))
+        written = self._write(mode, name, changed, counters, run, superseded=parts)
+        return Result(self.table(name), written.counts)
+
     def append_new(self, name: str, rows: DataFrame) -> int:
         """Add the distinct rows that a table lacks, and return how many there were."""
         new = rows.subtract(self.table(name, rows.schema)) if self.has(name) else rows.distinct()
@@ -123,11 +162,18 @@ class Warehouse:
         parts = [original] if files.exists(self.spark, original) else []
         # Source and output may be one folder under two spellings, so a version can turn up twice.
         versions = History(self.spark, f"{self.source}/{name}").complete() + self.history(name).complete()
-        for version in dict.fromkeys(versions):
-            if version.mode == REPLACE:
-                parts.clear()
-            parts.append(version.path)
-        return parts
+        versions = list(dict.fromkeys(versions))
+        if not (current := _since_replacement(versions)):
+            return parts + [version.path for version in versions]
+        folders = [version.path for version in current]
+        lists = [f"{version.path}/{_SUPERSEDED}" for version in current if version.mode == REVISE]
+        superseded = {file for path in lists for file in files.read_text(self.spark, path).splitlines()}
+        return [path for path in self._files(folders) if basename(path) not in superseded] if superseded else folders
+
+    def _files(self, parts: Sequence[str]) -> list[str]:
+        """The data files of some versions' parts. Spark gives each a name that no other has."""
+        listings = ([part] if part.endswith(".parquet") else files.glob(self.spark, f"{part}/part-*") for part in parts)
+        return [path for listing in listings for path in listing]
 
     def _stored(self, name: str, version: Version, schema: StructType | None) -> Result:
         return Result(read_parquet(self.spark, [version.path], schema), self.history(name).counts(version))
@@ -140,12 +186,17 @@ class Warehouse:
         counters: Counters | None,
         run: str | None,
         notes: Sequence[str] = (),
+        superseded: Sequence[str] = (),
     ) -> Result:
         schema = rows.schema
         if name in SCHEMAS:
             check_layout(name, schema)
             schema = StructType([column for column in schema if column.name in {*SCHEMAS[name].names, *notes}])
-        version = self.history(name).add(
-            mode, lambda path: write_counting(rows, path, counters or {}, schema.names), run
-        )
-        return self._stored(name, version, schema)
+
+        def write(path: str) -> Counts:
+            counts = write_counting(rows, path, counters or {}, schema.names)
+            if mode == REVISE:
+                files.write_text(self.spark, f"{path}/{_SUPERSEDED}", "\n".join(map(basename, superseded)))
+            return counts
+
+        return self._stored(name, self.history(name).add(mode, write, run), schema)

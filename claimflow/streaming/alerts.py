@@ -1,21 +1,21 @@
 """Streams over alerts: loading arriving feed files, and closing alerts as bills arrive."""
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from claimflow.alerts.closing import close_rebilled, count_closed
 from claimflow.alerts.feed import ALERT_KEY, load_feed
-from claimflow.alerts.ingest import FROM_FEED
+from claimflow.alerts.ingest import FROM_BILL, FROM_FEED, ingest
 from claimflow.alerts.upkeep import ALERTS
 from claimflow.billing.history import last_bill_dates
 from claimflow.functions.dates import falls_on, start_of_day, timestamp
 from claimflow.operators.joins import broadcast_if_small, candidates, lookup, measure, restrict, without_match
 from claimflow.operators.sequences import first_per_key
 from claimflow.operators.updates import update_where
-from claimflow.plans.daily_alerts import refresh_alerts
 from claimflow.sources.schemas import DATE, FLAG, KEY, TEXT, layout
-from claimflow.sources.scratch import Result
+from claimflow.sources.scratch import Result, stage
 from claimflow.sources.text_files import LINE_ORDER
 from claimflow.sources.warehouse import Warehouse
 from claimflow.streaming.runner import as_lines, batch_time, run_stream
@@ -70,13 +70,26 @@ def redate(alerts: DataFrame, overruling: DataFrame) -> DataFrame:
     return update_where(marked, F.isnotnull("earlier"), values).select(*alerts.columns)
 
 
+def batch_scope(alerts: DataFrame, feed: DataFrame, billing: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
+    """The claims whose alerts a batch of the feed can change, and the bills that it needs, from one scan of them.
+
+    Those are the claims that it names, those with an alert of the day, and those that were rebilled meanwhile.
+    """
+    named = feed.where("valid").select("pm_sk").union(alerts.where(falls_on("created_at", day)).select("pm_sk"))
+    still_open = alerts.where("NOT processed")
+    wanted = measure(named.union(still_open.select("pm_sk")).distinct())
+    bills = stage(restrict(billing.select("pm_sk", "created_at", "bill_id", *FROM_BILL), wanted, ["pm_sk"]))
+    rebilled = close_rebilled(still_open, bills).where("closed_by IS NOT NULL")
+    return named.union(rebilled.select("pm_sk")).distinct(), bills
+
+
 def stream_feed(
     warehouse: Warehouse, stream: DataFrame, run_time: datetime | None = None, interval: str | None = None
 ) -> Result:
     """Publish a version of the alerts table for each batch of feed files, checking for repeats in all history.
 
     The line that dated each alert is remembered, so the result is that of the order of the files' names,
-    in whatever order they arrive.
+    in whatever order they arrive. A batch rewrites only the files of the table that it can change.
     """
 
     def load(batch: DataFrame, run: str) -> None:
@@ -84,9 +97,15 @@ def stream_feed(
         alerts, feed = warehouse.table("alerts"), load_feed(warehouse, as_lines(batch)).rows
         lines = deciding_lines(alerts, feed, warehouse.table_or_empty(DECIDING_TABLE, DECIDING), moment)
         stored = warehouse.append(DECIDING_TABLE, lines, {"overruled": F.count("replaces")}, run)
-        if stored.counts["overruled"]:
-            alerts = redate(alerts, stored.rows.where("replaces IS NOT NULL"))
-        refresh_alerts(warehouse, alerts, feed, moment, run)
+        claims, bills = batch_scope(alerts, feed, warehouse.table("billing"), moment.date())
+
+        def refresh(rows: DataFrame) -> DataFrame:
+            if stored.counts["overruled"]:
+                rows = redate(rows, stored.rows.where("replaces IS NOT NULL"))
+            return close_rebilled(ingest(rows, feed, bills, warehouse.table("pre_billing"), moment), bills)
+
+        counters = {"inserted": F.count_if("inserted"), "closed": count_closed("rebilled")}
+        warehouse.revise("alerts", claims, refresh, counters, run)
 
     counts = run_stream(warehouse, "feed", stream, load, interval)
     return Result(warehouse.table("alerts"), counts)
@@ -123,10 +142,14 @@ def stream_rebilling(warehouse: Warehouse, stream: DataFrame, interval: str | No
         if not answered.counts["moved_forward"]:
             warehouse.append(CLOSED_TABLE, after, run=run)
             del tables[CLOSED_TABLE]
-        for name, rows in tables.items():
+
+        def with_closings(rows: DataFrame) -> DataFrame:
             unbilled = lookup(rows, bill_dates, ["pm_sk"], "left_anti")
             unanswered = lookup(rows, bill_dates, ["pm_sk"], "left_semi").exceptAll(before)
-            warehouse.publish(name, unbilled.union(unanswered).union(after), run=run)
+            return unbilled.union(unanswered).union(after)
+
+        for name in tables:
+            warehouse.revise(name, before.select("pm_sk").distinct(), with_closings, run=run)
 
     counts = run_stream(warehouse, "rebilling", stream.select("pm_sk", "created_at"), close, interval)
     return Result(warehouse.table_or_empty(CLOSED_TABLE, ALERTS), counts)
