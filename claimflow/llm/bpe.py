@@ -3,7 +3,7 @@
 import json
 import re
 from array import array
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from claimflow.llm.arrays import bounds_of, list_array
 from claimflow.llm.frames import text_bytes, with_computed
+from claimflow.llm.merge_trees import MergeTable, merge_many, merge_pairs
 from claimflow.llm.pieces import piece_pattern
 
-# A leaf of the tree is a pair's rank above its position, so the least leaf is the leftmost of the lowest rank.
-_POSITION_BITS = 32
-_NO_MERGE = 1 << 59
+# Pieces are merged in step in groups of so many slots, which fit the processor's cache, unless they are too few to pay.
+_SLOTS_AT_ONCE = 1 << 16
+_FEWEST_IN_STEP = 32
 
 
 class PieceCache(dict):
@@ -43,41 +44,6 @@ class PieceCache(dict):
         return ids
 
 
-def merge_pairs(ids: list[int], ranks: list[dict[int, int]], merged_ids: list[int]) -> list[int]:
-    """Merge neighbors, lowest rank first and leftmost among equals, in O(n log n).
-
-    ``ranks[a][b]`` is the rank of the pair a, b, and ``merged_ids[rank]`` the token that it becomes.
-    """
-    count = len(ids)
-    if count < 2:
-        return ids
-    tree = [_NO_MERGE] * (2 * count)
-
-    def update(position: int, rank: int | None) -> None:
-        node = count + position
-        least = _NO_MERGE if rank is None else rank << _POSITION_BITS | position
-        while node and tree[node] != least:
-            tree[node] = least
-            if tree[node ^ 1] < least:
-                least = tree[node ^ 1]
-            node >>= 1
-
-    for position in range(count - 1):
-        update(position, ranks[ids[position]].get(ids[position + 1]))
-    tokens = [*ids, None]
-    following, preceding = list(range(1, count + 2)), list(range(-1, count))
-    while tree[1] != _NO_MERGE:
-        rank, left = divmod(tree[1], 1 << _POSITION_BITS)
-        right, token = following[left], merged_ids[rank]
-        before, after = preceding[left], following[right]
-        tokens[left], tokens[right], following[left], preceding[after] = token, None, after, left
-        update(right, None)
-        if before >= 0:
-            update(before, ranks[tokens[before]].get(token))
-        update(left, ranks[token].get(tokens[after]))
-    return [token for token in tokens if token is not None]
-
-
 def byte_alphabet() -> dict[str, int]:
     """The characters that stand for bytes in a vocabulary file: printable ones as they are, the rest from U+0100."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -129,6 +95,10 @@ class BytePairCodec:
     def _cache(self) -> PieceCache:
         return PieceCache(self._encode_piece, capacity=340_000)
 
+    @cached_property
+    def _table(self) -> MergeTable:
+        return MergeTable(self.ranks, self.merged_ids)
+
     @cached_property
     def _special(self) -> re.Pattern:
         longest_first = sorted(self.special_ids, key=len, reverse=True)
@@ -138,19 +108,41 @@ class BytePairCodec:
     def _spellings(self) -> pa.Array:
         return pa.array([*self.token_bytes, b""])
 
+    def _pieces(self, text: bytes) -> list[str]:
+        pieces = []
+        for number, part in enumerate(self._special.split(text.decode())):
+            pieces += [part] if number % 2 else self.piece.findall(part)
+        return pieces
+
     def _encode_piece(self, piece: str) -> bytes:
-        ids = [self.byte_ids[byte] for byte in piece.encode()]
+        ids = [self.special_ids[piece]] if piece in self.special_ids else [self.byte_ids[b] for b in piece.encode()]
         return array("I", merge_pairs(ids, self.ranks, self.merged_ids)).tobytes()
 
+    def _encode_group(self, pieces: pa.Array, is_special: bool) -> pa.ListArray:
+        if is_special or len(pieces) < _FEWEST_IN_STEP:
+            return pa.array([np.frombuffer(self._encode_piece(piece), np.int32) for piece in pieces.to_pylist()])
+        joined = pc.binary_join(list_array(pieces, [0, len(pieces)]), "")[0].as_buffer()
+        ids = np.take(self.byte_ids, np.frombuffer(joined, np.uint8))
+        return merge_many(ids, pc.binary_length(pieces).to_numpy(), self._table)
+
     def encode(self, text: bytes) -> np.ndarray:
         """The ids of a UTF-8 text. The string of a special token becomes that token."""
-        packed = []
-        for number, part in enumerate(self._special.split(text.decode())):
-            if number % 2:
-                packed.append(array("I", [self.special_ids[part]]).tobytes())
-            else:
-                packed += map(self._cache.__getitem__, self.piece.findall(part))
-        return np.frombuffer(b"".join(packed), np.int32)
+        return np.frombuffer(b"".join(map(self._cache.__getitem__, self._pieces(text))), np.int32)
+
+    def encode_all(self, texts: Sequence[bytes]) -> pa.ListArray:
+        """``encode`` for many texts. Each distinct piece is merged once, in step with those of like length."""
+        split = pa.array(map(self._pieces, texts), pa.list_(pa.string()), size=len(texts))
+        numbered = split.flatten().dictionary_encode()
+        distinct, encoded = numbered.dictionary, [pa.array([], pa.list_(pa.int32()))]
+        is_special = pc.is_in(distinct, pa.array(self.special_ids, pa.string()))
+        heights = np.frexp(pc.if_else(is_special, 0, pc.binary_length(distinct)).to_numpy())[1]
+        for height in np.unique(heights).tolist():
+            alike, step = distinct.filter(heights == height), max(_SLOTS_AT_ONCE >> height, 1)
+            encoded += [self._encode_group(alike[at : at + step], height == 0) for at in range(0, len(alike), step)]
+        places = np.empty(len(heights), np.int32)
+        places[np.argsort(heights, kind="stable")] = np.arange(len(heights))
+        by_piece = pa.concat_arrays(encoded).take(places[numbered.indices.to_numpy()])
+        return pa.ListArray.from_arrays(by_piece.offsets.take(split.offsets), by_piece.flatten())
 
     def decode(self, id_lists: pa.ListArray) -> list[str]:
         """The text of each list of ids."""
@@ -170,9 +162,8 @@ def encode(docs: DataFrame, codec: BytePairCodec) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(codec)
 
     def encode_texts(texts: pa.Array) -> list:
-        encoded = [shared.value.encode(text) for text in texts.to_pylist()]
-        counts = [len(ids) for ids in encoded]
-        return [list_array(np.concatenate(encoded), bounds_of(counts)), counts]
+        encoded = shared.value.encode_all(texts.to_pylist())
+        return [encoded, encoded.value_lengths()]
 
     return with_computed(docs, "token_ids array<int>, n_tokens long", encode_texts, text_bytes())
 

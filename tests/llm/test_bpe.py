@@ -5,10 +5,12 @@ import struct
 from itertools import pairwise
 from random import Random
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
 from claimflow.llm import bpe, queries
+from claimflow.llm.merge_trees import MergeTable, merge_many, merge_pairs
 from claimflow.llm.tables import tokenizer_path
 from tests.llm.corpus import ODD_TEXTS, documents, unruly_documents
 from tests.support import frame, read_records, rows
@@ -35,7 +37,23 @@ def test_the_tree_picks_the_leftmost_pair_of_lowest_rank():
         while found := [(pairs.index(pair), at) for at, pair in enumerate(pairwise(expected)) if pair in pairs]:
             rank, at = min(found)
             expected[at : at + 2] = [merged_ids[rank]]
-        assert bpe.merge_pairs(ids, ranks, merged_ids) == expected
+        assert merge_pairs(ids, ranks, merged_ids) == expected
+
+        pieces = [ids, *(random.choices(range(3), k=length) for length in (1, 2, 31, 0, 16, 31)), ids]
+        lengths, table = np.array(list(map(len, pieces))), MergeTable(ranks, merged_ids)
+        in_step = merge_many(np.concatenate(pieces), lengths, table).to_pylist()
+        assert in_step == [merge_pairs(piece, ranks, merged_ids) for piece in pieces]
+
+
+def test_pieces_of_every_length_get_the_ids_of_the_library_in_step_and_alone(codec, library):
+    random = Random(2)
+    words = ["".join(random.choices("aaeeinsté汉", k=length)) for length in range(1, 300) for _ in range(12)]
+    random.shuffle(words)
+    texts = ["", *(" ".join(words[part::7]) + "<|endoftext|>" for part in range(7)), ""]
+    expected = [library.encode(text).ids for text in texts]
+    assert codec.encode_all([text.encode() for text in texts]).to_pylist() == expected
+    assert codec.encode(texts[1].encode()).tolist() == expected[1]
+    assert codec.encode_all([b"", b""]).to_pylist() == [[], []]
 
 
 def test_odd_and_long_texts_get_the_ids_of_the_library_and_come_back(spark, codec, library):
