@@ -1,11 +1,12 @@
 """Chains of waiting sessions: who is at their head, and which are deadlocks.
 
 An ordinary snapshot has a few dozen waits and is searched inside one task. A crowded one is never
-given to a single task; its chains are followed by joins, with the same result.
+given to a single task: its plain chains are followed by joins, and the rest is split into connected tangles,
+of which only the crowded ones need joins too. The result is the same.
 """
 
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 from operator import or_
 
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from claimflow.locks.blocking import SESSION
+from claimflow.operators.components import connected_components
 from claimflow.operators.joins import lookup, measure, tiled_join, with_match
 from claimflow.sources.schemas import FLAG, KEY, NUMBER, layout
 from claimflow.sources.scratch import stage, stage_counting
@@ -74,9 +76,18 @@ def _trace_snapshot(key: tuple, snapshot: pa.Table) -> pa.Table:
     return pa.Table.from_pylist([dict(zip(CHAIN.names, chain)) for chain in chains], to_arrow_schema(CHAIN))
 
 
-def _trace_in_tasks(waits: DataFrame) -> DataFrame:
+def _trace_groups(
+    waits: DataFrame, group: list[str], most_waits_per_task: int, trace_crowded: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Search each self-contained group of waits inside a task, unless it is too crowded for one."""
     ship_package(waits.sparkSession)
-    return waits.groupBy("snapshot_id").applyInArrow(_trace_snapshot, CHAIN)
+    waits = stage(waits)
+    crowded = measure(waits.groupBy(*group).count().where(F.col("count") > most_waits_per_task).drop("count"))
+    if crowded.is_empty:
+        return waits.groupBy(*group).applyInArrow(_trace_snapshot, CHAIN)
+    small, large = (lookup(waits, crowded.for_join(), group, how) for how in ("left_anti", "left_semi"))
+    in_tasks = small.groupBy(*group).applyInArrow(_trace_snapshot, CHAIN)
+    return in_tasks.unionByName(trace_crowded(large.select(*SESSION, "blocker")))
 
 
 def _plain_chains(waits: DataFrame) -> DataFrame:
@@ -135,14 +146,26 @@ def _trace_by_pairs(waits: DataFrame) -> DataFrame:
     )
 
 
-def _trace_by_joins(waits: DataFrame) -> DataFrame:
-    """Settle plain chains first. Only forks and circles, and the chains that they lead into, need pairs of sessions."""
+def _with_tangle(waits: DataFrame) -> DataFrame:
+    """Add ``tangle``, the lowest pid among all sessions that a wait is connected with in either direction."""
+    edges = waits.selectExpr(
+        "struct(snapshot_id, greatest(pid, blocker) AS pid) AS high",
+        "struct(snapshot_id, least(pid, blocker) AS pid) AS low",
+    )
+    tangles = connected_components(edges).selectExpr("node.*", "component.pid AS tangle")
+    return lookup(waits, tangles, SESSION).withColumn("tangle", F.coalesce("tangle", "pid"))
+
+
+def _trace_by_joins(waits: DataFrame, most_waits_per_task: int) -> DataFrame:
+    """Settle plain chains first. Forks and circles, and the chains that they lead into, are traced tangle by tangle."""
     plain = _plain_chains(waits)
     tangled = waits.join(plain, SESSION, "left_anti")
     entered = with_match(plain, tangled.selectExpr("snapshot_id", "blocker AS pid"), SESSION)
     beyond = waits.join(with_match(plain, entered, ["snapshot_id", "root_pid"]), SESSION, "left_semi")
-    by_pairs = _trace_by_pairs(stage(tangled.unionByName(beyond))).join(plain, SESSION, "left_anti")
-    return plain.selectExpr("*", "bigint(depth) AS upstream_sessions", "false AS deadlocked").unionByName(by_pairs)
+    tangles = _with_tangle(stage(tangled.unionByName(beyond)))
+    traced = _trace_groups(tangles, ["snapshot_id", "tangle"], most_waits_per_task, _trace_by_pairs)
+    others = traced.join(plain, SESSION, "left_anti")
+    return plain.selectExpr("*", "bigint(depth) AS upstream_sessions", "false AS deadlocked").unionByName(others)
 
 
 def trace_chains(waits: DataFrame, most_waits_per_task: int = MOST_WAITS_PER_TASK) -> DataFrame:
@@ -150,10 +173,5 @@ def trace_chains(waits: DataFrame, most_waits_per_task: int = MOST_WAITS_PER_TAS
 
     A root is a session that waits for nobody. A session is ``deadlocked`` if it is upstream of itself.
     """
-    waits = stage(waits)
-    sizes = waits.groupBy("snapshot_id").count()
-    crowded = measure(sizes.where(F.col("count") > most_waits_per_task).drop("count"))
-    if crowded.is_empty:
-        return _trace_in_tasks(waits)
-    in_tasks = _trace_in_tasks(lookup(waits, crowded.for_join(), ["snapshot_id"], "left_anti"))
-    return in_tasks.unionByName(_trace_by_joins(lookup(waits, crowded.for_join(), ["snapshot_id"], "left_semi")))
+    by_joins = partial(_trace_by_joins, most_waits_per_task=most_waits_per_task)
+    return _trace_groups(waits, ["snapshot_id"], most_waits_per_task, by_joins)

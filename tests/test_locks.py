@@ -56,4 +56,11 @@ def test_a_long_chain_is_traced_without_pairs_of_sessions(spark, monkeypatch):
     monkeypatch.setattr(chains, "_trace_by_pairs", lambda waits: paired.append(waits.count()) or trace(waits))
     traced = chains.trace_chains(spark.range(20_000).selectExpr("1L AS snapshot_id", "id AS pid", "id + 1 AS blocker"))
     assert traced.where("root_pid = 20000 AND depth = 20000 - pid AND upstream_sessions = depth").count() == 20_000
-    assert paired == [0]
+    assert not paired
+
+
+def test_separate_deadlocks_in_a_crowded_snapshot_are_traced_without_pairs_of_sessions(spark, monkeypatch):
+    monkeypatch.setattr(chains, "_trace_by_pairs", lambda _: pytest.fail("pairs of sessions were stored"))
+    circles = spark.range(24_000).selectExpr("1L AS snapshot_id", "id AS pid", "(id + 8) % 24000 AS blocker")
+    traced = chains.trace_chains(circles).groupBy("root_pid", "upstream_sessions", "deadlocked").count()
+    assert rows(traced) == [(None, 2999, True, 24_000)]
