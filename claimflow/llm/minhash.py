@@ -99,21 +99,21 @@ class _FullSets:
 
 
 def link_tile(
-    texts: Sequence[bytes], prefixes: Sequence[np.ndarray], sides: np.ndarray, resemblance: Resemblance
+    texts: Sequence[bytes], prefixes: Sequence[np.ndarray], sides: np.ndarray | None, resemblance: Resemblance
 ) -> np.ndarray:
     """For each document, the number of the first one that it is linked to, directly or through others.
 
     Collisions are counted by merging the lists of a document's prefix. Its long lists are skipped, and only
     looked up for the candidates from that merge. Those with enough matches are confirmed on their full
-    sets, best first, passing over all that a link has connected meanwhile. If the documents are of two
-    ``sides``, only pairs across them count.
+    sets, best first, passing over all that a link has connected meanwhile. Without ``sides``, all pairs count.
+    With them, only pairs across two sides do, so nothing is linked if one side is empty.
     """
     sets = shingle_sets(texts, resemblance.shingle_words)
     tokens, full_sets = signatures(sets, resemblance.coordinates), _FullSets(sets)
-    roots, is_one_sided = np.arange(len(texts)), sides.min() == sides.max()
+    roots = np.arange(len(texts))
     merged_lists = _prefix_collisions(np.concatenate(prefixes), bounds_of([len(prefix) for prefix in prefixes]))
     for number, collisions in enumerate(merged_lists):
-        is_across = is_one_sided | (sides[:number] != sides[number])
+        is_across = sides is None or sides[:number] != sides[number]
         candidates = np.flatnonzero((collisions >= resemblance.prefix_matches) & is_across)
         matches = (tokens[candidates] == tokens[number]).sum(axis=1)
         best_first = np.argsort(-matches, kind="stable")[: np.count_nonzero(matches >= resemblance.min_matches)]

@@ -77,24 +77,30 @@ def _parties(members: DataFrame, *figures: str) -> DataFrame:
 
 
 def _links(seated: DataFrame, tile: list[str], resemblance: Resemblance) -> DataFrame:
-    """Join the documents of each tile, and link them to a ``root``, which is of the core wherever it can be."""
+    """Join the documents of each tile, and link them to a ``root``, which is of the core wherever it can be.
+
+    Unless a tile ``is_self_join``, only pairs across its two sides count. A slice, and so a side, may be empty.
+    """
 
     def link(documents: pa.Table) -> pa.Table:
         documents = documents.sort_by([("is_core", "descending"), ("doc_id", "ascending")])
         texts, prefixes = documents["text"].to_pylist(), documents["prefix"].to_numpy()
-        roots = link_tile(texts, prefixes, documents["side"].to_numpy(), resemblance)
+        sides = None if documents["is_self_join"][0].as_py() else documents["side"].to_numpy()
+        roots = link_tile(texts, prefixes, sides, resemblance)
         linked = np.flatnonzero(roots != np.arange(len(roots)))
         links = documents.select([*tile, "doc_id"]).take(linked)
         return links.append_column("root", documents["doc_id"].take(roots[linked]))
 
     schema = ", ".join(f"{name} long" for name in [*tile, "doc_id", "root"])
-    return seated.select(*tile, "doc_id", "text", "prefix", "side", "is_core").groupBy(*tile).applyInArrow(link, schema)
+    seated = seated.select(*tile, "doc_id", "text", "prefix", "side", "is_core", "is_self_join")
+    return seated.groupBy(*tile).applyInArrow(link, schema)
 
 
 def _links_within_parties(members: DataFrame, resemblance: Resemblance) -> DataFrame:
     """Join every slice with its party's core: the first document and a sixteenth of the first slice."""
     seated = members.withColumn("is_core", F.expr("doc_id = first_id OR pmod(xxhash64(doc_id), slices * 16) = 0"))
     seated = seated.selectExpr("*", "0 AS side", "explode(if(is_core, sequence(0, slices - 1), array(slice))) AS tile")
+    seated = seated.withColumn("is_self_join", F.lit(True))
     return _links(seated, ["party", "tile"], resemblance).select("doc_id", "root")
 
 
@@ -137,7 +143,8 @@ def _links_between_parties(members: DataFrame, meetings: DataFrame, resemblance:
     both_slices = "array_distinct(array(struct(a AS party, i AS slice), struct(b AS party, j AS slice)))"
     seats = tiles.selectExpr("*", f"posexplode({both_slices}) AS (side, seat)").select("*", "seat.*").drop("seat")
     seated = tiled_join(members.select("party", "slice", "doc_id", "text", "prefix"), seats, ["party", "slice"])
-    return _links(seated.withColumn("is_core", F.lit(False)), tiles.columns, resemblance)
+    seated = seated.selectExpr("*", "false AS is_core", "a = b AND i = j AS is_self_join")
+    return _links(seated, tiles.columns, resemblance)
 
 
 def _near_links(candidates: DataFrame, resemblance: Resemblance, slice_weight: int) -> DataFrame:
@@ -153,6 +160,7 @@ def _near_links(candidates: DataFrame, resemblance: Resemblance, slice_weight: i
     meetings, members = staged.rows, members.join(candidates.select("doc_id", "text"), "doc_id")
     if staged.counts["may_end_early"]:
         # One link joins two connected parties, and their first slices will mostly have it.
+        # A trial returns rows only if it links the one party with the other. All other meetings are held in full.
         trials = meetings.where(may_end_early).selectExpr("a", "b", "1 AS a_slices", "1 AS b_slices")
         found = stage(_links_between_parties(members, trials, resemblance))
         links, meetings = links.union(found.select("doc_id", "root")), without_match(meetings, found, ["a", "b"])

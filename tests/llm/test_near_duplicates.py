@@ -11,7 +11,7 @@ from claimflow.llm.minhash import shingle_sets, signatures
 from claimflow.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from claimflow.llm.statements import NEAR_DUPLICATE_GROUPS
 from tests.llm.corpus import ODD_TEXTS, by_sql, documents, prose, unruly_documents
-from tests.support import rows
+from tests.support import frame, rows
 
 
 def groups_by_all_pairs(texts: list) -> list[tuple]:
@@ -54,6 +54,19 @@ def test_loose_crowds_chains_and_borderline_pairs_lose_no_link_when_cut_into_sli
     assert rows(group_near_duplicates(documents(spark, texts), slice_weight=16)) == expected
 
 
+def test_long_near_copies_are_linked_across_parties_when_a_first_slice_is_empty(spark):
+    random = Random(3)
+    shared, own, other = prose(random, 91_000), prose(random, 9000), prose(random, 9000)
+    # The excerpt leads the three copies that hold it into a party of two slices. Their ids put them all in the second.
+    copies = [edited(random, shared + ending, 1) for ending in [own] * 3 + [other] * 2]
+    ids = [0, *(doc_id for (doc_id,) in rows(spark.range(1, 40).where("pmod(xxhash64(id), 2) = 1"))[:5])]
+    texts = [" ".join(words) for words in [own, *copies]]
+    expected = [(ids[number], size, ids[group], kept) for number, size, group, kept in groups_by_all_pairs(texts)]
+    docs = frame(spark, "doc_id bigint, text string", zip(ids, texts))
+    assert rows(group_near_duplicates(docs)) == expected
+    assert rows(drop_near_duplicates(docs), "doc_id") == [(0,), (ids[1],)]
+
+
 def test_a_large_close_group_is_not_compared_with_itself(spark, monkeypatch):
     seats, link = [], near_duplicates._links
 
