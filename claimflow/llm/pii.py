@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimflow.llm.arrays import matrix_of
-from claimflow.llm.frames import bounded_sample, map_slices, sample_about, whole_text, with_computed
+from claimflow.llm.frames import bounded_sample, map_slices, whole_text, with_computed
 from claimflow.llm.pii_patterns import KINDS, Finding, harmless_value, is_valid, respell, standard_spans, stands_alone
 from claimflow.llm.spans import merge_spans, replaced, with_new_text
 from claimflow.llm.tagger import PADDING, Tagger, fit_tagger, symbols_of
@@ -57,15 +57,27 @@ def _label_by_patterns(texts: pa.Array) -> list:
     return list(zip(*rows, *(_with_other_spellings(text, findings) for text, findings in rows if findings)))
 
 
+def _mark_matches(texts: pa.Array, keys: pa.Array) -> list:
+    return [keys, [bool(standard_spans(text)) for text in texts.to_pylist()]]
+
+
 def _sampled_texts(docs: DataFrame, sample_rows: int) -> DataFrame:
-    return sample_about(docs.select(whole_text()), sample_rows, "text")
+    """The rows of at most ``sample_rows`` distinct texts: up to three quarters with a match, and a quarter without.
+
+    The patterns read every text before the draw, so the sample has a match if the corpus has one, however rare.
+    """
+    texts = docs.select(whole_text()).withColumn("key", F.xxhash64("text"))
+    keys = stage(map_slices(texts, "key long, has_match boolean", _mark_matches).distinct())
+    matching = bounded_sample(keys.where("has_match"), sample_rows - sample_rows // 4, "key")
+    plain = bounded_sample(keys.where("NOT has_match"), sample_rows // 4, "key")
+    return texts.join(F.broadcast(matching.union(plain)), "key", "left_semi").select("text")
 
 
 def weak_labels(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """``text`` and labeled ``spans`` to train on, for a corpus that nobody has annotated.
 
-    The patterns label about ``sample_rows`` documents. Those with a finding come a second time, with their
-    values in other spellings.
+    The patterns label up to ``sample_rows`` distinct texts, drawn separately from those with and without a finding.
+    Those with one come a second time, with their values in other spellings.
     """
     return map_slices(_sampled_texts(docs, sample_rows), f"text string, spans {FINDINGS}", _label_by_patterns)
 
@@ -128,6 +140,7 @@ def train_on_patterns(
     """The tagger that ``train_tagger`` fits to the ``weak_labels`` of some documents, with less memory.
 
     Chaining those two takes a second Python process for each core, which the executor then keeps for good.
+    Returns None only if the patterns find nothing in any document.
     """
     excerpts = map_slices(_sampled_texts(docs, sample_rows), _EXCERPTS, _label_and_cut)
     return _fit_to_excerpts(excerpts, max_excerpts, steps)

@@ -125,6 +125,27 @@ def test_labeling_and_training_in_one_step_gives_the_same_tagger(spark):
     assert pii.train_on_patterns(docs.limit(0)) is None
 
 
+@pytest.mark.parametrize("copies", [1, 500])
+def test_the_only_text_with_a_match_is_always_in_the_bounded_sample(spark, copies):
+    random = Random(5)
+    rare = f"{' '.join(prose(random, 20))} kim@mail.example {' '.join(prose(random, 20))}"
+    plain = [" ".join(prose(random, 20)) for _ in range(2000)]
+    docs = documents(spark, plain + [rare] * copies)
+    sampled = {text for (text,) in rows(pii.weak_labels(docs, sample_rows=20), "text")}
+    assert pii.train_on_patterns(docs, sample_rows=20, steps=5) is not None
+    assert rare in sampled and 0 < len(sampled & set(plain)) < 20
+    assert pii.train_on_patterns(documents(spark, plain), sample_rows=20) is None
+
+
+def test_other_spellings_are_found_in_a_corpus_where_matches_are_rare(spark):
+    random = Random(6)
+    matching = [" ".join([*prose(random, 20), made_up("email", random), *prose(random, 20)]) for _ in range(15)]
+    plain = [" ".join(prose(random, 12)) for _ in range(6000)]
+    docs = documents(spark, ["write to kim [at] mail.example soon", *matching, *plain])
+    redacted = pii.redact(docs.where("doc_id = 0"), pii.train_on_patterns(docs, sample_rows=20))
+    assert rows(redacted, "text") == [("write to [EMAIL] soon",)]
+
+
 def test_long_overlapping_and_odd_texts_are_redacted(spark, tagger):
     texts = ["😀 word " * 150_000 + "to kim@mail.example now", "at +1 10.20.30.40 x", *ODD_TEXTS]
     expected = [texts[0].replace("kim@mail.example", "[EMAIL]"), "at [PHONE][IP] x", *ODD_TEXTS]
